@@ -1,0 +1,127 @@
+"""Streams of popularity snapshots."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltrack.model.measures import total_popularity
+from reeltrack.schemas import DATE, INT, LONG, POPULARITY, POPULARITY_TOTAL, STRING, struct
+from reeltrack.sources import files
+from reeltrack.sources.upsert import UpsertTable
+from reeltrack.streaming.inbox import arrivals, follow
+from reeltrack.warehouse.fact import StoredFact, days_affected_by
+from reeltrack.warehouse.listings import LISTING_COLUMNS, merge_listings, rank_listings, snapshot_days, typed_snapshots
+
+LISTINGS_SEEN = struct(load_date=DATE, content_id=STRING, popularity=POPULARITY, rows_seen=LONG)
+DAILY_STATS = struct(
+    load_date=DATE,
+    rows_seen=LONG,
+    listed_titles=LONG,
+    total_popularity=POPULARITY_TOTAL,
+    max_popularity=POPULARITY,
+    min_popularity=POPULARITY,
+)
+TENURE = struct(
+    content_id=STRING,
+    first_day=DATE,
+    last_day=DATE,
+    days_listed=INT,
+    streaks=INT,
+    longest_streak=INT,
+    peak_popularity=POPULARITY,
+    peak_day=DATE,
+)
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("load_date", "content_id").agg(
+        F.max("popularity").alias("popularity"), F.sum("rows_seen").alias("rows_seen")
+    )
+
+
+def _absorb(listings: UpsertTable, snapshots: DataFrame, batch_id: int) -> list[dt.date]:
+    """Merge a batch into the listings seen so far, and return its days.
+
+    No day is ever closed, so as stream state the listings would grow without end. In a table partitioned by day,
+    a batch touches only its own days.
+    """
+    arrived = typed_snapshots(snapshots).withColumn("rows_seen", F.lit(1))
+    listings.merge(arrived, lambda stored, new: _fold(stored.unionByName(new)), batch_id)
+    return snapshot_days(snapshots)
+
+
+def follow_fact(
+    spark: SparkSession, inbox: str, gold_dir: str, every: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep the popularity fact current: each batch rebuilds its own days and the rest of their unbroken runs."""
+    fact = StoredFact(spark, gold_dir)
+    listings = UpsertTable(spark, files.child(gold_dir, "streamed_listings"), LISTINGS_SEEN, "load_date")
+
+    def apply(snapshots: DataFrame, batch_id: int) -> None:
+        days = days_affected_by(_absorb(listings, snapshots, batch_id), [*listings.days(), *fact.days()])
+        if days:
+            # Days that the batch jobs built count too.
+            built = fact.read(days).where(~F.col("is_leaver")).select(*LISTING_COLUMNS)
+            streamed = listings.read_keys(days).select(*LISTING_COLUMNS)
+            fact.rebuild(rank_listings(merge_listings(built.unionByName(streamed))), days)
+
+    follow(arrivals(spark, inbox, "stg_popularity", files_per_batch), listings, apply, every)
+    return fact.read()
+
+
+def follow_daily_stats(
+    spark: SparkSession, inbox: str, output_dir: str, every: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep running totals of each day's list. A repeated id counts once, with its greatest popularity."""
+    listings = UpsertTable(spark, files.child(output_dir, "daily_list_titles"), LISTINGS_SEEN, "load_date")
+    stats = UpsertTable(spark, files.child(output_dir, "daily_list_stats"), DAILY_STATS, "load_date", buckets=1)
+
+    def apply(snapshots: DataFrame, batch_id: int) -> None:
+        days = listings.read_keys(_absorb(listings, snapshots, batch_id)).groupBy("load_date")
+        stats.merge(
+            days.agg(
+                F.sum("rows_seen").alias("rows_seen"),
+                F.count("*").alias("listed_titles"),
+                total_popularity().alias("total_popularity"),
+                F.max("popularity").alias("max_popularity"),
+                F.min("popularity").alias("min_popularity"),
+            )
+        )
+
+    follow(arrivals(spark, inbox, "stg_popularity", files_per_batch), listings, apply, every)
+    return stats.read()
+
+
+def tenure(snapshots: DataFrame) -> DataFrame:
+    """Each title's time on the list, stays and peak. On a stream, a title's state is its peak and its set of days."""
+    day = F.unix_date("load_date")
+    peak = F.when(F.isnotnull("popularity"), F.struct("popularity", (-day).alias("earliness"), "load_date"))
+    titles = (
+        typed_snapshots(snapshots)
+        .groupBy("content_id")
+        .agg(F.sort_array(F.collect_set(day)).alias("days"), F.max(peak).alias("peak"))
+    )
+    days = F.col("days")
+    starts = F.filter(days, lambda listed, index: ~F.get(days, index - 1).eqNullSafe(listed - 1))
+    ends = F.filter(days, lambda listed, index: ~F.get(days, index + 1).eqNullSafe(listed + 1))
+    return titles.withColumn("stays", F.zip_with(starts, ends, lambda start, end: end - start + 1)).select(
+        "content_id",
+        F.date_from_unix_date(F.array_min(days)).alias("first_day"),
+        F.date_from_unix_date(F.array_max(days)).alias("last_day"),
+        F.size(days).alias("days_listed"),
+        F.size("stays").alias("streaks"),
+        F.array_max("stays").alias("longest_streak"),
+        F.col("peak.popularity").alias("peak_popularity"),
+        F.col("peak.load_date").alias("peak_day"),
+    )
+
+
+def follow_tenure(
+    spark: SparkSession, inbox: str, output_dir: str, every: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep each title's tenure current. A late row that fills a gap joins two stays."""
+    table = UpsertTable(spark, files.child(output_dir, "title_tenure"), TENURE, "content_id")
+    updates = tenure(arrivals(spark, inbox, "stg_popularity", files_per_batch))
+    follow(updates, table, lambda titles, _: table.merge(titles), every)
+    return table.read()
