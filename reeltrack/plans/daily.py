@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from reeltrack import schemas
 from reeltrack.operators.joins import union_all
-from reeltrack.plans.popularity import build_latest_day
-from reeltrack.plans.publish import DATABASE, register_gold
+from reeltrack.plans.popularity import build_latest_day, catch_up
+from reeltrack.plans.publish import register_gold
 from reeltrack.plans.raw import ingest_content_ids, ingest_popularity_snapshot
-from reeltrack.plans.runs import Progress, run_time, table_sizes
+from reeltrack.plans.runs import TRIAL_RUN_START, Progress, run_time, table_sizes
 from reeltrack.plans.staging import write_staging
 from reeltrack.plans.star_schema import write_star
 from reeltrack.sources import files
-from reeltrack.sources.tables import RAW_IDS_FOLDER, day_folder, read_table
+from reeltrack.sources.scratch import new_folder
+from reeltrack.sources.tables import RAW_IDS_FOLDER, day_folder, find_table, read_table
 from reeltrack.warehouse.fact import StoredFact
 from reeltrack.warehouse.star import StoredStar
 
@@ -38,15 +39,20 @@ class _Stage:
     run: Callable[[], object]
 
 
-def daily_run(
+def daily_load(
     spark: SparkSession,
     landing_dir: str,
-    lake_dir: str,
-    run_start: str,
-    database: str = DATABASE,
+    lake_dir: str | None = None,
+    run_start: str = TRIAL_RUN_START,
+    database: str | None = None,
     progress: Progress | None = None,
 ) -> DataFrame:
-    """Run or resume the whole day, and return its fact rows with their titles. A failed stage stops the rest."""
+    """Run or resume the whole day, and return its fact rows with their titles. A failed stage stops the rest.
+
+    If the landing folder also holds earlier snapshots as ``stg_popularity``, the days of them that the lake lacks
+    are built first. That is how a new lake takes over an existing history.
+    """
+    lake_dir = lake_dir or new_folder(spark, "lake")
     day = dt.date.fromisoformat(run_start[:10])
     marker = f"_RUN_{run_time(run_start):%Y%m%dT%H%M%S%f}"
     resuming = True
@@ -73,6 +79,11 @@ def _stages(
     def within(folder: str, names: Iterable[str]) -> list[str]:
         return [files.child(folder, name) for name in names]
 
+    def add_day_to_fact() -> None:
+        if find_table(spark, landing_dir, "stg_popularity"):
+            catch_up(read_table(spark, landing_dir, "stg_popularity"), gold, before=day)
+        build_latest_day(spark, raw, gold)
+
     return [
         _Stage("ids", within(raw, [RAW_IDS_FOLDER]), lambda: ingest_content_ids(spark, landing_dir, raw)),
         _Stage(
@@ -90,7 +101,7 @@ def _stages(
             within(gold, [*schemas.DIMENSIONS, *schemas.BRIDGES]),
             lambda: write_star(spark, staging, gold, progress=progress),
         ),
-        _Stage("fact", [day_folder(StoredFact(spark, gold).path, day)], lambda: build_latest_day(spark, raw, gold)),
+        _Stage("fact", [day_folder(StoredFact(spark, gold).path, day)], add_day_to_fact),
     ]
 
 

@@ -1,5 +1,6 @@
 """Jobs that write the popularity fact. Each replaces only the days that it builds, so any can be run again."""
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,7 @@ from reeltrack import schemas
 from reeltrack.sources.scratch import checkpoint, new_folder
 from reeltrack.sources.tables import read_table
 from reeltrack.warehouse.fact import StoredFact, days_affected_by
-from reeltrack.warehouse.listings import (
-    LISTING_COLUMNS,
-    listings_of,
-    merge_listings,
-    rank_listings,
-    snapshot_days,
-    typed_snapshots,
-)
+from reeltrack.warehouse.listings import listings_of, merge_listings, rank_listings, snapshot_days, typed_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +27,26 @@ def build_latest_day(spark: SparkSession, raw_dir: str, gold_dir: str | None = N
     return fact.read(today)
 
 
+def catch_up(snapshots: DataFrame, gold_dir: str, before: dt.date | None = None) -> None:
+    """Build the days of ``snapshots`` that the fact lacks, up to the eve of ``before`` (default: their latest day).
+
+    A missed day that is filled in changes who joined and left on the days after it, so those are restated too.
+    """
+    fact = StoredFact(snapshots.sparkSession, gold_dir)
+    days, stored = snapshot_days(snapshots), fact.days()
+    missing = [day for day in days if day < (before or days[-1]) and day not in stored]
+    if missing:
+        affected = days_affected_by(missing, stored)
+        fact.rebuild(rank_listings(listings_of(snapshots, missing)).unionByName(fact.ranks(affected)), affected)
+
+
+def fact_popularity_daily(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """Build the newest day of a snapshot table that keeps its history, after any earlier days not yet built."""
+    gold_dir = gold_dir or new_folder(spark, "gold")
+    catch_up(read_table(spark, raw_dir, "stg_popularity"), gold_dir)
+    return build_latest_day(spark, raw_dir, gold_dir)
+
+
 def backfill(snapshots: DataFrame, gold_dir: str) -> DataFrame:
     """Build and store every day of ``snapshots`` in one pass, exactly as a daily run on each day would have."""
     days = snapshot_days(snapshots)
@@ -55,13 +69,12 @@ def apply_late_rows(late_rows: DataFrame, gold_dir: str) -> DataFrame:
     fact = StoredFact(late_rows.sparkSession, gold_dir)
     late_days = snapshot_days(late_rows)
     days = days_affected_by(late_days, fact.days())
-    stored = fact.read(days)
-    listed = stored.where(~F.col("is_leaver")).select(*LISTING_COLUMNS, "rank")
+    listed = fact.ranks(days)
     on_late_day = F.col("load_date").isin(late_days)
     merged = merge_listings(listed.where(on_late_day).drop("rank").unionByName(typed_snapshots(late_rows)))
     restated = fact.continue_with(rank_listings(merged).unionByName(listed.where(~on_late_day)), days)
 
-    compared = checkpoint(_with_change(restated, stored))
+    compared = checkpoint(_with_change(restated, fact.read(days)))
     changes = compared.where(F.isnotnull("change"))
     changed_days = changes.agg(F.collect_set("load_date")).first()[0]
     if changed_days:

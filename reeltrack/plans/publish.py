@@ -1,5 +1,7 @@
 """Handing the gold layer to its readers: tables by name in the catalog, and the stored report model."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from reeltrack.sources.scratch import new_folder
 from reeltrack.sources.tables import DAY
 from reeltrack.warehouse.star import StoredStar, open_star
 
-DATABASE = "reeltrack"
 
+def register_gold(spark: SparkSession, gold_dir: str, database: str | None = None) -> str:
+    """Register the 14 gold tables by name, or bring their registration up to date with new files and days.
 
-def register_gold(spark: SparkSession, gold_dir: str, database: str = DATABASE) -> None:
-    """Register the 14 gold tables by name, or bring their registration up to date with new files and days."""
+    Returns the database. By default its name is derived from the folder, so that two lakes never share one.
+    """
+    database = database or f"reeltrack_{zlib.crc32(files.qualified(spark, gold_dir).encode()):08x}"
     star = StoredStar(spark, gold_dir)
     catalog.create_database(spark, database, gold_dir)
     for name in schemas.GOLD:
@@ -27,11 +31,12 @@ def register_gold(spark: SparkSession, gold_dir: str, database: str = DATABASE)
             catalog.register_table(spark, database, name, path, schemas.FACT, DAY)
         else:
             catalog.register_table(spark, database, name, path, star.table(name).schema)
+    return database
 
 
-def publish_gold(spark: SparkSession, gold_dir: str, database: str = DATABASE) -> DataFrame:
+def publish_gold(spark: SparkSession, gold_dir: str, database: str | None = None) -> DataFrame:
     """Register the gold tables, and count what a reader then finds under each name and on each day of the fact."""
-    register_gold(spark, gold_dir, database)
+    database = register_gold(spark, gold_dir, database)
     tables = {name: catalog.table(spark, database, name) for name in schemas.GOLD}
     days = (
         tables.pop(schemas.FACT_TABLE)

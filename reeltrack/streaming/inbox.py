@@ -1,22 +1,28 @@
 """Reading an inbox as a stream and handing its batches to a job."""
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrack import schemas
 from reeltrack.sources import files
+from reeltrack.sources.tables import find_table
 from reeltrack.sources.upsert import UpsertTable
 
 
 def arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that arrive in or below ``inbox``, with the declared schema of ``table``."""
+    """The rows of the Parquet files that arrive in a table of the ``inbox`` folder, with its declared schema."""
+    path = find_table(spark, inbox, table)
+    if path is None:
+        raise FileNotFoundError(f"no table {table} in {inbox}")
     reader = spark.readStream.schema(schemas.TABLES[table]).option("recursiveFileLookup", True)
     # By default Spark skips a file that is a week older than the newest one, as a copied backlog may be.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(inbox))
+    # Written as a pattern, the path may also name a single file.
+    return reader.parquet(files.child(inbox, "{" + posixpath.basename(path) + "}"))
 
 
 def follow(rows: DataFrame, table: UpsertTable, apply: Callable[[DataFrame, int], None], every: str | None) -> None:

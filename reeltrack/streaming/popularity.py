@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltrack.model.measures import total_popularity
 from reeltrack.schemas import DATE, INT, LONG, POPULARITY, POPULARITY_TOTAL, STRING, struct
 from reeltrack.sources import files
+from reeltrack.sources.scratch import new_folder
 from reeltrack.sources.upsert import UpsertTable
 from reeltrack.streaming.inbox import arrivals, follow
 from reeltrack.warehouse.fact import StoredFact, days_affected_by
@@ -51,10 +52,15 @@ def _absorb(listings: UpsertTable, snapshots: DataFrame, batch_id: int) -> list[
     return snapshot_days(snapshots)
 
 
-def follow_fact(
-    spark: SparkSession, inbox: str, gold_dir: str, every: str | None = None, files_per_batch: int | None = None
+def stream_fact_popularity(
+    spark: SparkSession,
+    inbox: str,
+    gold_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the popularity fact current: each batch rebuilds its own days and the rest of their unbroken runs."""
+    gold_dir = gold_dir or new_folder(spark, "gold")
     fact = StoredFact(spark, gold_dir)
     listings = UpsertTable(spark, files.child(gold_dir, "streamed_listings"), LISTINGS_SEEN, "load_date")
 
@@ -70,10 +76,15 @@ def follow_fact(
     return fact.read()
 
 
-def follow_daily_stats(
-    spark: SparkSession, inbox: str, output_dir: str, every: str | None = None, files_per_batch: int | None = None
+def stream_daily_list_stats(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep running totals of each day's list. A repeated id counts once, with its greatest popularity."""
+    output_dir = output_dir or new_folder(spark, "stats")
     listings = UpsertTable(spark, files.child(output_dir, "daily_list_titles"), LISTINGS_SEEN, "load_date")
     stats = UpsertTable(spark, files.child(output_dir, "daily_list_stats"), DAILY_STATS, "load_date", buckets=1)
 
@@ -117,10 +128,15 @@ def tenure(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def follow_tenure(
-    spark: SparkSession, inbox: str, output_dir: str, every: str | None = None, files_per_batch: int | None = None
+def stream_title_tenure(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each title's tenure current. A late row that fills a gap joins two stays."""
+    output_dir = output_dir or new_folder(spark, "tenure")
     table = UpsertTable(spark, files.child(output_dir, "title_tenure"), TENURE, "content_id")
     updates = tenure(arrivals(spark, inbox, "stg_popularity", files_per_batch))
     follow(updates, table, lambda titles, _: table.merge(titles), every)

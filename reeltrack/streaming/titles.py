@@ -9,6 +9,7 @@ from reeltrack.ingest.responses import answers
 from reeltrack.operators.joins import skew_join, union_all
 from reeltrack.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, struct
 from reeltrack.sources import files
+from reeltrack.sources.scratch import new_folder
 from reeltrack.sources.tables import read_table
 from reeltrack.sources.upsert import UpsertTable
 from reeltrack.streaming.inbox import arrivals, follow
@@ -34,11 +35,15 @@ _RESULT = dict(
 ENRICHED = struct(**_RESULT, title_answer=LONG, title_shape=STRING, detail_answer=LONG, detail_shape=STRING)
 
 
-def follow_titles(
-    spark: SparkSession, inbox: str, gold_dir: str, every: str | None = None, files_per_batch: int | None = None
+def stream_dim_content(
+    spark: SparkSession,
+    inbox: str,
+    gold_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Upsert arriving ``content_detail`` rows into the title dimension. An older row never replaces a newer one."""
-    titles = merged_titles(spark, gold_dir)
+    titles = merged_titles(spark, gold_dir or new_folder(spark, "gold"))
 
     def apply(details: DataFrame, batch_id: int) -> None:
         titles.merge(details, lambda stored, new: build_dimension("dim_content", stored.unionByName(new)), batch_id)
@@ -47,16 +52,17 @@ def follow_titles(
     return titles.read()
 
 
-def follow_enrichment(
+def stream_enrich_detail(
     spark: SparkSession,
     inbox: str,
-    output_dir: str,
-    ids_dir: str,
+    output_dir: str | None = None,
+    ids_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Enrich the titles waiting in ``ids_dir`` as the two sources' responses land, whichever comes first."""
-    ids = read_table(spark, ids_dir, "content_ids").where(has_required_fields())
+    """Enrich the titles waiting in ``ids_dir`` (default: the inbox) as responses land, whichever source is first."""
+    output_dir = output_dir or new_folder(spark, "enriched")
+    ids = read_table(spark, ids_dir or inbox, "content_ids").where(has_required_fields())
     waiting = ids.select(F.col("id").alias("content_id"), "ext_id").distinct()
     table = UpsertTable(spark, files.child(output_dir, "enriched_titles"), ENRICHED, "content_id")
 

@@ -73,6 +73,10 @@ class StoredFact:
         """All stored rows, or those of ``days``. A missing or empty folder has none; other failures are raised."""
         return tables.read_days(self.spark, self.path, schemas.FACT, days)
 
+    def ranks(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """The stored listings with their ranks, without the leavers."""
+        return self.read(days).where(~F.col("is_leaver")).select(*LISTING_COLUMNS, "rank")
+
     def continue_with(self, ranked: DataFrame, days: Collection[dt.date]) -> DataFrame:
         """The fact of ``days`` from their ranked listings, going on from the stored day before each stretch."""
         eves = ({day - ONE_DAY for day in days if day > dt.date.min} - set(days)).intersection(self.days())
