@@ -12,15 +12,20 @@ _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def definition(name: str) -> str:
-    """The SQL of one result as a single statement, with the definitions that it builds on."""
+    """The SQL of one result as a single statement."""
+    return with_definitions(f"SELECT * FROM {name}")
+
+
+def with_definitions(query: str) -> str:
+    """A query together with all the definitions that it builds on."""
     texts: dict[str, str] = {}
 
-    def include(wanted: str) -> None:
-        text = _FILES[wanted].read_text(encoding="utf-8")
-        for used in _TABLE_NAME.findall(text):
-            if used in _FILES and used not in texts:
-                include(used)
-        texts[wanted] = text
+    def include(sql: str) -> None:
+        for name in _TABLE_NAME.findall(sql):
+            if name in _FILES and name not in texts:
+                text = _FILES[name].read_text(encoding="utf-8")
+                include(text)
+                texts[name] = text
 
-    include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items()) + f"\nSELECT * FROM {name}"
+    include(query)
+    return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in texts.items()) + f"\nSELECT * FROM ({query})"

@@ -51,6 +51,11 @@ def flag_label(flag: Column) -> Column:
     return F.when(flag, "TRUE").when(~flag, "FALSE")
 
 
+def date_label(day: Column, separator: str = "/") -> Column:
+    """Day first, like '09/02/2024'."""
+    return F.date_format(day, separator.join(["dd", "MM", "yyyy"]))
+
+
 def short_overview(overview: Column) -> Column:
     """The teaser of a card: an overview that fills the card is cut there and ends in two dots."""
     teaser = F.substring(overview, 1, OVERVIEW_LENGTH)
@@ -73,7 +78,8 @@ def countdown_label(years: Column, months: Column, days: Column) -> Column:
 
 def change_label(rank_change: Column) -> Column:
     """Places gained, like '+3' or '-2'; empty without a move. A gain is a negative change of rank."""
-    return F.when(rank_change < 0, _text("+", -rank_change)).when(rank_change > 0, _text("-", rank_change)).otherwise("")
+    gain, loss = _text("+", -rank_change), _text("-", rank_change)
+    return F.when(rank_change < 0, gain).when(rank_change > 0, loss).otherwise("")
 
 
 def _with_one_decimal(tenths: Column) -> Column:

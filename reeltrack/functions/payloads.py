@@ -9,25 +9,25 @@ BLANK = "blank"
 MALFORMED = "malformed"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def is_complete_json(text: Column) -> Column:
-    """Whether the text is one well-formed JSON value.
-
-    ``from_json`` alone accepts trailing junk and keeps part of a cut-off document. Here the parser has to skip
-    over the whole text to reach a field placed behind it.
-    """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"reached":true}'))
-    return F.from_json(wrapped, "reached boolean", _STRICT)["reached"].isNotNull()
+_END_MARK = '{"is_end":true}'
 
 
 def json_shape(text: Column) -> Column:
     """OBJECT for an object with fields, ARRAY, BLANK for no text, JSON null or ``{}``, else MALFORMED."""
-    return (
-        F.when(text.isNull(), BLANK)
-        .when(~is_complete_json(text), MALFORMED)
-        .when(text.startswith('{"') | text.rlike(r'^\s*\{\s*"'), OBJECT)
-        .when(text.startswith("[") | text.rlike(r"^\s*\["), ARRAY)
-        .when(text.rlike(r"^\s*(null|\{)"), BLANK)
-        .otherwise(MALFORMED)
+    is_whole_array = _value_after(text, "string") == _END_MARK
+    is_whole_object = _value_after(text, "struct<is_end: boolean>")["is_end"]
+    shape = (
+        F.when(text.startswith('{"') | text.rlike(r'^\s*\{\s*"'), F.when(is_whole_object, OBJECT))
+        .when(text.startswith("[") | text.rlike(r"^\s*\["), F.when(is_whole_array, ARRAY))
+        .when(text.isNull() | text.rlike(r"^\s*(null|\{\s*\})\s*\z"), BLANK)
     )
+    return F.coalesce(shape, F.lit(MALFORMED))
+
+
+def _value_after(text: Column, kind: str) -> Column:
+    """The second element of an array made of the text and an end mark: the mark, if the text is one whole value.
+
+    Parsing the text by itself wouldn't tell, since ``from_json`` accepts trailing junk and keeps part of a cut-off
+    document.
+    """
+    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")), f"array<{kind}>", _STRICT), 1)

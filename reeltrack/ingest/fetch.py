@@ -1,6 +1,7 @@
 """Calling the two sources from the executors, and landing every attempt as a row of ``api_responses``."""
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -8,14 +9,19 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from string import Template
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reeltrack.ingest.responses import OK
+from reeltrack.ingest.responses import BODIES, OK
 from reeltrack.schemas import INT, STRING, TIMESTAMP, struct
 
+# This is the only Python that runs in tasks. It travels with them, so executors needn't have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ATTEMPT = struct(endpoint=STRING, request_key=STRING, fetched_at=TIMESTAMP, status=INT, body=STRING)
 
 # Besides server errors: request timeout and too many requests. Any other status would only repeat itself.
@@ -36,11 +42,22 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Plain GET requests to the configured ``endpoints``."""
+    """Plain GET requests to the configured ``endpoints``. A ``file:`` URL reads from a mirror of a source."""
 
     endpoints: Mapping[str, Endpoint]
     timeout_seconds: float = 20
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Mapping], variables: Mapping[str, str]) -> "HttpTransport":
+        """Build from each endpoint's ``url`` and ``headers``. Whatever is missing fails here, before the first call."""
+        if missing := sorted(BODIES.keys() - settings.keys()):
+            raise ValueError(f"no settings for the endpoints {', '.join(missing)}")
+
+        def endpoint(url: str, headers: Mapping[str, str] | None = None) -> Endpoint:
+            return Endpoint(url, {name: Template(text).substitute(variables) for name, text in (headers or {}).items()})
+
+        return cls({name: endpoint(**entry) for name, entry in settings.items()})
+
     def __call__(self, request: Mapping, attempt: int) -> tuple[int, str]:
         endpoint = self.endpoints[request["endpoint"]]
         call = urllib.request.Request(endpoint.url.format(key=urllib.parse.quote(request["request_key"])))
@@ -51,7 +68,7 @@ class HttpTransport:
         except urllib.error.HTTPError as refusal:
             reply = refusal
         with reply:
-            return reply.status, reply.read().decode(errors="replace")
+            return reply.status or OK, reply.read().decode(errors="replace")
 
 
 @dataclass(frozen=True)

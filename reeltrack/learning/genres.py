@@ -35,9 +35,9 @@ def suggest_genre(
     tagged = tags.select("content_id").distinct().withColumn("is_tagged", F.lit(True))
     split = F.when(F.col("is_tagged"), split_by_release(first_test_release)).otherwise(UNTAGGED)
     titles = star.titles("release_date", "overview").where(has_text(F.col("overview")))
-    titles = titles.join(tagged, "content_id", "left").select("content_id", split.alias("split"), _words().alias("words"))
+    titles = titles.join(tagged, "content_id", "left")
     with Scratch(spark) as scratch:
-        titles = scratch.store(titles)
+        titles = scratch.store(titles.select("content_id", split.alias("split"), _words().alias("words")))
         votes = _telling_words(scratch.store(_word_counts(titles.where(F.col("split") == TRAIN), tags)))
         votes.write.parquet(model.model_path)
         votes = spark.read.schema(votes.schema).parquet(model.model_path)
@@ -103,8 +103,7 @@ def _with_hits(suggestions: DataFrame, tags: DataFrame) -> DataFrame:
     """Add whether each of the two guesses is among the title's genres; null for a title without any."""
     genre = F.col("genre_name")
     return (
-        skew_join(tags, suggestions, "content_id")
-        .unionByName(suggestions, allowMissingColumns=True)
+        suggestions.join(tags, "content_id", "left")
         .groupBy(*suggestions.columns)
         .agg(
             F.bool_or(F.when(genre.isNotNull(), genre.eqNullSafe(F.col("suggested_genre")))).alias("is_hit"),

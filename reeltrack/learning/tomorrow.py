@@ -4,18 +4,21 @@ Every feature of a listing comes from its own day or earlier ones, so a past pre
 been made at the time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack.learning.training import ModelFolder, feature_array
+from reeltrack.schemas import BOOLEAN, DATE, INT, struct
 from reeltrack.sources.scratch import checkpoint
+from reeltrack.sources.tables import small_table
 from reeltrack.warehouse.listings import LISTING_COLUMNS, on_day_after, on_day_before, title_timeline
 from reeltrack.warehouse.star import Star, open_star
 
 HELD_OUT_DAYS = 7
 
-# Probabilities closer together than one part in this many count as tied in the ROC curve.
-_ROC_STEPS = 10_000
+_WEEK = 7
+_CALENDAR = struct(load_date=DATE, list_day_before=BOOLEAN, list_day_after=BOOLEAN, lists_in_week=INT)
 
 
 def predict_leavers(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
@@ -24,14 +27,14 @@ def predict_leavers(spark: SparkSession, folder: str, model_dir: str | None = No
     ``did_leave`` is what happened; it is null if there was no list on the next day.
     """
     star = open_star(spark, folder)
-    did_leave = F.when(F.date_add("load_date", 1).isin(star.days), on_day_after("load_date").isNull())
-    listings = _with_level(star).select(*LISTING_COLUMNS, did_leave.alias("did_leave"), _features(star))
+    did_leave = F.when(F.col("list_day_after"), on_day_after("load_date").isNull())
+    listings = _listings_in_context(star).select(*LISTING_COLUMNS, did_leave.alias("did_leave"), _features())
     examples = checkpoint(listings.withColumn("label", F.col("did_leave").cast("double")))
 
     model = ModelFolder(spark, "leavers", model_dir)
     scored = model.fit_and_predict(examples, ~_is_held_out(star), "binomial", untrained=0.5).where(_is_held_out(star))
     usual_rate = examples.where(~_is_held_out(star)).agg(F.avg("label")).scalar()
-    model.report(**_classifier_scores(scored.dropna(subset="label"), usual_rate))
+    model.report(**_classifier_scores(scored.dropna(subset="label").withColumn("baseline", usual_rate)))
     return scored.select("load_date", "content_id", "did_leave", F.col("prediction").alias("leave_probability"))
 
 
@@ -43,7 +46,7 @@ def forecast_popularity(spark: SparkSession, folder: str, model_dir: str | None
     star = open_star(spark, folder)
     following = on_day_after("popularity")
     actual = F.when(following > 0, following).alias("actual")
-    listings = _with_level(star).select(*LISTING_COLUMNS, actual, _features(star)).where(F.col("popularity") > 0)
+    listings = _listings_in_context(star).select(*LISTING_COLUMNS, actual, _features()).where(F.col("popularity") > 0)
     examples = checkpoint(listings.withColumn("label", F.ln("actual") - F.ln("popularity")))
 
     model = ModelFolder(spark, "forecast", model_dir)
@@ -61,19 +64,30 @@ def _is_held_out(star: Star) -> Column:
     return F.col("load_date") >= F.date_sub(star.latest_date, HELD_OUT_DAYS)
 
 
-def _with_level(star: Star) -> DataFrame:
-    """The listings with their ``level``: log popularity above their day's mean, which takes out the weekly swing."""
-    listings = star.listings().withColumn("level", F.ln("popularity"))
-    one_row_per_day = listings.groupBy("load_date").agg(F.avg("level").alias("usual_level"))
-    levelled = listings.join(F.broadcast(one_row_per_day), "load_date")
-    return levelled.withColumn("level", F.col("level") - F.col("usual_level"))
+def _listings_in_context(star: Star) -> DataFrame:
+    """The listings with what there is to know about their day, and with their ``level``.
+
+    The level is log popularity above the day's mean, which takes out the weekly swing. Both broadcasts hold one
+    row per day.
+    """
+    numbers = {day.toordinal(): day for day in star.days}
+    calendar = [
+        (day, number - 1 in numbers, number + 1 in numbers, sum(number - back in numbers for back in range(_WEEK)))
+        for number, day in numbers.items()
+    ]
+    listings = star.listings()
+    usual = listings.groupBy("load_date").agg(F.avg(F.ln("popularity")).alias("usual_level"))
+    return (
+        listings.join(F.broadcast(usual), "load_date", "left")
+        .join(F.broadcast(small_table(star.spark, calendar, _CALENDAR)), "load_date", "left")
+        .withColumn("level", F.ln("popularity") - F.col("usual_level"))
+    )
 
 
-def _features(star: Star) -> Column:
+def _features() -> Column:
     level = F.col("level")
-    week, four_weeks = (title_timeline().rangeBetween(1 - days, 0) for days in (7, 28))
-    lists_in_week = sum(F.date_sub("load_date", back).isin(star.days).cast("int") for back in range(7))
-    has_joined = F.date_sub("load_date", 1).isin(star.days) & on_day_before("load_date").isNull()
+    week, four_weeks = (title_timeline().rangeBetween(1 - days, 0) for days in (_WEEK, 4 * _WEEK))
+    has_joined = F.col("list_day_before") & on_day_before("load_date").isNull()
     return feature_array(
         [
             level.isNull(),
@@ -82,32 +96,19 @@ def _features(star: Star) -> Column:
             on_day_before("level") - level,
             F.avg(level).over(week) - level,
             F.avg(level).over(four_weeks) - level,
-            F.count("*").over(week) / lists_in_week,
+            F.count("*").over(week) / F.col("lists_in_week"),
             has_joined,
-            *(F.weekday("load_date") == weekday for weekday in range(1, 7)),
+            *(F.weekday("load_date") == weekday for weekday in range(1, _WEEK)),
         ]
     )
 
 
-def _classifier_scores(labelled: DataFrame, baseline: Column) -> dict[str, float | None]:
-    """The area under the ROC curve, and the squared errors of the model and of a constant ``baseline``."""
-    label = F.col("label")
-    steps = (
-        labelled.withColumn("baseline", baseline)
-        .groupBy(F.floor(F.col("prediction") * _ROC_STEPS).alias("step"))
-        .agg(
-            F.count_if(label == 1).alias("left"),
-            F.count_if(label == 0).alias("stayed"),
-            F.sum((F.col("prediction") - label) ** 2).alias("error"),
-            F.sum((F.col("baseline") - label) ** 2).alias("baseline_error"),
-        )
-    )
-    stayers_below = F.sum("stayed").over(Window.orderBy("step")) - F.col("stayed") / 2
-    left, stayed = F.sum("left"), F.sum("stayed")
-    scores = steps.withColumn("ordered_pairs", F.col("left") * stayers_below).agg(
-        F.zeroifnull(left + stayed).alias("test_rows"),
-        F.try_divide(F.sum("ordered_pairs"), left.cast("double") * stayed).alias("roc_area"),
-        (F.sum("error") / (left + stayed)).alias("squared_error"),
-        (F.sum("baseline_error") / (left + stayed)).alias("baseline_squared_error"),
-    )
-    return scores.first().asDict()
+def _classifier_scores(labelled: DataFrame) -> dict[str, float | None]:
+    """The squared errors of the ``prediction`` and of the ``baseline``, and the area under the ROC curve."""
+    scores = labelled.agg(
+        F.count("*").alias("test_rows"),
+        F.avg((F.col("prediction") - F.col("label")) ** 2).alias("squared_error"),
+        F.avg((F.col("baseline") - F.col("label")) ** 2).alias("baseline_squared_error"),
+    ).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction")
+    return {**scores.asDict(), "roc_area": evaluator.evaluate(labelled) if scores.test_rows else None}

@@ -9,6 +9,7 @@ from reeltrack.functions.dates import month_day_label
 
 FIRST_DATE = dt.date(2020, 1, 1)
 LAST_DATE = dt.date(2030, 12, 31)
+DATE_LEVELS = ("year", "quarter_no", "quarter", "month_no", "month", "day")
 
 
 def date_dimension(spark: SparkSession, first: dt.date = FIRST_DATE, last: dt.date = LAST_DATE) -> DataFrame:
@@ -32,12 +33,17 @@ def drill_path(day: Column) -> dict[str, Column]:
     return {"year": F.year(day), "quarter_no": F.quarter(day), "month_no": F.month(day), "day": F.day(day)}
 
 
+def date_levels(day: Column) -> dict[str, Column]:
+    """The numbers of the drill path and the labels that go with them, by the names in ``DATE_LEVELS``."""
+    labels = {"quarter": F.concat(F.lit("Qtr "), F.quarter(day)), "month": F.date_format(day, "MMMM")}
+    return drill_path(day) | labels
+
+
 def whole_years(dates: DataFrame, group: str) -> DataFrame:
     """For each ``group``, a labelled calendar from the year of its first ``calendar_date`` to that of its last."""
     day = F.col("calendar_date")
     spans = dates.groupBy(group).agg(F.sequence(F.year(F.min(day)), F.year(F.max(day))).alias("years"))
     years = spans.select(group, F.explode("years").alias("year"))
     days_of_year = F.sequence(F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31)))
-    labels = {"quarter": F.concat(F.lit("Qtr "), F.quarter(day)), "month": F.date_format(day, "MMMM")}
-    days = years.select(group, F.explode(days_of_year).alias("calendar_date")).withColumns(drill_path(day) | labels)
-    return days.select(group, day, "year", "quarter_no", "quarter", "month_no", "month", "day")
+    days = years.select(group, F.explode(days_of_year).alias("calendar_date"))
+    return days.withColumns(date_levels(day)).select(group, day, *DATE_LEVELS)

@@ -107,7 +107,7 @@ def with_episode_runtimes(titles: DataFrame, star: Star) -> DataFrame:
 
 def season_labels() -> dict[str, Column]:
     return {
-        "air_date_display": F.date_format(exact_date(F.col("air_date")), "dd-MM-yyyy"),
+        "air_date_display": labels.date_label(exact_date(F.col("air_date")), "-"),
         "overview_short": labels.short_overview(F.col("overview")),
     }
 

@@ -4,7 +4,7 @@ Measures that read the same rows are computed together, in one aggregate.
 """
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from reeltrack.functions import labels
 from reeltrack.functions.numbers import return_on_investment
 from reeltrack.model import measures
 from reeltrack.model.filters import (
+    BRANCHES,
     COMPANIES,
     EPISODES,
     FACT,
@@ -23,12 +24,27 @@ from reeltrack.model.filters import (
     Selection,
     Slicer,
     column_of,
+    short_name,
+    table_of,
 )
 from reeltrack.operators.joins import skew_join, union_all
+from reeltrack.warehouse.listings import on_days
 
 _FACT_DAY = f"{FACT.table}.load_date"
 _TITLE_IDENTITY = (f"{TITLES.table}.content_id", f"{TITLES.table}.title")
 
+# The columns that the measures read, besides ``content_id``.
+_RATED = ("score", "total_vote", "runtime_min")
+_CALCULATED = ("type_display", "total_runtime", "avg_episode_runtime")
+_MEASURED = {
+    TITLES.table: (*_RATED, *_CALCULATED, "release_date", "budget", "revenue"),
+    FACT.table: ("load_date", "popularity", "rank", "rank_change", "is_leaver"),
+    EPISODES.table: (*_RATED, "season_key", "air_date"),
+    EPISODES.lookup: ("season_key",),
+    NETWORKS.table: (),
+    COMPANIES.table: ("company_id",),
+}
+
 
 class _Figures:
     """The aggregates that measures are made of. Each method gives one row per group that its rows can tell apart."""
@@ -92,7 +108,7 @@ class _Figures:
     def type_ranks(self) -> DataFrame:
         """A title without a row today ranks behind all titles of its type that have any popularity."""
         fact, titles = self.model[FACT.table], self.model[TITLES.table]
-        standings = fact.where(F.col("load_date").isin(measures.comparison_days(self.days)))
+        standings = fact.where(on_days(measures.comparison_days(self.days)))
         standings = standings.select("load_date", "content_id", "popularity", "is_leaver")
         ranks = measures.type_ranks(standings, titles, self.latest_date).drop("type_display")
         popular = standings.where((F.col("load_date") == self.latest_date) & (F.col("popularity") > 0))
@@ -193,15 +209,30 @@ MEASURES = {
     "score_display": Measure(_score_for_type, _Figures.titles, _Figures.episodes),
 }
 
-# The four measures that the report shows in a format that depends on their size.
+# The measures that the report shows in a format of their own, as that text.
 FORMATTED = {
     "vote_display": Measure(lambda: labels.votes_label(F.col("total_vote")), _Figures.titles),
     "budget_display": Measure(lambda: labels.money_label(F.col("total_budget")), _Figures.titles),
     "revenue_display": Measure(lambda: labels.money_label(F.col("total_revenue")), _Figures.titles),
     "episode_votes_display": Measure(lambda: labels.episode_votes_label(F.col("episode_votes")), _Figures.episodes),
+    "earliest_air_date_display": Measure(lambda: labels.date_label(F.col("earliest_air_date")), _Figures.episodes),
+    "latest_air_date_display": Measure(lambda: labels.date_label(F.col("latest_air_date")), _Figures.episodes),
 }
 
 
+def columns_needed(fields: Iterable[str]) -> dict[str, set[str]]:
+    """By table, the columns that the measures read and those that carry groupings and slicers on ``fields``."""
+    needed = {table: {"content_id", *columns} for table, columns in _MEASURED.items()}
+    for field in fields:
+        for branch in (branch for branch in BRANCHES if branch.holds(field)):
+            columns = needed.setdefault(branch.table, {"content_id"})
+            if table_of(field) == branch.lookup:
+                columns.add(branch.key)
+                columns = needed.setdefault(branch.lookup, {branch.lookup_key})
+            columns.add(column_of(field))
+    return needed
+
+
 def evaluate(
     model: Mapping[str, DataFrame],
     names: Sequence[str] = tuple(MEASURES),
@@ -216,7 +247,7 @@ def evaluate(
     known = MEASURES | FORMATTED
     if not names or not set(names) <= set(known):
         raise ValueError(f"choose measures from: {', '.join(known)}")
-    grouping = dict(by) if isinstance(by, Mapping) else {column_of(field): field for field in by}
+    grouping = dict(by) if isinstance(by, Mapping) else {short_name(field): field for field in by}
     if len({*grouping, *names}) < len(by) + len(names):
         raise ValueError("two output columns have the same name; pass `by` as a mapping to rename the groupings")
     selection = Selection(model, grouping, slicers or {})

@@ -3,6 +3,9 @@
 Every table hangs off the titles in a branch of at most two tables. Filters run from the titles into every branch.
 They also run back to the titles from every branch but seasons and episodes: choosing a genre narrows the titles
 and with them the fact, while choosing a season leaves the titles alone.
+
+A field is written ``table.column``. A date column can be followed by a level of its calendar, as in
+``dim_content.release_date.year``.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrack import schemas
+from reeltrack.model.calendars import DATE_LEVELS, date_levels
 from reeltrack.model.tables import DATE_TABLE
 from reeltrack.operators.joins import skew_join
 
@@ -51,7 +55,21 @@ def table_of(field: str) -> str:
 
 
 def column_of(field: str) -> str:
-    return field.partition(".")[2]
+    return field.partition(".")[2].partition(".")[0]
+
+
+def short_name(field: str) -> str:
+    """Like 'genre' or 'release_date_year'."""
+    return field.partition(".")[2].replace(".", "_")
+
+
+def _level_of(field: str) -> str:
+    return field.partition(".")[2].partition(".")[2]
+
+
+def _value_of(field: str) -> Column:
+    column, level = F.col(column_of(field)), _level_of(field)
+    return date_levels(column)[level] if level else column
 
 
 def _working_name(field: str) -> str:
@@ -67,7 +85,7 @@ def _condition(column: Column, slicer: Slicer) -> Column:
 
 @dataclass(frozen=True)
 class Selection:
-    """The groupings (output name to field) and slicers (by field) of one question. A field is ``table.column``."""
+    """The groupings (output name to field) and slicers (by field) of one question."""
 
     model: Mapping[str, DataFrame]
     by: Mapping[str, str]
@@ -75,7 +93,8 @@ class Selection:
 
     def __post_init__(self):
         for field in self._fields:
-            if table_of(field) not in self.model or column_of(field) not in self.model[table_of(field)].columns:
+            columns = self.model[table_of(field)].columns if table_of(field) in self.model else []
+            if column_of(field) not in columns or _level_of(field) not in ("", *DATE_LEVELS):
                 raise ValueError(f"the model has no field {field}")
         for field, slicer in self.slicers.items():
             if isinstance(slicer, str):
@@ -122,7 +141,7 @@ class Selection:
 
     def _working_columns(self, table: str | None) -> list[Column]:
         fields = (field for field in self._fields if table_of(field) == table)
-        return [F.col(column_of(field)).alias(_working_name(field)) for field in fields]
+        return [_value_of(field).alias(_working_name(field)) for field in fields]
 
     def _described(self, branch: Branch) -> DataFrame:
         """A branch's table with a working column for each field in use. The lookup is joined only if needed."""

@@ -1,5 +1,7 @@
 """The tables of the report model."""
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,14 @@ REPORT_NAMES = {
     "dim_episode": {**_RATED, "season_number": "season_no", "episode_number": "episode_no", "still_path": "poster"},
 }
 
+# The labels that don't sort as text, and the column that each sorts by. The name is a season's.
+SORTED_BY = {
+    "runtime_display": "runtime_min",
+    "avg_runtime_display": "avg_episode_runtime",
+    "total_runtime_display": "total_runtime",
+    "name": "season_no",
+}
+
 # What the title pages show of the model's title table.
 TITLE_PAGE_COLUMNS = (
     "content_id",
@@ -70,23 +80,42 @@ def in_report_terms(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns(converted).withColumnsRenamed(REPORT_NAMES.get(name, {}))
 
 
-def model_table(star: Star, name: str) -> DataFrame:
-    """One table of the model, with its calculated columns."""
-    if name == DATE_TABLE:
-        return date_dimension(star.spark)
-    rows = star.table(name)
-    match name:
-        case "dim_content":
-            lists = columns.genre_lists(star), columns.sub_genre_lists(star), columns.top_cast(star)
-            rows = columns.with_episode_runtimes(columns.with_organisations(columns.attach(rows, *lists), star), star)
-            rows = rows.withColumns(columns.title_labels() | columns.countdown(star.latest_date))
-        case "dim_season":
-            rows = rows.withColumns(columns.season_labels())
-        case "dim_episode":
-            rows = columns.with_episode_labels(rows, star)
-        case "bridge_content_person":
-            rows = rows.withColumns(columns.credit_labels()).drop("role_type", "character_names")
-        case schemas.FACT_TABLE:
-            flags = ("is_new_joiner", "is_leaver")
-            rows = rows.withColumns({f"{flag}_display": flag_label(F.col(flag)) for flag in flags})
-    return in_report_terms(name, rows)
+def in_report_order(rows: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """Sort rows of a model table by a column. A label sorts by the number behind it, so '2h' comes after '45m'."""
+    number = SORTED_BY.get(column)
+    key = F.col(number if number in rows.columns else column)
+    return rows.orderBy(key.desc_nulls_last() if descending else key.asc_nulls_last())
+
+
+def model_table(star: Star, name: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """One table of the model with its calculated columns, or just the ``wanted`` ones of its columns."""
+    rows = date_dimension(star.spark) if name == DATE_TABLE else star.table(name)
+    for calculate in _calculations(star, name):
+        extended = calculate(rows)
+        if wanted is None or not set(extended.columns).difference(rows.columns).isdisjoint(wanted):
+            rows = extended
+    rows = in_report_terms(name, rows)
+    return rows if wanted is None else rows.select(*(column for column in rows.columns if column in wanted))
+
+
+def _calculations(star: Star, name: str) -> list[Callable[[DataFrame], DataFrame]]:
+    """The steps that add a table's calculated columns. None builds on another, so any can be left out."""
+    flags = ("is_new_joiner", "is_leaver")
+    steps = {
+        "dim_content": [
+            lambda rows: columns.attach(rows, columns.genre_lists(star), columns.sub_genre_lists(star)),
+            lambda rows: columns.attach(rows, columns.top_cast(star)),
+            lambda rows: columns.with_organisations(rows, star),
+            lambda rows: columns.with_episode_runtimes(rows, star),
+            lambda rows: rows.withColumns(columns.title_labels() | columns.countdown(star.latest_date)),
+        ],
+        "dim_season": [lambda rows: rows.withColumns(columns.season_labels())],
+        "dim_episode": [lambda rows: columns.with_episode_labels(rows, star)],
+        "bridge_content_person": [
+            lambda rows: rows.withColumns(columns.credit_labels()).drop("role_type", "character_names")
+        ],
+        schemas.FACT_TABLE: [
+            lambda rows: rows.withColumns({f"{flag}_display": flag_label(F.col(flag)) for flag in flags})
+        ],
+    }
+    return steps.get(name, [])

@@ -2,35 +2,29 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltrack.operators.joins import shuffle_partitions, skew_join, union_all
+from reeltrack.operators.joins import skew_join, union_all
 from reeltrack.sources.scratch import Scratch, checkpoint
 
-_ITERATIONS_PER_STORE = 5
-_MIN_EDGES_PER_SHARD = 1_000
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    forth = F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour"))
-    back = F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour"))
-    return edges.select(F.inline(F.array(forth, back)))
+_STEPS_PER_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected edges (``a``, ``b``), a ``component``: the id of one of its members.
 
-    Every node merges into its neighbour with the smallest hash, and the merged graph is contracted again until
-    no edge is left. With a fresh hash each time the graph shrinks by a constant factor in expectation, long chains
-    included (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every node merges into the first of its neighbours, and the merged graph is contracted again until no edge is
+    left. Keeping one order for a few steps lets a hub swallow its surroundings. Drawing a new one then shrinks any
+    graph by a constant factor in expectation, long chains included (Boegeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.store(edges)
         merges = []
         for step in itertools.count():
-            own_hash, neighbour_hash = (F.xxhash64(F.lit(step), end) for end in ("node", "neighbour"))
-            leader = F.when(F.min(neighbour_hash) < own_hash, F.min_by("neighbour", neighbour_hash))
+            own_place, neighbour_place = (_place(end, step // _STEPS_PER_ORDER) for end in ("node", "neighbour"))
+            leader = F.when(F.min(neighbour_place) < own_place, F.min_by("neighbour", neighbour_place))
             merged = scratch.store(_both_ways(edges).groupBy("node").agg(F.coalesce(leader, "node").alias("component")))
             merges.append(merged)
             between = _follow(_follow(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
@@ -45,63 +39,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return checkpoint(components)
 
 
+def _place(node: str, order: int) -> Column:
+    """Where a node stands in the given order. The first order is that of the ids, and all others are random."""
+    return F.xxhash64(F.lit(order), node) if order else F.col(node)
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    forth = F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour"))
+    back = F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour"))
+    return edges.select(F.inline(F.array(forth, back)))
+
+
 def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by the one that it was merged into, if any."""
     joined = skew_join(rows, merged.toDF(column, "_into"), column, "left")
     return joined.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``degree`` and ``score`` of each ``node`` of the distinct undirected edges (``a``, ``b``).
-
-    The edges are partitioned once and stay where they are; only scores move. The edges of a hub are salted into
-    shards of a fraction of a partition, and only that hub's score is copied to them.
-    """
-    tasks = shuffle_partitions(edges)
-    with Scratch(edges.sparkSession) as scratch:
-        edges, edge_count = scratch.store_counted(edges)
-        shard_size = max(edge_count // (2 * tasks), _MIN_EDGES_PER_SHARD)
-        degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"))
-        nodes, node_count = scratch.store_counted(degrees.withColumn("shards", F.ceil(F.col("degree") / shard_size)))
-        even_share = 1 / max(node_count, 1)
-
-        # Degrees add up to twice the edges, so there are at most about four hubs per partition.
-        hubs = nodes.where(F.col("shards") > 1).select(F.col("node").alias("neighbour"), "shards")
-        arcs = (
-            skew_join(_both_ways(edges), nodes, "node")
-            .select("node", F.pmod(F.xxhash64("neighbour"), "shards").alias("shard"), "degree", "neighbour")
-            .join(F.broadcast(hubs), "neighbour", "left")
-            .fillna(1, "shards")
-            .repartition(tasks, "node", "shard")
-            .persist()
-        )
-        each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        new_score = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("degree"))
-        try:
-            arcs.count()
-            scores = nodes.select("node", "shards", F.lit(even_share).alias("score"))
-            for iteration in range(1, iterations + 1):
-                sent = arcs.join(scores.select("node", each_shard, "score").hint("shuffle_hash"), ["node", "shard"])
-                scores = sent.groupBy(F.col("neighbour").alias("node"), "shards").agg(new_score.alias("score"))
-                if iteration % _ITERATIONS_PER_STORE == 0:
-                    scores = scratch.store(scores)
-            return checkpoint(nodes.join(scores.drop("shards"), "node").drop("shards"))
-        finally:
-            arcs.unpersist()
-
-
 def separation(links: DataFrame, group: str, member: str, start: DataFrame) -> DataFrame:
     """The ``distance`` of every member that can be reached from the ``start`` members through shared groups.
 
-    The search goes from members to their groups and back, so the members of a group are never paired up. In an
-    undirected graph a step can lead back only into the last two levels, and only those are checked.
+    The search goes from members to their groups and back, so the members of a group are never paired up. Each
+    half step can lead back only to where the one before it began, and nothing older has to be checked.
     """
+
+    def reached(frontier: DataFrame, behind: DataFrame) -> DataFrame:
+        (near,), (far,) = frontier.columns, behind.columns
+        return skew_join(links, frontier, near, "semi").select(far).distinct().join(behind, far, "anti")
+
     with Scratch(links.sparkSession) as scratch:
-        frontier, found = scratch.store_counted(start.select(member))
-        levels = [frontier]
+        members, found = scratch.store_counted(start.select(member))
+        groups = links.select(group).limit(0)
+        levels = [members]
         while found:
-            groups = skew_join(links, frontier, member, "semi").select(group).distinct()
-            reached = skew_join(links, groups, group, "semi").select(member).distinct()
-            frontier, found = scratch.store_counted(reached.join(union_all(levels[-2:]), member, "anti"))
-            levels.append(frontier)
+            groups, found = scratch.store_counted(reached(members, behind=groups))
+            if found:
+                members, found = scratch.store_counted(reached(groups, behind=members))
+                levels.append(members)
         return checkpoint(union_all(level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels)))

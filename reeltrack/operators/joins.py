@@ -1,14 +1,11 @@
 """Joins that spread a hot key over many tasks."""
 
-import itertools
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_seeds = itertools.count()
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
@@ -20,11 +17,11 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
 
     Spark splits a skewed join partition only if both sides come straight from a shuffle and nothing after the
     join relies on its partitioning. Neither holds when a side was just aggregated by the key, or when the next
-    step groups by it. Joining on a hash of the key as well, seeded anew for each join, gives the join shuffles of
-    its own. Spark still broadcasts a side whose size it finds below the broadcast threshold.
+    step groups by it. Joining on a hash of the key as well gives the join shuffles of its own. Spark still
+    broadcasts a side whose size it finds below the broadcast threshold.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(F.lit(next(_seeds)), *keys).alias("_route")
+    route = F.xxhash64(*keys).alias("_route")
     return rows.select("*", route).join(other.select("*", route), ["_route", *keys], how).drop("_route")
 
 

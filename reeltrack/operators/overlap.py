@@ -91,7 +91,8 @@ def repeated_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
     is_lead = F.col("is_lead")
     with Scratch(members.sparkSession) as scratch:
         members = scratch.store(members)
-        weights = members.groupBy("group").agg((F.count_if(is_lead) * F.count_if(~is_lead).cast("double")).alias("pairs"))
+        possible_pairs = F.count_if(is_lead) * F.count_if(~is_lead).cast("double")
+        weights = members.groupBy("group").agg(possible_pairs.alias("pairs"))
         by_weight = weights.where(F.col("pairs") > 0).join(groups, "group").orderBy("pairs", "group")
         ordered = scratch.store(by_weight.select("group", "value", F.monotonically_increasing_id().alias("place")))
         seats = scratch.store(skew_join(members, ordered, "group").drop("group"))

@@ -18,12 +18,12 @@ from reeltrack.operators.joins import union_all
 from reeltrack.plans.popularity import build_latest_day, catch_up
 from reeltrack.plans.publish import register_gold
 from reeltrack.plans.raw import ingest_content_ids, ingest_popularity_snapshot
-from reeltrack.plans.runs import TRIAL_RUN_START, Progress, run_time, table_sizes
+from reeltrack.plans.runs import TRIAL_RUN_START, run_time, table_sizes
 from reeltrack.plans.staging import write_staging
 from reeltrack.plans.star_schema import write_star
 from reeltrack.sources import files
 from reeltrack.sources.scratch import new_folder
-from reeltrack.sources.tables import RAW_IDS_FOLDER, day_folder, find_table, read_table
+from reeltrack.sources.tables import RAW_IDS_FOLDER, Progress, day_folder, find_table, read_table
 from reeltrack.warehouse.fact import StoredFact
 from reeltrack.warehouse.star import StoredStar
 

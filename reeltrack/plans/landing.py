@@ -4,6 +4,8 @@ Each step asks for what the answers of the step before it name. A step that has
 for again, so a restarted run doesn't spend the sources' quota twice; give every run a landing folder of its own.
 """
 
+import json
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltrack.functions.text import has_text
 from reeltrack.ingest.enrich import SERIES_TYPE, has_required_fields, match_payloads
+from reeltrack.ingest.fetch import Fetcher, HttpTransport
 from reeltrack.ingest.lists import list_entries, listed_ids
 from reeltrack.ingest.responses import LIST_ENDPOINTS, season_request_key
 from reeltrack.operators.joins import union_all
@@ -24,9 +27,20 @@ _STEPS = ("lists", "mapping", "titles", "seasons")
 _IDS_PER_STEP = 1 << 60
 
 
-def fetch_run(spark: SparkSession, fetch: Fetch, landing_dir: str, pages: int = 1) -> DataFrame:
-    """Land everything that a daily run needs: both lists, their id mapping and the listed titles' payloads."""
-    page_numbers = spark.range(1, pages + 1)
+def fetch_sources(
+    spark: SparkSession, endpoints_file: str, landing_dir: str, pages: int = 1, concurrency: int = 2
+) -> DataFrame:
+    """Call the two sources over HTTP and land everything that a daily run needs.
+
+    ``endpoints_file`` is a JSON object that gives every endpoint a ``url`` and, if needed, ``headers``. In header
+    values, ``$NAME`` stands for an environment variable, which keeps keys out of the file.
+    """
+    transport = HttpTransport.from_settings(json.loads(files.read_text(spark, endpoints_file)), os.environ)
+    return fetch_run(spark.range(1, pages + 1), Fetcher(transport, concurrency), landing_dir)
+
+
+def fetch_run(page_numbers: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
+    """Land the pages of both lists whose numbers are given as ``id``, their id mapping and their titles' payloads."""
     lists = union_all(_requests(page_numbers, endpoint, F.col("id").cast("string")) for endpoint in LIST_ENDPOINTS)
     responses = _land(lists, fetch, landing_dir, "lists")
     responses = _land(_requests(list_entries(responses), "id_map", F.col("id")), fetch, landing_dir, "mapping")

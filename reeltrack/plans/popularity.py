@@ -9,35 +9,20 @@ from pyspark.sql import functions as F
 from reeltrack import schemas
 from reeltrack.sources.scratch import checkpoint, new_folder
 from reeltrack.sources.tables import read_table
-from reeltrack.warehouse.fact import StoredFact, days_affected_by
-from reeltrack.warehouse.listings import listings_of, merge_listings, rank_listings, snapshot_days, typed_snapshots
+from reeltrack.warehouse.fact import StoredFact
+from reeltrack.warehouse.listings import listings_of, on_days, rank_listings, snapshot_days, typed_snapshots
 
 log = logging.getLogger(__name__)
 
 
 def build_latest_day(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """The daily fact job: rank the newest snapshot, compare it with the stored day before, and add the leavers.
+    """Rank the newest snapshot, compare it with the stored day before, add the leavers and replace that day.
 
-    Without stored history this is the first run, and every title is a new joiner.
+    Earlier snapshots are ignored. Without stored history this is the first run, and every title is a new joiner.
     """
     snapshots = read_table(spark, raw_dir, "stg_popularity")
     today = snapshot_days(snapshots)[-1:]
-    fact = StoredFact(spark, gold_dir or new_folder(spark, "gold"))
-    fact.rebuild(rank_listings(listings_of(snapshots, today)), today)
-    return fact.read(today)
-
-
-def catch_up(snapshots: DataFrame, gold_dir: str, before: dt.date | None = None) -> None:
-    """Build the days of ``snapshots`` that the fact lacks, up to the eve of ``before`` (default: their latest day).
-
-    A missed day that is filled in changes who joined and left on the days after it, so those are restated too.
-    """
-    fact = StoredFact(snapshots.sparkSession, gold_dir)
-    days, stored = snapshot_days(snapshots), fact.days()
-    missing = [day for day in days if day < (before or days[-1]) and day not in stored]
-    if missing:
-        affected = days_affected_by(missing, stored)
-        fact.rebuild(rank_listings(listings_of(snapshots, missing)).unionByName(fact.ranks(affected)), affected)
+    return _build(listings_of(snapshots, today), today, gold_dir or new_folder(spark, "gold"))
 
 
 def fact_popularity_daily(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
@@ -47,45 +32,55 @@ def fact_popularity_daily(spark: SparkSession, raw_dir: str, gold_dir: str | Non
     return build_latest_day(spark, raw_dir, gold_dir)
 
 
+def fact_popularity_backfill(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """Build the fact for all days of the stored snapshots, exactly as a daily run on each day would have."""
+    return backfill(read_table(spark, raw_dir, "stg_popularity"), gold_dir or new_folder(spark, "gold"))
+
+
+def repair_fact(spark: SparkSession, late_dir: str, gold_dir: str) -> DataFrame:
+    """Apply the late snapshot rows stored in ``late_dir`` to the fact, and return the rows that this changed."""
+    return apply_late_rows(read_table(spark, late_dir, "stg_popularity"), gold_dir)
+
+
 def backfill(snapshots: DataFrame, gold_dir: str) -> DataFrame:
-    """Build and store every day of ``snapshots`` in one pass, exactly as a daily run on each day would have."""
-    days = snapshot_days(snapshots)
-    fact = StoredFact(snapshots.sparkSession, gold_dir)
-    fact.rebuild(rank_listings(listings_of(snapshots)), days)
-    return fact.read(days)
+    """Build and store every day of ``snapshots`` in one pass."""
+    return _build(listings_of(snapshots), snapshot_days(snapshots), gold_dir)
 
 
-def fact_popularity_backfill(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
-    """Build the fact for all days of the stored snapshots."""
-    return backfill(read_table(spark, raw_dir, "stg_popularity"), gold_dir or new_folder(spark, "gold"))
+def catch_up(snapshots: DataFrame, gold_dir: str, before: dt.date | None = None) -> None:
+    """Build the days of ``snapshots`` that the fact lacks, up to the eve of ``before`` (default: their latest day).
+
+    A missed day that is filled in changes who joined and left on the days after it, so those are restated too.
+    """
+    fact = StoredFact(snapshots.sparkSession, gold_dir)
+    days, stored = snapshot_days(snapshots), set(fact.days())
+    missing = [day for day in days if day < (before or days[-1]) and day not in stored]
+    if missing:
+        fact.replace(fact.restated_with(typed_snapshots(snapshots, missing), missing))
 
 
 def apply_late_rows(late_rows: DataFrame, gold_dir: str) -> DataFrame:
     """Bring snapshot rows into days that are already built, and return the fact rows ``added`` or ``changed``.
 
-    Only the late days are ranked again. The rest of their runs is compared with what is stored, since moves and
-    leavers carry on, and only days that differ are rewritten.
+    The late days and the rest of their runs are compared with what is stored, and only days that differ are
+    rewritten.
     """
     fact = StoredFact(late_rows.sparkSession, gold_dir)
     late_days = snapshot_days(late_rows)
-    days = days_affected_by(late_days, fact.days())
-    listed = fact.ranks(days)
-    on_late_day = F.col("load_date").isin(late_days)
-    merged = merge_listings(listed.where(on_late_day).drop("rank").unionByName(typed_snapshots(late_rows)))
-    restated = fact.continue_with(rank_listings(merged).unionByName(listed.where(~on_late_day)), days)
-
-    compared = checkpoint(_with_change(restated, fact.read(days)))
+    restated = fact.restated_with(typed_snapshots(late_rows), late_days)
+    compared = checkpoint(_with_change(restated, fact.read(fact.days_affected_by(late_days))))
     changes = compared.where(F.isnotnull("change"))
     changed_days = changes.agg(F.collect_set("load_date")).first()[0]
     if changed_days:
-        fact.replace(compared.where(F.col("load_date").isin(changed_days)).drop("change"))
+        fact.replace(compared.where(on_days(changed_days)).drop("change"))
     log.info("late rows of %d days changed %d days", len(late_days), len(changed_days))
     return changes
 
 
-def repair_fact(spark: SparkSession, late_dir: str, gold_dir: str) -> DataFrame:
-    """Apply the late snapshot rows stored in ``late_dir`` to the fact."""
-    return apply_late_rows(read_table(spark, late_dir, "stg_popularity"), gold_dir)
+def _build(listings: DataFrame, days: list[dt.date], gold_dir: str) -> DataFrame:
+    fact = StoredFact(listings.sparkSession, gold_dir)
+    fact.replace(fact.continued_with(rank_listings(listings), days))
+    return fact.read(days)
 
 
 def _with_change(restated: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Handing the gold layer to its readers: tables by name in the catalog, and the stored report model."""
 
 import zlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack import schemas
-from reeltrack.model.tables import DATE_TABLE, MODEL_TABLES, TITLE_PAGE_COLUMNS, model_table
+from reeltrack.model.tables import MODEL_TABLES, TITLE_PAGE_COLUMNS, model_table
 from reeltrack.operators.joins import union_all
 from reeltrack.plans.popularity import fact_popularity_backfill
-from reeltrack.plans.runs import replace_tables, table_sizes
+from reeltrack.plans.runs import table_sizes
 from reeltrack.plans.star_schema import write_star
+from reeltrack.session import side_by_side
 from reeltrack.sources import catalog, files
 from reeltrack.sources.scratch import new_folder
-from reeltrack.sources.tables import DAY
+from reeltrack.sources.tables import DAY, replace_tables
 from reeltrack.warehouse.star import StoredStar, open_star
 
 
@@ -46,24 +48,15 @@ def publish_gold(spark: SparkSession, gold_dir: str, database: str | None = None
     return union_all([days, table_sizes(spark, tables)])
 
 
-def write_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> dict[str, DataFrame]:
-    """Replace all tables of the report model. If ``folder`` holds staging tables, their gold layer is built first."""
+def refresh_report_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Store the gold tables under report names, with calculated columns and dates, and return the title page.
+
+    If ``folder`` holds staging tables and snapshots instead, their gold layer is built first.
+    """
     star = open_star(spark, folder)
     if not isinstance(star, StoredStar):
-        star = StoredStar(spark, new_folder(spark, "gold"))
-        write_star(spark, folder, star.folder)
-        fact_popularity_backfill(spark, folder, star.folder)
-    model_dir = model_dir or new_folder(spark, "model")
-    return replace_tables(spark, model_dir, MODEL_TABLES, lambda name: model_table(star, name))
-
-
-def open_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables of the report model stored in ``folder``, or of one refreshed from it now."""
-    if files.exists(spark, files.child(folder, DATE_TABLE)):
-        return {name: spark.read.parquet(files.child(folder, name)) for name in MODEL_TABLES}
-    return write_model(spark, folder)
-
-
-def refresh_report_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
-    """Store the gold tables under report names, with calculated columns and dates, and return the title page."""
-    return write_model(spark, folder, model_dir)["dim_content"].select(*TITLE_PAGE_COLUMNS)
+        gold = new_folder(spark, "gold")
+        side_by_side(spark, *(partial(job, spark, folder, gold) for job in (fact_popularity_backfill, write_star)))
+        star = StoredStar(spark, gold)
+    model = replace_tables(spark, model_dir or new_folder(spark, "model"), MODEL_TABLES, partial(model_table, star))
+    return model["dim_content"].select(*TITLE_PAGE_COLUMNS)

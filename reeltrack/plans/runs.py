@@ -1,25 +1,18 @@
-"""What the jobs of a run have in common: its start, and writing several tables side by side."""
+"""What the jobs of a run have in common: its start, and the summaries that they return."""
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack import schemas
 from reeltrack.operators.joins import union_all
-from reeltrack.sources.tables import replace_table, small_table
+from reeltrack.sources.tables import small_table
 
 # The stamp of a trial run, fixed so that its output can be reproduced. Scheduled runs pass their own start.
 TRIAL_RUN_START = "2024-03-01T06:00:00.000Z"
 
-_PARALLEL_WRITES = 8
-
-# Called with a table's name once that table is completely written.
-Progress = Callable[[str], None]
-
 
 def run_time(run_start: str) -> dt.datetime:
     """An ISO timestamp as the zoneless UTC time that the tables hold."""
@@ -27,30 +20,6 @@ def run_time(run_start: str) -> dt.datetime:
     return moment.astimezone(dt.UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def replace_tables(
-    spark: SparkSession,
-    folder: str,
-    names: Iterable[str],
-    build: Callable[[str], DataFrame],
-    progress: Progress | None = None,
-) -> dict[str, DataFrame]:
-    """Build and replace independent tables at the same time, so that small ones don't leave the cluster idle.
-
-    A failure is raised once the other writes have ended; nothing is still writing when this returns.
-    """
-    names = list(names)
-
-    def write(name: str) -> DataFrame:
-        stored = replace_table(build(name), folder, name)
-        if progress:
-            progress(name)
-        return stored
-
-    with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in names]
-        return {name: finished.result() for name, finished in zip(names, writes)}
-
-
 def stacked_by_kind(kinds: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     """Tables of one shape as one result: a ``kind`` column, then their columns under common names."""
     return union_all(rows.toDF(*columns).select(F.lit(kind).alias("kind"), "*") for kind, rows in kinds.items())

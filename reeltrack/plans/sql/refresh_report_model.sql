@@ -10,7 +10,7 @@ SELECT
     status,
     budget,
     revenue,
-    upper(original_language) AS language,
+    language,
     released AS release_date,
     titles.type_display,
     genres,

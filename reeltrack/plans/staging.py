@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from reeltrack import schemas
 from reeltrack.ingest.enrich import IMAGE_PREFIX, Enrichment, match_payloads
-from reeltrack.plans.runs import TRIAL_RUN_START, Progress, replace_tables, run_time, stacked_by_kind, table_sizes
+from reeltrack.plans.runs import TRIAL_RUN_START, run_time, stacked_by_kind, table_sizes
 from reeltrack.sources.scratch import Scratch, new_folder
-from reeltrack.sources.tables import read_table
+from reeltrack.sources.tables import Progress, read_table, replace_tables
 
 log = logging.getLogger(__name__)
 

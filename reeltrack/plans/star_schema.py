@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack.operators.joins import skew_join
-from reeltrack.plans.runs import Progress, replace_tables, stacked_by_kind, table_sizes
+from reeltrack.plans.runs import stacked_by_kind, table_sizes
 from reeltrack.sources.scratch import new_folder
-from reeltrack.sources.tables import read_table, replace_table
+from reeltrack.sources.tables import Progress, read_table, replace_table, replace_tables
 from reeltrack.warehouse.bridges import BRIDGES, build_bridge
 from reeltrack.warehouse.dimensions import DIMENSIONS, build_dimension, stored_key
 from reeltrack.warehouse.star import StagedStar
-from reeltrack.warehouse.versions import merged_titles, newest_with_first_seen, title_versions
+from reeltrack.warehouse.versions import merged_titles, newest_with_first_seen, start_merging, title_versions
 
 
 def write_star(
@@ -24,7 +24,8 @@ def write_star(
 ) -> dict[str, DataFrame]:
     """Replace the named dimensions and then the named bridges.
 
-    All inputs are opened first, so a missing one fails the job before any gold table is touched.
+    All inputs are opened first, so a missing one fails the job before any gold table is touched. If the folder
+    keeps a merged title dimension, that gets the new titles too.
     """
     gold_dir = gold_dir or new_folder(spark, "gold")
     sources = {name: (DIMENSIONS | BRIDGES)[name].source for name in names}
@@ -40,6 +41,8 @@ def write_star(
     written = replace_tables(spark, gold_dir, dimensions, build, progress)
     if "dim_content" in written:
         title_ids = written["dim_content"].select("content_id")
+        if (merged := merged_titles(spark, gold_dir)).exists():
+            merged.merge(written["dim_content"], newest_with_first_seen)
     return written | replace_tables(spark, gold_dir, bridges, build, progress)
 
 
@@ -119,7 +122,7 @@ def merge_titles(batch: DataFrame, gold_dir: str) -> DataFrame:
 
     Returns the stored table, with the ``action`` that this merge took on each title.
     """
-    titles = merged_titles(batch.sparkSession, gold_dir)
+    titles = start_merging(batch.sparkSession, gold_dir)
     known = titles.read().select("content_id", F.lit("updated").alias("action"))
     titles.merge(batch, newest_with_first_seen)
     actions = batch.select("content_id").distinct().join(known, "content_id", "left").fillna("inserted", "action")

@@ -107,13 +107,14 @@ def approx_top_people(spark: SparkSession, folder: str, share: float = 0.0005, e
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Merging no sketches at all is an error, and a constant group has no row then.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), capacity).alias("sketch"),
         F.sum("rows").alias("total_credits"),
     )
     # Fewer people than this can each hold the smallest share that may be listed.
     most = F.lit(int(1 / (share - error)) + 1)
-    counted = merged.where(F.col("total_credits") > 0).select(
+    counted = merged.select(
         F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)).alias("person_id", "approx_credits"),
         "total_credits",
     )

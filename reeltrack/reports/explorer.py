@@ -1,12 +1,16 @@
 """Free-form questions to the report model."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrack.model.explorer import FORMATTED, MEASURES, evaluate
+from reeltrack.model.explorer import FORMATTED, MEASURES, columns_needed, evaluate
 from reeltrack.model.filters import Slicer
-from reeltrack.plans.publish import open_model
+from reeltrack.model.tables import DATE_TABLE, model_table
+from reeltrack.sources import files
+from reeltrack.sources.scratch import new_folder
+from reeltrack.sources.tables import replace_tables
+from reeltrack.warehouse.star import open_star
 
 
 def measure_explorer(
@@ -16,15 +20,24 @@ def measure_explorer(
     by: Sequence[str] = ("dim_genre.genre", "dim_content.type_display"),
     slicers: Mapping[str, Slicer] | None = None,
 ) -> DataFrame:
-    """Any of the report's measures, grouped by and sliced on any ``table.column`` fields of the model.
-
-    ``folder`` is best a stored model; a gold or staging folder is refreshed into one first.
-    """
-    return evaluate(open_model(spark, folder), measures, by, slicers)
+    """Any of the report's measures, grouped by and sliced on any ``table.column`` fields of the model."""
+    return evaluate(open_model(spark, folder, [*by, *(slicers or ())]), measures, by, slicers)
 
 
 def title_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every measure for every title, formats included: the figures of all detail pages at once."""
-    model = open_model(spark, folder)
+    model = open_model(spark, folder, ["dim_content.title"])
     figures = evaluate(model, [*MEASURES, *FORMATTED], ["dim_content.content_id"])
     return model["dim_content"].select("content_id", "title", "type_display").join(figures, "content_id")
+
+
+def open_model(spark: SparkSession, folder: str, fields: Iterable[str] = ()) -> dict[str, DataFrame]:
+    """The tables that it takes to evaluate measures with groupings and slicers on ``fields``.
+
+    ``folder`` is best a stored model. From a gold or staging folder, just the columns needed are worked out first.
+    """
+    needed = columns_needed(fields)
+    if files.exists(spark, files.child(folder, DATE_TABLE)):
+        return {name: spark.read.parquet(files.child(folder, name)) for name in needed}
+    star = open_star(spark, folder)
+    return replace_tables(spark, new_folder(spark, "model"), needed, lambda name: model_table(star, name, needed[name]))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reeltrack.model import measures
 from reeltrack.model.columns import ACTING_ROLES
-from reeltrack.operators import graph, overlap
-from reeltrack.operators.joins import skew_join, union_all
+from reeltrack.operators import centrality, graph, overlap
+from reeltrack.operators.joins import skew_join
 from reeltrack.operators.ranking import top_per_group
 from reeltrack.sources.scratch import Scratch, checkpoint
 from reeltrack.warehouse.star import open_star
@@ -33,11 +33,11 @@ def people_leaderboard(spark: SparkSession, folder: str, top: int = 100) -> Data
         .agg(F.count("*").alias("title_count"), measures.total_popularity().alias("popularity_today"))
     )
     leaders = top_per_group(people, ["role_group"], [F.desc("popularity_today"), "person_id"], top, "position")
-    # There are at most three times ``top`` leaders.
-    return (
-        star.dimension("dim_person", "person_name")
-        .join(F.broadcast(leaders), "person_id")
-        .select("role_group", "position", "person_id", "person_name", "title_count", "popularity_today")
+    # There are at most three times ``top`` leaders, and only their names are looked up.
+    leaders = F.broadcast(checkpoint(leaders))
+    names = star.dimension("dim_person", "person_name").join(leaders, "person_id", "semi")
+    return names.join(leaders, "person_id").select(
+        "role_group", "position", "person_id", "person_name", "title_count", "popularity_today"
     )
 
 
@@ -85,18 +85,8 @@ def credit_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_centrality(spark: SparkSession, folder: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every person and title in the network of credits. The scores add up to 1."""
-    with Scratch(spark) as scratch:
-        links = scratch.store(open_star(spark, folder).bridge(CREDITS, "person_id"))
-        # Numbers are much cheaper to shuffle twenty times than ids. Titles get the even ones, people the odd.
-        number = F.monotonically_increasing_id() * 2
-        titles = scratch.store(links.select("content_id").distinct().withColumn("a", number))
-        people = scratch.store(links.select("person_id").distinct().withColumn("b", number + 1))
-        edges = skew_join(skew_join(links, titles, "content_id"), people, "person_id").select("a", "b")
-        nodes = union_all(
-            side.select(F.lit(kind), "*").toDF("kind", "node_id", "node")
-            for kind, side in (("title", titles), ("person", people))
-        )
-        return checkpoint(nodes.join(graph.page_rank(edges, iterations, damping), "node").drop("node"))
+    links = open_star(spark, folder).bridge(CREDITS, "person_id").toDF("title", "person")
+    return centrality.page_rank(links, iterations, damping).toDF("kind", "node_id", "degree", "score")
 
 
 def credit_distance(spark: SparkSession, folder: str, person_id: str | None = None) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT
-    upper(original_language) AS language,
+    language,
     load_date AS latest_date,
     count(*) AS listed_titles,
     sum(popularity)::DECIMAL(20, 2) AS popularity_today,

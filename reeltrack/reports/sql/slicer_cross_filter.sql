@@ -2,7 +2,7 @@ WITH aired AS (
     SELECT org_id AS network_id, content_id
     FROM bridge_content_organisations JOIN titles USING (content_id)
     WHERE kind = 'network'
-        AND upper(original_language) = 'EN'
+        AND language = 'EN'
         AND content_id IN (SELECT content_id FROM content_genre WHERE genre_name IN ('Drama', 'Crime'))
         AND content_id IN (SELECT content_id FROM listings JOIN latest_day ON load_date > today - 7)
 ), episodes AS (

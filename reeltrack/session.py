@@ -1,9 +1,16 @@
-"""The Spark session that the command line uses. Every job also runs in a session of the caller's own."""
+"""Starting a Spark session, and running several jobs in one. Every job also runs in a session of the caller's own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_PARALLEL_STEPS = 8
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,15 +21,38 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets loops and micro-batches use the code that was generated for their earlier passes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
 
+def _local_settings(cores: int) -> dict[str, str]:
+    """On one machine, inputs are small and most of the time goes into compiling the code of each stage."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+
+
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the master that spark-submit names, or on ``local_cores`` cores of this machine."""
-    builder = SparkSession.builder.appName("reeltrack").config(map=SETTINGS)
-    if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    chosen = {**SETTINGS, **(_local_settings(local_cores) if local_cores else {}), **(settings or {})}
+    return SparkSession.builder.appName("reeltrack").config(map=chosen).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at the same time, so that small ones don't leave the cluster idle.
+
+    A failure is raised once the other steps have ended; nothing is still running when this returns.
+    """
+    with ThreadPoolExecutor(_PARALLEL_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -1,7 +1,8 @@
 """Parquet tables, one folder each, read with their declared schemas."""
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reeltrack import schemas
+from reeltrack.session import side_by_side
 from reeltrack.sources import files
 
 DAY = "load_date"
@@ -16,6 +18,9 @@ DAY = "load_date"
 # The raw layer of a lake keeps the id list under a longer name.
 RAW_IDS_FOLDER = "stg_content_ids"
 
+# Called with a table's name once that table is completely written.
+Progress = Callable[[str], None]
+
 
 class EmptyInputError(ValueError):
     """A job found nothing to write, and left its target as it was."""
@@ -62,6 +67,24 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_tables(
+    spark: SparkSession,
+    folder: str,
+    names: Collection[str],
+    build: Callable[[str], DataFrame],
+    progress: Progress | None = None,
+) -> dict[str, DataFrame]:
+    """Build and replace independent tables at the same time, and return what is now stored under each name."""
+
+    def write(name: str) -> DataFrame:
+        stored = replace_table(build(name), folder, name)
+        if progress:
+            progress(name)
+        return stored
+
+    return dict(zip(names, side_by_side(spark, *(partial(write, name) for name in names))))
+
+
 def day_folder(path: str, day: dt.date) -> str:
     return files.child(path, f"{DAY}={day.isoformat()}")
 

@@ -33,10 +33,6 @@ class _Commit:
     live_slots: dict[str, int] = field(default_factory=dict)
 
 
-def is_upsert_table(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, files.child(path, _COMMITS))
-
-
 class UpsertTable:
     """A table split into ``buckets`` by the hash of its ``key``. The first merge fixes their number.
 
@@ -51,6 +47,10 @@ class UpsertTable:
         by_day = buckets is None and schema[key].dataType == schemas.DATE
         self._initial_buckets = None if by_day else buckets or spark.sparkContext.defaultParallelism
 
+    def exists(self) -> bool:
+        """Whether any merge has been committed."""
+        return self._last_commit().number > 0
+
     def read(self) -> DataFrame:
         """The table as last committed. The result stays readable during the next merge, but no longer."""
         commit = self._last_commit()

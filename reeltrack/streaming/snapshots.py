@@ -11,8 +11,8 @@ from reeltrack.sources import files
 from reeltrack.sources.scratch import new_folder
 from reeltrack.sources.upsert import UpsertTable
 from reeltrack.streaming.inbox import arrivals, follow
-from reeltrack.warehouse.fact import StoredFact, days_affected_by
-from reeltrack.warehouse.listings import LISTING_COLUMNS, merge_listings, rank_listings, snapshot_days, typed_snapshots
+from reeltrack.warehouse.fact import StoredFact
+from reeltrack.warehouse.listings import LISTING_COLUMNS, snapshot_days, typed_snapshots
 
 LISTINGS_SEEN = struct(load_date=DATE, content_id=STRING, popularity=POPULARITY, rows_seen=LONG)
 DAILY_STATS = struct(
@@ -59,18 +59,16 @@ def stream_fact_popularity(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the popularity fact current: each batch rebuilds its own days and the rest of their unbroken runs."""
+    """Keep the popularity fact current: each batch restates its own days and the rest of their unbroken runs."""
     gold_dir = gold_dir or new_folder(spark, "gold")
     fact = StoredFact(spark, gold_dir)
     listings = UpsertTable(spark, files.child(gold_dir, "streamed_listings"), LISTINGS_SEEN, "load_date")
 
     def apply(snapshots: DataFrame, batch_id: int) -> None:
-        days = days_affected_by(_absorb(listings, snapshots, batch_id), [*listings.days(), *fact.days()])
+        # A stop in the instant when Spark swaps a day's folder can lose that day, so it is built again.
+        days = {*_absorb(listings, snapshots, batch_id), *set(listings.days()).difference(fact.days())}
         if days:
-            # Days that the batch jobs built count too.
-            built = fact.read(days).where(~F.col("is_leaver")).select(*LISTING_COLUMNS)
-            streamed = listings.read_keys(days).select(*LISTING_COLUMNS)
-            fact.rebuild(rank_listings(merge_listings(built.unionByName(streamed))), days)
+            fact.replace(fact.restated_with(listings.read_keys(days).select(*LISTING_COLUMNS), days))
 
     follow(arrivals(spark, inbox, "stg_popularity", files_per_batch), listings, apply, every)
     return fact.read()

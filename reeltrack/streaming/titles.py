@@ -14,7 +14,7 @@ from reeltrack.sources.tables import read_table
 from reeltrack.sources.upsert import UpsertTable
 from reeltrack.streaming.inbox import arrivals, follow
 from reeltrack.warehouse.dimensions import build_dimension
-from reeltrack.warehouse.versions import merged_titles
+from reeltrack.warehouse.versions import start_merging
 
 # What each source contributes to an enriched title, and the payload field that it comes from.
 _CONTRIBUTIONS = {
@@ -43,7 +43,7 @@ def stream_dim_content(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Upsert arriving ``content_detail`` rows into the title dimension. An older row never replaces a newer one."""
-    titles = merged_titles(spark, gold_dir or new_folder(spark, "gold"))
+    titles = start_merging(spark, gold_dir or new_folder(spark, "gold"))
 
     def apply(details: DataFrame, batch_id: int) -> None:
         titles.merge(details, lambda stored, new: build_dimension("dim_content", stored.unionByName(new)), batch_id)

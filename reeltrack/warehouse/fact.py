@@ -8,7 +8,7 @@ they can't disagree.
 import datetime as dt
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack import schemas
@@ -16,6 +16,9 @@ from reeltrack.sources import files, tables
 from reeltrack.warehouse.listings import (
     LISTING_COLUMNS,
     ONE_DAY,
+    merge_listings,
+    on_days,
+    rank_listings,
     run_ends,
     title_timeline,
     with_rank_change,
@@ -26,37 +29,44 @@ from reeltrack.warehouse.listings import (
 LEAVER = {"rank": None, "popularity": 0, "rank_change": 999, "is_new_joiner": False}
 
 
-def carry_forward(listings: DataFrame, days: Iterable[dt.date]) -> DataFrame:
-    """The listings of ``days`` and their leavers, told apart by ``is_leaver``.
+def _unless_left(name: str) -> Column:
+    return F.when(F.col("is_leaver"), F.lit(LEAVER[name]).cast(schemas.FACT[name].dataType)).otherwise(F.col(name))
+
+
+def fact_rows(ranked: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """The fact of ``days`` from their ranked listings, with no history before them.
 
     Each listing yields the leaver rows of the gap that follows it, so titles are never joined to days.
     """
     eve_of_return = F.date_sub(F.lead("load_date").over(title_timeline()), 1)
-    gaps = with_run_end(listings.withColumn("_until", eve_of_return), days)
-    days_gone = F.explode(F.sequence(F.lit(0), F.datediff(F.least("_until", "run_end"), "load_date")))
-    has_left = F.col("_days_gone") > 0
-    leaver_values = {
-        name: F.when(has_left, F.lit(value).cast(schemas.FACT[name].dataType)).otherwise(F.col(name))
-        for name, value in LEAVER.items()
-        if name in listings.columns
-    }
+    gaps = with_run_end(with_rank_change(ranked.withColumn("until", eve_of_return)), days)
+    days_gone = F.explode(F.sequence(F.lit(0), F.datediff(F.least("until", "run_end"), "load_date")))
     return (
-        gaps.withColumn("_days_gone", days_gone)
-        .withColumns({"load_date": F.date_add("load_date", "_days_gone"), "is_leaver": has_left, **leaver_values})
-        .select(*listings.columns, "is_leaver")
+        gaps.withColumn("days_gone", days_gone)
+        .withColumns({"load_date": F.date_add("load_date", "days_gone"), "is_leaver": F.col("days_gone") > 0})
+        .withColumns({name: _unless_left(name) for name in LEAVER})
+        .select(*schemas.FACT.names)
     )
 
 
-def fact_rows(ranked: DataFrame, days: Iterable[dt.date]) -> DataFrame:
-    """The fact of ``days`` from their ranked listings, with no history before them."""
-    return carry_forward(with_rank_change(ranked), days).select(*schemas.FACT.names)
-
+def standings_on(wanted: Collection[dt.date], typed: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """The listings and leavers of a few ``wanted`` days, unranked, from the typed snapshot rows of all ``days``.
 
-def days_affected_by(changed: Collection[dt.date], known: Iterable[dt.date]) -> list[dt.date]:
-    """The days whose fact rows may depend on the listings of the ``changed`` days: the rest of their runs."""
-    ends = run_ends([*known, *changed])
-    first_change = {ends[day]: day for day in sorted(changed, reverse=True)}
-    return sorted(day for day, end in ends.items() if end in first_change and day >= first_change[end])
+    A title has a row on a day if it was listed on it or earlier in its run, so the days between needn't be built.
+    What is broadcast is at most one row per day and wanted day.
+    """
+    ends = run_ends(days)
+    pairs = [(day, later) for later in wanted for day in ends if day <= later and ends[day] == ends.get(later)]
+    schema = schemas.struct(listed_on=schemas.DATE, load_date=schemas.DATE)
+    reach = tables.small_table(typed.sparkSession, pairs, schema)
+    is_listed = F.col("listed_on") == F.col("load_date")
+    return (
+        typed.withColumnRenamed("load_date", "listed_on")
+        .join(F.broadcast(reach), "listed_on")
+        .groupBy("load_date", "content_id")
+        .agg(F.max(F.when(is_listed, F.col("popularity"))).alias("popularity"), F.every(~is_listed).alias("is_leaver"))
+        .withColumn("popularity", _unless_left("popularity"))
+    )
 
 
 class StoredFact:
@@ -69,6 +79,12 @@ class StoredFact:
     def days(self) -> list[dt.date]:
         return tables.stored_days(self.spark, self.path)
 
+    def days_affected_by(self, changed: Collection[dt.date]) -> list[dt.date]:
+        """The days whose rows may depend on the listings of the ``changed`` days: those and the rest of their runs."""
+        ends = run_ends([*self.days(), *changed])
+        first_change = {ends[day]: day for day in sorted(changed, reverse=True)}
+        return sorted(day for day, end in ends.items() if end in first_change and day >= first_change[end])
+
     def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """All stored rows, or those of ``days``. A missing or empty folder has none; other failures are raised."""
         return tables.read_days(self.spark, self.path, schemas.FACT, days)
@@ -77,19 +93,24 @@ class StoredFact:
         """The stored listings with their ranks, without the leavers."""
         return self.read(days).where(~F.col("is_leaver")).select(*LISTING_COLUMNS, "rank")
 
-    def continue_with(self, ranked: DataFrame, days: Collection[dt.date]) -> DataFrame:
-        """The fact of ``days`` from their ranked listings, going on from the stored day before each stretch."""
+    def continued_with(self, ranked: DataFrame, days: Collection[dt.date]) -> DataFrame:
+        """The rows of ``days`` from their ranked listings, going on from the stored day before each stretch."""
         eves = ({day - ONE_DAY for day in days if day > dt.date.min} - set(days)).intersection(self.days())
         if not eves:
             return fact_rows(ranked, days)
         content_id = F.coalesce("content_id", F.raise_error(f"{self.path} holds rows without a content_id"))
         history = self.read(eves).withColumn("content_id", content_id).select(*LISTING_COLUMNS, "rank")
-        return fact_rows(ranked.unionByName(history), [*days, *eves]).where(~F.col("load_date").isin(*eves))
+        return fact_rows(ranked.unionByName(history), [*days, *eves]).where(~on_days(eves))
+
+    def restated_with(self, arrivals: DataFrame, days: Collection[dt.date]) -> DataFrame:
+        """The rows of all affected days, once the typed snapshot rows in ``arrivals`` count for their ``days`` too.
+
+        Only those days are ranked again. Later ones keep their ranks, though their moves and leavers may change.
+        """
+        affected = self.days_affected_by(days)
+        reranked = rank_listings(merge_listings(self.ranks(days).drop("rank").unionByName(arrivals)))
+        return self.continued_with(reranked.unionByName(self.ranks(set(affected).difference(days))), affected)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``."""
         tables.replace_days(rows, self.path)
-
-    def rebuild(self, ranked: DataFrame, days: Collection[dt.date]) -> None:
-        """Build ``days`` from their ranked listings and store them."""
-        self.replace(self.continue_with(ranked, days))

@@ -20,14 +20,15 @@ ONE_DAY = dt.timedelta(days=1)
 LISTING_COLUMNS = ("load_date", "content_id", "popularity")
 
 
-def typed_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Snapshot rows with a typed day and popularity. Rows without a day go; a value that doesn't fit is null."""
-    typed = snapshots.select(
-        leading_date(F.col("load_date")).alias("load_date"),
+def typed_snapshots(snapshots: DataFrame, days: Iterable[dt.date] | None = None) -> DataFrame:
+    """The snapshot rows of ``days`` (default: all that have a day), typed. A popularity that doesn't fit is null."""
+    stamp = F.col("load_date")
+    wanted = leading_date(stamp).isNotNull() if days is None else _stamped_on(sorted(map(str, days)))
+    return snapshots.where(wanted).select(
+        F.substring(stamp, 1, 10).try_cast("date").alias("load_date"),
         F.col("id").alias("content_id"),
         F.col("popularity").try_cast(schemas.POPULARITY).alias("popularity"),
     )
-    return typed.where(F.isnotnull("load_date"))
 
 
 def merge_listings(rows: DataFrame) -> DataFrame:
@@ -37,9 +38,7 @@ def merge_listings(rows: DataFrame) -> DataFrame:
 
 def listings_of(snapshots: DataFrame, days: Iterable[dt.date] | None = None) -> DataFrame:
     """The listings in raw snapshot rows, of all days or of the given ones."""
-    if days is not None:
-        snapshots = snapshots.where(_stamped_on(sorted(day.isoformat() for day in days)))
-    return merge_listings(typed_snapshots(snapshots))
+    return merge_listings(typed_snapshots(snapshots, days))
 
 
 def _stamped_on(days: list[str]) -> Column:
@@ -51,6 +50,12 @@ def _stamped_on(days: list[str]) -> Column:
     return in_range & F.substring(stamp, 1, 10).isin(days)
 
 
+def on_days(days: Iterable[dt.date]) -> Column:
+    """Whether a typed row is dated on one of ``days``."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"load_date IN ({literals})") if literals else F.lit(False)
+
+
 def snapshot_days(snapshots: DataFrame) -> list[dt.date]:
     """The days that have snapshot rows, in order. The list grows with the calendar, not with the data."""
     stamps = snapshots.select(F.substring("load_date", 1, 10).alias("stamp")).distinct()
@@ -75,7 +80,8 @@ def with_run_end(rows: DataFrame, days: Iterable[dt.date]) -> DataFrame:
 
 def rank_listings(listings: DataFrame) -> DataFrame:
     """Add each listing's ``rank`` in its day: most popular first, unknown popularity last, ties by id."""
-    return number_rows(listings, ["load_date"], [F.desc_nulls_last("popularity"), "content_id"], "rank", few_groups=True)
+    order = [F.desc_nulls_last("popularity"), "content_id"]
+    return number_rows(listings, ["load_date"], order, "rank", few_groups=True)
 
 
 def title_timeline() -> WindowSpec:

@@ -12,26 +12,28 @@ from reeltrack import schemas
 from reeltrack.operators.joins import skew_join
 from reeltrack.sources import files
 from reeltrack.sources.tables import read_table
-from reeltrack.sources.upsert import is_upsert_table
 from reeltrack.warehouse.bridges import BRIDGES, build_bridge, known_links, staged_links
 from reeltrack.warehouse.dimensions import DIMENSIONS, build_dimension, dimension_columns, stored_key
-from reeltrack.warehouse.fact import StoredFact, carry_forward, fact_rows
+from reeltrack.warehouse.fact import StoredFact, fact_rows, standings_on
 from reeltrack.warehouse.listings import (
     LISTING_COLUMNS,
     ONE_DAY,
     listings_of,
+    on_days,
     rank_listings,
     snapshot_days,
+    typed_snapshots,
     with_rank_change,
 )
-from reeltrack.warehouse.versions import merged_titles
+from reeltrack.warehouse.versions import MERGED_TITLES, merged_titles
 
 Days = Collection[dt.date]
 
 
 def open_star(spark: SparkSession, folder: str) -> "Star":
     """The star schema of a gold folder, or the one that a folder of staging tables and snapshots would give."""
-    is_gold = any(files.exists(spark, files.child(folder, name)) for name in ("dim_content", schemas.FACT_TABLE))
+    gold_tables = ("dim_content", MERGED_TITLES, schemas.FACT_TABLE)
+    is_gold = any(files.exists(spark, files.child(folder, name)) for name in gold_tables)
     return StoredStar(spark, folder) if is_gold else StagedStar(spark, folder)
 
 
@@ -41,6 +43,7 @@ class Star(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
@@ -102,7 +105,10 @@ class Star(ABC):
         return F.lit(self.days[-1].isoformat() if self.days else None).cast("date")
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        """A table's files are listed once, so all parts of a report see the same ones."""
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.folder, name)
+        return self._opened[name]
 
 
 class StoredStar(Star):
@@ -111,8 +117,8 @@ class StoredStar(Star):
     def table(self, name: str) -> DataFrame:
         if name == schemas.FACT_TABLE:
             return self._fact.read()
-        if name == "dim_content" and is_upsert_table(self.spark, files.child(self.folder, name)):
-            return merged_titles(self.spark, self.folder).read()
+        if name == "dim_content" and (merged := merged_titles(self.spark, self.folder)).exists():
+            return merged.read()
         return self._read(name)
 
     def dimension(self, name: str, *columns: str) -> DataFrame:
@@ -131,10 +137,10 @@ class StoredStar(Star):
         return self._fact.days()
 
     def listings(self, days: Days | None = None) -> DataFrame:
-        return self.moves(days).select(*LISTING_COLUMNS)
+        return self.ranks(days).drop("rank")
 
     def ranks(self, days: Days | None = None) -> DataFrame:
-        return self.moves(days).select(*LISTING_COLUMNS, "rank")
+        return self._fact.ranks(days)
 
     def moves(self, days: Days | None = None) -> DataFrame:
         return self._fact.read(days).where(~F.col("is_leaver")).drop("is_leaver")
@@ -180,7 +186,7 @@ class StagedStar(Star):
         if days is None:
             return with_rank_change(self.ranks())
         with_eves = {*days, *(day - ONE_DAY for day in days)}
-        return with_rank_change(self.ranks(with_eves)).where(F.col("load_date").isin(list(days)))
+        return with_rank_change(self.ranks(with_eves)).where(on_days(days))
 
     def standings(self, days: Days) -> DataFrame:
-        return carry_forward(self.listings(), self.days).where(F.col("load_date").isin(list(days)))
+        return standings_on(days, typed_snapshots(self._read("stg_popularity")), self.days)

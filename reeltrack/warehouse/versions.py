@@ -9,14 +9,24 @@ from reeltrack import schemas
 from reeltrack.operators.dedup import one_row_per_key
 from reeltrack.operators.ranking import number_rows
 from reeltrack.sources import files
+from reeltrack.sources.tables import find_table, read_table
 from reeltrack.sources.upsert import UpsertTable
 
+MERGED_TITLES = "dim_content_merged"
 TRACKED_COLUMNS = ("status", "average_rating", "budget", "revenue")
 
 
 def merged_titles(spark: SparkSession, gold_dir: str) -> UpsertTable:
-    """The title dimension of a gold folder that is kept up by merges instead of being rebuilt."""
-    return UpsertTable(spark, files.child(gold_dir, "dim_content"), schemas.GOLD["dim_content"], "content_id")
+    """The title dimension that is kept up by merges. Where a gold folder has one, reports prefer it."""
+    return UpsertTable(spark, files.child(gold_dir, MERGED_TITLES), schemas.GOLD["dim_content"], "content_id")
+
+
+def start_merging(spark: SparkSession, gold_dir: str) -> UpsertTable:
+    """The merged title dimension, which begins with the titles of the last rebuild if the folder has had one."""
+    merged = merged_titles(spark, gold_dir)
+    if not merged.exists() and find_table(spark, gold_dir, "dim_content"):
+        merged.merge(read_table(spark, gold_dir, "dim_content"))
+    return merged
 
 
 def newest_with_first_seen(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
