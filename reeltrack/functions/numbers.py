@@ -7,6 +7,8 @@ _NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 # Wide enough for sums and differences of two bigint values.
 WHOLE = "decimal(20,0)"
+# Holds every digit of a rating, and leaves room to multiply a sum of them without rounding.
+_EXACT = "decimal(32,16)"
 
 
 def numeric_text(text: Column) -> Column:
@@ -24,9 +26,9 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     return magnitude * F.signum(dividend).cast("long")
 
 
-def rating_total(rating: Column) -> Column:
-    """The exact sum of ratings, each read as the decimal it prints as."""
-    return F.sum(rating.try_cast("decimal(22,16)"))
+def exact_total(value: Column) -> Column:
+    """Aggregate: the exact sum of ratings, or of such sums. A double is read as the decimal that it prints as."""
+    return F.sum(value.try_cast(_EXACT)).try_cast(_EXACT)
 
 
 def mean_to_tenths(total: Column, count: Column) -> Column:
@@ -41,3 +43,8 @@ def return_on_investment(revenue: Column, budget: Column) -> Column:
 
 def profit(revenue: Column, budget: Column) -> Column:
     return F.coalesce(revenue, F.lit(0)).cast(WHOLE) - budget.cast(WHOLE)
+
+
+def within(value: Column, lowest: float, highest: float) -> Column:
+    """The value, or the nearer bound if it lies outside them. Null stays null."""
+    return F.when(value < lowest, float(lowest)).when(value > highest, float(highest)).otherwise(value)

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrack.functions.numbers import within
 from reeltrack.learning.training import FIRST_TEST_RELEASE, TEST, TRAIN, ModelFolder, feature_array, split_by_release
 from reeltrack.sources.scratch import checkpoint
 from reeltrack.warehouse.star import open_star
@@ -38,7 +39,7 @@ def estimate_revenue(
         )
     )
     model.report(**errors.first().asDict())
-    estimate = F.exp(_within(F.col("prediction"), 0, _LOG_LARGEST_REVENUE))
+    estimate = F.exp(within(F.col("prediction"), 0, _LOG_LARGEST_REVENUE))
     return scored.select("content_id", "split", "budget", "revenue", estimate.alias("estimated_revenue"))
 
 
@@ -52,7 +53,3 @@ def _features() -> Column:
 def _median(value: Column) -> Column:
     """From a sketch, because the exact median gathers all distinct values in one task."""
     return F.percentile_approx(value, 0.5)
-
-
-def _within(value: Column, lowest: float, highest: float) -> Column:
-    return F.greatest(F.lit(lowest), F.least(F.lit(highest), value))

@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrack.functions.numbers import within
 from reeltrack.learning.training import ModelFolder, feature_array
 from reeltrack.schemas import BOOLEAN, DATE, INT, struct
 from reeltrack.sources.scratch import checkpoint
@@ -18,6 +19,8 @@ from reeltrack.warehouse.star import Star, open_star
 HELD_OUT_DAYS = 7
 
 _WEEK = 7
+# Log ratios beyond this, a factor of about 50, count as this much, so that one wild value can't tilt a model.
+_WILDEST = 4
 _CALENDAR = struct(load_date=DATE, list_day_before=BOOLEAN, list_day_after=BOOLEAN, lists_in_week=INT)
 
 
@@ -47,19 +50,25 @@ def forecast_popularity(spark: SparkSession, folder: str, model_dir: str | None
     following = on_day_after("popularity")
     actual = F.when(following > 0, following).alias("actual")
     listings = _listings_in_context(star).select(*LISTING_COLUMNS, actual, _features()).where(F.col("popularity") > 0)
-    examples = checkpoint(listings.withColumn("label", F.ln("actual") - F.ln("popularity")))
+    growth = F.ln("actual") - F.ln("popularity")
+    examples = checkpoint(listings.withColumn("label", _tamed(growth)))
 
     model = ModelFolder(spark, "forecast", model_dir)
     scored = model.fit_and_predict(examples, ~_is_held_out(star), "gaussian", untrained=0.0).where(_is_held_out(star))
+    scored = scored.withColumn("prediction", _tamed(F.col("prediction")))
     errors = scored.agg(
         F.count("label").alias("test_rows"),
-        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mean_log_error"),
-        F.avg(F.abs("label")).alias("baseline_mean_log_error"),
+        F.avg(F.abs(F.col("prediction") - growth)).alias("mean_log_error"),
+        F.avg(F.abs(growth)).alias("baseline_mean_log_error"),
     )
     model.report(**errors.first().asDict())
     return scored.select(*LISTING_COLUMNS, "actual", (F.col("popularity") * F.exp("prediction")).alias("forecast"))
 
 
+def _tamed(log_ratio: Column) -> Column:
+    return within(log_ratio, -_WILDEST, _WILDEST)
+
+
 def _is_held_out(star: Star) -> Column:
     return F.col("load_date") >= F.date_sub(star.latest_date, HELD_OUT_DAYS)
 
@@ -80,7 +89,7 @@ def _listings_in_context(star: Star) -> DataFrame:
     return (
         listings.join(F.broadcast(usual), "load_date", "left")
         .join(F.broadcast(small_table(star.spark, calendar, _CALENDAR)), "load_date", "left")
-        .withColumn("level", F.ln("popularity") - F.col("usual_level"))
+        .withColumn("level", _tamed(F.ln("popularity") - F.col("usual_level")))
     )
 
 

@@ -4,13 +4,16 @@ A column that sums up a title's child rows is first reduced to one row per title
 a title with very many credits or episodes from weighing on the join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrack.functions import labels
 from reeltrack.functions.dates import exact_date, time_until
-from reeltrack.functions.numbers import WHOLE, rounded_quotient
 from reeltrack.functions.text import joined_in_order
+from reeltrack.model.measures import episode_sums, episode_totals, named
+from reeltrack.model.terms import in_report_terms
 from reeltrack.operators.joins import skew_join
 from reeltrack.operators.ranking import top_per_group
 from reeltrack.warehouse.dimensions import stored_key
@@ -61,9 +64,9 @@ def top_cast(star: Star) -> DataFrame:
     acting = F.lower("role_type").isin(*ACTING_ROLES) & F.isnotnull("order_no")
     credits = star.links("bridge_content_person").where(acting).distinct().select("content_id", "person_id", "order_no")
     billed = top_per_group(credits, ["content_id"], ["order_no"], NAMES_ON_CARD, "place", keep_ties=True)
-    named = skew_join(billed, star.dimension("dim_person", "person_name"), "person_id", "left")
+    cast = skew_join(billed, star.dimension("dim_person", "person_name"), "person_id", "left")
     names = joined_in_order(F.coalesce("person_name", F.lit("")), F.col("order_no"))
-    return named.groupBy("content_id").agg(names.alias("top_cast"))
+    return cast.groupBy("content_id").agg(names.alias("top_cast"))
 
 
 def with_organisations(titles: DataFrame, star: Star) -> DataFrame:
@@ -74,8 +77,8 @@ def with_organisations(titles: DataFrame, star: Star) -> DataFrame:
     ):
         links = star.links(f"bridge_content_{kind}").distinct()
         label = F.col(f"{kind}_name")
-        named = skew_join(links, star.table(dimension).where(label.isNotNull()), stored_key(f"{kind}_id", links))
-        first = top_per_group(named, ["content_id"], [label], NAMES_ON_CARD, "place", keep_ties=True)
+        labelled = skew_join(links, star.table(dimension).where(label.isNotNull()), stored_key(f"{kind}_id", links))
+        first = top_per_group(labelled, ["content_id"], [label], NAMES_ON_CARD, "place", keep_ties=True)
         titles = attach(
             titles,
             links.groupBy("content_id").agg(F.count("*").alias(f"{kind}_count")),
@@ -85,17 +88,16 @@ def with_organisations(titles: DataFrame, star: Star) -> DataFrame:
     return counted.withColumn("networks_display", labels.or_dash(F.col("networks")))
 
 
+def episode_figures(star: Star, attributes: Sequence[str], *names: str) -> DataFrame:
+    """Per title, the named ``episode_totals``, which must need no more than the given episode ``attributes``."""
+    episodes = in_report_terms("dim_episode", star.dimension("dim_episode", *attributes))
+    seasons = star.in_known_seasons(episode_sums(episodes, "content_id", F.col("season_no").alias("season_number")))
+    return seasons.groupBy("content_id").agg(*named(episode_totals(), *names))
+
+
 def with_episode_runtimes(titles: DataFrame, star: Star) -> DataFrame:
     """Add the total and mean runtime of a title's episodes, and ``runtime_united`` for films and series alike."""
-    total, timed = F.sum("runtime_minutes"), F.count("runtime_minutes")
-    runtimes = (
-        star.episodes("runtime_minutes")
-        .groupBy("content_id")
-        .agg(
-            total.alias("total_runtime"),
-            rounded_quotient(total.cast(WHOLE), timed).cast("int").alias("avg_episode_runtime"),
-        )
-    )
+    runtimes = episode_figures(star, ["runtime_minutes"], "total_runtime", "avg_episode_runtime")
     return attach(titles, runtimes).withColumns(
         {
             "total_runtime_display": labels.duration_label(F.col("total_runtime")),

@@ -73,14 +73,16 @@ class _Figures:
         return _aggregate(self.at_titles.rows(TITLES), aggregates)
 
     def episodes(self) -> DataFrame:
-        return _aggregate(self.selection.rows(EPISODES), measures.episode_totals())
+        return _aggregate(self.selection.rows(EPISODES, measures.episode_sums), measures.episode_totals())
 
     def networks(self) -> DataFrame:
-        return _aggregate(self.at_titles.rows(NETWORKS), {"network_links": F.sum(F.lit(1))})
+        titles = self.at_titles.rows(NETWORKS, lambda links, *keys: links.groupBy(*keys).count())
+        return _aggregate(titles, {"network_links": F.sum("count")})
 
     def companies(self) -> DataFrame:
-        one_company = F.min("company_id") == F.max("company_id")
-        return _aggregate(self.at_titles.rows(COMPANIES), {"sole_company_links": F.when(one_company, F.count("*"))})
+        sums = {"links": F.count("*"), "lowest": F.min("company_id"), "highest": F.max("company_id")}
+        titles = self.at_titles.rows(COMPANIES, lambda links, *keys: links.groupBy(*keys).agg(*measures.named(sums)))
+        return _aggregate(titles, {"sole_company_links": F.when(F.min("lowest") == F.max("highest"), F.sum("links"))})
 
     def today(self) -> DataFrame:
         sums = {"popularity": measures.total_popularity(), "rank": F.sum("rank"), "rank_change": F.sum("rank_change")}

@@ -116,12 +116,20 @@ class Selection:
         dead_ends = [branch for branch in BRANCHES if not branch.filters_titles]
         return self.ignoring(lambda field: any(branch.holds(field) for branch in dead_ends))
 
-    def rows(self, home: Branch) -> DataFrame:
-        """The rows of a branch's table that pass all slicers, once for each group that they belong to."""
-        rows = self._passing(home, self._described(home))
+    def rows(self, home: Branch, reduce: Callable[..., DataFrame] | None = None) -> DataFrame:
+        """The rows of a branch's table that pass all slicers, once for each group that they belong to.
+
+        ``reduce(rows, *keys)`` may sum them up per title before they meet the other branches. Without that, every
+        episode of a series would be paired with each of its people, say.
+        """
+        own_groups = [GROUP_PREFIX + name for name, field in self.by.items() if home.holds(field)]
+        rows = self._passing(home, self._described(home)).select(*self.model[home.table].columns, *own_groups)
         others = [branch for branch in BRANCHES if branch != home and any(map(branch.holds, self._fields))]
         if others and home == EPISODES:
             rows = skew_join(rows, self.model[home.lookup].select(home.key), home.key, "semi")
+        if reduce:
+            rows = reduce(rows, "content_id", *own_groups)
+        values = [name for name in rows.columns if name not in own_groups]
         for branch in others:
             described = self._described(branch)
             if branch == TITLES:
@@ -133,7 +141,7 @@ class Selection:
                 groups = [GROUP_PREFIX + name for name, field in self.by.items() if branch.holds(field)]
                 reached = self._passing(branch, described).select("content_id", *groups).distinct()
                 rows = skew_join(rows, reached, "content_id")
-        return rows.select(*self.model[home.table].columns, *self.groups)
+        return rows.select(*values, *self.groups)
 
     @property
     def _fields(self) -> list[str]:

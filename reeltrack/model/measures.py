@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrack import schemas
-from reeltrack.functions.numbers import mean_to_tenths, rating_total
+from reeltrack.functions.numbers import WHOLE, exact_total, mean_to_tenths, rounded_quotient
 from reeltrack.operators.ranking import dense_rank_ascending, rank_descending
 from reeltrack.warehouse.listings import run_ends
 
@@ -52,14 +52,31 @@ def title_totals() -> dict[str, Column]:
     }
 
 
+def episode_sums(episodes: DataFrame, *keys: Column | str) -> DataFrame:
+    """Reduce episodes to one row per key, with partial sums of whichever measured columns they have.
+
+    These rows stand in for the episodes in joins and rollups, so a series weighs the same however long it runs.
+    """
+    sums = {
+        "content_id": {"episodes": F.count("*")},
+        "runtime_min": {"minutes": F.sum("runtime_min"), "timed": F.count("runtime_min")},
+        "score": {"score_total": exact_total(F.col("score")), "scored": F.count("score")},
+        "total_vote": {"votes": F.sum("total_vote")},
+        "air_date": {"first_aired": F.min("air_date"), "last_aired": F.max("air_date")},
+    }
+    return episodes.groupBy(*keys).agg(*(part for name in episodes.columns for part in named(sums.get(name, {}))))
+
+
 def episode_totals() -> dict[str, Column]:
+    """Aggregates over rows of ``episode_sums``."""
     return {
-        "episode_count": F.count("content_id"),
-        "total_runtime": F.sum("runtime_min"),
-        "avg_series_score": mean_to_tenths(rating_total(F.col("score")), F.count("score")),
-        "episode_votes": F.sum("total_vote"),
-        "earliest_air_date": F.min("air_date"),
-        "latest_air_date": F.max("air_date"),
+        "episode_count": F.zeroifnull(F.sum("episodes")),
+        "total_runtime": F.sum("minutes"),
+        "avg_episode_runtime": rounded_quotient(F.sum("minutes").cast(WHOLE), F.sum("timed")).cast("int"),
+        "avg_series_score": mean_to_tenths(exact_total(F.col("score_total")), F.sum("scored")),
+        "episode_votes": F.sum("votes"),
+        "earliest_air_date": F.min("first_aired"),
+        "latest_air_date": F.max("last_aired"),
     }
 
 

@@ -6,47 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrack import schemas
-from reeltrack.functions.dates import exact_date
 from reeltrack.functions.labels import flag_label
 from reeltrack.model import columns
 from reeltrack.model.calendars import date_dimension
+from reeltrack.model.terms import in_report_terms
 from reeltrack.warehouse.star import Star
 
 DATE_TABLE = "date_table"
 MODEL_TABLES = (*schemas.GOLD, DATE_TABLE)
 
-# The names under which report users know the gold columns.
-_RATED = {
-    "primary_title": "title",
-    "runtime_minutes": "runtime_min",
-    "average_rating": "score",
-    "vote_count": "total_vote",
-}
-REPORT_NAMES = {
-    "dim_content": {
-        **_RATED,
-        "content_type": "type",
-        "content_poster": "poster",
-        "content_homepage": "homepage",
-        "original_language": "language",
-    },
-    "dim_person": {"person_name": "name", "person_homepage": "homepage", "person_poster": "poster"},
-    "dim_genre": {"genre_name": "genre"},
-    "dim_interest": {"interest_name": "sub_genre"},
-    "dim_production_company": {"company_name": "company", "company_poster": "poster"},
-    "dim_network": {"network_name": "network", "network_poster": "poster"},
-    "dim_season": {"season_number": "season_no", "episode_count": "total_episodes", "poster_path": "poster"},
-    "dim_episode": {**_RATED, "season_number": "season_no", "episode_number": "episode_no", "still_path": "poster"},
-}
-
-# The labels that don't sort as text, and the column that each sorts by. The name is a season's.
-SORTED_BY = {
-    "runtime_display": "runtime_min",
-    "avg_runtime_display": "avg_episode_runtime",
-    "total_runtime_display": "total_runtime",
-    "name": "season_no",
-}
-
 # What the title pages show of the model's title table.
 TITLE_PAGE_COLUMNS = (
     "content_id",
@@ -73,20 +41,6 @@ TITLE_PAGE_COLUMNS = (
 )
 
 
-def in_report_terms(name: str, rows: DataFrame) -> DataFrame:
-    """Rename and type whichever columns of a gold table are in ``rows``. Text that isn't a date becomes null."""
-    conversions = {"release_date": exact_date, "air_date": exact_date, "original_language": F.upper}
-    converted = {column: convert(F.col(column)) for column, convert in conversions.items() if column in rows.columns}
-    return rows.withColumns(converted).withColumnsRenamed(REPORT_NAMES.get(name, {}))
-
-
-def in_report_order(rows: DataFrame, column: str, descending: bool = False) -> DataFrame:
-    """Sort rows of a model table by a column. A label sorts by the number behind it, so '2h' comes after '45m'."""
-    number = SORTED_BY.get(column)
-    key = F.col(number if number in rows.columns else column)
-    return rows.orderBy(key.desc_nulls_last() if descending else key.asc_nulls_last())
-
-
 def model_table(star: Star, name: str, wanted: Collection[str] | None = None) -> DataFrame:
     """One table of the model with its calculated columns, or just the ``wanted`` ones of its columns."""
     rows = date_dimension(star.spark) if name == DATE_TABLE else star.table(name)

@@ -1,8 +1,8 @@
-"""Finding the pairs of sets that overlap enough, exactly, without comparing all sets that share an element.
+"""Exact answers about overlapping sets, without pairing up everything that shares an element.
 
-Both operators use prefix filtering: if all sets list their elements in one common order, two sets that share
-enough elements must already share an early one. Putting the most widely shared elements last keeps them out of the
-join (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+The two searches for pairs use prefix filtering: if all sets list their elements in one common order, two sets that
+share enough elements must already share an early one. Putting the most widely shared elements last keeps them out
+of the join (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
 """
 
 from fractions import Fraction
@@ -15,6 +15,8 @@ from reeltrack.operators.ranking import number_rows
 from reeltrack.sources.scratch import Scratch, checkpoint
 
 _SIGNATURE_WORDS = 2
+# Up to this many groups per set, copying its elements to each of them is cheaper than avoiding that.
+_CHEAP_COPIES = 20
 
 
 def _signature(element: str) -> list[Column]:
@@ -124,3 +126,21 @@ def repeated_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
             F.try_divide(total, F.col("valued") + F.isnotnull("value").cast("int")).alias("mean_value"),
         )
         return checkpoint(pairs.where(F.col("shared") > 1))
+
+
+def union_sizes(groups: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``size`` of the union of each ``group``'s sets; a group without elements has no row.
+
+    ``groups`` holds distinct (``set``, ``group``) rows and ``members`` (``set``, ``element``) rows. If some set is
+    in many groups, each group's largest set is counted just once, and only the other sets' elements are copied to
+    the group and checked against it.
+    """
+    if groups.groupBy("set").count().where(F.col("count") > _CHEAP_COPIES).isEmpty():
+        return skew_join(members, groups, "set").groupBy("group").agg(F.count_distinct("element").alias("size"))
+    members = checkpoint(skew_join(members, groups.select("set").distinct(), "set", "semi").distinct())
+    sized = skew_join(groups, members.groupBy("set").agg(F.count("*").alias("size")), "set")
+    largest = sized.groupBy("group").agg(F.max(F.struct("size", "set")).alias("largest"))
+    others = skew_join(groups, largest, "group").where(F.col("set") != F.col("largest.set"))
+    offered = skew_join(members, others, "set").select("group", "largest.set", "element").distinct()
+    added = skew_join(offered, members, ["set", "element"], "anti").select("group", F.lit(1).alias("size"))
+    return largest.select("group", "largest.size").unionByName(added).groupBy("group").agg(F.sum("size").alias("size"))

@@ -79,7 +79,7 @@ def apply_late_rows(late_rows: DataFrame, gold_dir: str) -> DataFrame:
 
 def _build(listings: DataFrame, days: list[dt.date], gold_dir: str) -> DataFrame:
     fact = StoredFact(listings.sparkSession, gold_dir)
-    fact.replace(fact.continued_with(rank_listings(listings), days))
+    fact.replace(fact.continued_with(rank_listings(listings), days), one_day=len(days) == 1)
     return fact.read(days)
 
 

@@ -9,7 +9,7 @@ from reeltrack.functions.dates import exact_date
 from reeltrack.functions.numbers import return_on_investment
 from reeltrack.model import measures
 from reeltrack.model.calendars import FIRST_DATE, LAST_DATE, date_dimension, drill_path, whole_years
-from reeltrack.model.tables import in_report_terms
+from reeltrack.model.terms import in_report_terms
 from reeltrack.operators.joins import union_all
 from reeltrack.operators.totals import level_name, with_subtotals
 from reeltrack.sources.scratch import checkpoint
@@ -91,7 +91,8 @@ def air_date_rollup(spark: SparkSession, folder: str) -> DataFrame:
     wanted = ("runtime_minutes", "average_rating", "vote_count", "air_date")
     episodes = in_report_terms("dim_episode", open_star(spark, folder).dimension("dim_episode", *wanted))
     names = ("episode_count", "total_runtime", "avg_series_score", "episode_votes")
-    return _down_to_months(episodes, "air_date", measures.named(measures.episode_totals(), *names))
+    days = measures.episode_sums(episodes, "air_date")
+    return _down_to_months(days, "air_date", measures.named(measures.episode_totals(), *names))
 
 
 def _down_to_months(rows: DataFrame, date: str, figures: list[Column]) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from reeltrack.functions import labels
 from reeltrack.functions.numbers import return_on_investment
 from reeltrack.model import columns, measures
-from reeltrack.model.tables import in_report_terms
+from reeltrack.model.terms import in_report_terms
 from reeltrack.operators.joins import skew_join
+from reeltrack.operators.overlap import union_sizes
 from reeltrack.operators.totals import with_blank_row, with_subtotals
 from reeltrack.sources.scratch import checkpoint
+from reeltrack.warehouse.dimensions import stored_key
 from reeltrack.warehouse.star import Star, open_star
 
 
@@ -118,20 +120,18 @@ def slicer_cross_filter(
     for slicer in (in_genre, star.listings(star.last_days(last_days))):
         passing = passing.join(slicer.select("content_id").distinct(), "content_id", "semi")
     aired = checkpoint(skew_join(star.links("bridge_content_network"), passing, "content_id", "semi").distinct())
+    network = stored_key("network_id", aired)
 
-    episodes = in_report_terms("dim_episode", star.episodes("runtime_minutes"))
-    per_title = episodes.groupBy("content_id").agg(
-        *measures.named(measures.episode_totals(), "episode_count", "total_runtime")
-    )
+    per_title = columns.episode_figures(star, ["runtime_minutes"], "episode_count", "total_runtime")
     networks = (
         skew_join(aired, per_title, "content_id", "left")
-        .groupBy("network_id")
+        .groupBy(network)
         .agg(
             F.count("*").alias("title_count"),
             F.sum("episode_count").alias("episode_count"),
             F.sum("total_runtime").alias("total_runtime"),
         )
     )
-    credited = skew_join(star.links("bridge_content_person"), aired, "content_id")
-    people = credited.groupBy("network_id").agg(F.count_distinct("person_id").alias("person_count"))
-    return networks.join(people, "network_id", "left").fillna(0, ["episode_count", "person_count"])
+    credits = star.links("bridge_content_person").select("content_id", "person_id")
+    people = union_sizes(aired.toDF("set", "group"), credits.toDF("set", "element")).toDF(network, "person_count")
+    return networks.join(people, network, "left").fillna(0, ["episode_count", "person_count"])

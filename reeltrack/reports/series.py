@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack.functions import labels
-from reeltrack.model import columns, measures
-from reeltrack.model.tables import in_report_terms
+from reeltrack.model import columns
 from reeltrack.operators.joins import skew_join
 from reeltrack.operators.ranking import number_rows
 from reeltrack.warehouse.star import Star, open_star
@@ -14,9 +13,7 @@ from reeltrack.warehouse.star import Star, open_star
 def series_episode_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Per title: its episodes' score, votes and air dates, and the score that the report shows for its type."""
     star = open_star(spark, folder)
-    wanted = ("runtime_minutes", "average_rating", "vote_count", "air_date")
-    episodes = in_report_terms("dim_episode", star.episodes(*wanted))
-    figures = episodes.groupBy("content_id").agg(*measures.named(measures.episode_totals()))
+    figures = columns.episode_figures(star, ["runtime_minutes", "average_rating", "vote_count", "air_date"])
     is_movie = labels.type_label(F.col("content_type")) == labels.MOVIE
     return columns.attach(star.titles("content_type", "average_rating"), figures).select(
         "content_id",
@@ -34,8 +31,9 @@ def series_drill_through(spark: SparkSession, folder: str, content_id: str | Non
     """The detail page of one series (default: the longest): its episodes in viewing order, with season figures."""
     star = open_star(spark, folder)
     chosen = F.col("content_id") == F.lit(_longest_series(star) if content_id is None else content_id)
+    episodes = star.dimension("dim_episode", "primary_title", "runtime_minutes", "average_rating")
     episodes = number_rows(
-        star.episodes("primary_title", "runtime_minutes", "average_rating").where(chosen),
+        star.in_known_seasons(episodes).where(chosen),
         ["content_id"],
         ["season_number", F.asc_nulls_last("episode_number")],
         "position",
@@ -69,6 +67,6 @@ def series_drill_through(spark: SparkSession, folder: str, content_id: str | Non
 
 
 def _longest_series(star: Star) -> str | None:
-    lengths = star.episodes().groupBy("content_id").count().join(star.titles(), "content_id")
-    longest = lengths.orderBy(F.desc("count"), "content_id").first()
+    lengths = columns.episode_figures(star, [], "episode_count").join(star.titles(), "content_id")
+    longest = lengths.orderBy(F.desc("episode_count"), "content_id").first()
     return longest.content_id if longest else None

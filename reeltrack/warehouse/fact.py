@@ -111,6 +111,6 @@ class StoredFact:
         reranked = rank_listings(merge_listings(self.ranks(days).drop("rank").unionByName(arrivals)))
         return self.continued_with(reranked.unionByName(self.ranks(set(affected).difference(days))), affected)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, one_day: bool = False) -> None:
         """Replace the days that occur in ``rows``."""
-        tables.replace_days(rows, self.path)
+        tables.replace_days(rows, self.path, one_day)

@@ -85,10 +85,9 @@ class Star(ABC):
     def titles(self, *columns: str) -> DataFrame:
         return self.dimension("dim_content", *columns)
 
-    def episodes(self, *columns: str) -> DataFrame:
-        """The episodes that count for their series. Titles reach episodes through seasons, so they need one."""
-        episodes = self.dimension("dim_episode", *columns)
-        return skew_join(episodes, self.dimension("dim_season"), ["content_id", "season_number"], "semi")
+    def in_known_seasons(self, rows: DataFrame) -> DataFrame:
+        """Titles reach episodes through seasons, so only the rows of known seasons count for a series."""
+        return skew_join(rows, self.dimension("dim_season"), ["content_id", "season_number"], "semi")
 
     def last_days(self, count: int) -> list[dt.date]:
         """The days with listings among the ``count`` calendar days that end on the latest one."""

@@ -17,7 +17,7 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL over the ``NAME.parquet`` tables of a folder."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(path)).create_view(path.stem)
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reeltrack.definitions import with_definitions
+from reeltrack.definitions import definition
 from reeltrack.reports import estimates
 from tests.building import day, snapshot, write_tables
 from tests.comparing import assert_rows, run_sql, sorted_rows
@@ -13,8 +13,8 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(folder: str, query: str) -> list[tuple]:
-    return sorted_rows(run_sql(folder, with_definitions(query)))
+def exact(folder: str, name: str) -> list[tuple]:
+    return sorted_rows(run_sql(folder, definition(name)))
 
 
 def about(count: int):
@@ -22,19 +22,13 @@ def about(count: int):
 
 
 def test_people_per_genre(spark, folder):
-    counts = "count(DISTINCT content_id), count(DISTINCT person_id)"
-    expected = exact(
-        folder,
-        f"""SELECT genre_name, {counts} FROM genre_links LEFT JOIN credit_links USING (content_id) GROUP BY genre_name
-            UNION ALL SELECT NULL, {counts} FROM titles LEFT JOIN credit_links USING (content_id)""",
-    )
+    expected = exact(folder, "people_per_genre")
     found = sorted_rows(estimates.approx_people_per_genre(spark, folder))
     assert found == [(genre, titles, about(people)) for genre, titles, people in expected]
 
 
 def test_quantiles_are_values_of_the_day_in_about_the_right_place(spark, folder):
-    query = "SELECT load_date, list(popularity ORDER BY popularity) FROM listings WHERE popularity NOT NULL GROUP BY 1"
-    days = dict(exact(folder, query))
+    days = dict(exact(folder, "popularity_values_per_day"))
     found = sorted_rows(estimates.approx_popularity_quantiles(spark, folder))
     assert [row[:2] for row in found] == [(date, len(values)) for date, values in days.items()]
     for date, count, *quantiles in found:
@@ -44,7 +38,7 @@ def test_quantiles_are_values_of_the_day_in_about_the_right_place(spark, folder)
 
 
 def test_rolling_reach(spark, folder):
-    days = dict(exact(folder, "SELECT day, list(id) FROM dated_snapshots WHERE day IS NOT NULL GROUP BY day"))
+    days = dict(exact(folder, "snapshot_ids_per_day"))
 
     def reach(last, length: int) -> int:
         return len({title for date, titles in days.items() if 0 <= (last - date).days < length for title in titles})
@@ -62,8 +56,7 @@ def test_reach_is_answered_from_the_summaries_of_earlier_runs(spark, tmp_path):
 
 @pytest.mark.parametrize(("share", "error"), [(0.0005, 0.0001), (0.012, 0.01)])
 def test_top_people(spark, folder, share, error):
-    query = "SELECT person_id, count(*) FROM content_person WHERE person_id IS NOT NULL GROUP BY person_id"
-    counts = dict(sorted_rows(run_sql(folder, query)))
+    counts = dict(exact(folder, "credit_rows_per_person"))
     total = sum(counts.values())
     found = sorted_rows(estimates.approx_top_people(spark, folder, share, error))
     assert {person for person, count in counts.items() if count >= share * total} <= {row[0] for row in found}

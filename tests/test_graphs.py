@@ -96,3 +96,15 @@ def test_repeated_pairs_are_exactly_those_of_pairing_every_group(spark, spread_o
     seats = [(*link, True) for link in links_of(directors)] + [(*link, False) for link in links_of(actors)]
     members = frame(spark, "group string, member string, is_lead boolean", seats)
     assert_rows(overlap.repeated_pairs(members, frame(spark, "group string, value double", ratings.items())), expected)
+
+
+@pytest.mark.parametrize("networks", [3, 40])
+def test_union_sizes_whether_or_not_a_huge_set_is_in_many_groups(spark, networks):
+    draw = random.Random(4)
+    titles = casts(seed=4) | {"no cast": set()}
+    aired = {network: {"show", *draw.sample(sorted(titles), network % 7)} for network in range(networks)}
+    aired |= {-1: {"no cast"}, -2: {"t0", "t0 again", "t1"}}
+    groups = frame(spark, "set string, group int", [(name, network) for network in aired for name in aired[network]])
+    sizes = {network: len(set().union(*(titles[name] for name in names))) for network, names in aired.items()}
+    found = overlap.union_sizes(groups, frame(spark, "set string, element string", links_of(titles) * 2))
+    assert_rows(found, [(network, size) for network, size in sizes.items() if size])

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from reeltrack.definitions import with_definitions
+from reeltrack.definitions import definition
 from reeltrack.learning.genres import suggest_genre
 from reeltrack.learning.revenue import estimate_revenue
 from reeltrack.learning.tomorrow import forecast_popularity, predict_leavers
@@ -14,37 +14,12 @@ from reeltrack.learning.training import ModelFolder
 from tests.building import snapshot, title, write_tables
 from tests.comparing import assert_rows, assert_same, run_sql
 
-LAST_WEEK = """
-    FROM listings today
-    LEFT JOIN listings morrow ON morrow.content_id = today.content_id AND morrow.load_date = today.load_date + 1
-    WHERE today.load_date >= (SELECT max(load_date) - 7 FROM listings)
-"""
-SPLIT = "if(released >= DATE '2022-01-01', 'test', 'train')"
-# For each job: the columns that its model fills in, and SQL for all the others.
+# For each job: the columns that its model fills in, and the definition of all the others.
 KNOWN_COLUMNS = {
-    predict_leavers: (
-        ["leave_probability"],
-        f"""SELECT today.load_date, today.content_id,
-                if(today.load_date + 1 IN (SELECT load_date FROM listings), morrow.load_date IS NULL, NULL) AS did_leave
-            {LAST_WEEK}""",
-    ),
-    forecast_popularity: (
-        ["forecast"],
-        f"""SELECT today.*, if(morrow.popularity > 0, morrow.popularity, NULL) AS actual
-            {LAST_WEEK} AND today.popularity > 0""",
-    ),
-    estimate_revenue: (
-        ["estimated_revenue"],
-        f"""SELECT content_id, if(revenue > 0, {SPLIT}, 'unknown') AS split, budget, revenue
-            FROM titles WHERE budget > 0""",
-    ),
-    suggest_genre: (
-        ["suggested_genre", "is_hit"],
-        f"""SELECT content_id,
-                if(content_id IN (SELECT content_id FROM genre_links WHERE genre_name <> ''), {SPLIT}, 'untagged')
-                    AS split
-            FROM titles WHERE overview <> ''""",
-    ),
+    predict_leavers: (["leave_probability"], "leaver_labels"),
+    forecast_popularity: (["forecast"], "next_day_popularity"),
+    estimate_revenue: (["estimated_revenue"], "revenue_splits"),
+    suggest_genre: (["suggested_genre", "is_hit"], "genre_splits"),
 }
 
 
@@ -56,9 +31,9 @@ def saved_scores(spark, folder) -> dict:
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_odd_rows_are_all_scored(request, spark, tables, job):
     folder = request.getfixturevalue(tables)
-    predicted, query = KNOWN_COLUMNS[job]
+    predicted, known = KNOWN_COLUMNS[job]
     result = job(spark, folder).toArrow()
-    assert_same(result.drop_columns(predicted), run_sql(folder, with_definitions(query)))
+    assert_same(result.drop_columns(predicted), run_sql(folder, definition(known)))
     for value in result[predicted[0]].to_pylist():
         assert value if isinstance(value, str) else 0 <= value < math.inf
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltrack.definitions import definition, with_definitions
 from reeltrack.model.explorer import MEASURES
-from reeltrack.model.tables import in_report_order
+from reeltrack.model.terms import in_report_order
 from reeltrack.plans import popularity, publish, star_schema
 from reeltrack.reports import cards, kpis, series, today, trends
 from reeltrack.reports.explorer import measure_explorer, title_scorecard
@@ -144,6 +144,12 @@ def test_slicers_flow_through_bridges_and_the_fact_without_multiplying(explore,
     assert_rows(networks, expected)
 
 
+def test_episodes_by_person_and_season(explore, sql):
+    query = "SELECT person_id, season_number, sum(runtime_minutes) FROM credit_links NATURAL JOIN series_episodes"
+    runtimes = explore(["total_runtime_series"], by=["dim_person.person_id", "dim_season.season_no"])
+    assert_rows(runtimes, sql(f"{query} GROUP BY ALL"))
+
+
 def test_a_season_slicer_reaches_episodes_but_not_titles(explore, sql):
     figures = explore(["total_content", "total_runtime_series"], by=[], slicers={"dim_season.season_no": [1]})
     query = "SELECT (SELECT count(*) FROM titles), sum(runtime_minutes) FROM series_episodes WHERE season_number = 1"
