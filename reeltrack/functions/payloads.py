@@ -1,7 +1,12 @@
-"""Telling complete JSON documents from broken ones."""
+"""Parsing JSON documents, and telling complete ones from broken ones.
+
+``from_json`` by itself accepts trailing junk and keeps part of a cut-off document. So a text is parsed as the first
+element of an array whose second is an end mark. Only if the text is one whole value is the mark found in its place.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 OBJECT = "object"
 ARRAY = "array"
@@ -10,24 +15,26 @@ MALFORMED = "malformed"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = '{"is_end":true}'
+END_FIELD = StructField("is_end", BooleanType())
+
+
+def with_end_mark(text: Column, kind: DataType) -> Column:
+    """The text and the end mark, both parsed as ``kind``. A struct type has to include the ``END_FIELD``."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")), ArrayType(kind), _STRICT)
+
+
+def opens_with_field(text: Column) -> Column:
+    """Whether the text begins like an object that isn't empty."""
+    return text.startswith('{"') | text.rlike(r'^\s*\{\s*"')
 
 
 def json_shape(text: Column) -> Column:
     """OBJECT for an object with fields, ARRAY, BLANK for no text, JSON null or ``{}``, else MALFORMED."""
-    is_whole_array = _value_after(text, "string") == _END_MARK
-    is_whole_object = _value_after(text, "struct<is_end: boolean>")["is_end"]
+    is_whole_array = F.get(with_end_mark(text, StringType()), 1) == _END_MARK
+    is_whole_object = F.get(with_end_mark(text, StructType([END_FIELD])), 1)[END_FIELD.name]
     shape = (
-        F.when(text.startswith('{"') | text.rlike(r'^\s*\{\s*"'), F.when(is_whole_object, OBJECT))
-        .when(text.startswith("[") | text.rlike(r"^\s*\["), F.when(is_whole_array, ARRAY))
+        F.when(opens_with_field(text), F.when(is_whole_object, OBJECT))
+        .when(text.rlike(r"^\s*\["), F.when(is_whole_array, ARRAY))
         .when(text.isNull() | text.rlike(r"^\s*(null|\{\s*\})\s*\z"), BLANK)
     )
     return F.coalesce(shape, F.lit(MALFORMED))
-
-
-def _value_after(text: Column, kind: str) -> Column:
-    """The second element of an array made of the text and an end mark: the mark, if the text is one whole value.
-
-    Parsing the text by itself wouldn't tell, since ``from_json`` accepts trailing junk and keeps part of a cut-off
-    document.
-    """
-    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")), f"array<{kind}>", _STRICT), 1)

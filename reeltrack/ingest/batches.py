@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
 from reeltrack import schemas
-from reeltrack.functions.payloads import ARRAY, json_shape
+from reeltrack.functions.payloads import END_FIELD, with_end_mark
 from reeltrack.functions.text import has_text
 from reeltrack.operators.joins import skew_join
 from reeltrack.sources import files
@@ -35,21 +35,24 @@ def with_file_records(batches: DataFrame, json_dir: str) -> DataFrame:
     return skew_join(batches, texts, "input_key", "left").withColumn("records", records).select(*batches.columns)
 
 
-def _flat_records(text: Column) -> Column:
+def _elements(value: Column) -> Column:
+    """The elements of a JSON array; null for any other value."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def _flat_records(document: Column) -> Column:
     """The objects of a JSON array and of the arrays directly inside it, in order."""
-    groups = F.transform(
-        F.from_json(text, "array<variant>"),
-        lambda element: F.coalesce(F.try_variant_get(element, "$", "array<variant>"), F.array(element)),
-    )
+    groups = F.transform(_elements(document), lambda element: F.coalesce(_elements(element), F.array(element)))
     typed = F.transform(F.flatten(groups), lambda element: F.try_variant_get(element, "$", RECORD.simpleString()))
     return F.array_compact(typed)
 
 
 def validate(batches: DataFrame) -> DataFrame:
     """Each batch with its typed ``records`` and the ``reason`` for which it is accepted or rejected."""
-    text = F.coalesce("records", F.lit("[]"))
-    parsed = batches.select(
-        "batch_id", "output_key", F.when(json_shape(text) == ARRAY, _flat_records(text)).alias("records")
+    values = with_end_mark(F.coalesce("records", F.lit("[]")), VariantType())
+    is_whole = F.try_variant_get(F.get("values", 1), f"$.{END_FIELD.name}", "boolean")
+    parsed = batches.withColumn("values", values).select(
+        "batch_id", "output_key", F.when(is_whole, _flat_records(F.get("values", 0))).alias("records")
     )
     reason = (
         F.when(~has_text(F.col("output_key")), "output_key_required")

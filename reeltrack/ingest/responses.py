@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from reeltrack.functions.payloads import json_shape
+from reeltrack.functions.payloads import END_FIELD, OBJECT, json_shape, opens_with_field, with_end_mark
 from reeltrack.schemas import DOUBLE, INT, LONG, STRING, STRINGS, struct
 
 OK = 200
@@ -79,14 +79,25 @@ def answers(responses: DataFrame, endpoint: str, fields: set[str] | None = None)
     payload holds the named top-level ``fields`` (default: all), and means something only if ``shape`` is right
     for the endpoint. Bodies are parsed where they are read, so only those fields are shuffled.
     """
-    schema = BODIES[endpoint]
-    if fields is not None:
-        schema = struct(**{field.name: field.dataType for field in schema if field.name in fields})
-    payload = F.lit(None).cast("boolean") if fields == set() else F.from_json("body", schema)
-    parsed = responses.where((F.col("endpoint") == endpoint) & (F.col("status") == OK)).select(
-        "request_key",
-        "response_id",
-        F.struct("response_id", json_shape(F.col("body")).alias("shape"), payload.alias("payload")).alias("answer"),
-    )
-    first = parsed.groupBy("request_key").agg(F.min_by("answer", "response_id").alias("answer"))
+    successes = responses.where((F.col("endpoint") == endpoint) & (F.col("status") == OK))
+    schema, body = BODIES[endpoint], F.col("body")
+    if isinstance(schema, StructType):
+        wanted = [field for field in schema if fields is None or field.name in fields]
+        parsed = _with_object(successes, StructType([*wanted, END_FIELD]))
+    else:
+        parsed = successes.withColumns({"shape": json_shape(body), "payload": F.from_json(body, schema)})
+    answer = F.struct("response_id", "shape", "payload")
+    first = parsed.groupBy("request_key").agg(F.min_by(answer, "response_id").alias("answer"))
     return first.select("request_key", "answer.*")
+
+
+def _with_object(responses: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``shape`` and ``payload``. A sound body is parsed once; only the others get a closer look."""
+    body = F.col("body")
+    is_sound = F.get("values", 1)[END_FIELD.name] & opens_with_field(body)
+    return responses.withColumn("values", with_end_mark(body, schema)).withColumns(
+        {
+            "shape": F.when(is_sound, OBJECT).otherwise(json_shape(body)),
+            "payload": F.when(is_sound, F.get("values", 0)).otherwise(F.from_json(body, schema)),
+        }
+    )

@@ -1,15 +1,25 @@
 """Exact ranks within groups of any size. A window function would sort each group in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltrack.operators.joins import skew_join
+from reeltrack.operators.joins import shuffle_partitions, skew_join
 from reeltrack.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+# One task sorts the first number of rows in well under a second, and should never be left with more than the second.
+SMALL_GROUP = 50_000
+_LARGEST_GROUP_IN_ONE_TASK = 5_000_000
+
+
+def suit_a_window(rows: DataFrame, group_sizes: Collection[int]) -> bool:
+    """Whether groups of these sizes can each be sorted by one task without any task getting more than its share."""
+    fair_share = sum(group_sizes) / shuffle_partitions(rows)
+    return max(group_sizes, default=0) <= max(SMALL_GROUP, min(fair_share / 2, _LARGEST_GROUP_IN_ONE_TASK))
+
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str, few_groups: bool = False) -> DataFrame:
     """Add each row's position within its group, from 1.

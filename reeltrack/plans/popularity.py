@@ -10,7 +10,7 @@ from reeltrack import schemas
 from reeltrack.sources.scratch import checkpoint, new_folder
 from reeltrack.sources.tables import read_table
 from reeltrack.warehouse.fact import StoredFact
-from reeltrack.warehouse.listings import listings_of, on_days, rank_listings, snapshot_days, typed_snapshots
+from reeltrack.warehouse.listings import listings_of, on_days, rank_listings, rows_per_day, typed_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +21,8 @@ def build_latest_day(spark: SparkSession, raw_dir: str, gold_dir: str | None = N
     Earlier snapshots are ignored. Without stored history this is the first run, and every title is a new joiner.
     """
     snapshots = read_table(spark, raw_dir, "stg_popularity")
-    today = snapshot_days(snapshots)[-1:]
-    return _build(listings_of(snapshots, today), today, gold_dir or new_folder(spark, "gold"))
+    today = dict(list(rows_per_day(snapshots).items())[-1:])
+    return _build(snapshots, today, gold_dir or new_folder(spark, "gold"))
 
 
 def fact_popularity_daily(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def repair_fact(spark: SparkSession, late_dir: str, gold_dir: str) -> DataFrame:
 
 def backfill(snapshots: DataFrame, gold_dir: str) -> DataFrame:
     """Build and store every day of ``snapshots`` in one pass."""
-    return _build(listings_of(snapshots), snapshot_days(snapshots), gold_dir)
+    return _build(snapshots, rows_per_day(snapshots), gold_dir)
 
 
 def catch_up(snapshots: DataFrame, gold_dir: str, before: dt.date | None = None) -> None:
@@ -53,10 +53,11 @@ def catch_up(snapshots: DataFrame, gold_dir: str, before: dt.date | None = None)
     A missed day that is filled in changes who joined and left on the days after it, so those are restated too.
     """
     fact = StoredFact(snapshots.sparkSession, gold_dir)
-    days, stored = snapshot_days(snapshots), set(fact.days())
-    missing = [day for day in days if day < (before or days[-1]) and day not in stored]
+    days, stored = rows_per_day(snapshots), set(fact.days())
+    before = before or max(days, default=None)
+    missing = {day: size for day, size in days.items() if day < before and day not in stored}
     if missing:
-        fact.replace(fact.restated_with(typed_snapshots(snapshots, missing), missing))
+        fact.replace(fact.restated_with(_ranked(snapshots, missing), missing))
 
 
 def apply_late_rows(late_rows: DataFrame, gold_dir: str) -> DataFrame:
@@ -66,8 +67,8 @@ def apply_late_rows(late_rows: DataFrame, gold_dir: str) -> DataFrame:
     rewritten.
     """
     fact = StoredFact(late_rows.sparkSession, gold_dir)
-    late_days = snapshot_days(late_rows)
-    restated = fact.restated_with(typed_snapshots(late_rows), late_days)
+    late_days = list(rows_per_day(late_rows))
+    restated = fact.restated_with(fact.reranked_with(typed_snapshots(late_rows), late_days), late_days)
     compared = checkpoint(_with_change(restated, fact.read(fact.days_affected_by(late_days))))
     changes = compared.where(F.isnotnull("change"))
     changed_days = changes.agg(F.collect_set("load_date")).first()[0]
@@ -77,9 +78,13 @@ def apply_late_rows(late_rows: DataFrame, gold_dir: str) -> DataFrame:
     return changes
 
 
-def _build(listings: DataFrame, days: list[dt.date], gold_dir: str) -> DataFrame:
-    fact = StoredFact(listings.sparkSession, gold_dir)
-    fact.replace(fact.continued_with(rank_listings(listings), days), one_day=len(days) == 1)
+def _ranked(snapshots: DataFrame, day_sizes: dict[dt.date, int]) -> DataFrame:
+    return rank_listings(listings_of(snapshots, day_sizes), day_sizes.values())
+
+
+def _build(snapshots: DataFrame, day_sizes: dict[dt.date, int], gold_dir: str) -> DataFrame:
+    fact, days = StoredFact(snapshots.sparkSession, gold_dir), list(day_sizes)
+    fact.replace(fact.continued_with(_ranked(snapshots, day_sizes), days), one_day=len(days) == 1)
     return fact.read(days)
 
 

@@ -1,4 +1,6 @@
-"""Checks on what has landed and been staged, to be read before trusting a day's numbers."""
+"""Checks on what has been landed, staged and built, to be read before trusting a day's numbers."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,11 @@ from reeltrack.ingest.responses import NOT_FOUND, OK
 from reeltrack.operators.joins import union_all
 from reeltrack.sources.scratch import checkpoint
 from reeltrack.sources.tables import read_table, small_table
+from reeltrack.warehouse.bridges import BRIDGES
+from reeltrack.warehouse.dimensions import DIMENSIONS
+from reeltrack.warehouse.fact import fact_rows
+from reeltrack.warehouse.listings import merge_listings, rank_listings
+from reeltrack.warehouse.star import Star, StoredStar
 
 # For each table that refers to titles: the column that names the title, and the columns of its own key.
 _CHILD_TABLES = {
@@ -131,3 +138,34 @@ def season_episode_audit(spark: SparkSession, folder: str) -> DataFrame:
         .when(loaded > announced, "too_many")
     )
     return compared.select(*season, announced, loaded, problem.alias("problem")).where(F.isnotnull("problem"))
+
+
+def gold_integrity_report(spark: SparkSession, gold_dir: str) -> DataFrame:
+    """For each promise of the stored gold layer, the number of rows that break it. A sound layer gives all zeros.
+
+    Single tables and single days can be rebuilt by hand, and this finds what such a rebuild has left out of step.
+    """
+    checks = list(_gold_checks(StoredStar(spark, gold_dir)))
+    names = schemas.struct(table_name=schemas.STRING, problem=schemas.STRING)
+    every_check = small_table(spark, [check[:2] for check in checks], names)
+    found = [rows.select(F.lit(table), F.lit(problem), "count") for table, problem, rows in checks]
+    stacked = union_all([every_check, *(rows.toDF(*names.names, "count") for rows in found)])
+    return stacked.groupBy(*names.names).agg(F.zeroifnull(F.sum("count")).alias("row_count"))
+
+
+def _gold_checks(star: Star) -> Iterator[tuple[str, str, DataFrame]]:
+    """A table, a problem, and groups of the rows that have it, each with its ``count``."""
+    for name in DIMENSIONS:
+        keys = star.dimension(name)
+        yield name, "repeated_key", keys.groupBy(*keys.columns).count().where(F.col("count") > 1)
+    far_ends = {dimension.source: name for name, dimension in DIMENSIONS.items()}
+    for name, bridge in BRIDGES.items():
+        for end in ("dim_content", far_ends[bridge.source]):
+            keys = star.dimension(end)
+            links = star.table(name).groupBy(*keys.columns).count()
+            yield name, f"not_in_{end}", links.join(keys, keys.columns, "anti")
+    rebuilt = fact_rows(rank_listings(merge_listings(star.listings())), star.days).withColumn("count", F.lit(-1))
+    stored = star.table(schemas.FACT_TABLE).withColumn("count", F.lit(1))
+    surplus = stored.unionByName(rebuilt).groupBy(*schemas.FACT.names).agg(F.sum("count").alias("count"))
+    yield schemas.FACT_TABLE, "wrong_row", surplus.where(F.col("count") > 0)
+    yield schemas.FACT_TABLE, "missing_row", surplus.where(F.col("count") < 0).withColumn("count", -F.col("count"))

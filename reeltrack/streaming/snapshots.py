@@ -12,7 +12,7 @@ from reeltrack.sources.scratch import new_folder
 from reeltrack.sources.upsert import UpsertTable
 from reeltrack.streaming.inbox import arrivals, follow
 from reeltrack.warehouse.fact import StoredFact
-from reeltrack.warehouse.listings import LISTING_COLUMNS, snapshot_days, typed_snapshots
+from reeltrack.warehouse.listings import LISTING_COLUMNS, rows_per_day, typed_snapshots
 
 LISTINGS_SEEN = struct(load_date=DATE, content_id=STRING, popularity=POPULARITY, rows_seen=LONG)
 DAILY_STATS = struct(
@@ -49,7 +49,7 @@ def _absorb(listings: UpsertTable, snapshots: DataFrame, batch_id: int) -> list[
     """
     arrived = typed_snapshots(snapshots).withColumn("rows_seen", F.lit(1))
     listings.merge(arrived, lambda stored, new: _fold(stored.unionByName(new)), batch_id)
-    return snapshot_days(snapshots)
+    return list(rows_per_day(snapshots))
 
 
 def stream_fact_popularity(
@@ -68,7 +68,8 @@ def stream_fact_popularity(
         # A stop in the instant when Spark swaps a day's folder can lose that day, so it is built again.
         days = {*_absorb(listings, snapshots, batch_id), *set(listings.days()).difference(fact.days())}
         if days:
-            fact.replace(fact.restated_with(listings.read_keys(days).select(*LISTING_COLUMNS), days))
+            ranked = fact.reranked_with(listings.read_keys(days).select(*LISTING_COLUMNS), days)
+            fact.replace(fact.restated_with(ranked, days))
 
     follow(arrivals(spark, inbox, "stg_popularity", files_per_batch), listings, apply, every)
     return fact.read()

@@ -102,14 +102,17 @@ class StoredFact:
         history = self.read(eves).withColumn("content_id", content_id).select(*LISTING_COLUMNS, "rank")
         return fact_rows(ranked.unionByName(history), [*days, *eves]).where(~on_days(eves))
 
-    def restated_with(self, arrivals: DataFrame, days: Collection[dt.date]) -> DataFrame:
-        """The rows of all affected days, once the typed snapshot rows in ``arrivals`` count for their ``days`` too.
+    def restated_with(self, ranked: DataFrame, days: Collection[dt.date]) -> DataFrame:
+        """The rows of ``days`` from their new ranked listings, and of all the stored days that this affects.
 
-        Only those days are ranked again. Later ones keep their ranks, though their moves and leavers may change.
+        Those later days keep their ranks, though their moves and leavers may change.
         """
         affected = self.days_affected_by(days)
-        reranked = rank_listings(merge_listings(self.ranks(days).drop("rank").unionByName(arrivals)))
-        return self.continued_with(reranked.unionByName(self.ranks(set(affected).difference(days))), affected)
+        return self.continued_with(ranked.unionByName(self.ranks(set(affected).difference(days))), affected)
+
+    def reranked_with(self, arrivals: DataFrame, days: Collection[dt.date]) -> DataFrame:
+        """The ranked listings of ``days``, with the typed snapshot rows in ``arrivals`` added to the stored ones."""
+        return rank_listings(merge_listings(self.ranks(days).drop("rank").unionByName(arrivals)))
 
     def replace(self, rows: DataFrame, one_day: bool = False) -> None:
         """Replace the days that occur in ``rows``."""

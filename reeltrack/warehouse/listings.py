@@ -5,7 +5,7 @@ many snapshot rows the title has.
 """
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.window import WindowSpec
 
 from reeltrack import schemas
 from reeltrack.functions.dates import leading_date
-from reeltrack.operators.ranking import number_rows
+from reeltrack.operators.ranking import number_rows, suit_a_window
 from reeltrack.sources.tables import small_table
 
 ONE_DAY = dt.timedelta(days=1)
@@ -47,7 +47,7 @@ def _stamped_on(days: list[str]) -> Column:
         return F.lit(False)
     stamp = F.col("load_date")
     in_range = (stamp >= days[0]) & ((stamp < days[-1]) | stamp.startswith(days[-1]))
-    return in_range & F.substring(stamp, 1, 10).isin(days)
+    return in_range & F.expr(f"substring(load_date, 1, 10) IN ({', '.join(map(repr, days))})")
 
 
 def on_days(days: Iterable[dt.date]) -> Column:
@@ -56,10 +56,11 @@ def on_days(days: Iterable[dt.date]) -> Column:
     return F.expr(f"load_date IN ({literals})") if literals else F.lit(False)
 
 
-def snapshot_days(snapshots: DataFrame) -> list[dt.date]:
-    """The days that have snapshot rows, in order. The list grows with the calendar, not with the data."""
-    stamps = snapshots.select(F.substring("load_date", 1, 10).alias("stamp")).distinct()
-    return sorted(stamps.agg(F.collect_list(leading_date(F.col("stamp")))).first()[0])
+def rows_per_day(snapshots: DataFrame) -> dict[dt.date, int]:
+    """The days that have snapshot rows, in order, and how many. This grows with the calendar, not with the data."""
+    stamps = snapshots.groupBy(F.substring("load_date", 1, 10).alias("stamp")).count()
+    day = leading_date(F.col("stamp"))
+    return dict(sorted(stamps.agg(F.collect_list(F.when(day.isNotNull(), F.struct(day, "count")))).first()[0]))
 
 
 def run_ends(days: Iterable[dt.date]) -> dict[dt.date, dt.date]:
@@ -78,9 +79,14 @@ def with_run_end(rows: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     return rows.join(F.broadcast(small_table(rows.sparkSession, run_ends(days).items(), schema)), "load_date")
 
 
-def rank_listings(listings: DataFrame) -> DataFrame:
-    """Add each listing's ``rank`` in its day: most popular first, unknown popularity last, ties by id."""
+def rank_listings(listings: DataFrame, day_sizes: Collection[int] | None = None) -> DataFrame:
+    """Add each listing's ``rank`` in its day: most popular first, unknown popularity last, ties by id.
+
+    Every day is spread over many tasks, unless ``day_sizes`` give upper bounds that show there is no need.
+    """
     order = [F.desc_nulls_last("popularity"), "content_id"]
+    if day_sizes is not None and suit_a_window(listings, day_sizes):
+        return listings.withColumn("rank", F.row_number().over(Window.partitionBy("load_date").orderBy(*order)))
     return number_rows(listings, ["load_date"], order, "rank", few_groups=True)
 
 

@@ -21,7 +21,7 @@ from reeltrack.warehouse.listings import (
     listings_of,
     on_days,
     rank_listings,
-    snapshot_days,
+    rows_per_day,
     typed_snapshots,
     with_rank_change,
 )
@@ -173,13 +173,14 @@ class StagedStar(Star):
 
     @cached_property
     def days(self) -> list[dt.date]:
-        return snapshot_days(self._read("stg_popularity"))
+        return list(self._day_sizes)
 
     def listings(self, days: Days | None = None) -> DataFrame:
         return listings_of(self._read("stg_popularity"), days)
 
     def ranks(self, days: Days | None = None) -> DataFrame:
-        return rank_listings(self.listings(days))
+        sizes = {day: size for day, size in self._day_sizes.items() if days is None or day in days}
+        return rank_listings(self.listings(sizes), sizes.values())
 
     def moves(self, days: Days | None = None) -> DataFrame:
         if days is None:
@@ -188,4 +189,8 @@ class StagedStar(Star):
         return with_rank_change(self.ranks(with_eves)).where(on_days(days))
 
     def standings(self, days: Days) -> DataFrame:
-        return standings_on(days, typed_snapshots(self._read("stg_popularity")), self.days)
+        return standings_on(days, typed_snapshots(self._read("stg_popularity"), self.days), self.days)
+
+    @cached_property
+    def _day_sizes(self) -> dict[dt.date, int]:
+        return rows_per_day(self._read("stg_popularity"))

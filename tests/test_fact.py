@@ -5,10 +5,12 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from reeltrack.definitions import definition
+from reeltrack.operators import ranking
 from reeltrack.plans import popularity
 from reeltrack.warehouse.fact import StoredFact
 from tests.building import data_files, day, snapshot, table, write_tables
-from tests.comparing import assert_rows, assert_same
+from tests.comparing import assert_rows, assert_same, run_sql
 
 # A swap and a dropout, a dropout carried on, a return, and a missed day.
 RUNS = [snapshot(1, a=9, b=8, c=7), snapshot(2, a=9, b=10), snapshot(3, a=9), snapshot(4, a=9, c=10), snapshot(6, b=3)]
@@ -59,6 +61,12 @@ def test_a_backfill_goes_on_from_stored_days_and_can_be_repeated(spark, gold):
     assert first_days < data_files(gold)
 
 
+def test_days_too_large_for_one_task_get_the_same_ranks(spark, awkward, gold, spread_out, monkeypatch):
+    monkeypatch.setattr(ranking, "SMALL_GROUP", 0)
+    expected = run_sql(awkward, definition("fact_popularity_backfill"))
+    assert_same(popularity.fact_popularity_backfill(spark, awkward, gold), expected)
+
+
 def test_catching_up_on_a_missed_day_restates_the_days_after_it(spark, gold):
     popularity.backfill(table(spark, "stg_popularity", [row for row in ALL_RUNS if row not in RUNS[1]]), gold)
     popularity.catch_up(table(spark, "stg_popularity", ALL_RUNS), gold)

@@ -47,6 +47,14 @@ def test_enrichment_stamps_its_run_and_leaves_nothing_of_the_one_before(spark, t
     assert_rows(read_table(spark, folder, "content_error"), [("a", "malformed_payload")])
 
 
+def test_a_value_of_the_wrong_type_costs_only_that_value(spark, tmp_path):
+    payload = {"runtimeMinutes": "long", "numVotes": {"total": [3]}, "primaryTitle": "A"}
+    ids = [dict(id="a", type="movie", ext_id="movie/1")]
+    landing = write_tables(tmp_path, content_ids=ids, api_responses=responses(("title", "a", 200, payload)))
+    details = staging.enrich_detail(spark, landing).select("runtime_minutes", "vote_count", "primary_title")
+    assert_rows(details, [(None, None, "A")])
+
+
 def test_batches_come_inline_or_from_files_and_replace_only_their_targets(spark, tmp_path):
     output = str(tmp_path / "converted")
     first = [dict(batch_id=number, output_key=key, records='[{"id": "old"}, {}]') for number, key in enumerate("abc")]

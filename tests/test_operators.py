@@ -40,6 +40,14 @@ def test_a_hot_group_with_a_hot_value_is_numbered_by_many_tasks(scores):
     assert largest_partition(numbered) < 1500 / 4
 
 
+def test_a_plain_window_is_only_for_groups_that_are_small_or_many_and_even(scores):
+    assert ranking.suit_a_window(scores, [1_000])
+    assert ranking.suit_a_window(scores, [1_000_000] * 60)
+    assert not ranking.suit_a_window(scores, [1_000_000])
+    assert not ranking.suit_a_window(scores, [10_000] * 60 + [300_000])
+    assert not ranking.suit_a_window(scores, [10**9] * 60)
+
+
 def test_ranks_with_ties_equal_those_of_a_window(scores):
     scores = scores.dropna()
     by_kind = Window.partitionBy("kind").orderBy(F.desc("value"))

@@ -8,9 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reeltrack.plans import star_schema
+from reeltrack.plans.popularity import backfill
+from reeltrack.reports.quality import gold_integrity_report
 from reeltrack.warehouse.star import open_star
 from reeltrack.warehouse.versions import merged_titles
-from tests.building import arrow_table, data_files, table, title, write_tables
+from tests.building import arrow_table, data_files, snapshot, table, title, write_tables
 from tests.comparing import assert_rows
 
 REQUIRED = dict(
@@ -89,3 +91,21 @@ def test_a_version_starts_whenever_a_tracked_value_changes(spark, tmp_path):
     history = star_schema.dim_content_history(spark, write_tables(tmp_path, content_detail=rows[::-1]))
     periods = history.select("version_no", "status", F.day("valid_from"), F.day("valid_to"), "is_current")
     assert_rows(periods, [(1, "On", 1, 3, False), (2, None, 3, 5, False), (3, "On", 5, None, True)])
+
+
+def test_the_integrity_report_finds_what_partial_rebuilds_leave_out_of_step(spark, tmp_path):
+    gold = str(tmp_path / "gold")
+    star_schema.write_star(spark, write_tables(tmp_path / "stg", **REQUIRED), gold)
+    backfill(table(spark, "stg_popularity", snapshot(1, a=1) + snapshot(2, a=1)), gold)
+    assert [row.row_count for row in gold_integrity_report(spark, gold).collect()] == [0] * 20
+
+    star_schema.dim_content(spark, write_tables(tmp_path / "other", content_detail=[title("b")]), gold)
+    backfill(table(spark, "stg_popularity", snapshot(1, a=1, b=2)), gold)
+    assert_rows(
+        gold_integrity_report(spark, gold).where("row_count > 0"),
+        [
+            ("bridge_content_genre", "not_in_dim_content", 1),
+            ("fact_popularity", "wrong_row", 1),
+            ("fact_popularity", "missing_row", 2),
+        ],
+    )
