@@ -15,9 +15,11 @@ from types import UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrack.learning import genres, revenue, tomorrow
+from reeltrack.model.terms import in_report_order
 from reeltrack.plans import daily, landing, popularity, publish, raw, staging, star_schema
 from reeltrack.reports import calendars, cards, estimates, explorer, kpis, people, quality, series, today, trends
-from reeltrack.session import build_session
+from reeltrack.session import build_session, size_shuffles
+from reeltrack.sources import files
 from reeltrack.streaming import snapshots, titles
 
 _MODULES = (
@@ -41,10 +43,15 @@ _ARGUMENT_TYPES = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or else in a new session."""
     options = vars(build_parser().parse_args(arguments))
-    job, cores, rows, save = (options.pop(name) for name in ("job", "local", "show", "save"))
+    job, cores, order, rows, save = (options.pop(name) for name in ("job", "local", "order_by", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reeltrack").setLevel(logging.INFO)
-    result = job(spark or build_session(cores), **options)
+    spark = spark or build_session(cores)
+    _, main_input, *_ = inspect.signature(job).parameters
+    size_shuffles(spark, files.total_bytes(spark, options[main_input]))
+    result = job(spark, **options)
+    if order:
+        result = in_report_order(result, *order)
     if save:
         result.write.parquet(save)
     elif rows:
@@ -61,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             _add_argument(command, parameter)
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result; COLUMN:desc reverses")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
     return parser

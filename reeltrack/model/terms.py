@@ -44,8 +44,14 @@ def in_report_terms(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns(converted).withColumnsRenamed(REPORT_NAMES.get(name, {}))
 
 
-def in_report_order(rows: DataFrame, column: str, descending: bool = False) -> DataFrame:
-    """Sort rows of a model table by a column. A label sorts by the number behind it, so '2h' comes after '45m'."""
-    number = SORTED_BY.get(column)
-    key = F.col(number if number in rows.columns else column)
-    return rows.orderBy(key.desc_nulls_last() if descending else key.asc_nulls_last())
+def in_report_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """Sort by columns, each written ``name`` or ``name:desc``, with nulls last.
+
+    A label sorts by the number behind it if ``rows`` has that, so '2h' comes after '45m'.
+    """
+    keys = []
+    for column in columns:
+        name = column.removesuffix(":desc")
+        direction = F.asc_nulls_last if name == column else F.desc_nulls_last
+        keys.append(direction(SORTED_BY[name] if SORTED_BY.get(name) in rows.columns else name))
+    return rows.orderBy(*keys)

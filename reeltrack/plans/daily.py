@@ -5,7 +5,6 @@ with it, so a half-written table, or one that another run has replaced since, ne
 run again picks it up at the first stage that lacks a marker.
 """
 
-import datetime as dt
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -14,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack import schemas
+from reeltrack.ingest.enrich import IMAGE_PREFIX
 from reeltrack.operators.joins import union_all
 from reeltrack.plans.popularity import build_latest_day, catch_up
 from reeltrack.plans.publish import register_gold
 from reeltrack.plans.raw import ingest_content_ids, ingest_popularity_snapshot
-from reeltrack.plans.runs import TRIAL_RUN_START, run_time, table_sizes
+from reeltrack.plans.runs import TRIAL_RUN_START, run_day, run_time, table_sizes
 from reeltrack.plans.staging import write_staging
-from reeltrack.plans.star_schema import write_star
+from reeltrack.plans.star_schema import STAR_TABLES, write_star
 from reeltrack.sources import files
 from reeltrack.sources.scratch import new_folder
 from reeltrack.sources.tables import RAW_IDS_FOLDER, Progress, day_folder, find_table, read_table
@@ -45,6 +45,7 @@ def daily_load(
     lake_dir: str | None = None,
     run_start: str = TRIAL_RUN_START,
     database: str | None = None,
+    image_prefix: str = IMAGE_PREFIX,
     progress: Progress | None = None,
 ) -> DataFrame:
     """Run or resume the whole day, and return its fact rows with their titles. A failed stage stops the rest.
@@ -53,10 +54,9 @@ def daily_load(
     are built first. That is how a new lake takes over an existing history.
     """
     lake_dir = lake_dir or new_folder(spark, "lake")
-    day = dt.date.fromisoformat(run_start[:10])
     marker = f"_RUN_{run_time(run_start):%Y%m%dT%H%M%S%f}"
     resuming = True
-    for stage in _stages(spark, landing_dir, lake_dir, run_start, day, progress):
+    for stage in _stages(spark, landing_dir, lake_dir, run_start, image_prefix, progress):
         resuming = resuming and all(files.exists(spark, files.child(folder, marker)) for folder in stage.outputs)
         log.info("%s: %s", stage.name, "already complete" if resuming else "running")
         if not resuming:
@@ -67,18 +67,27 @@ def daily_load(
     register_gold(spark, gold_dir, database)
 
     titles = StoredStar(spark, gold_dir).titles("primary_title").withColumn("known", F.lit(True))
-    listed = StoredFact(spark, gold_dir).read([day]).join(titles, "content_id", "left")
+    listed = StoredFact(spark, gold_dir).read([run_day(run_start)]).join(titles, "content_id", "left")
     return listed.select(*schemas.FACT.names, F.isnotnull("known").alias("has_content"), "primary_title")
 
 
 def _stages(
-    spark: SparkSession, landing_dir: str, lake_dir: str, run_start: str, day: dt.date, progress: Progress | None
+    spark: SparkSession, landing_dir: str, lake_dir: str, run_start: str, image_prefix: str, progress: Progress | None
 ) -> list[_Stage]:
     raw, staging, gold = (files.child(lake_dir, layer) for layer in (RAW, STAGING, GOLD))
+    day = run_day(run_start)
 
     def within(folder: str, names: Iterable[str]) -> list[str]:
         return [files.child(folder, name) for name in names]
 
+    def take_snapshot() -> None:
+        ingest_popularity_snapshot(spark, landing_dir, raw, ids_dir=raw, run_start=run_start)
+
+    def enrich() -> None:
+        write_staging(
+            spark, landing_dir, staging, ids_dir=raw, run_start=run_start, image_prefix=image_prefix, progress=progress
+        )
+
     def add_day_to_fact() -> None:
         if find_table(spark, landing_dir, "stg_popularity"):
             catch_up(read_table(spark, landing_dir, "stg_popularity"), gold, before=day)
@@ -86,21 +95,9 @@ def _stages(
 
     return [
         _Stage("ids", within(raw, [RAW_IDS_FOLDER]), lambda: ingest_content_ids(spark, landing_dir, raw)),
-        _Stage(
-            "snapshot",
-            within(raw, ["stg_popularity"]),
-            lambda: ingest_popularity_snapshot(spark, landing_dir, raw, ids_dir=raw, run_start=run_start),
-        ),
-        _Stage(
-            "enrichment",
-            within(staging, schemas.STAGING),
-            lambda: write_staging(spark, landing_dir, staging, ids_dir=raw, run_start=run_start, progress=progress),
-        ),
-        _Stage(
-            "star schema",
-            within(gold, [*schemas.DIMENSIONS, *schemas.BRIDGES]),
-            lambda: write_star(spark, staging, gold, progress=progress),
-        ),
+        _Stage("snapshot", within(raw, ["stg_popularity"]), take_snapshot),
+        _Stage("enrichment", within(staging, schemas.STAGING), enrich),
+        _Stage("star schema", within(gold, STAR_TABLES), lambda: write_star(spark, staging, gold, progress=progress)),
         _Stage("fact", [day_folder(StoredFact(spark, gold).path, day)], add_day_to_fact),
     ]
 

@@ -27,9 +27,10 @@ def build_latest_day(spark: SparkSession, raw_dir: str, gold_dir: str | None = N
 
 def fact_popularity_daily(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Build the newest day of a snapshot table that keeps its history, after any earlier days not yet built."""
-    gold_dir = gold_dir or new_folder(spark, "gold")
-    catch_up(read_table(spark, raw_dir, "stg_popularity"), gold_dir)
-    return build_latest_day(spark, raw_dir, gold_dir)
+    snapshots, gold_dir = read_table(spark, raw_dir, "stg_popularity"), gold_dir or new_folder(spark, "gold")
+    days = list(rows_per_day(snapshots).items())
+    _build_missing(snapshots, dict(days[:-1]), gold_dir)
+    return _build(snapshots, dict(days[-1:]), gold_dir)
 
 
 def fact_popularity_backfill(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
@@ -48,16 +49,10 @@ def backfill(snapshots: DataFrame, gold_dir: str) -> DataFrame:
 
 
 def catch_up(snapshots: DataFrame, gold_dir: str, before: dt.date | None = None) -> None:
-    """Build the days of ``snapshots`` that the fact lacks, up to the eve of ``before`` (default: their latest day).
-
-    A missed day that is filled in changes who joined and left on the days after it, so those are restated too.
-    """
-    fact = StoredFact(snapshots.sparkSession, gold_dir)
-    days, stored = rows_per_day(snapshots), set(fact.days())
+    """Build the days of ``snapshots`` that the fact lacks, up to the eve of ``before`` (default: their latest day)."""
+    days = rows_per_day(snapshots)
     before = before or max(days, default=None)
-    missing = {day: size for day, size in days.items() if day < before and day not in stored}
-    if missing:
-        fact.replace(fact.restated_with(_ranked(snapshots, missing), missing))
+    _build_missing(snapshots, {day: size for day, size in days.items() if day < before}, gold_dir)
 
 
 def apply_late_rows(late_rows: DataFrame, gold_dir: str) -> DataFrame:
@@ -88,6 +83,14 @@ def _build(snapshots: DataFrame, day_sizes: dict[dt.date, int], gold_dir: str) -
     return fact.read(days)
 
 
+def _build_missing(snapshots: DataFrame, day_sizes: dict[dt.date, int], gold_dir: str) -> None:
+    """A missed day that is filled in changes who joined and left on the days after it, so those are restated too."""
+    fact = StoredFact(snapshots.sparkSession, gold_dir)
+    missing = {day: day_sizes[day] for day in day_sizes.keys() - fact.days()}
+    if missing:
+        fact.replace(fact.restated_with(_ranked(snapshots, missing), missing))
+
+
 def _with_change(restated: DataFrame, stored: DataFrame) -> DataFrame:
     keys = ["load_date", "content_id"]
     values = F.struct(*(name for name in schemas.FACT.names if name not in keys))

@@ -14,6 +14,11 @@ from reeltrack.sources.tables import small_table
 TRIAL_RUN_START = "2024-03-01T06:00:00.000Z"
 
 
+def run_day(run_start: str) -> dt.date:
+    """The day of the fact that a run builds: the date of its start, as written."""
+    return dt.date.fromisoformat(run_start[:10])
+
+
 def run_time(run_start: str) -> dt.datetime:
     """An ISO timestamp as the zoneless UTC time that the tables hold."""
     moment = dt.datetime.fromisoformat(run_start)

@@ -14,12 +14,14 @@ from reeltrack.warehouse.dimensions import DIMENSIONS, build_dimension, stored_k
 from reeltrack.warehouse.star import StagedStar
 from reeltrack.warehouse.versions import merged_titles, newest_with_first_seen, start_merging, title_versions
 
+STAR_TABLES = (*DIMENSIONS, *BRIDGES)
+
 
 def write_star(
     spark: SparkSession,
     staging_dir: str,
     gold_dir: str | None = None,
-    names: Collection[str] = (*DIMENSIONS, *BRIDGES),
+    names: Collection[str] = STAR_TABLES,
     progress: Progress | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the named dimensions and then the named bridges.

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrack.functions.dates import exact_date
+from reeltrack.functions.text import joined_in_order
 from reeltrack.model import measures
-from reeltrack.model.columns import ACTING_ROLES
+from reeltrack.model.columns import ACTING_ROLES, NAMES_ON_CARD
 from reeltrack.operators import centrality, graph, overlap
 from reeltrack.operators.joins import skew_join
 from reeltrack.operators.ranking import top_per_group
@@ -41,6 +43,26 @@ def people_leaderboard(spark: SparkSession, folder: str, top: int = 100) -> Data
     )
 
 
+def person_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: their titles' number, mean rating and years of release, and the three with the most votes."""
+    star = open_star(spark, folder)
+    titles = star.titles("primary_title", "release_date", "average_rating", "vote_count")
+    titles = titles.withColumn("year", F.year(exact_date(F.col("release_date")))).drop("release_date")
+    links = star.links(CREDITS).select("content_id", "person_id").distinct()
+    works = checkpoint(skew_join(links, titles, "content_id"))
+    careers = works.groupBy("person_id").agg(
+        F.count("*").alias("title_count"),
+        F.avg("average_rating").alias("avg_rating"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+    most_voted = [F.desc("vote_count"), "content_id"]
+    best = top_per_group(works.dropna(subset="primary_title"), ["person_id"], most_voted, NAMES_ON_CARD, "place")
+    names = joined_in_order(F.col("primary_title"), F.col("place"))
+    known_for = best.groupBy("person_id").agg(names.alias("known_for"))
+    return star.dimension("dim_person", "person_name").join(careers, "person_id").join(known_for, "person_id", "left")
+
+
 def frequent_collaborators(spark: SparkSession, folder: str) -> DataFrame:
     """Directors and actors who have made at least two titles together, and how those titles are rated."""
     star = open_star(spark, folder)

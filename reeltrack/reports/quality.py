@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reeltrack import schemas
 from reeltrack.functions.dates import leading_date
+from reeltrack.functions.payloads import OBJECT, json_shape
 from reeltrack.ingest import batches
-from reeltrack.ingest.responses import NOT_FOUND, OK
+from reeltrack.ingest.responses import BODIES, LIST_ENDPOINTS, NOT_FOUND, OK
 from reeltrack.operators.joins import union_all
 from reeltrack.sources.scratch import checkpoint
 from reeltrack.sources.tables import read_table, small_table
@@ -16,7 +17,7 @@ from reeltrack.warehouse.bridges import BRIDGES
 from reeltrack.warehouse.dimensions import DIMENSIONS
 from reeltrack.warehouse.fact import fact_rows
 from reeltrack.warehouse.listings import merge_listings, rank_listings
-from reeltrack.warehouse.star import Star, StoredStar
+from reeltrack.warehouse.star import Star, StoredStar, open_star
 
 # For each table that refers to titles: the column that names the title, and the columns of its own key.
 _CHILD_TABLES = {
@@ -56,6 +57,24 @@ def fetch_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def payload_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per endpoint and top-level field, how many successful bodies have it, and whether enrichment reads it.
+
+    Schemas are declared, so a field that a source renames would just turn null. Here it shows up as a field that is
+    read but absent, next to one that is present but not read.
+    """
+    read = [(name, field, True) for name, body in BODIES.items() if name not in LIST_ENDPOINTS for field in body.names]
+    schema = schemas.struct(endpoint=schemas.STRING, field=schemas.STRING, is_read=schemas.BOOLEAN)
+    successes = read_table(spark, folder, "api_responses").where(F.col("status") == OK)
+    fields = F.when(json_shape(F.col("body")) == OBJECT, F.array_distinct(F.json_object_keys("body")))
+    present = successes.select("endpoint", F.explode(fields).alias("field"), F.lit(False).alias("is_read"))
+    return (
+        present.unionByName(small_table(spark, read, schema))
+        .groupBy("endpoint", "field")
+        .agg(F.count_if(~F.col("is_read")).alias("bodies"), F.bool_or("is_read").alias("is_read"))
+    )
+
+
 def json_batch_replies(spark: SparkSession, folder: str) -> DataFrame:
     """The converter's reply to each JSON batch, without converting anything: status, reason and record count."""
     validated = batches.validate(read_table(spark, folder, "record_batches"))
@@ -140,6 +159,19 @@ def season_episode_audit(spark: SparkSession, folder: str) -> DataFrame:
     return compared.select(*season, announced, loaded, problem.alias("problem")).where(F.isnotnull("problem"))
 
 
+def titles_to_refresh(spark: SparkSession, folder: str, max_age_days: int = 30) -> DataFrame:
+    """Today's titles whose record is missing, lacks the second source's part or is older than ``max_age_days``.
+
+    These are the ones to spend the sources' quota on when it doesn't stretch to the whole list.
+    """
+    star = open_star(spark, folder)
+    listed = star.listings(star.today).join(star.titles("status", "updated_at"), "content_id", "left")
+    age = F.datediff("load_date", F.to_date("updated_at"))
+    reason = F.when(age.isNull(), "missing").when(F.isnull("status"), "incomplete").when(age > max_age_days, "stale")
+    due = listed.where(reason.isNotNull())
+    return due.select("content_id", "popularity", age.alias("age_days"), reason.alias("reason"))
+
+
 def gold_integrity_report(spark: SparkSession, gold_dir: str) -> DataFrame:
     """For each promise of the stored gold layer, the number of rows that break it. A sound layer gives all zeros.
 

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 _PARALLEL_STEPS = 8
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Rows take several times as much memory as they do in Parquet, and this much still fits a task's usual share.
+_PARQUET_BYTES_PER_PARTITION = 256 * 2**20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,7 +38,7 @@ def _local_settings(cores: int) -> dict[str, str]:
     """On one machine, inputs are small and most of the time goes into compiling the code of each stage."""
     return {
         "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
+        _SHUFFLE_PARTITIONS: str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
@@ -48,6 +51,16 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return SparkSession.builder.appName("reeltrack").config(map=chosen).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to what the input and the cluster call for.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of an aggregate or a sort.
+    """
+    wanted = max(input_bytes // _PARQUET_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    if wanted > int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+        spark.conf.set(_SHUFFLE_PARTITIONS, wanted)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time, so that small ones don't leave the cluster idle.
 

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``; 0 if it is missing."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder without those that Spark ignores; none if the folder is missing."""
     system, location = hadoop_path(spark, folder)

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reeltrack.sources import files
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,7 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
+    """A path in the shared folder for output that was given no folder of its own."""
+    folder = _unused_path(spark, label)
+    log.info("%s goes to %s", label, folder)
+    return folder
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
     return files.child(shared_folder(spark), "reeltrack", f"{label}-{uuid.uuid4().hex}")
 
 
@@ -44,7 +53,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = _unused_path(spark, "scratch")
 
     def __enter__(self) -> "Scratch":
         system, location = files.hadoop_path(self._spark, self._folder)

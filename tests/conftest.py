@@ -2,7 +2,7 @@ import pytest
 
 from reeltrack.session import build_session
 from tests.awkward import awkward_tables
-from tests.building import INPUT_TABLES, write_tables
+from tests.building import INPUT_TABLES, configured, write_tables
 from tests.comparing import data_folder
 
 
@@ -40,8 +40,5 @@ def empty(tmp_path_factory) -> str:
 def spread_out(spark):
     """Plan small inputs like large ones: every shuffle keeps all its partitions, and no join side is broadcast."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield

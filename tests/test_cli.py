@@ -13,8 +13,8 @@ from tests.comparing import assert_rows
 def test_a_job_and_then_a_report_on_what_it_wrote(spark, tmp_path, capsys):
     raw = write_tables(tmp_path / "raw", stg_popularity=snapshot(1, a=2, b=1) + snapshot(2, a=2))
     gold, saved = str(tmp_path / "gold"), str(tmp_path / "streaks")
-    cli.main(["fact-popularity-backfill", raw, "--gold-dir", gold], spark)
-    assert "is_new_joiner" in capsys.readouterr().out
+    cli.main(["fact-popularity-backfill", raw, "--gold-dir", gold, "--order-by", "rank_change:desc", "--show=1"], spark)
+    assert "999" in capsys.readouterr().out
     cli.main(["list-streaks", gold, "--save", saved], spark)
     assert_rows(spark.read.parquet(saved).select("content_id", "days_listed"), [("a", 2), ("b", 1)])
 

@@ -21,7 +21,7 @@ NAMED_AS_DEFINED = [
     *(popularity.fact_popularity_backfill, popularity.fact_popularity_daily),
     *(publish.refresh_report_model, daily.daily_load),
     *(quality.json_batch_replies, quality.fetch_failure_report, quality.snapshot_quality_report),
-    *(quality.orphan_report, quality.season_episode_audit),
+    *(quality.orphan_report, quality.season_episode_audit, quality.payload_field_report, quality.titles_to_refresh),
     *(cards.title_display_columns, cards.title_tag_lists, cards.title_top_cast, cards.title_top_organisations),
     *(cards.series_runtime_columns, cards.release_countdown, cards.season_display_columns),
     *(cards.episode_display_columns, cards.credit_display_columns),
@@ -32,7 +32,7 @@ NAMED_AS_DEFINED = [
     *(kpis.genre_kpis, kpis.slicer_cross_filter, series.series_episode_measures, series.series_drill_through),
     *(trends.title_popularity_trend, trends.genre_popularity_trend, trends.daily_list_churn, trends.top_movers),
     *(trends.list_streaks, trends.fact_leavers_once),
-    *(people.people_leaderboard, people.frequent_collaborators, people.related_titles),
+    *(people.people_leaderboard, people.person_cards, people.frequent_collaborators, people.related_titles),
     *(people.credit_components, people.credit_centrality, people.credit_distance),
 ]
 JOBS = {

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from reeltrack.operators.joins import skew_join
 from reeltrack.reports import cards, kpis, today, trends
+from reeltrack.session import size_shuffles
 from reeltrack.sources import scratch
 from reeltrack.warehouse.star import open_star
+from tests.building import configured
 
 
 @pytest.fixture
@@ -23,13 +25,14 @@ def plan_of(capsys):
 
 @pytest.fixture
 def small_means_skewed(spark, spread_out):
-    names = ["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]
-    names.append("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    for name in names:
-        spark.conf.set(name, "10k")
-    yield
-    for name in names:
-        spark.conf.unset(name)
+    """Spark's default handling of skew, at a much smaller size."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with configured(spark, settings):
+        yield
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, small_means_skewed, plan_of):
@@ -61,3 +64,12 @@ def test_intermediate_data_goes_to_the_shared_folder_and_is_cleared_away(spark):
         stored = [Path(name.removeprefix("file://")) for name in folder.store(spark.range(3)).inputFiles()]
         assert stored and all(path.exists() and path.is_relative_to(shared) for path in stored)
     assert shared.exists() and not any(path.exists() for path in stored)
+
+
+def test_shuffles_grow_with_the_input_and_never_shrink(spark):
+    setting = "spark.sql.shuffle.partitions"
+    with configured(spark, {setting: "200"}):
+        size_shuffles(spark, input_bytes=2**20)
+        assert spark.conf.get(setting) == "200"
+        size_shuffles(spark, input_bytes=2**40)
+        assert spark.conf.get(setting) == "4096"

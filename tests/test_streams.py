@@ -1,6 +1,8 @@
 """Streams end with the batch result, however their rows are ordered and cut up, and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from reeltrack.definitions import definition
 from reeltrack.plans.popularity import backfill
 from reeltrack.sources.upsert import UpsertTable
 from reeltrack.streaming import snapshots, titles
-from tests.building import arrow_table, day, snapshot, table
+from tests.building import arrow_table, day, snapshot, table, title
 from tests.comparing import assert_rows, assert_same, run_sql
 
 STREAMS = {
@@ -24,8 +26,11 @@ STREAMS = {
 
 
 def deliver(inbox: Path, name: str, rows) -> None:
-    (inbox / name).mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, inbox / name / f"{len(list((inbox / name).iterdir()))}.parquet")
+    """Add a file to a table of the inbox, under a hidden name until it is complete."""
+    folder = inbox / name
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("result", STREAMS)
@@ -71,3 +76,19 @@ def test_the_fact_stream_takes_over_from_the_batch_jobs(spark, tmp_path):
         snapshots.stream_fact_popularity(spark, str(tmp_path), str(tmp_path / "gold")),
         backfill(table(spark, "stg_popularity", built + streamed), str(tmp_path / "from_scratch")),
     )
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "content_detail").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(titles.stream_dim_content, spark, str(tmp_path), every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for version in (title("a", run=2, status="newer"), title("a", run=1, status="older")):
+                deliver(tmp_path, "content_detail", arrow_table("content_detail", [version]))
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_rows(running.result().select("status"), [("newer",)])
