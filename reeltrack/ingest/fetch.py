@@ -13,7 +13,7 @@ from string import Template
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reeltrack.ingest.responses import BODIES, OK
@@ -24,7 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ATTEMPT = struct(endpoint=STRING, request_key=STRING, fetched_at=TIMESTAMP, status=INT, body=STRING)
 
-# Besides server errors: request timeout and too many requests. Any other status would only repeat itself.
+# Worth another try are server errors, and these: request timeout, too early and too many requests.
+_FIRST_SERVER_ERROR = 500
 _TRANSIENT_STATUSES = (408, 425, 429)
 _REQUESTS_PER_BATCH = 200
 
@@ -32,6 +33,11 @@ _REQUESTS_PER_BATCH = 200
 Transport = Callable[[Mapping, int], tuple[int | None, str | None]]
 
 
+def is_settled(status: Column) -> Column:
+    """Whether a landed attempt has a status that asking again would only repeat."""
+    return (status < _FIRST_SERVER_ERROR) & ~status.isin(*_TRANSIENT_STATUSES)
+
+
 @dataclass(frozen=True)
 class Endpoint:
     """A URL with ``{key}`` where the request key goes, and the headers that the source wants."""
@@ -103,7 +109,7 @@ class Fetcher:
                 "status": status,
                 "body": body,
             }
-            if status is not None and OK <= status < 500 and status not in _TRANSIENT_STATUSES:
+            if status is not None and status < _FIRST_SERVER_ERROR and status not in _TRANSIENT_STATUSES:
                 return
 
     def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

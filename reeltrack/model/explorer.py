@@ -101,6 +101,8 @@ class _Figures:
     def yesterday(self) -> DataFrame:
         """The top popularity on a group's last day before today. Of the title's columns only its identity counts."""
         earlier = F.col("load_date") < self.latest_date
+        if not self.any_day.uses(FACT):
+            earlier &= on_days(measures.comparison_days(self.days))
         last_days = _aggregate(self.any_day.rows(FACT).where(earlier), {"load_date": F.max("load_date")})
         wider = self.any_day.ignoring(lambda field: TITLES.holds(field) and field not in _TITLE_IDENTITY)
         keys = [*wider.groups, "load_date"]

@@ -105,6 +105,10 @@ class Selection:
         """The names of the grouping columns in ``rows``."""
         return [GROUP_PREFIX + name for name in self.by]
 
+    def uses(self, branch: Branch) -> bool:
+        """Whether any grouping or slicer is on a field of the branch."""
+        return any(map(branch.holds, self._fields))
+
     def ignoring(self, ignored: Callable[[str], bool]) -> "Selection":
         """The same question without the groupings and slicers on the ``ignored`` fields."""
         by = {name: field for name, field in self.by.items() if not ignored(field)}
@@ -124,7 +128,7 @@ class Selection:
         """
         own_groups = [GROUP_PREFIX + name for name, field in self.by.items() if home.holds(field)]
         rows = self._passing(home, self._described(home)).select(*self.model[home.table].columns, *own_groups)
-        others = [branch for branch in BRANCHES if branch != home and any(map(branch.holds, self._fields))]
+        others = [branch for branch in BRANCHES if branch != home and self.uses(branch)]
         if others and home == EPISODES:
             rows = skew_join(rows, self.model[home.lookup].select(home.key), home.key, "semi")
         if reduce:

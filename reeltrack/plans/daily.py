@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reeltrack import schemas
 from reeltrack.ingest.enrich import IMAGE_PREFIX
 from reeltrack.operators.joins import union_all
+from reeltrack.plans.landing import fetch_sources
 from reeltrack.plans.popularity import build_latest_day, catch_up
 from reeltrack.plans.publish import register_gold
 from reeltrack.plans.raw import ingest_content_ids, ingest_popularity_snapshot
@@ -45,14 +46,18 @@ def daily_load(
     lake_dir: str | None = None,
     run_start: str = TRIAL_RUN_START,
     database: str | None = None,
+    endpoints_file: str | None = None,
     image_prefix: str = IMAGE_PREFIX,
     progress: Progress | None = None,
 ) -> DataFrame:
     """Run or resume the whole day, and return its fact rows with their titles. A failed stage stops the rest.
 
-    If the landing folder also holds earlier snapshots as ``stg_popularity``, the days of them that the lake lacks
-    are built first. That is how a new lake takes over an existing history.
+    With an ``endpoints_file``, the responses are fetched into the landing folder first. If that folder also holds
+    earlier snapshots as ``stg_popularity``, the days of them that the lake lacks are built too, which is how a new
+    lake takes over an existing history.
     """
+    if endpoints_file:
+        fetch_sources(spark, endpoints_file, landing_dir)
     lake_dir = lake_dir or new_folder(spark, "lake")
     marker = f"_RUN_{run_time(run_start):%Y%m%dT%H%M%S%f}"
     resuming = True

@@ -1,7 +1,8 @@
 """Fetch a run's responses into its landing folder.
 
-Each step asks for what the answers of the step before it name. A step that has landed completely is never asked
-for again, so a restarted run doesn't spend the sources' quota twice; give every run a landing folder of its own.
+Each step asks for what the answers of the step before it name. A request that was answered or refused for good is
+never made again, so a restart spends the sources' quota only on what is still missing. Give every run a landing
+folder of its own.
 """
 
 import json
@@ -13,18 +14,18 @@ from pyspark.sql import functions as F
 
 from reeltrack.functions.text import has_text
 from reeltrack.ingest.enrich import SERIES_TYPE, has_required_fields, match_payloads
-from reeltrack.ingest.fetch import Fetcher, HttpTransport
+from reeltrack.ingest.fetch import Fetcher, HttpTransport, is_settled
 from reeltrack.ingest.lists import list_entries, listed_ids
 from reeltrack.ingest.responses import LIST_ENDPOINTS, season_request_key
 from reeltrack.operators.joins import union_all
 from reeltrack.sources import files
+from reeltrack.sources.scratch import checkpoint
 from reeltrack.sources.tables import read_table
 
 # Turns requests into attempts; see ``reeltrack.ingest.fetch.Fetcher``.
 Fetch = Callable[[DataFrame], DataFrame]
 
-_STEPS = ("lists", "mapping", "titles", "seasons")
-_IDS_PER_STEP = 1 << 60
+_IDS_PER_STEP = 1 << 48
 
 
 def fetch_sources(
@@ -42,8 +43,8 @@ def fetch_sources(
 def fetch_run(page_numbers: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
     """Land the pages of both lists whose numbers are given as ``id``, their id mapping and their titles' payloads."""
     lists = union_all(_requests(page_numbers, endpoint, F.col("id").cast("string")) for endpoint in LIST_ENDPOINTS)
-    responses = _land(lists, fetch, landing_dir, "lists")
-    responses = _land(_requests(list_entries(responses), "id_map", F.col("id")), fetch, landing_dir, "mapping")
+    responses = _land(lists, fetch, landing_dir)
+    responses = _land(_requests(list_entries(responses), "id_map", F.col("id")), fetch, landing_dir)
     return fetch_payloads(listed_ids(responses), fetch, landing_dir)
 
 
@@ -51,23 +52,28 @@ def fetch_payloads(ids: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
     """Land both sources' payloads of the titles in ``ids``, and then the seasons of the series among them."""
     titles = _requests(ids.where(has_required_fields()), "title", F.col("id"))
     details = _requests(ids.where(has_text(F.col("id"))), "detail", F.col("ext_id"))
-    responses = _land(titles.unionByName(details), fetch, landing_dir, "titles")
+    responses = _land(titles.unionByName(details), fetch, landing_dir)
     series = match_payloads(ids.where(F.col("type") == SERIES_TYPE), responses, ["content_season"])
     numbers = F.explode("detail.seasons.season_number").alias("number")
     seasons = series.where(F.isnull("error")).select("ext_id", numbers)
     key = season_request_key(F.col("ext_id"), F.col("number"))
-    return _land(_requests(seasons, "season", key), fetch, landing_dir, "seasons")
+    return _land(_requests(seasons, "season", key), fetch, landing_dir)
 
 
 def _requests(rows: DataFrame, endpoint: str, key: Column) -> DataFrame:
     return rows.where(has_text(key)).select(F.lit(endpoint).alias("endpoint"), key.alias("request_key")).distinct()
 
 
-def _land(requests: DataFrame, fetch: Fetch, landing_dir: str, step: str) -> DataFrame:
-    """Land one step unless it is there already, and return all responses landed so far."""
+def _land(requests: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
+    """Make those of the requests that aren't settled yet, and return all responses landed so far."""
     spark = requests.sparkSession
-    folder = files.child(landing_dir, "api_responses", f"step={step}")
-    if not files.exists(spark, files.child(folder, "_SUCCESS")):
-        response_id = F.monotonically_increasing_id() + _STEPS.index(step) * _IDS_PER_STEP
-        fetch(requests).select(response_id.alias("response_id"), "*").write.parquet(folder, mode="overwrite")
+    folder = files.child(landing_dir, "api_responses")
+    step = len(list(files.visible_names(spark, folder)))
+    if step:
+        landed = read_table(spark, landing_dir, "api_responses")
+        requests = checkpoint(requests.join(landed.where(is_settled(F.col("status"))), requests.columns, "anti"))
+        if requests.isEmpty():
+            return landed
+    response_id = F.monotonically_increasing_id() + step * _IDS_PER_STEP
+    fetch(requests).select(response_id.alias("response_id"), "*").write.parquet(files.child(folder, f"step={step}"))
     return read_table(spark, landing_dir, "api_responses")

@@ -1,5 +1,7 @@
 """Folder listings and small marker files, through the same Hadoop file systems that Spark reads tables with."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -31,13 +33,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
-def visible_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted entries of a folder without those that Spark ignores; none if the folder is missing."""
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The entries of a folder without those that Spark ignores; none if the folder is missing."""
     system, location = hadoop_path(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    statuses = system.listStatus(location) if system.exists(location) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

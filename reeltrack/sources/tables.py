@@ -54,7 +54,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _network_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
     """Older network files have no id column. They, and the gold tables built from them, go by name instead."""
-    if not files.visible_names(spark, path) or "network_id" in spark.read.parquet(path).columns:
+    if not any(files.visible_names(spark, path)) or "network_id" in spark.read.parquet(path).columns:
         return declared
     by_name = StructType([field for field in declared if field.name != "network_id"])
     return by_name if "network_name" in by_name.names else by_name.add("network_name", schemas.STRING)
@@ -97,7 +97,7 @@ def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
         if column != DAY:
             raise ValueError(f"{path} holds {name}, which is not a {DAY} partition")
         days.append(dt.date.fromisoformat(value))
-    return days
+    return sorted(days)
 
 
 def read_days(spark: SparkSession, path: str, schema: StructType, days: Iterable[dt.date] | None = None) -> DataFrame:

@@ -5,7 +5,9 @@ publishes a small commit file that names the live slots. Until then readers see
 fails at any point leaves it as it was. A table has one writer at a time.
 """
 
+import bisect
 import datetime as dt
+import itertools
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
@@ -33,6 +35,10 @@ class _Commit:
     live_slots: dict[str, int] = field(default_factory=dict)
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class UpsertTable:
     """A table split into ``buckets`` by the hash of its ``key``. The first merge fixes their number.
 
@@ -90,16 +96,23 @@ class UpsertTable:
             live_slots=commit.live_slots | slots,
         )
         commits = files.child(self.path, _COMMITS)
-        files.publish_text(self.spark, commits, f"{following.number:012d}.json", json.dumps(asdict(following)))
+        files.publish_text(self.spark, commits, _commit_name(following.number), json.dumps(asdict(following)))
 
     def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes.select(self.key).distinct(), self.key, "anti").unionByName(changes)
 
     def _last_commit(self) -> _Commit:
-        names = files.visible_names(self.spark, files.child(self.path, _COMMITS))
-        if not names:
+        """Commits are numbered without gaps, so the last is found by bisection, however many a stream has left."""
+        folder = files.child(self.path, _COMMITS)
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, files.child(folder, _commit_name(number)))
+
+        beyond = next(2**power for power in itertools.count() if is_unused(2**power))
+        number = bisect.bisect_left(range(1, beyond), True, key=is_unused)
+        if number == 0:
             return _Commit(self._initial_buckets)
-        return _Commit(**json.loads(files.read_text(self.spark, files.child(self.path, _COMMITS, names[-1]))))
+        return _Commit(**json.loads(files.read_text(self.spark, files.child(folder, _commit_name(number)))))
 
     def _part(self, commit: _Commit) -> Column:
         if commit.buckets is None:

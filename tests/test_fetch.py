@@ -89,3 +89,15 @@ def test_a_run_follows_the_lists_down_to_the_episodes_and_is_fetched_once(spark,
     first_run = data_files(folder)
     landing.fetch_sources(spark, str(endpoints), folder)
     assert data_files(folder) == first_run
+
+
+def test_a_restart_asks_again_only_for_what_was_given_up(spark, tmp_path):
+    ids = frame(spark, "id string, type string, ext_id string", [("a", "movie", "m1"), ("b", "movie", "m2")])
+    first_statuses = {"a": 200, "b": 503, "m1": 404, "m2": 200}
+    flaky = fetch.Fetcher(lambda request, _: (first_statuses[request["request_key"]], "{}"), max_attempts=1)
+    landing.fetch_payloads(ids, flaky, str(tmp_path))
+
+    landed = landing.fetch_payloads(ids, fetch.Fetcher(lambda *_: (200, "{}")), str(tmp_path))
+
+    attempts = [(row.request_key, row.status) for row in landed.orderBy("response_id").collect()]
+    assert (dict(attempts[:4]), attempts[4:]) == (first_statuses, [("b", 200)])

@@ -144,6 +144,11 @@ def test_slicers_flow_through_bridges_and_the_fact_without_multiplying(explore,
     assert_rows(networks, expected)
 
 
+def test_yesterday_is_the_last_day_that_the_slicers_leave(explore, sql):
+    figures = explore(["popularity_yesterday"], by=[], slicers={"date_table.day_name_short": ["Mon"]})
+    assert_rows(figures, sql("SELECT max(popularity) FROM listings WHERE load_date = DATE '2024-02-26'"))
+
+
 def test_episodes_by_person_and_season(explore, sql):
     query = "SELECT person_id, season_number, sum(runtime_minutes) FROM credit_links NATURAL JOIN series_episodes"
     runtimes = explore(["total_runtime_series"], by=["dim_person.person_id", "dim_season.season_no"])

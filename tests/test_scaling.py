@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from reeltrack.definitions import definition
 from reeltrack.operators.joins import skew_join
-from reeltrack.reports import cards, kpis, today, trends
+from reeltrack.reports import cards, kpis, people, today, trends
 from reeltrack.session import size_shuffles
 from reeltrack.sources import scratch
 from reeltrack.warehouse.star import open_star
 from tests.building import configured
+from tests.comparing import assert_same, run_sql
 
 
 @pytest.fixture
@@ -73,3 +75,22 @@ def test_shuffles_grow_with_the_input_and_never_shrink(spark):
         assert spark.conf.get(setting) == "200"
         size_shuffles(spark, input_bytes=2**40)
         assert spark.conf.get(setting) == "4096"
+
+
+@pytest.mark.parametrize("report", [today.typewise_rank_change, people.credit_centrality, people.related_titles])
+def test_results_survive_losing_all_shuffle_output_and_cached_data(spark, awkward, spread_out, monkeypatch, report):
+    context = spark.sparkContext._jsc
+
+    def after_a_loss(step):
+        def run(*arguments, **keywords):
+            environment = context.sc().env()
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs():
+                environment.blockManager().removeRdd(cached)
+            return step(*arguments, **keywords)
+
+        return run
+
+    monkeypatch.setattr(scratch.Scratch, "store", after_a_loss(scratch.Scratch.store))
+    result = report(spark, awkward)
+    assert_same(after_a_loss(result.toArrow)(), run_sql(awkward, definition(report.__name__)))

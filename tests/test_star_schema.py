@@ -109,3 +109,14 @@ def test_the_integrity_report_finds_what_partial_rebuilds_leave_out_of_step(spar
             ("fact_popularity", "missing_row", 2),
         ],
     )
+
+
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    titles = merged_titles(spark, str(tmp_path))
+    titles.merge(table(spark, "content_detail", [title(f"t{number}", vote_count=0) for number in range(40)]))
+    first_files = data_files(tmp_path)
+    for votes in range(1, 6):
+        titles.merge(table(spark, "content_detail", [title("t0", vote_count=votes)]))
+        assert_rows(titles.read().agg(F.count("*"), F.sum("vote_count")), [(40, votes)])
+    assert len(first_files) > 1
+    assert len(first_files - data_files(tmp_path)) == 1
