@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack import schemas
-from reeltrack.operators.joins import skew_join, union_all
+from reeltrack.model.columns import attach
+from reeltrack.operators.joins import union_all
 from reeltrack.operators.totals import with_blank_row
 from reeltrack.sources import files
 from reeltrack.sources.scratch import new_folder
@@ -32,17 +33,22 @@ def _distinct_sketch(column: str) -> Column:
 
 
 def approx_people_per_genre(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many different people work in each genre. The row with a null genre covers all titles."""
+    """About how many different people work in each genre. The row with a null genre covers all titles.
+
+    Each title's people are sketched before the join, so even a huge cast reaches its genres as one small row.
+    """
     star = open_star(spark, folder)
-    memberships = union_all([star.table("bridge_content_genre"), star.titles()])
-    credits = star.links("bridge_content_person").select("content_id", "person_id")
-    people = skew_join(credits, memberships, "content_id").drop("content_id")
+    casts = star.links("bridge_content_person").groupBy("content_id").agg(_distinct_sketch("person_id").alias("people"))
+    genres = star.links("bridge_content_genre").groupBy("content_id").agg(F.collect_set("genre_name").alias("genres"))
+    genres_and_total = F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string"))
     return (
-        with_blank_row(union_all([memberships, people]))
+        attach(star.titles(), casts, genres)
+        .select("content_id", "people", F.explode(genres_and_total).alias("genre_name"))
+        .transform(with_blank_row)
         .groupBy("genre_name")
         .agg(
             F.count("content_id").alias("title_count"),
-            F.hll_sketch_estimate(_distinct_sketch("person_id")).alias("approx_people"),
+            F.hll_sketch_estimate(F.hll_union_agg("people", allowDifferentLgConfigK=True)).alias("approx_people"),
         )
     )
 

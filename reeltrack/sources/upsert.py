@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from reeltrack import schemas
 from reeltrack.sources import files
+from reeltrack.sources.scratch import Scratch
 from reeltrack.sources.tables import small_table
 
 # Takes the stored rows of the touched partitions and the changes; gives those partitions' new rows.
@@ -81,14 +82,12 @@ class UpsertTable:
         commit = self._last_commit()
         if batch_id is not None and batch_id == commit.batch_id:
             return
-        changes = changes.persist()
-        try:
+        with Scratch(self.spark) as scratch:
+            changes = scratch.store(changes)
             slots = {part: 1 - commit.live_slots.get(part, 1) for part in self._parts_of(changes, commit)}
             if not slots:
                 return
             self._write((combine or self._replace)(self._read_parts(commit, slots), changes), commit, slots)
-        finally:
-            changes.unpersist()
         following = _Commit(
             buckets=commit.buckets,
             number=commit.number + 1,
