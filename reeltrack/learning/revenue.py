@@ -27,7 +27,7 @@ def estimate_revenue(
 
     model = ModelFolder(spark, "revenue", model_dir)
     is_training = F.col("split") == TRAIN
-    scored = model.fit_and_predict(examples, is_training, "gaussian", untrained=0.0)
+    scored = model.predict_amount(examples, is_training)
     baseline = examples.where(is_training).agg(_median(F.col("label"))).scalar()
     errors = (
         scored.where(F.col("split") == TEST)

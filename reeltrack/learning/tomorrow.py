@@ -35,7 +35,7 @@ def predict_leavers(spark: SparkSession, folder: str, model_dir: str | None = No
     examples = checkpoint(listings.withColumn("label", F.col("did_leave").cast("double")))
 
     model = ModelFolder(spark, "leavers", model_dir)
-    scored = model.fit_and_predict(examples, ~_is_held_out(star), "binomial", untrained=0.5).where(_is_held_out(star))
+    scored = model.predict_chance(examples, ~_is_held_out(star)).where(_is_held_out(star))
     usual_rate = examples.where(~_is_held_out(star)).agg(F.avg("label")).scalar()
     model.report(**_classifier_scores(scored.dropna(subset="label").withColumn("baseline", usual_rate)))
     return scored.select("load_date", "content_id", "did_leave", F.col("prediction").alias("leave_probability"))
@@ -54,7 +54,7 @@ def forecast_popularity(spark: SparkSession, folder: str, model_dir: str | None
     examples = checkpoint(listings.withColumn("label", _tamed(growth)))
 
     model = ModelFolder(spark, "forecast", model_dir)
-    scored = model.fit_and_predict(examples, ~_is_held_out(star), "gaussian", untrained=0.0).where(_is_held_out(star))
+    scored = model.predict_amount(examples, ~_is_held_out(star)).where(_is_held_out(star))
     scored = scored.withColumn("prediction", _tamed(F.col("prediction")))
     errors = scored.agg(
         F.count("label").alias("test_rows"),
@@ -87,15 +87,16 @@ def _listings_in_context(star: Star) -> DataFrame:
     listings = star.listings()
     usual = listings.groupBy("load_date").agg(F.avg(F.ln("popularity")).alias("usual_level"))
     return (
-        listings.join(F.broadcast(usual), "load_date", "left")
-        .join(F.broadcast(small_table(star.spark, calendar, _CALENDAR)), "load_date", "left")
+        listings.join(F.broadcast(usual), "load_date")
+        .join(F.broadcast(small_table(star.spark, calendar, _CALENDAR)), "load_date")
         .withColumn("level", _tamed(F.ln("popularity") - F.col("usual_level")))
     )
 
 
 def _features() -> Column:
     level = F.col("level")
-    week, four_weeks = (title_timeline().rangeBetween(1 - days, 0) for days in (_WEEK, 4 * _WEEK))
+    so_far = title_timeline()
+    week = so_far.rangeBetween(1 - _WEEK, 0)
     has_joined = F.col("list_day_before") & on_day_before("load_date").isNull()
     return feature_array(
         [
@@ -104,7 +105,7 @@ def _features() -> Column:
             F.greatest(level, F.lit(0)),
             on_day_before("level") - level,
             F.avg(level).over(week) - level,
-            F.avg(level).over(four_weeks) - level,
+            F.avg(level).over(so_far) - level,
             F.count("*").over(week) / F.col("lists_in_week"),
             has_joined,
             *(F.weekday("load_date") == weekday for weekday in range(1, _WEEK)),

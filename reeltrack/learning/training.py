@@ -5,8 +5,10 @@ import json
 import logging
 from collections.abc import Iterable
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,19 +45,19 @@ class ModelFolder:
         self.folder = folder or new_folder(spark, name)
         self.model_path = files.child(self.folder, "model")
 
-    def fit_and_predict(self, examples: DataFrame, is_training: Column, family: str, untrained: float) -> DataFrame:
-        """Fit a linear model of the training rows' ``label`` and add a ``prediction`` to all ``examples``.
+    def predict_amount(self, examples: DataFrame, is_training: Column) -> DataFrame:
+        """Fit the training rows' ``label`` by least squares, and add a ``prediction`` to all; 0 if there are none."""
+        examples = examples.withColumn("features", array_to_vector("features"))
+        model = self._fit(GeneralizedLinearRegression(regParam=_RIDGE), examples.where(is_training))
+        return model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
 
-        Each pass of the fit sums one small matrix across the cluster. Without any labelled training row, the
-        prediction is the ``untrained`` value.
-        """
+    def predict_chance(self, examples: DataFrame, is_training: Column) -> DataFrame:
+        """Like ``predict_amount``, for the chance of a ``label`` being 1. Without training rows the odds are even."""
         examples = examples.withColumn("features", array_to_vector("features"))
-        training = examples.where(is_training & F.isnotnull("label")).select("features", "label")
-        if training.isEmpty():
-            log.warning("%s has no rows to train on", self.name)
-            return examples.withColumn("prediction", F.lit(untrained))
-        GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=0.01).fit(training).save(self.model_path)
-        return GeneralizedLinearRegressionModel.load(self.model_path).transform(examples)
+        model = self._fit(LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4), examples.where(is_training))
+        if not model:
+            return examples.withColumn("prediction", F.lit(0.5))
+        return model.transform(examples).withColumn("prediction", vector_to_array("probability")[1])
 
     def report(self, **scores: float | None) -> None:
         """Log the test scores and keep them beside the model."""
@@ -64,3 +66,13 @@ class ModelFolder:
 
     def scores(self) -> dict[str, float | None]:
         return json.loads(files.read_text(self.spark, files.child(self.folder, _SCORES)))
+
+    def _fit(self, estimator: Estimator, rows: DataFrame) -> Model | None:
+        """Fit on the labelled rows, if any, and give the model as read back from its folder."""
+        training = rows.where(F.isnotnull("label")).select("features", "label")
+        if training.isEmpty():
+            log.warning("%s has no rows to train on", self.name)
+            return None
+        model = estimator.fit(training)
+        model.save(self.model_path)
+        return model.load(self.model_path)

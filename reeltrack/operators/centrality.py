@@ -13,6 +13,7 @@ from reeltrack.sources.scratch import Scratch, checkpoint
 
 _TURNS_PER_STORE = 5
 _MIN_EDGES_PER_SHARD = 1_000
+_MIN_EDGES_PER_TASK = 500_000
 
 
 class _Side:
@@ -22,18 +23,23 @@ class _Side:
     """
 
     def __init__(self, edges: DataFrame, nodes: DataFrame, edge_count: int):
-        tasks = shuffle_partitions(edges)
-        self._shards = F.ceil(F.col("degree") / max(edge_count // (2 * tasks), _MIN_EDGES_PER_SHARD))
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        self._tasks = min(shuffle_partitions(edges), max(cores, edge_count // _MIN_EDGES_PER_TASK))
+        self._shards = F.ceil(F.col("degree") / max(edge_count // (2 * self._tasks), _MIN_EDGES_PER_SHARD))
         self._has_hubs = not nodes.where(self._shards > 1).isEmpty()
-        # Without hubs, the scores arrive partitioned just as the edges are, and a turn takes a single shuffle.
         self._keys = ["node", "shard"] if self._has_hubs else ["node"]
         salted = edges.withColumn("shard", F.pmod(F.xxhash64("neighbour"), self._shards))
-        self.edges = salted.select(*self._keys, "neighbour").repartition(tasks, *self._keys)
+        self.edges = salted.select(*self._keys, "neighbour").repartition(self._tasks, *self._keys)
 
     def send(self, scores: DataFrame) -> DataFrame:
-        """Every edge with the ``degree`` and scores of the node that it leaves."""
+        """Every edge with the ``degree`` and scores of the node that it leaves.
+
+        In a large graph without hubs, the scores come out of the last turn already partitioned as the edges are.
+        """
         if self._has_hubs:
             scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
+        if self._has_hubs or self._tasks < shuffle_partitions(scores):
+            scores = scores.repartition(self._tasks, *self._keys)
         return self.edges.join(scores.hint("shuffle_hash"), self._keys)
 
 

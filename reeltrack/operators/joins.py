@@ -21,7 +21,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     broadcasts a side whose size it finds below the broadcast threshold.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*keys).alias("_route")
+    route = F.hash(*keys).alias("_route")
     return rows.select("*", route).join(other.select("*", route), ["_route", *keys], how).drop("_route")
 
 

@@ -1,146 +1,93 @@
-"""Exact answers about overlapping sets, without pairing up everything that shares an element.
+"""Exact counts over groups that overlap, where one group may be so large that pairing it up is out of the question.
 
-The two searches for pairs use prefix filtering: if all sets list their elements in one common order, two sets that
-share enough elements must already share an early one. Putting the most widely shared elements last keeps them out
-of the join (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+Both operators hold the largest group back from their join, and account for it afterwards with a lookup.
 """
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrack.operators.joins import block_join, skew_join
-from reeltrack.operators.ranking import number_rows
 from reeltrack.sources.scratch import Scratch, checkpoint
 
-_SIGNATURE_WORDS = 2
-# Up to this many groups per set, copying its elements to each of them is cheaper than avoiding that.
+# Up to this many owners per group, copying its members to each of them is cheaper than avoiding that.
 _CHEAP_COPIES = 20
 
 
-def _signature(element: str) -> list[Column]:
-    """Each element flips one bit, so two sets differ in at least as many elements as their signatures in bits."""
-    bit = F.pmod(F.xxhash64(element), F.lit(64 * _SIGNATURE_WORDS)).cast("int")
-    flipped = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    return [
-        F.bit_xor(F.when(F.floor(bit / 64) == word, flipped).otherwise(0)).alias(f"signature{word}")
-        for word in range(_SIGNATURE_WORDS)
-    ]
-
-
-def _side(rows: DataFrame, suffix: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: name + suffix for name in rows.columns if name != "element"})
-
-
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of sets with a Jaccard similarity of at least ``threshold``.
-
-    ``members`` holds distinct (``set``, ``element``) rows. The result has ``set_a`` < ``set_b``, ``shared`` and
-    ``similarity``. No set is ever gathered into one row or task.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("the similarity threshold must be above 0 and at most 1")
-    top, bottom = Fraction(threshold).limit_denominator().as_integer_ratio()
-
-    def enough(shared: Column, size_a: Column, size_b: Column) -> Column:
-        return shared * bottom >= (size_a + size_b - shared) * top
-
-    with Scratch(members.sparkSession) as scratch:
-        members = scratch.store(members)
-        sets = members.groupBy("set").agg(F.count("*").alias("size"), *_signature("element"))
-        spread = members.groupBy("element").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
-        # Counted from the common end, "ahead" is the most that a set can share if this is its first match.
-        shareable = number_rows(skew_join(members, spread, "element"), ["set"], [F.desc("spread"), "element"], "ahead")
-        size, ahead = F.col("size"), F.col("ahead").cast("long")
-        prefixes = scratch.store(skew_join(shareable.drop("spread"), sets, "set").where(enough(ahead, size, ahead)))
-
-        smaller, larger = _side(prefixes.where(enough(ahead, size, size)), "_a"), _side(prefixes, "_b")
-        size_a, size_b = F.col("size_a"), F.col("size_b")
-        differing = sum(
-            F.bit_count(F.col(f"signature{word}_a").bitwiseXOR(F.col(f"signature{word}_b")))
-            for word in range(_SIGNATURE_WORDS)
-        )
-        at_most = F.least("ahead_a", "ahead_b", F.floor((size_a + size_b - differing) / 2))
-        in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
-        pair = ["set_a", "set_b", "size_a", "size_b"]
-        candidates = block_join(smaller, larger, "element").where(in_order & enough(at_most, size_a, size_b))
-
-        offered = skew_join(candidates.select(*pair).distinct(), _side(members, "_a"), "set_a")
-        matches = skew_join(offered, _side(members, "_b"), ["set_b", "element"], "semi")
-        shared = F.col("count")
-        similar = matches.groupBy(*pair).count().where(enough(shared, size_a, size_b))
-        return checkpoint(
-            similar.select(
-                F.least("set_a", "set_b").alias("set_a"),
-                F.greatest("set_a", "set_b").alias("set_b"),
-                shared.alias("shared"),
-                (shared / (size_a + size_b - shared)).alias("similarity"),
-            )
-        )
-
-
 def repeated_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
     """All pairs of a lead and another member who are in at least two groups together.
 
     ``members`` holds distinct (``group``, ``member``, ``is_lead``) rows, and ``groups`` one row with a ``value``
     for each group that counts. The result has ``lead``, ``other``, ``shared`` and the groups' ``mean_value``.
 
-    Everybody's largest group is held back from the join, so a giant group pairs up only those who are in a still
-    larger one too. The only group that a pair can have missed is the smaller of its two held-back groups, and
-    that one is looked up afterwards.
+    Everybody's largest group is held back, so a giant group pairs up only those who are in a still larger one too.
+    Two who share two groups always meet in the smaller of them.
     """
-    is_lead = F.col("is_lead")
     with Scratch(members.sparkSession) as scratch:
         members = scratch.store(members)
-        possible_pairs = F.count_if(is_lead) * F.count_if(~is_lead).cast("double")
-        weights = members.groupBy("group").agg(possible_pairs.alias("pairs"))
-        by_weight = weights.where(F.col("pairs") > 0).join(groups, "group").orderBy("pairs", "group")
-        ordered = scratch.store(by_weight.select("group", "value", F.monotonically_increasing_id().alias("place")))
-        seats = scratch.store(skew_join(members, ordered, "group").drop("group"))
-
-        largest = seats.groupBy("member", "is_lead").agg(F.max("place").alias("held"), F.count("*").alias("seats"))
-        returning = skew_join(seats, largest.where(F.col("seats") > 1), ["member", "is_lead"])
-        early = scratch.store(returning.where(F.col("place") < F.col("held")))
-        leads = early.where(is_lead).selectExpr("place", "value", "member AS lead", "held AS lead_held")
-        others = early.where(~is_lead).selectExpr("place", "member AS other", "held AS other_held")
-        met = (
-            block_join(others, leads, "place")
-            .where(F.col("lead") != F.col("other"))
-            .groupBy("lead", "other", "lead_held", "other_held")
-            .agg(F.count("*").alias("met"), F.sum("value").alias("total"), F.count("value").alias("valued"))
-        )
-
-        ask_lead = F.col("lead_held") > F.col("other_held")
-        open_seat = {
-            "place": F.least("lead_held", "other_held"),
-            "member": F.when(ask_lead, F.col("lead")).otherwise(F.col("other")),
-            "is_lead": ask_lead,
-        }
-        checked = skew_join(met.withColumns(open_seat), seats.withColumn("found", F.lit(1)), list(open_seat), "left")
-        total = F.zeroifnull("total") + F.zeroifnull("value")
-        pairs = checked.select(
-            "lead",
-            "other",
-            (F.col("met") + F.zeroifnull("found")).alias("shared"),
-            F.try_divide(total, F.col("valued") + F.isnotnull("value").cast("int")).alias("mean_value"),
-        )
+        places = scratch.store(_places_by_size(members, groups))
+        seats = scratch.store(skew_join(members, places, "group").drop("group"))
+        pairs = _add_held_back_group(_meetings(scratch.store(_without_largest(seats))), seats)
         return checkpoint(pairs.where(F.col("shared") > 1))
 
 
-def union_sizes(groups: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``size`` of the union of each ``group``'s sets; a group without elements has no row.
-
-    ``groups`` holds distinct (``set``, ``group``) rows and ``members`` (``set``, ``element``) rows. If some set is
-    in many groups, each group's largest set is counted just once, and only the other sets' elements are copied to
-    the group and checked against it.
+def _places_by_size(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The groups that hold any pair, each with a ``place`` of its own that grows with its number of pairs."""
+    is_lead = F.col("is_lead")
+    sizes = members.groupBy("group").agg((F.count_if(is_lead) * F.count_if(~is_lead).cast("double")).alias("pairs"))
+    by_size = sizes.where(F.col("pairs") > 0).join(groups, "group").orderBy("pairs", "group")
+    return by_size.select("group", "value", F.monotonically_increasing_id().alias("place"))
+
+
+def _without_largest(seats: DataFrame) -> DataFrame:
+    """Each member's seats in all groups but the largest, whose place is added as ``held``."""
+    largest = seats.groupBy("member", "is_lead").agg(F.max("place").alias("held"), F.count("*").alias("seats"))
+    returning = skew_join(seats, largest.where(F.col("seats") > 1).drop("seats"), ["member", "is_lead"])
+    return returning.where(F.col("place") < F.col("held"))
+
+
+def _meetings(seats: DataFrame) -> DataFrame:
+    """Per lead and other member who share any of these seats: how often they ``met``, and those groups' values."""
+    leads = seats.where("is_lead").selectExpr("place", "value", "member AS lead", "held AS lead_held")
+    others = seats.where("NOT is_lead").selectExpr("place", "member AS other", "held AS other_held")
+    return (
+        block_join(others, leads, "place")
+        .where(F.col("lead") != F.col("other"))
+        .groupBy("lead", "other", "lead_held", "other_held")
+        .agg(F.count("*").alias("met"), F.sum("value").alias("total"), F.count("value").alias("valued"))
+    )
+
+
+def _add_held_back_group(meetings: DataFrame, seats: DataFrame) -> DataFrame:
+    """The only group that a pair can have missed is the smaller of the two held back. See if the partner is in it."""
+    ask_lead = F.col("lead_held") > F.col("other_held")
+    open_seat = {
+        "place": F.least("lead_held", "other_held"),
+        "member": F.when(ask_lead, F.col("lead")).otherwise(F.col("other")),
+        "is_lead": ask_lead,
+    }
+    checked = skew_join(meetings.withColumns(open_seat), seats.withColumn("found", F.lit(1)), list(open_seat), "left")
+    total = F.zeroifnull("total") + F.zeroifnull("value")
+    return checked.select(
+        "lead",
+        "other",
+        (F.col("met") + F.zeroifnull("found")).alias("shared"),
+        F.try_divide(total, F.col("valued") + F.isnotnull("value").cast("int")).alias("mean_value"),
+    )
+
+
+def union_sizes(owned: DataFrame, members: DataFrame) -> DataFrame:
+    """For each ``owner``, the ``size`` of the union of its groups; an owner without members has no row.
+
+    ``owned`` holds distinct (``group``, ``owner``) rows and ``members`` (``group``, ``member``) rows. If some group
+    has many owners, each owner's largest group is counted just once, and only the other groups' members are copied
+    to the owner and checked against it.
     """
-    if groups.groupBy("set").count().where(F.col("count") > _CHEAP_COPIES).isEmpty():
-        return skew_join(members, groups, "set").groupBy("group").agg(F.count_distinct("element").alias("size"))
-    members = checkpoint(skew_join(members, groups.select("set").distinct(), "set", "semi").distinct())
-    sized = skew_join(groups, members.groupBy("set").agg(F.count("*").alias("size")), "set")
-    largest = sized.groupBy("group").agg(F.max(F.struct("size", "set")).alias("largest"))
-    others = skew_join(groups, largest, "group").where(F.col("set") != F.col("largest.set"))
-    offered = skew_join(members, others, "set").select("group", "largest.set", "element").distinct()
-    added = skew_join(offered, members, ["set", "element"], "anti").select("group", F.lit(1).alias("size"))
-    return largest.select("group", "largest.size").unionByName(added).groupBy("group").agg(F.sum("size").alias("size"))
+    if owned.groupBy("group").count().where(F.col("count") > _CHEAP_COPIES).isEmpty():
+        return skew_join(members, owned, "group").groupBy("owner").agg(F.count_distinct("member").alias("size"))
+    members = checkpoint(skew_join(members, owned.select("group").distinct(), "group", "semi").distinct())
+    sized = skew_join(owned, members.groupBy("group").agg(F.count("*").alias("size")), "group")
+    largest = sized.groupBy("owner").agg(F.max(F.struct("size", "group")).alias("largest"))
+    others = skew_join(owned, largest, "owner").where(F.col("group") != F.col("largest.group"))
+    offered = skew_join(members, others, "group").select("owner", "largest.group", "member").distinct()
+    added = skew_join(offered, members, ["group", "member"], "anti").select("owner", F.lit(1).alias("size"))
+    return largest.select("owner", "largest.size").unionByName(added).groupBy("owner").agg(F.sum("size").alias("size"))

@@ -6,8 +6,7 @@ run again picks it up at the first stage that lacks a marker.
 """
 
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +32,6 @@ log = logging.getLogger(__name__)
 RAW, STAGING, GOLD = "raw", "stg", "gold"
 
 
-@dataclass(frozen=True)
-class _Stage:
-    name: str
-    outputs: list[str]
-    run: Callable[[], object]
-
-
 def daily_load(
     spark: SparkSession,
     landing_dir: str,
@@ -56,34 +48,14 @@ def daily_load(
     earlier snapshots as ``stg_popularity``, the days of them that the lake lacks are built too, which is how a new
     lake takes over an existing history.
     """
-    if endpoints_file:
-        fetch_sources(spark, endpoints_file, landing_dir)
     lake_dir = lake_dir or new_folder(spark, "lake")
-    marker = f"_RUN_{run_time(run_start):%Y%m%dT%H%M%S%f}"
-    resuming = True
-    for stage in _stages(spark, landing_dir, lake_dir, run_start, image_prefix, progress):
-        resuming = resuming and all(files.exists(spark, files.child(folder, marker)) for folder in stage.outputs)
-        log.info("%s: %s", stage.name, "already complete" if resuming else "running")
-        if not resuming:
-            stage.run()
-            for folder in stage.outputs:
-                files.publish_text(spark, folder, marker, run_start)
-    gold_dir = files.child(lake_dir, GOLD)
-    register_gold(spark, gold_dir, database)
-
-    titles = StoredStar(spark, gold_dir).titles("primary_title").withColumn("known", F.lit(True))
-    listed = StoredFact(spark, gold_dir).read([run_day(run_start)]).join(titles, "content_id", "left")
-    return listed.select(*schemas.FACT.names, F.isnotnull("known").alias("has_content"), "primary_title")
-
-
-def _stages(
-    spark: SparkSession, landing_dir: str, lake_dir: str, run_start: str, image_prefix: str, progress: Progress | None
-) -> list[_Stage]:
     raw, staging, gold = (files.child(lake_dir, layer) for layer in (RAW, STAGING, GOLD))
-    day = run_day(run_start)
+    day, fact = run_day(run_start), StoredFact(spark, gold)
 
-    def within(folder: str, names: Iterable[str]) -> list[str]:
-        return [files.child(folder, name) for name in names]
+    def list_ids() -> None:
+        if endpoints_file:
+            fetch_sources(spark, endpoints_file, landing_dir)
+        ingest_content_ids(spark, landing_dir, raw)
 
     def take_snapshot() -> None:
         ingest_popularity_snapshot(spark, landing_dir, raw, ids_dir=raw, run_start=run_start)
@@ -93,18 +65,40 @@ def _stages(
             spark, landing_dir, staging, ids_dir=raw, run_start=run_start, image_prefix=image_prefix, progress=progress
         )
 
+    def build_star_schema() -> None:
+        write_star(spark, staging, gold, progress=progress)
+
     def add_day_to_fact() -> None:
         if find_table(spark, landing_dir, "stg_popularity"):
             catch_up(read_table(spark, landing_dir, "stg_popularity"), gold, before=day)
         build_latest_day(spark, raw, gold)
 
-    return [
-        _Stage("ids", within(raw, [RAW_IDS_FOLDER]), lambda: ingest_content_ids(spark, landing_dir, raw)),
-        _Stage("snapshot", within(raw, ["stg_popularity"]), take_snapshot),
-        _Stage("enrichment", within(staging, schemas.STAGING), enrich),
-        _Stage("star schema", within(gold, STAR_TABLES), lambda: write_star(spark, staging, gold, progress=progress)),
-        _Stage("fact", [day_folder(StoredFact(spark, gold).path, day)], add_day_to_fact),
-    ]
+    stages = {
+        list_ids: [files.child(raw, RAW_IDS_FOLDER)],
+        take_snapshot: [files.child(raw, "stg_popularity")],
+        enrich: [files.child(staging, name) for name in schemas.STAGING],
+        build_star_schema: [files.child(gold, name) for name in STAR_TABLES],
+        add_day_to_fact: [day_folder(fact.path, day)],
+    }
+    _run_unfinished(spark, stages, run_start)
+    log.info("registered the gold tables in %s", register_gold(spark, gold, database))
+
+    titles = StoredStar(spark, gold).titles("primary_title").withColumn("known", F.lit(True))
+    listed = fact.read([day]).join(titles, "content_id", "left")
+    return listed.select(*schemas.FACT.names, F.isnotnull("known").alias("has_content"), "primary_title")
+
+
+def _run_unfinished(spark: SparkSession, stages: Mapping[Callable[[], None], list[str]], run_start: str) -> None:
+    """Run the stages, each given with the folders that it writes, from the first that this run hasn't finished."""
+    marker = f"_RUN_{run_time(run_start):%Y%m%dT%H%M%S%f}"
+    is_finished = True
+    for stage, outputs in stages.items():
+        is_finished = is_finished and all(files.exists(spark, files.child(folder, marker)) for folder in outputs)
+        log.info("%s: %s", stage.__name__, "already finished" if is_finished else "running")
+        if not is_finished:
+            stage()
+            for folder in outputs:
+                files.publish_text(spark, folder, marker, run_start)
 
 
 def lake_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Fetch a run's responses into its landing folder.
 
-Each step asks for what the answers of the step before it name. A request that was answered or refused for good is
-never made again, so a restart spends the sources' quota only on what is still missing. Give every run a landing
-folder of its own.
+Each step asks for what the answers of the step before it name. A request that was answered or not found is never
+made again, so a restart after an outage or a wrong key spends the sources' quota only on what is still missing.
+Give every run a landing folder of its own.
 """
 
 import json
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from reeltrack.functions.text import has_text
 from reeltrack.ingest.enrich import SERIES_TYPE, has_required_fields, match_payloads
-from reeltrack.ingest.fetch import Fetcher, HttpTransport, is_settled
+from reeltrack.ingest.fetch import Fetcher, HttpTransport
 from reeltrack.ingest.lists import list_entries, listed_ids
-from reeltrack.ingest.responses import LIST_ENDPOINTS, season_request_key
+from reeltrack.ingest.responses import LIST_ENDPOINTS, NOT_FOUND, OK, season_request_key
 from reeltrack.operators.joins import union_all
 from reeltrack.sources import files
 from reeltrack.sources.scratch import checkpoint
@@ -71,7 +71,8 @@ def _land(requests: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
     step = len(list(files.visible_names(spark, folder)))
     if step:
         landed = read_table(spark, landing_dir, "api_responses")
-        requests = checkpoint(requests.join(landed.where(is_settled(F.col("status"))), requests.columns, "anti"))
+        settled = landed.where(F.col("status").isin(OK, NOT_FOUND))
+        requests = checkpoint(requests.join(settled, requests.columns, "anti"))
         if requests.isEmpty():
             return landed
     response_id = F.monotonically_increasing_id() + step * _IDS_PER_STEP

@@ -37,14 +37,11 @@ def ingest_popularity_snapshot(
 
 def _replace_unless_empty(rows: DataFrame, raw_dir: str, name: str) -> DataFrame:
     """An empty list means that a source was down. Writing it would wipe the dimensions and drop every title."""
-    rows = rows.persist()
-    try:
-        count = rows.count()
+    with Scratch(rows.sparkSession) as scratch:
+        rows, count = scratch.store_counted(rows)
         if count == 0:
             raise EmptyInputError(f"no records found for {name}")
         stored = replace_table(rows, raw_dir, name)
-    finally:
-        rows.unpersist()
     log.info("wrote %d records to %s", count, files.child(raw_dir, name))
     return stored
 

@@ -17,11 +17,12 @@ def measure_explorer(
     spark: SparkSession,
     folder: str,
     measures: Sequence[str] = tuple(MEASURES),
-    by: Sequence[str] = ("dim_genre.genre", "dim_content.type_display"),
+    by: Sequence[str] | Mapping[str, str] = ("dim_genre.genre", "dim_content.type_display"),
     slicers: Mapping[str, Slicer] | None = None,
 ) -> DataFrame:
     """Any of the report's measures, grouped by and sliced on any ``table.column`` fields of the model."""
-    return evaluate(open_model(spark, folder, [*by, *(slicers or ())]), measures, by, slicers)
+    fields = [*(by.values() if isinstance(by, Mapping) else by), *(slicers or ())]
+    return evaluate(open_model(spark, folder, fields), measures, by, slicers)
 
 
 def title_scorecard(spark: SparkSession, folder: str) -> DataFrame:

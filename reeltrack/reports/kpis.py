@@ -133,5 +133,5 @@ def slicer_cross_filter(
         )
     )
     credits = star.links("bridge_content_person").select("content_id", "person_id")
-    people = union_sizes(aired.toDF("set", "group"), credits.toDF("set", "element")).toDF(network, "person_count")
+    people = union_sizes(aired.toDF("group", "owner"), credits.toDF("group", "member")).toDF(network, "person_count")
     return networks.join(people, network, "left").fillna(0, ["episode_count", "person_count"])

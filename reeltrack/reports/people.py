@@ -7,7 +7,7 @@ from reeltrack.functions.dates import exact_date
 from reeltrack.functions.text import joined_in_order
 from reeltrack.model import measures
 from reeltrack.model.columns import ACTING_ROLES, NAMES_ON_CARD
-from reeltrack.operators import centrality, graph, overlap
+from reeltrack.operators import centrality, graph, overlap, similarity
 from reeltrack.operators.joins import skew_join
 from reeltrack.operators.ranking import top_per_group
 from reeltrack.sources.scratch import Scratch, checkpoint
@@ -76,7 +76,7 @@ def frequent_collaborators(spark: SparkSession, folder: str) -> DataFrame:
 def related_titles(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """All pairs of titles, such as sequels, that share at least ``threshold`` of the people who made either."""
     links = open_star(spark, folder).bridge(CREDITS, "person_id")
-    pairs = overlap.similar_sets(links.toDF("set", "element"), threshold)
+    pairs = similarity.similar_sets(links.toDF("set", "element"), threshold)
     return pairs.toDF("content_id_a", "content_id_b", "shared_people", "similarity")
 
 

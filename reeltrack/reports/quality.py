@@ -94,14 +94,12 @@ def snapshot_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         (F.count(popularity) - F.count(popularity.try_cast(schemas.POPULARITY))).alias("unfit_popularity"),
     )
     runs = snapshots.select("load_date").distinct().select(day, F.lit(1).alias("run_count"))
-    span = runs.agg(F.sequence(F.min("snapshot_day"), F.max("snapshot_day")).alias("days"))
     counts = ("row_count", "run_count", "id_count", "repeated_ids", "null_popularity", "unfit_popularity")
-    return (
-        union_all([per_id, runs, span.select(F.explode("days").alias("snapshot_day"))])
-        .groupBy("snapshot_day")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-        .withColumn("is_missed", F.col("row_count") == 0)
-    )
+    totals = (F.sum(name).alias(name) for name in counts)
+    days = checkpoint(union_all([per_id, runs]).groupBy("snapshot_day").agg(*totals))
+    span = days.agg(F.sequence(F.min("snapshot_day"), F.max("snapshot_day")).alias("span"))
+    calendar = span.select(F.explode("span").alias("snapshot_day"))
+    return days.join(calendar, "snapshot_day", "full").fillna(0).withColumn("is_missed", F.col("row_count") == 0)
 
 
 def orphan_report(spark: SparkSession, folder: str, raw_dir: str | None = None) -> DataFrame:

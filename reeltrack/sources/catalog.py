@@ -31,7 +31,8 @@ def register_table(
 ) -> None:
     """Register a Parquet folder as an external table, or refresh the registration it already has.
 
-    New files and partitions become visible. A name that stands for any other data is left alone and is an error.
+    New files, partitions and columns become visible. A name that stands for any other data is left alone and is an
+    error.
     """
     target = _identifier(database, name)
     location = files.qualified(spark, path)
@@ -40,11 +41,14 @@ def register_table(
         if properties.get(_FOLDER_PROPERTY) != location:
             raise ValueError(f"{database}.{name} already names other data than {path}")
         spark.catalog.refreshTable(target)
-    else:
-        partitioning = f"PARTITIONED BY ({_identifier(partition_column)})" if partition_column else ""
-        spark.sql(
-            f"CREATE TABLE {target} ({schema.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_literal(location)} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(location)})"
-        )
+        if set(spark.table(target).columns) != set(schema.names):
+            # The table is external, so this drops its name and none of its files.
+            spark.sql(f"DROP TABLE {target}")
+    files.make_folder(spark, path)
+    partitioning = f"PARTITIONED BY ({_identifier(partition_column)})" if partition_column else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {target} ({schema.toDDL()}) USING parquet {partitioning} "
+        f"LOCATION {_literal(location)} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(location)})"
+    )
     if partition_column:
         spark.sql(f"REPAIR TABLE {target} SYNC PARTITIONS")

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files at or below ``path``; 0 if it is missing."""
     system, location = hadoop_path(spark, path)

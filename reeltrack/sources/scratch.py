@@ -56,8 +56,7 @@ class Scratch:
         self._folder = _unused_path(spark, "scratch")
 
     def __enter__(self) -> "Scratch":
-        system, location = files.hadoop_path(self._spark, self._folder)
-        system.mkdirs(location)
+        files.make_folder(self._spark, self._folder)
         return self
 
     def __exit__(self, *_) -> None:

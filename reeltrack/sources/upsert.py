@@ -21,7 +21,8 @@ from reeltrack.sources import files
 from reeltrack.sources.scratch import Scratch
 from reeltrack.sources.tables import small_table
 
-# Takes the stored rows of the touched partitions and the changes; gives those partitions' new rows.
+# Takes the stored rows of the touched partitions and the changes; gives those partitions' new rows. It must not
+# drop a key altogether, since a partition without rows wouldn't be written.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _COMMITS = "_commits"

@@ -8,7 +8,7 @@ import pytest
 
 from reeltrack.ingest import fetch
 from reeltrack.ingest.responses import BODIES
-from reeltrack.plans import landing, raw, staging
+from reeltrack.plans import daily, landing, raw, staging
 from tests.building import data_files, frame
 from tests.comparing import assert_rows
 
@@ -87,17 +87,19 @@ def test_a_run_follows_the_lists_down_to_the_episodes_and_is_fetched_once(spark,
     assert_rows(episodes.select("content_id", "primary_title"), [("show", "Pilot")] * 2)
 
     first_run = data_files(folder)
-    landing.fetch_sources(spark, str(endpoints), folder)
+    today = daily.daily_load(spark, folder, endpoints_file=str(endpoints))
+    assert_rows(today.select("content_id", "primary_title"), [("film", "Film"), ("show", None)])
     assert data_files(folder) == first_run
 
 
 def test_a_restart_asks_again_only_for_what_was_given_up(spark, tmp_path):
     ids = frame(spark, "id string, type string, ext_id string", [("a", "movie", "m1"), ("b", "movie", "m2")])
-    first_statuses = {"a": 200, "b": 503, "m1": 404, "m2": 200}
+    first_statuses = {"a": 200, "b": 503, "m1": 404, "m2": 401}
     flaky = fetch.Fetcher(lambda request, _: (first_statuses[request["request_key"]], "{}"), max_attempts=1)
     landing.fetch_payloads(ids, flaky, str(tmp_path))
 
     landed = landing.fetch_payloads(ids, fetch.Fetcher(lambda *_: (200, "{}")), str(tmp_path))
 
     attempts = [(row.request_key, row.status) for row in landed.orderBy("response_id").collect()]
-    assert (dict(attempts[:4]), attempts[4:]) == (first_statuses, [("b", 200)])
+    assert dict(attempts[:4]) == first_statuses
+    assert sorted(attempts[4:]) == [("b", 200), ("m2", 200)]

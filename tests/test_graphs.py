@@ -8,7 +8,7 @@ from statistics import mean
 
 import pytest
 
-from reeltrack.operators import centrality, graph, overlap
+from reeltrack.operators import centrality, graph, overlap, similarity
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -76,7 +76,7 @@ def test_similar_sets_are_exactly_those_of_comparing_all_pairs(spark, threshold)
     ]
     members = frame(spark, "set string, element string", links_of(titles))
     assert expected
-    assert_rows(overlap.similar_sets(members, float(threshold)), expected)
+    assert_rows(similarity.similar_sets(members, float(threshold)), expected)
 
 
 def test_repeated_pairs_are_exactly_those_of_pairing_every_group(spark, spread_out):
@@ -104,7 +104,7 @@ def test_union_sizes_whether_or_not_a_huge_set_is_in_many_groups(spark, networks
     titles = casts(seed=4) | {"no cast": set()}
     aired = {network: {"show", *draw.sample(sorted(titles), network % 7)} for network in range(networks)}
     aired |= {-1: {"no cast"}, -2: {"t0", "t0 again", "t1"}}
-    groups = frame(spark, "set string, group int", [(name, network) for network in aired for name in aired[network]])
+    owned = frame(spark, "group string, owner int", [(name, network) for network in aired for name in aired[network]])
     sizes = {network: len(set().union(*(titles[name] for name in names))) for network, names in aired.items()}
-    found = overlap.union_sizes(groups, frame(spark, "set string, element string", links_of(titles) * 2))
+    found = overlap.union_sizes(owned, frame(spark, "group string, member string", links_of(titles) * 2))
     assert_rows(found, [(network, size) for network, size in sizes.items() if size])

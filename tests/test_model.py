@@ -1,6 +1,7 @@
 """The stored gold layer and report model, and the measures evaluated on them."""
 
 import datetime as dt
+import itertools
 from functools import partial
 
 import pytest
@@ -13,6 +14,7 @@ from reeltrack.plans import popularity, publish, star_schema
 from reeltrack.reports import cards, kpis, series, today, trends
 from reeltrack.reports.explorer import measure_explorer, title_scorecard
 from reeltrack.session import side_by_side
+from tests import brute_force
 from tests.comparing import assert_rows, assert_same, run_sql, sorted_rows
 
 
@@ -161,6 +163,27 @@ def test_a_season_slicer_reaches_episodes_but_not_titles(explore, sql):
     assert_rows(figures, sql(query))
 
 
+@pytest.mark.parametrize(
+    ("by", "slicers"),
+    [
+        (["dim_genre.genre", "dim_network.network"], {"dim_content.language": ["EN", None]}),
+        (["dim_content.status", "dim_season.season_no"], {"bridge_content_person.role_display": ["Director"]}),
+        (["fact_popularity.load_date"], {"fact_popularity.is_leaver": [False], "dim_episode.type_display": ["Normal"]}),
+        (["date_table.month_name", "dim_production_company.company"], {"dim_interest.sub_genre": ["", "Ann", "ann"]}),
+    ],
+)
+def test_every_cell_equals_working_it_out_by_itself(explore, model, by, slicers):
+    report = brute_force.Report(model)
+    found = {row[: len(by)]: row[len(by) :] for row in explore(brute_force.MEASURES, by, slicers).collect()}
+    assert found
+    for group in itertools.product(*map(report.values, by)):
+        *by_title, runtime = report.cell(slicers | {field: [value] for field, value in zip(by, group)})
+        if group in found:
+            assert found[group] == (*by_title, runtime), group
+        else:
+            assert runtime is None and ("dim_season.season_no" in by or by_title == [None] * 4), group
+
+
 def test_a_selection_of_nothing_has_zero_counters_and_no_sums(explore):
     figures = explore(["quick_watch", "total_vote", "popularity_today"], by=[], slicers={"dim_genre.genre": []})
     assert_rows(figures, [(0, None, None)])

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reeltrack.plans import star_schema
 from reeltrack.plans.popularity import backfill
+from reeltrack.plans.publish import publish_gold, register_gold
+from reeltrack.reports.cards import title_top_organisations
 from reeltrack.reports.quality import gold_integrity_report
 from reeltrack.warehouse.star import open_star
 from reeltrack.warehouse.versions import merged_titles
@@ -28,6 +30,7 @@ def test_absent_optional_tables_are_empty_and_absent_required_ones_stop_the_job(
     sizes = dict(star_schema.build_dims_and_bridges(spark, write_tables(tmp_path / "stg", **REQUIRED), gold).collect())
     assert len(sizes) == 13
     assert {name for name, size in sizes.items() if size} == {"dim_content", "dim_genre", "bridge_content_genre"}
+    assert dict(publish_gold(spark, gold).drop("partition_date").collect()) == sizes
 
     built = data_files(gold)
     with pytest.raises(FileNotFoundError):
@@ -37,6 +40,8 @@ def test_absent_optional_tables_are_empty_and_absent_required_ones_stop_the_job(
 
 def test_networks_without_an_id_column_go_by_name(spark, tmp_path):
     staging, gold = write_tables(tmp_path / "stg", **REQUIRED), str(tmp_path / "gold")
+    star_schema.write_star(spark, staging, gold)
+    database = register_gold(spark, gold)
     rows = [("a", "One", None), ("a", "One", "one.png"), ("a", "one", None), ("a", None, None), ("gone", "Two", None)]
     networks = [dict(zip(["content_id", "network_name", "network_poster"], row)) for row in rows]
     without_ids = arrow_table("content_network", networks).drop_columns("network_id")
@@ -45,6 +50,9 @@ def test_networks_without_an_id_column_go_by_name(spark, tmp_path):
     assert_rows(star_schema.network_tables(spark, staging, gold), [("a", "One", "one.png"), ("a", "one", None)])
     names = spark.read.parquet(f"{gold}/dim_network").select("network_name")
     assert_rows(names, [("One",), ("one",), ("Two",), (None,)])
+    register_gold(spark, gold)
+    assert_rows(spark.table(f"{database}.bridge_content_network"), [("a", "One"), ("a", "one")])
+    assert_rows(title_top_organisations(spark, gold).select("network_count", "networks"), [(2, "One, one")])
 
 
 def test_merges_keep_dropped_titles_and_first_sightings(spark, tmp_path):
