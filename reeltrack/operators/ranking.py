@@ -21,6 +21,11 @@ def suit_a_window(rows: DataFrame, group_sizes: Collection[int]) -> bool:
     return max(group_sizes, default=0) <= max(SMALL_GROUP, min(fair_share / 2, _LARGEST_GROUP_IN_ONE_TASK))
 
 
+def has_only_small_groups(rows: DataFrame, group: str) -> bool:
+    """Count the rows of each group to see whether all are small. Only the ``group`` column is read."""
+    return rows.groupBy(group).count().where(F.col("count") > SMALL_GROUP).isEmpty()
+
+
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str, few_groups: bool = False) -> DataFrame:
     """Add each row's position within its group, from 1.
 
@@ -47,6 +52,20 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str,
     return joined.select(*(f"placed.{column}" for column in rows.columns), position.alias(name))
 
 
+def with_neighbour(rows: DataFrame, group: str, order: str, column: str, offset: int, small_groups: bool) -> DataFrame:
+    """Add each row's ``number`` in its group, and as ``neighbour`` the ``column`` of the row ``offset`` places on.
+
+    That takes a window for ``small_groups``. Otherwise the rows are numbered in slices and joined by number.
+    """
+    if small_groups:
+        in_order = Window.partitionBy(group).orderBy(order)
+        neighbour = F.lead(column, offset).over(in_order)
+        return rows.withColumns({"number": F.row_number().over(in_order), "neighbour": neighbour})
+    numbered = number_rows(rows, [group], [order], "number")
+    neighbours = numbered.select(group, (F.col("number") - offset).alias("number"), F.col(column).alias("neighbour"))
+    return numbered.join(neighbours, [group, "number"], "left")
+
+
 def rank_descending(rows: DataFrame, groups: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows of the group with a greater value, for a bounded number of groups.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltrack import schemas
 from reeltrack.operators.dedup import one_row_per_key
-from reeltrack.operators.ranking import number_rows
+from reeltrack.operators.ranking import has_only_small_groups, with_neighbour
 from reeltrack.sources import files
 from reeltrack.sources.tables import find_table, read_table
 from reeltrack.sources.upsert import UpsertTable
@@ -37,23 +37,21 @@ def newest_with_first_seen(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def title_versions(details: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
-    """One row per period in which a title's ``tracked`` values stayed the same; ``valid_to`` is exclusive.
+    """One row per period in which a title's ``tracked`` values stayed the same; ``valid_to`` is exclusive."""
+    small_groups = has_only_small_groups(details, "content_id")
+
+    def in_time(rows: DataFrame, column: str, offset: int) -> DataFrame:
+        return with_neighbour(rows, "content_id", "valid_from", column, offset, small_groups)
 
-    Nothing bounds how often one title is observed, so neighbours in time are found by numbering the rows and
-    joining on the number, not with a window over the title.
-    """
     observations = one_row_per_key(details, ["content_id", "updated_at"]).select(
         "content_id", F.col("updated_at").alias("valid_from"), F.struct(*tracked).alias("state")
     )
-    numbered = number_rows(observations, ["content_id"], ["valid_from"], "step")
-    before = numbered.select("content_id", (F.col("step") + 1).alias("step"), F.col("state").alias("state_before"))
-    changes = numbered.join(before, ["content_id", "step"], "left").where(
-        ~F.col("state").eqNullSafe(F.col("state_before"))
-    )
-    versions = number_rows(changes.select(*observations.columns), ["content_id"], ["valid_from"], "version_no")
-    following = versions.select(
-        "content_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
-    )
-    return versions.join(following, ["content_id", "version_no"], "left").select(
-        "content_id", "version_no", "state.*", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current")
+    changes = in_time(observations, "state", -1).where(~F.col("state").eqNullSafe(F.col("neighbour")))
+    return in_time(changes.select(*observations.columns), "valid_from", 1).select(
+        "content_id",
+        F.col("number").alias("version_no"),
+        "state.*",
+        "valid_from",
+        F.col("neighbour").alias("valid_to"),
+        F.isnull("neighbour").alias("is_current"),
     )

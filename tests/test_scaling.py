@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,12 @@ def test_intermediate_data_goes_to_the_shared_folder_and_is_cleared_away(spark):
     assert shared.exists() and not any(path.exists() for path in stored)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_shuffles_grow_with_the_input_and_never_shrink(spark):
     setting = "spark.sql.shuffle.partitions"
     with configured(spark, {setting: "200"}):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reeltrack.operators import ranking
 from reeltrack.plans import star_schema
 from reeltrack.plans.popularity import backfill
 from reeltrack.plans.publish import publish_gold, register_gold
@@ -93,7 +94,9 @@ def test_a_failed_merge_leaves_the_old_table_readable(spark, tmp_path, monkeypat
     assert_rows(titles.read().select("status"), [("new",), ("new",)])
 
 
-def test_a_version_starts_whenever_a_tracked_value_changes(spark, tmp_path):
+@pytest.mark.parametrize("small_group", [2, ranking.SMALL_GROUP])
+def test_a_version_starts_whenever_a_tracked_value_changes(spark, tmp_path, monkeypatch, small_group):
+    monkeypatch.setattr(ranking, "SMALL_GROUP", small_group)
     observed = {1: ("On", 1), 2: ("On", 2), 3: (None, 2), 4: (None, 3), 5: ("On", 3)}
     rows = [title("a", run, status=status, vote_count=votes) for run, (status, votes) in observed.items()]
     history = star_schema.dim_content_history(spark, write_tables(tmp_path, content_detail=rows[::-1]))
