@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 100
+_BROADCAST_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
@@ -25,6 +29,29 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.select("*", route).join(other.select("*", route), ["_route", *keys], how).drop("_route")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], weight: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key, whose ``weight`` says how many rows have that key.
+
+    The rows of a heavy key are dealt over several tasks by their ``spread`` column, and its lookup row is copied to
+    each. Only the list of the 10,000 heaviest keys is broadcast, so no other key has over 0.01% of the weight.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    heaviest = lookup.where(F.col(weight) > _ROWS_PER_SALT).orderBy(F.desc(weight), *keys).limit(_HOT_KEYS)
+    needed = F.least(F.ceil(F.col(weight) / _ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
+    hot = F.broadcast(heaviest.select(*keys, needed.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow ``rows`` for a broadcast join if their ``count`` allows it; more are joined by a shuffle."""
+    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
+
+
 def block_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = 1_000) -> DataFrame:
     """An inner many-to-many join in which no row meets much more than ``block_rows`` partners in one task.
 

@@ -26,8 +26,10 @@ def has_only_small_groups(rows: DataFrame, group: str) -> bool:
     return rows.groupBy(group).count().where(F.col("count") > SMALL_GROUP).isEmpty()
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str, few_groups: bool = False) -> DataFrame:
-    """Add each row's position within its group, from 1.
+def number_rows(
+    rows: DataFrame, groups: Sequence[str], order: Order, name: str, few_groups: bool = False, kind: str = "int"
+) -> DataFrame:
+    """Add each row's position within its group, from 1, as an integer of the given ``kind``.
 
     A range sort cuts the groups into slices of similar size. A row's position is its place in its slice plus the
     sizes of the group's earlier slices. The sorted rows are checkpointed, so the sizes and the places describe
@@ -47,7 +49,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str,
     if few_groups or not groups:
         offsets = F.broadcast(offsets)
     same_slice = [F.col(f"placed.{key}").eqNullSafe(F.col(f"offsets.{key}")) for key in (*groups, "_slice")]
-    position = (F.col("_place") + F.col("_offset")).cast("int")
+    position = (F.col("_place") + F.col("_offset")).cast(kind)
     joined = placed.alias("placed").join(offsets.alias("offsets"), same_slice)
     return joined.select(*(f"placed.{column}" for column in rows.columns), position.alias(name))
 
