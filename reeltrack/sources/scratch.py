@@ -63,9 +63,13 @@ class Scratch:
         system, location = files.hadoop_path(self._spark, self._folder)
         system.delete(location, True)
 
+    def path(self) -> str:
+        """An unused path within the folder."""
+        return files.child(self._folder, uuid.uuid4().hex)
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The result is valid until the block ends."""
-        path = files.child(self._folder, uuid.uuid4().hex)
+        path = self.path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
