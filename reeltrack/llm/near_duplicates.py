@@ -27,6 +27,8 @@ from reeltrack.operators.graph import connected_components
 from reeltrack.operators.joins import block_join, salted_join, skew_join, union_all
 from reeltrack.sources.scratch import Scratch, checkpoint
 
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -60,8 +62,8 @@ def find_near_duplicates(
         suspects = scratch.store(skew_join(texts, suspects, "key").select("node", "text").dropDuplicates(["node"]))
 
         followers = _followers(members, scratch)
-        with_leaders = followers.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
-        groups = connected_components(_confirmed(scratch.store(with_leaders.distinct()), suspects, likeness))
+        with_leaders = scratch.store(_distinct_pairs(followers, "leader", "node"))
+        groups = connected_components(_confirmed(with_leaders, suspects, likeness))
         groups = _joined_across(groups, followers, suspects, likeness, scratch)
         return checkpoint(_name_groups(sketches, _in_groups(nodes, groups), scratch))
 
@@ -161,30 +163,54 @@ def _exploded(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(explode, "node long, component long, size long, shingle long")
 
 
-def _prefix_pairs(shingles: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """The pairs from different components that can be alike, judging by the rarest shingle that they share.
+def _prefixes(shingles: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+    """The shingles that can be the rarest which their node shares with a like one.
 
     With every set in order of rarity, two sets share at most the ``rest`` that starts at their first common shingle.
-    A passage that many texts have comes last, and so pairs none but those that consist of little else. Nodes meet
-    other components first and then their members, so the members of one large group never meet each other.
+    A passage that many texts have comes last, and so counts only for those that consist of little else.
     """
-    common = scratch.store(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.min("size").alias("least_size"))
+    common = scratch.store(uses.where(F.col("count") > 1))
     from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    rest, size = F.col("rest"), F.col("size")
-    ordered = salted_join(shingles, common, "shingle", weight="count", spread="node").select(
-        *shingles.columns, F.row_number().over(from_the_end).cast("long").alias("rest")
-    )
-    prefixes = scratch.store(ordered.where(likeness.is_met(rest, size, rest)))
-
-    smaller = prefixes.where(likeness.is_met(rest, size, size))
-    posting = F.struct("shingle", "component").alias("posting")
-    larger = prefixes.select(posting, F.struct("node", "size", "rest").alias("other"))
-    reached = block_join(smaller, prefixes.select("shingle", posting).distinct(), "shingle")
-    met = block_join(larger, reached.where(F.col("component") != F.col("posting.component")), "posting")
-    other_size = F.col("other.size")
-    possible = met.where((size <= other_size) & likeness.is_met(F.least(rest, "other.rest"), size, other_size))
-    ends = ("node", "other.node")
-    return possible.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    ordered = salted_join(shingles, common, "shingle", weight="count", spread="node")
+    rest = F.col("rest")
+    ordered = ordered.withColumn("rest", F.row_number().over(from_the_end).cast("long"))
+    early = ordered.where(likeness.is_met(rest, F.col("size"), F.greatest(rest, "least_size")))
+    return scratch.store(early.select(*shingles.columns, rest))
+
+
+def _parities(shingles: DataFrame) -> DataFrame:
+    """Each shingle flips one bit of its node, so two sets differ in at least as many shingles as these do in bits."""
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS))
+    flipped = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("shingle", F.lit(64)).cast("int"))
+    words = (F.bit_xor(F.when(word == place, flipped).otherwise(0)) for place in range(_PARITY_WORDS))
+    return shingles.groupBy("node").agg(F.array(*words).alias("parity"))
+
+
+def _prefix_pairs(shingles: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+    """The pairs from different components that share a prefix shingle, and that neither rest nor parity rules out.
+
+    One side of the join leaves out the shingle's main component, so the members of a large group never meet each other.
+    """
+    prefixes = _prefixes(shingles, likeness, scratch)
+    shares = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
+    holders = shares.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("count"))
+    holders = scratch.store(holders.where(F.col("main.count") < F.col("count")))
+    contested = salted_join(prefixes, holders, "shingle", weight="count", spread="node")
+    contested = scratch.store(contested.join(_parities(shingles), "node"))
+
+    entry = F.struct("node", "component", "size", "rest", "parity")
+    outsiders = contested.where(F.col("component") != F.col("main.component")).select("shingle", entry.alias("other"))
+    met = block_join(contested.select("shingle", entry.alias("one")), outsiders, "shingle")
+    one, other = F.col("one"), F.col("other")
+    differing = sum(F.bit_count(one.parity[place].bitwiseXOR(other.parity[place])) for place in range(_PARITY_WORDS))
+    most_shared = F.least(one.rest, other.rest, F.floor((one.size + other.size - differing) / 2))
+    possible = met.where((one.component != other.component) & likeness.is_met(most_shared, one.size, other.size))
+    return _distinct_pairs(possible, "one.node", "other.node")
+
+
+def _distinct_pairs(rows: DataFrame, *ends: str) -> DataFrame:
+    return rows.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def _name_groups(sketches: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
