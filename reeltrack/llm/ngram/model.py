@@ -99,12 +99,12 @@ def score(
     def add_up(parts: pa.Table) -> pa.Table:
         (stream,) = parts.filter(parts["ids"].is_valid()).to_pylist()
         sizes = parcels.unpack_array(stream["sizes"])
-        counts, starts = unigrams.count(parcels.unpack_array(stream["ids"])), bounds_of(sizes)[:-1]
+        runs, starts = unigrams.run_of(parcels.unpack_array(stream["ids"], narrow=True)), bounds_of(sizes)[:-1]
         (owners, costs), _ = parcels.unpack_columns(parts["costs"].drop_null().to_pylist(), 2)
         scores = {
             "n_tokens": sizes,
-            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10(unigrams.probability(counts)), starts),
+            "n_known": np.add.reduceat((unigrams.counts > 0)[runs], starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(unigrams.probability(unigrams.counts))[runs], starts),
             "score": -step * np.bincount(owners, signed(costs), len(sizes)),
         }
         rows = parcels.unpack_rows(stream["rows"])
@@ -172,9 +172,9 @@ def _trigram_runs(streams: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[
     for batch in streams:
         for block, sizes, ids in zip(batch["block"], batch["sizes"], batch["ids"]):
             ends = np.cumsum(parcels.unpack_array(sizes.as_py()))
-            padded = np.pad(parcels.unpack_array(ids.as_py()), (2, 0), constant_values=BOUNDARY)
+            padded = np.pad(parcels.unpack_array(ids.as_py(), narrow=True), (2, 0), constant_values=BOUNDARY)
             for start in range(0, ends[-1], _TOKENS_PER_RUN):
-                run = padded[start : start + _TOKENS_PER_RUN + 2]
+                run = padded[start : start + _TOKENS_PER_RUN + 2].astype(np.int64)
                 v, w = run[1:-1], run[2:]
                 shards = ((v * 0x2545F4914F6CDD1D + w) * 0x5851F42D4C957F2D >> 32) % n_shards
                 owners = np.searchsorted(ends, start + np.arange(len(w)), "right")

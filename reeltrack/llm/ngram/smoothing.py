@@ -49,8 +49,11 @@ class Unigrams:
     def n_tokens(self) -> int:
         return int(self.counts @ np.diff(self.last_ids, prepend=-1))
 
+    def run_of(self, ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.last_ids, ids)
+
     def count(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.last_ids, ids)]
+        return self.counts[self.run_of(ids)]
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         n_distinct = self.unknown if self.n_tokens else 0

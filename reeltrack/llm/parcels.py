@@ -27,17 +27,20 @@ def pack_columns(columns: Sequence[np.ndarray], bounds: Sequence[int]) -> list[b
     return [bytes([width]) + compress(planes[:, start:end].tobytes()) for start, end in pairwise(bounds)]
 
 
-def unpack_columns(parcels: Sequence[bytes], columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of all parcels put together, and each parcel's number of rows."""
+def unpack_columns(parcels: Sequence[bytes], columns: int, narrow: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of all parcels put together, and each parcel's number of rows.
+
+    The values have 64 bits, or with ``narrow`` 32 if they fit.
+    """
     decompress = zstandard.ZstdDecompressor().decompress
     pieces = [np.frombuffer(decompress(parcel[1:]), np.uint8).reshape(parcel[0], columns, -1) for parcel in parcels]
     sizes = np.array([piece.shape[2] for piece in pieces], np.int64)
     planes = np.zeros((max(map(len, pieces), default=0), columns, sizes.sum()), np.uint8)
     for piece, (start, end) in zip(pieces, pairwise(bounds_of(sizes))):
         planes[: len(piece), :, start:end] = piece
-    values = np.zeros((columns, sizes.sum()), "<i8")
+    values = np.zeros((columns, sizes.sum()), "<i4" if narrow and len(planes) < 4 else "<i8")
     for place, plane in enumerate(planes):
-        values.view(np.uint8)[:, place::8] = plane
+        values.view(np.uint8)[:, place :: values.itemsize] = plane
     return values, sizes
 
 
@@ -45,8 +48,8 @@ def pack_array(values: np.ndarray) -> bytes:
     return pack_columns([values], [0, len(values)])[0]
 
 
-def unpack_array(*parcels: bytes) -> np.ndarray:
-    (values,), _ = unpack_columns(parcels, 1)
+def unpack_array(*parcels: bytes, narrow: bool = False) -> np.ndarray:
+    (values,), _ = unpack_columns(parcels, 1, narrow)
     return values
 
 

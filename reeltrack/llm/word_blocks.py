@@ -57,13 +57,18 @@ def cut_into_blocks(
 ) -> DataFrame:
     """The layouts and requests for the ``text`` of ``docs``. A word's shard is its CRC-32 modulo ``shards``.
 
-    Partitions are sorted first, so that a task which is run again cuts the same blocks.
+    Partitions are sorted first, so that a task which is run again cuts the same blocks. The session's limit on Arrow
+    batches is lowered to 4 MiB: blocks are put together here, and larger batches only take memory outside the heap.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, pieces in enumerate(_gather(batches, block_bytes), TaskContext.get().partitionId() << 32):
-            rows = pa.Table.from_batches(pieces).drop_columns("text")
-            yield _block_parts(number, rows, _merge([split(piece["text"]) for piece in pieces]), shards, counted)
+            rows = pa.Table.from_batches(pieces).drop_columns("text").combine_chunks()
+            # Taking the pieces off the list frees each text as soon as it is split.
+            words = _merge([split(pieces.pop(0)["text"]) for _ in range(len(pieces))])
+            pa.default_memory_pool().release_unused()
+            yield _block_parts(number, rows, words, shards, counted)
 
     return docs.sortWithinPartitions(F.xxhash64(*docs.columns)).mapInArrow(cut, from_arrow_schema(PARTS))
 
@@ -123,17 +128,19 @@ def reassemble(parts: DataFrame, finish: Callable[[Block], Iterable[pa.RecordBat
     """The rows that ``finish`` makes of each block, once its layout and its answers have met."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
         yield from finish(_open_block(pa.Table.from_batches(batches).sort_by("shard")))
 
     return parts.groupBy("block").applyInArrow(join, schema)
 
 
 def _open_block(parts: pa.Table) -> Block:
-    ((rows, *arrays),) = parts["layout"].drop_null().to_pylist()
-    counts, word_shards, ranks, listed = map(parcels.unpack_array, arrays)
+    ((rows, counts, *arrays),) = parts["layout"].drop_null().to_pylist()
+    word_shards, ranks, listed = (parcels.unpack_array(array, narrow=True) for array in arrays)
     singles = np.flatnonzero(ranks == _NEXT_SINGLE)
     ranks[ranks == _LISTED_APART] = listed
     ranks[singles] = np.arange(len(word_shards) - len(singles), len(word_shards))
     answer_of_rank = np.argsort(np.argsort(word_shards, kind="stable")).astype(np.int32)
-    answers = parcels.unpack_array(*parts["numbers"].drop_null().to_pylist())
-    return Block(parts["block"][0].as_py(), parcels.unpack_rows(rows), counts, answer_of_rank[ranks], answers)
+    answers = parcels.unpack_array(*parts["numbers"].drop_null().to_pylist(), narrow=True)
+    number = parts["block"][0].as_py()
+    return Block(number, parcels.unpack_rows(rows), parcels.unpack_array(counts), answer_of_rank[ranks], answers)
