@@ -3,9 +3,12 @@
 Each order has the one below as its Dirichlet prior (MacKay and Peto, 1995). For words u, v, w in a row:
 
     P(w)       = (c(w) + 1) / (N + V + 1)
-    P(w | v)   = (c(v w) + bigram_prior * P(w)) / (c(v) + bigram_prior)
+    P(w | v)   = (c(v w) + m(v) * P(w)) / (c(v) + m(v)),  m(v) = bigram_prior * (1 + c(v)) ** growth
     P(w | u v) = (c(u v w) + trigram_prior * P(w | v)) / (c(u v) + trigram_prior)
 
+m(v) grows as the number of a word's distinct successors tends to. That acts like Witten-Bell smoothing, but takes no
+statistic beyond the word's count.
+
 Trigrams are sharded by their last two words (Brants et al., 2007), so that no frequent word fills a shard. Only
 c(u v) then lies elsewhere: with the pair at which the token before ends. So every token also pays the next one's
 denominator, and over a whole text the terms add up to its exact probability (Heafield et al., 2012).
@@ -64,9 +67,10 @@ class Unigrams:
 class Smoothing:
     """The strength of each prior in counts. Costs, the negated log10 probabilities, are stored in whole ``step``s."""
 
-    bigram_prior: float = 1000.0
-    trigram_prior: float = 50.0
+    bigram_prior: float = 16.0
+    trigram_prior: float = 100.0
     step: float = 1 / 64
+    growth: float = 0.75
 
     def build(self, unigrams: Unigrams, v: np.ndarray, w: np.ndarray, u: np.ndarray, counts: np.ndarray) -> list:
         """The encoded levels for partial counts of trigrams, which have to be all that end in their pairs."""
@@ -105,8 +109,9 @@ class Smoothing:
         return costs
 
     def _bigram(self, unigrams: Unigrams, v: np.ndarray, w: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
-        prior = self.bigram_prior * unigrams.probability(unigrams.count(w))
-        return (counts + prior) / (unigrams.count(v) + self.bigram_prior)
+        total = unigrams.count(v)
+        strength = self.bigram_prior * (1 + total) ** self.growth
+        return (counts + strength * unigrams.probability(unigrams.count(w))) / (total + strength)
 
     def _cost(self, probabilities: np.ndarray) -> np.ndarray:
         return np.rint(-np.log10(probabilities) / self.step).astype(np.int64)

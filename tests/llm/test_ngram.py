@@ -32,7 +32,9 @@ class PlainModel:
 
     def probability(self, u: str, v: str, w: str) -> float:
         chance = (self.endings[w,] + 1) / (self.endings[()] + len(self.words) + 1)
-        priors = {(v,): self.smoothing.bigram_prior} | ({(u, v): self.smoothing.trigram_prior} if v != END else {})
+        priors = {(v,): self.smoothing.bigram_prior * (1 + self.contexts[v,]) ** self.smoothing.growth}
+        if v != END:
+            priors[u, v] = self.smoothing.trigram_prior
         for context, prior in priors.items():
             chance = (self.endings[*context, w] + prior * chance) / (self.contexts[context] + prior)
         return chance
