@@ -47,6 +47,13 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, chosen by hash. All tasks together pass on only about twice as many."""
+    place = F.xxhash64(*rows.columns)
+    one_in = max(1, rows.count() // (2 * max_rows + 1))
+    return rows.where(place % one_in == 0).distinct().orderBy(place).limit(max_rows)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space in which the shuffle files of a step are freed as soon as its result is stored.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltrack.llm.arrays import slices
-from reeltrack.llm.corpus import text_of
+from reeltrack.llm.corpus import bounded_sample, text_of
 from reeltrack.llm.html.dom import Forest
 from reeltrack.llm.html.layouts import labelled_layouts
 from reeltrack.llm.html.tree_crf import TreeCrf
@@ -23,8 +23,7 @@ def train_extractor(labelled_pages: DataFrame | None = None, max_pages: int = 20
     """
     pages = labelled_layouts(layouts)
     if labelled_pages is not None:
-        chosen = labelled_pages.select(text_of("html")).orderBy(F.xxhash64("html")).limit(max_pages)
-        pages += [row.html for row in chosen.collect()]
+        pages += [row.html for row in bounded_sample(labelled_pages.select(text_of("html")), max_pages).collect()]
     if not pages:
         raise ValueError("there are no labelled pages to learn from")
     return TreeCrf.fit(Forest(pages))

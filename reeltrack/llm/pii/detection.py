@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from reeltrack.llm.arrays import slices
-from reeltrack.llm.corpus import text_of
+from reeltrack.llm.corpus import bounded_sample, text_of
 from reeltrack.llm.pii.examples import planted_examples
 from reeltrack.llm.pii.patterns import KINDS, Span, pattern_spans
 from reeltrack.llm.pii.tagger import Tagger
@@ -37,18 +37,14 @@ def train_tagger(
     or an at sign, since those could be personal data without a label.
     """
     openings = docs.select(F.left(text_of(), F.lit(_CONTEXT_CHARS)).alias("text"))
-    harmless = _sample(openings, max_rows).select(F.regexp_replace("text", r"(?<!\S)[^\s0-9@]*+[0-9@]\S*", ""))
+    harmless = bounded_sample(openings, max_rows).select(F.regexp_replace("text", r"(?<!\S)[^\s0-9@]*+[0-9@]\S*", ""))
     examples = planted_examples([word for (text,) in harmless.collect() for word in text.split(" ") if word], planted)
     if labelled is not None:
-        for text, spans in _sample(labelled.select(text_of(), "spans"), max_rows).collect():
+        for text, spans in bounded_sample(labelled.select(text_of(), "spans"), max_rows).collect():
             examples.append((text, [Span(span.kind, span.start, span.end) for span in spans or []]))
     return Tagger.fit(examples, steps, hidden)
 
 
-def _sample(texts: DataFrame, max_rows: int) -> DataFrame:
-    return texts.orderBy(F.xxhash64("text")).limit(max_rows)
-
-
 def find_personal_data(docs: DataFrame, tagger: Tagger, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns to ``keep``, and the ``spans`` of personal data in each ``text``, by start and then by kind.
 
