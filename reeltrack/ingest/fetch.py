@@ -3,12 +3,12 @@
 import datetime as dt
 import sys
 import time
-import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from pathlib import Path
 from string import Template
 
 import pyarrow as pa
@@ -16,19 +16,25 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reeltrack.ingest.responses import BODIES, OK
+from reeltrack.ingest.responses import BODIES, NOT_FOUND, OK
 from reeltrack.schemas import INT, STRING, TIMESTAMP, struct
 
-# This is the only Python that runs in tasks. It travels with them, so executors needn't have the package.
+# This code runs in tasks and travels with them, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ATTEMPT = struct(endpoint=STRING, request_key=STRING, fetched_at=TIMESTAMP, status=INT, body=STRING)
+ATTEMPT = struct(endpoint=STRING, request_key=STRING, attempt_no=INT, fetched_at=TIMESTAMP, status=INT, body=STRING)
 
 # Worth another try are server errors, and these: request timeout, too early and too many requests.
 _FIRST_SERVER_ERROR = 500
 _TRANSIENT_STATUSES = (408, 425, 429)
+_REDIRECTS = (301, 302, 303, 307, 308)
+_MOST_REDIRECTS = 5
 _REQUESTS_PER_BATCH = 200
 
+# The seconds before each retry.
+STEADY_PAUSES = (1, 1.5, 2, 2.5)
+DOUBLING_PAUSES = (2, 4, 8, 16)
+
 # Takes a request's columns and the attempt's number from 0; gives status and body, or raises OSError.
 Transport = Callable[[Mapping, int], tuple[int | None, str | None]]
 
@@ -43,10 +49,14 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Plain GET requests to the configured ``endpoints``. A ``file:`` URL reads from a mirror of a source."""
+    """Plain GET requests to the configured ``endpoints``. A task keeps one connection to each host open.
+
+    A ``file:`` URL reads from a mirror of a source, in which a missing file is a 404.
+    """
 
     endpoints: Mapping[str, Endpoint]
     timeout_seconds: float = 20
+    _connections: dict[tuple[str, str], HTTPConnection] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Mapping], variables: Mapping[str, str]) -> "HttpTransport":
@@ -59,40 +69,63 @@ class HttpTransport:
 
         return cls({name: endpoint(**entry) for name, entry in settings.items()})
 
-    def __call__(self, request: Mapping, attempt: int) -> tuple[int, str]:
+    def __call__(self, request: Mapping, attempt: int) -> tuple[int, str | None]:
         endpoint = self.endpoints[request["endpoint"]]
-        call = urllib.request.Request(endpoint.url.format(key=urllib.parse.quote(request["request_key"])))
-        for name, value in endpoint.headers.items():
-            call.add_unredirected_header(name, value)
+        url = first = urllib.parse.urlsplit(endpoint.url.format(key=urllib.parse.quote(request["request_key"])))
+        if url.scheme == "file":
+            file = Path(urllib.request.url2pathname(url.path))
+            return (OK, file.read_bytes().decode(errors="replace")) if file.exists() else (NOT_FOUND, None)
+        for _ in range(_MOST_REDIRECTS + 1):
+            # The headers hold the key, which no other host may see.
+            status, location, body = self._get(url, endpoint.headers if url[:2] == first[:2] else {})
+            if status not in _REDIRECTS or not location:
+                break
+            url = urllib.parse.urlsplit(urllib.parse.urljoin(url.geturl(), location))
+        return status, body
+
+    def _get(self, url: urllib.parse.SplitResult, headers: Mapping[str, str]) -> tuple[int, str | None, str]:
+        if url[:2] not in self._connections:
+            connect = HTTPConnection if url.scheme == "http" else HTTPSConnection
+            self._connections[url[:2]] = connect(url.netloc, timeout=self.timeout_seconds)
+        connection = self._connections[url[:2]]
         try:
-            reply = urllib.request.urlopen(call, timeout=self.timeout_seconds)
-        except urllib.error.HTTPError as refusal:
-            reply = refusal
-        with reply:
-            return reply.status or OK, reply.read().decode(errors="replace")
+            connection.request("GET", (url.path or "/") + (f"?{url.query}" if url.query else ""), headers=headers)
+            reply = connection.getresponse()
+            return reply.status, reply.getheader("Location"), reply.read().decode(errors="replace")
+        except (OSError, HTTPException):
+            self._connections.pop(url[:2]).close()
+            raise
+
+
+def is_answered(status: int | None) -> bool:
+    return status == OK
+
+
+def is_answered_or_refused(status: int | None) -> bool:
+    return status is not None and status < _FIRST_SERVER_ERROR and status not in _TRANSIENT_STATUSES
 
 
 @dataclass(frozen=True)
 class Fetcher:
     """Turns a DataFrame of requests (``endpoint``, ``request_key``) into one row per attempt.
 
-    Each of ``concurrency`` tasks has one call open at a time, which is the most that the sources ever see.
+    Each of ``concurrency`` tasks has one call open at a time, which is the most that the sources ever see. A request
+    is tried again after each of the ``pauses``, ``until`` its status is a final one.
     """
 
     transport: Transport
     concurrency: int = 2
-    max_attempts: int = 5
-    first_wait_seconds: float = 2
-    wait_factor: float = 2
+    pauses: Sequence[float] = STEADY_PAUSES
+    until: Callable[[int | None], bool] = is_answered
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         return requests.repartition(self.concurrency, "endpoint", "request_key").mapInArrow(self._fetch_all, ATTEMPT)
 
     def attempts(self, request: Mapping) -> Iterator[dict]:
-        """Try one request until it is answered, refused for good or out of attempts. A timeout has no status."""
-        for attempt in range(self.max_attempts):
+        """The attempts at one request. A timeout has no status."""
+        for attempt in range(len(self.pauses) + 1):
             if attempt:
-                time.sleep(self.first_wait_seconds * self.wait_factor ** (attempt - 1))
+                time.sleep(self.pauses[attempt - 1])
             try:
                 status, body = self.transport(request, attempt)
             except (OSError, HTTPException):
@@ -100,11 +133,12 @@ class Fetcher:
             yield {
                 "endpoint": request["endpoint"],
                 "request_key": request["request_key"],
+                "attempt_no": attempt + 1,
                 "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None),
                 "status": status,
                 "body": body,
             }
-            if status is not None and status < _FIRST_SERVER_ERROR and status not in _TRANSIENT_STATUSES:
+            if self.until(status):
                 return
 
     def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,8 @@
 
 When a stage ends, each folder that it wrote gets a marker with the run's start. Replacing a table takes its marker
 with it, so a half-written table, or one that another run has replaced since, never passes for complete. Starting a
-run again picks it up at the first stage that lacks a marker.
+run again picks it up at the first stage that lacks a marker. The lake also records which runs have started and
+finished, apart from its tables, so that an old run never takes the place of a newer one.
 """
 
 import logging
@@ -30,31 +31,39 @@ from reeltrack.warehouse.star import StoredStar
 log = logging.getLogger(__name__)
 
 RAW, STAGING, GOLD = "raw", "stg", "gold"
+_FINISHED = "_FINISHED"
 
 
 def daily_load(
     spark: SparkSession,
     landing_dir: str,
     lake_dir: str | None = None,
-    run_start: str = TRIAL_RUN_START,
+    run_start: str | None = None,
     database: str | None = None,
     endpoints_file: str | None = None,
     image_prefix: str = IMAGE_PREFIX,
     progress: Progress | None = None,
+    concurrency: int = 2,
+    force: bool = False,
 ) -> DataFrame:
     """Run or resume the whole day, and return its fact rows with their titles. A failed stage stops the rest.
 
     With an ``endpoints_file``, the responses are fetched into the landing folder first. If that folder also holds
     earlier snapshots as ``stg_popularity``, the days of them that the lake lacks are built too, which is how a new
     lake takes over an existing history.
+
+    A run that has finished changes nothing. One that started before the lake's latest run is refused without ``force``.
+    Only a trial run, which has no ``lake_dir``, may leave out its ``run_start``.
     """
-    lake_dir = lake_dir or new_folder(spark, "lake")
+    if lake_dir and not run_start:
+        raise ValueError("a run on a lake needs its run_start")
+    lake_dir, run_start = lake_dir or new_folder(spark, "lake"), run_start or TRIAL_RUN_START
     raw, staging, gold = (files.child(lake_dir, layer) for layer in (RAW, STAGING, GOLD))
     day, fact = run_day(run_start), StoredFact(spark, gold)
 
     def list_ids() -> None:
         if endpoints_file:
-            fetch_sources(spark, endpoints_file, landing_dir)
+            fetch_sources(spark, endpoints_file, landing_dir, concurrency)
         ingest_content_ids(spark, landing_dir, raw)
 
     def take_snapshot() -> None:
@@ -80,7 +89,13 @@ def daily_load(
         build_star_schema: [files.child(gold, name) for name in STAR_TABLES],
         add_day_to_fact: [day_folder(fact.path, day)],
     }
-    _run_unfinished(spark, stages, run_start)
+    runs, stamp = files.child(lake_dir, "runs"), f"{run_time(run_start):%Y%m%dT%H%M%S%f}"
+    if not files.exists(spark, files.child(runs, stamp, _FINISHED)):
+        if stamp < max(files.visible_names(spark, runs), default=stamp) and not force:
+            raise ValueError(f"the lake has had a later run than that of {run_start}")
+        files.make_folder(spark, files.child(runs, stamp))
+        _run_unfinished(spark, stages, f"_RUN_{stamp}")
+        files.publish_text(spark, files.child(runs, stamp), _FINISHED, run_start)
     log.info("registered the gold tables in %s", register_gold(spark, gold, database))
 
     titles = StoredStar(spark, gold).titles("primary_title").withColumn("known", F.lit(True))
@@ -88,9 +103,8 @@ def daily_load(
     return listed.select(*schemas.FACT.names, F.isnotnull("known").alias("has_content"), "primary_title")
 
 
-def _run_unfinished(spark: SparkSession, stages: Mapping[Callable[[], None], list[str]], run_start: str) -> None:
+def _run_unfinished(spark: SparkSession, stages: Mapping[Callable[[], None], list[str]], marker: str) -> None:
     """Run the stages, each given with the folders that it writes, from the first that this run hasn't finished."""
-    marker = f"_RUN_{run_time(run_start):%Y%m%dT%H%M%S%f}"
     is_finished = True
     for stage, outputs in stages.items():
         is_finished = is_finished and all(files.exists(spark, files.child(folder, marker)) for folder in outputs)
@@ -98,7 +112,7 @@ def _run_unfinished(spark: SparkSession, stages: Mapping[Callable[[], None], lis
         if not is_finished:
             stage()
             for folder in outputs:
-                files.publish_text(spark, folder, marker, run_start)
+                files.publish_text(spark, folder, marker, "")
 
 
 def lake_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:

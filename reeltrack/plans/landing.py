@@ -1,51 +1,83 @@
 """Fetch a run's responses into its landing folder.
 
-Each step asks for what the answers of the step before it name. A request that was answered or not found is never
-made again, so a restart after an outage or a wrong key spends the sources' quota only on what is still missing.
-Give every run a landing folder of its own.
+Each step asks for what the answers of the step before it name, in waves that are stored one by one. A request that was
+answered or not found is never made again, so a restart after an outage or a wrong key repeats at most one wave and
+what had failed. Give every run a landing folder of its own.
 """
 
+import itertools
 import json
+import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrack import schemas
+from reeltrack.functions.payloads import ARRAY, BLANK
 from reeltrack.functions.text import has_text
 from reeltrack.ingest.enrich import SERIES_TYPE, has_required_fields, match_payloads
-from reeltrack.ingest.fetch import Fetcher, HttpTransport
+from reeltrack.ingest.fetch import ATTEMPT, DOUBLING_PAUSES, Fetcher, HttpTransport, is_answered_or_refused
 from reeltrack.ingest.lists import list_entries, listed_ids
-from reeltrack.ingest.responses import LIST_ENDPOINTS, NOT_FOUND, OK, season_request_key
-from reeltrack.operators.joins import union_all
+from reeltrack.ingest.responses import LIST_ENDPOINTS, NOT_FOUND, OK, REQUEST, answers, season_request_key
 from reeltrack.sources import files
-from reeltrack.sources.scratch import checkpoint
-from reeltrack.sources.tables import read_table
+from reeltrack.sources.scratch import Scratch
 
 # Turns requests into attempts; see ``reeltrack.ingest.fetch.Fetcher``.
 Fetch = Callable[[DataFrame], DataFrame]
 
-_IDS_PER_STEP = 1 << 48
+REQUESTS_PER_WAVE = 10_000
+_PAGES_PER_WAVE = 8
+# Room for the rows of 4,096 tasks.
+_IDS_PER_WAVE = 1 << 45
+_LANDED = schemas.struct(response_id=schemas.LONG, **{field.name: field.dataType for field in ATTEMPT})
 
 
-def fetch_sources(
-    spark: SparkSession, endpoints_file: str, landing_dir: str, pages: int = 1, concurrency: int = 2
-) -> DataFrame:
+class IncompleteListError(RuntimeError):
+    """A page of a list could not be fetched. Going on would turn its titles into leavers."""
+
+
+def fetch_sources(spark: SparkSession, endpoints_file: str, landing_dir: str, concurrency: int = 2) -> DataFrame:
     """Call the two sources over HTTP and land everything that a daily run needs.
 
     ``endpoints_file`` is a JSON object that gives every endpoint a ``url`` and, if needed, ``headers``. In header
-    values, ``$NAME`` stands for an environment variable, which keeps keys out of the file.
+    values, ``$NAME`` stands for an environment variable, which keeps keys out of the file. A list is read to its last
+    page; if its URL has no ``{key}``, it is one page.
     """
     transport = HttpTransport.from_settings(json.loads(files.read_text(spark, endpoints_file)), os.environ)
-    return fetch_run(spark.range(1, pages + 1), Fetcher(transport, concurrency), landing_dir)
-
-
-def fetch_run(page_numbers: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
-    """Land the pages of both lists whose numbers are given as ``id``, their id mapping and their titles' payloads."""
-    lists = union_all(_requests(page_numbers, endpoint, F.col("id").cast("string")) for endpoint in LIST_ENDPOINTS)
-    responses = _land(lists, fetch, landing_dir)
-    responses = _land(_requests(list_entries(responses), "id_map", F.col("id")), fetch, landing_dir)
-    return fetch_payloads(listed_ids(responses), fetch, landing_dir)
+    patient = Fetcher(transport, concurrency, DOUBLING_PAUSES, until=is_answered_or_refused)
+    for endpoint in LIST_ENDPOINTS:
+        fetch_list(spark, endpoint, patient, landing_dir, is_paged="{key}" in transport.endpoints[endpoint].url)
+    entries = list_entries(_landed(spark, landing_dir))
+    responses = _land(_requests(entries, "id_map", F.col("id")), patient, landing_dir)
+    return fetch_payloads(listed_ids(responses), Fetcher(transport, concurrency), landing_dir)
+
+
+def fetch_list(spark: SparkSession, endpoint: str, fetch: Fetch, landing_dir: str, is_paged: bool = True) -> None:
+    """Land a list's pages from 1 until one is empty or not found, or a whole wave of them brings no new title."""
+    n_titles, page = 0, F.col("request_key").try_cast("long")
+    for first in itertools.count(1, _PAGES_PER_WAVE):
+        pages = range(first, first + (_PAGES_PER_WAVE if is_paged else 1))
+        requests = _requests(spark.range(pages.start, pages.stop), endpoint, F.col("id").cast("string"))
+        so_far = _land(requests, fetch, landing_dir).where((F.col("endpoint") == endpoint) & (page < pages.stop))
+        is_last = _page_ends(so_far.where(page >= first), endpoint)
+        for number in map(str, pages):
+            if number not in is_last:
+                raise IncompleteListError(f"gave up on page {number} of {endpoint}")
+            if is_last[number] or not is_paged:
+                return
+        known, n_titles = n_titles, list_entries(so_far).select("id").distinct().count()
+        if n_titles == known:
+            return
+
+
+def _page_ends(wave: DataFrame, endpoint: str) -> dict[str, bool]:
+    """For each page of one wave that was answered or not found, whether the list ends there."""
+    shape = F.col("shape")
+    is_empty = (shape == BLANK) | ((shape == ARRAY) & F.array_size("payload").eqNullSafe(0))
+    missing = wave.where(F.col("status") == NOT_FOUND).select("request_key", F.lit(True))
+    return dict(missing.union(answers(wave, endpoint).select("request_key", is_empty)).collect())
 
 
 def fetch_payloads(ids: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
@@ -64,17 +96,31 @@ def _requests(rows: DataFrame, endpoint: str, key: Column) -> DataFrame:
     return rows.where(has_text(key)).select(F.lit(endpoint).alias("endpoint"), key.alias("request_key")).distinct()
 
 
+def _landed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    folder = files.child(landing_dir, "api_responses")
+    files.make_folder(spark, folder)
+    return spark.read.schema(_LANDED).parquet(folder).select(*_LANDED.names)
+
+
 def _land(requests: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
     """Make those of the requests that aren't settled yet, and return all responses landed so far."""
     spark = requests.sparkSession
     folder = files.child(landing_dir, "api_responses")
-    step = len(list(files.visible_names(spark, folder)))
-    if step:
-        landed = read_table(spark, landing_dir, "api_responses")
-        settled = landed.where(F.col("status").isin(OK, NOT_FOUND))
-        requests = checkpoint(requests.join(settled, requests.columns, "anti"))
-        if requests.isEmpty():
-            return landed
-    response_id = F.monotonically_increasing_id() + step * _IDS_PER_STEP
-    fetch(requests).select(response_id.alias("response_id"), "*").write.parquet(files.child(folder, f"step={step}"))
-    return read_table(spark, landing_dir, "api_responses")
+    settled = _landed(spark, landing_dir).where(F.col("status").isin(OK, NOT_FOUND))
+    with Scratch(spark) as scratch:
+        pending, n_pending = scratch.store_counted(requests.join(settled, REQUEST, "anti"))
+        waves = _in_waves(pending, math.ceil(n_pending / REQUESTS_PER_WAVE), scratch)
+        for step, wave in enumerate(waves, len(list(files.visible_names(spark, folder)))):
+            response_id = F.monotonically_increasing_id() + step * _IDS_PER_WAVE
+            fetch(wave).select(response_id.alias("response_id"), "*").write.parquet(files.child(folder, f"step={step}"))
+    return _landed(spark, landing_dir)
+
+
+def _in_waves(requests: DataFrame, count: int, scratch: Scratch) -> Iterable[DataFrame]:
+    if count <= 1:
+        return [requests] * count
+    path = scratch.path()
+    numbered = requests.withColumn("wave", F.pmod(F.xxhash64(*REQUEST), F.lit(count)))
+    numbered.repartition("wave").write.parquet(path, partitionBy="wave")
+    reader = requests.sparkSession.read.schema(requests.schema)
+    return (reader.parquet(files.child(path, name)) for name in files.visible_names(requests.sparkSession, path))

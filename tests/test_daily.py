@@ -64,5 +64,13 @@ def test_a_stopped_run_is_resumed_and_the_next_day_goes_on_from_it(spark, tmp_pa
     days = publish.publish_gold(spark, str(lake / "gold"), "films").dropna().drop("table_name")
     assert_rows(days, [(day(1), 2), (day(2), 3), (day(3), 4)])
 
+    finished = data_files(lake)
+    daily.daily_load(spark, tuesday, str(lake), start, "films")
+    with pytest.raises(ValueError, match="later run"):
+        daily.daily_load(spark, tuesday, str(lake), f"{day(2)}T18:00:00.000Z", "films")
+    with pytest.raises(ValueError, match="run_start"):
+        daily.daily_load(spark, tuesday, str(lake))
+    assert data_files(lake) == finished
+
     with pytest.raises(ValueError, match="already names other data"):
         publish.register_gold(spark, f"{undisturbed}/gold", "films")

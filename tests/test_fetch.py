@@ -1,8 +1,7 @@
 """Fetching, without a network: transports are functions, or URLs of local files."""
 
-import io
 import json
-import urllib.error
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,6 +14,16 @@ from tests.comparing import assert_rows
 REQUEST = {"endpoint": "title", "request_key": "ct 1"}
 
 
+def mirror(folder, bodies: dict) -> str:
+    """Write each body to its file, and return the endpoints file that points to them."""
+    for name, body in bodies.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(json.dumps(body))
+    endpoints = folder / "endpoints.json"
+    endpoints.write_text(json.dumps({name: {"url": f"{folder.as_uri()}/{name}/{{key}}"} for name in BODIES}))
+    return str(endpoints)
+
+
 @pytest.mark.parametrize(
     ("replies", "waits"),
     [([200], []), ([404], []), ([429, None, 200], [2, 4]), ([503, 404], [2]), ([500] * 5, [2, 4, 8, 16])],
@@ -28,10 +37,18 @@ def test_only_passing_failures_are_retried_and_at_most_five_times(monkeypatch, r
             raise TimeoutError
         return replies[attempt], "{}"
 
-    assert [row["status"] for row in fetch.Fetcher(transport).attempts(REQUEST)] == replies
+    fetcher = fetch.Fetcher(transport, pauses=fetch.DOUBLING_PAUSES, until=fetch.is_answered_or_refused)
+    assert [row["status"] for row in fetcher.attempts(REQUEST)] == replies
     assert waited == waits
 
 
+def test_payloads_are_asked_for_until_they_are_answered(monkeypatch):
+    waited = []
+    monkeypatch.setattr(fetch.time, "sleep", waited.append)
+    assert [row["attempt_no"] for row in fetch.Fetcher(lambda *_: (404, None)).attempts(REQUEST)] == [1, 2, 3, 4, 5]
+    assert waited == [1, 1.5, 2, 2.5]
+
+
 def test_no_more_tasks_call_the_sources_than_allowed(spark):
     requests = frame(spark, "endpoint string, request_key string", [("title", str(key)) for key in range(500)])
     attempts = fetch.Fetcher(lambda request, _: (200, request["request_key"]), concurrency=3)(requests)
@@ -39,19 +56,27 @@ def test_no_more_tasks_call_the_sources_than_allowed(spark):
     assert_rows(attempts.select("request_key", "body"), [(str(key), str(key)) for key in range(500)])
 
 
-def test_http_calls_carry_the_key_from_the_environment_and_report_refusals(monkeypatch):
-    calls = []
+def test_http_calls_share_a_connection_and_show_the_key_only_to_its_host(monkeypatch):
+    opened, calls, replies = [], [], iter([(429, None), (302, "https://other.example/moved"), (200, None)])
+
+    def connect(host, timeout):
+        def request(_method, path, headers):
+            calls.append((host + path, headers.get("Authorization")))
+
+        def respond():
+            status, location = next(replies)
+            return SimpleNamespace(status=status, getheader=lambda _: location, read=lambda: b"body")
 
-    def refuse(call, timeout):
-        calls.append((call.full_url, call.get_header("Authorization"), timeout))
-        raise urllib.error.HTTPError(call.full_url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
+        opened.append((host, timeout))
+        return SimpleNamespace(request=request, getresponse=respond)
 
-    monkeypatch.setattr(fetch.urllib.request, "urlopen", refuse)
+    monkeypatch.setattr(fetch, "HTTPSConnection", connect)
     settings = dict.fromkeys(BODIES, {"url": "https://api.example/{key}", "headers": {"Authorization": "Bearer $KEY"}})
     # The key is made up for the test.
     transport = fetch.HttpTransport.from_settings(settings, {"KEY": "not-a-real-key"})
-    assert transport(REQUEST, 0) == (429, "slow down")
-    assert calls == [("https://api.example/ct%201", "Bearer not-a-real-key", 20)]
+    assert [transport(REQUEST, attempt) for attempt in range(2)] == [(429, "body"), (200, "body")]
+    assert calls == [("api.example/ct%201", "Bearer not-a-real-key")] * 2 + [("other.example/moved", None)]
+    assert opened == [("api.example", 20), ("other.example", 20)]
     assert "not-a-real-key" not in repr(transport)
     with pytest.raises(KeyError):
         fetch.HttpTransport.from_settings(settings, {})
@@ -71,23 +96,20 @@ def test_a_run_follows_the_lists_down_to_the_episodes_and_is_fetched_once(spark,
         "detail/s1": {"seasons": [{"season_number": 1}, {"season_number": None}]},
         "season/s1/season/1": {"episodes": [{"episode_number": 1}]},
     }
-    for name, body in source.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text(json.dumps(body))
-    endpoints = tmp_path / "endpoints.json"
-    endpoints.write_text(json.dumps({name: {"url": f"{tmp_path.as_uri()}/{name}/{{key}}"} for name in BODIES}))
+    endpoints = mirror(tmp_path, source)
     folder, raw_dir = str(tmp_path / "landing"), str(tmp_path / "raw")
 
-    landed = landing.fetch_sources(spark, str(endpoints), folder)
+    landed = landing.fetch_sources(spark, endpoints, folder)
 
-    assert_rows(landed.select("endpoint", "request_key", "status"), [(*name.split("/", 1), 200) for name in source])
-    assert landed.select("response_id").distinct().count() == len(source)
+    found = landed.where("status <> 404 OR endpoint NOT LIKE '%_list'")
+    assert_rows(found.select("endpoint", "request_key", "status"), [(*name.split("/", 1), 200) for name in source])
+    assert landed.select("response_id").distinct().count() == landed.count()
     raw.ingest_content_ids(spark, folder, raw_dir)
     episodes = staging.write_staging(spark, folder, names=["content_episode"], ids_dir=raw_dir)["content_episode"]
     assert_rows(episodes.select("content_id", "primary_title"), [("show", "Pilot")] * 2)
 
     first_run = data_files(folder)
-    today = daily.daily_load(spark, folder, endpoints_file=str(endpoints))
+    today = daily.daily_load(spark, folder, endpoints_file=endpoints)
     assert_rows(today.select("content_id", "primary_title"), [("film", "Film"), ("show", None)])
     assert data_files(folder) == first_run
 
@@ -95,7 +117,7 @@ def test_a_run_follows_the_lists_down_to_the_episodes_and_is_fetched_once(spark,
 def test_a_restart_asks_again_only_for_what_was_given_up(spark, tmp_path):
     ids = frame(spark, "id string, type string, ext_id string", [("a", "movie", "m1"), ("b", "movie", "m2")])
     first_statuses = {"a": 200, "b": 503, "m1": 404, "m2": 401}
-    flaky = fetch.Fetcher(lambda request, _: (first_statuses[request["request_key"]], "{}"), max_attempts=1)
+    flaky = fetch.Fetcher(lambda request, _: (first_statuses[request["request_key"]], "{}"), pauses=[])
     landing.fetch_payloads(ids, flaky, str(tmp_path))
 
     landed = landing.fetch_payloads(ids, fetch.Fetcher(lambda *_: (200, "{}")), str(tmp_path))
@@ -103,3 +125,34 @@ def test_a_restart_asks_again_only_for_what_was_given_up(spark, tmp_path):
     attempts = [(row.request_key, row.status) for row in landed.orderBy("response_id").collect()]
     assert dict(attempts[:4]) == first_statuses
     assert sorted(attempts[4:]) == [("b", 200), ("m2", 200)]
+
+
+def test_every_page_of_a_list_is_fetched(spark, tmp_path):
+    names = [f"film{page}" for page in range(1, 11)]
+    source = {f"movie_list/{page}": [{"id": name, "type": "movie"}] for page, name in enumerate(names, 1)}
+    source |= {f"{endpoint}/{name}": {"extId": name} for endpoint in ("id_map", "title", "detail") for name in names}
+    today = daily.daily_load(spark, str(tmp_path / "landing"), endpoints_file=mirror(tmp_path, source), concurrency=3)
+    assert_rows(today.select("content_id"), [(name,) for name in names])
+
+
+def test_a_page_that_was_given_up_stops_the_run_and_an_endless_list_does_not(spark, tmp_path):
+    failing = fetch.Fetcher(lambda page, _: (503 if page["request_key"] == "2" else 200, '[{"id": "a"}]'), pauses=[])
+    with pytest.raises(landing.IncompleteListError, match="page 2"):
+        landing.fetch_list(spark, "movie_list", failing, str(tmp_path))
+    landing.fetch_list(spark, "movie_list", fetch.Fetcher(lambda *_: (200, '[{"id": "a"}]')), str(tmp_path))
+
+
+def test_a_stop_midway_repeats_no_finished_wave(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "REQUESTS_PER_WAVE", 20)
+    ids = frame(spark, "id string, type string, ext_id string", [(f"t{n}", "movie", f"m{n}") for n in range(30)])
+    sent = []
+
+    def stop_at_the_third_wave(requests):
+        sent.append(0 if len(sent) == 2 else requests.count())
+        if not sent[-1]:
+            raise ConnectionError
+        return fetch.Fetcher(lambda *_: (200, "{}"))(requests)
+
+    with pytest.raises(ConnectionError):
+        landing.fetch_payloads(ids, stop_at_the_third_wave, str(tmp_path))
+    assert landing.fetch_payloads(ids, stop_at_the_third_wave, str(tmp_path)).count() == sum(sent) == 60
