@@ -88,6 +88,6 @@ def union_sizes(owned: DataFrame, members: DataFrame) -> DataFrame:
     sized = skew_join(owned, members.groupBy("group").agg(F.count("*").alias("size")), "group")
     largest = sized.groupBy("owner").agg(F.max(F.struct("size", "group")).alias("largest"))
     others = skew_join(owned, largest, "owner").where(F.col("group") != F.col("largest.group"))
-    offered = skew_join(members, others, "group").select("owner", "largest.group", "member").distinct()
+    offered = block_join(members, others, "group").select("owner", "largest.group", "member").distinct()
     added = skew_join(offered, members, ["group", "member"], "anti").select("owner", F.lit(1).alias("size"))
     return largest.select("owner", "largest.size").unionByName(added).groupBy("owner").agg(F.sum("size").alias("size"))

@@ -91,10 +91,14 @@ def top_per_group(
     """Keep and number the first ``size`` rows of each group; with ``keep_ties``, equal rows share a number.
 
     Spark plans a limit on a rank as a top-k in every task before the shuffle, so a hot group arrives already cut
-    down. It does so only up to a configured size, and larger requests are refused rather than run in one task.
+    down. It does so only up to a configured size. Beyond that, the groups are salted and each share is cut first.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if size > int(rows.sparkSession.conf.get(setting)):
-        raise ValueError(f"raise {setting} to list the top {size}")
-    position = F.rank() if keep_ties else F.row_number()
-    return rows.withColumn(name, position.over(Window.partitionBy(*groups).orderBy(*order))).where(F.col(name) <= size)
+
+    def cut(candidates: DataFrame, *shares: Column) -> DataFrame:
+        in_order = Window.partitionBy(*groups, *shares).orderBy(*order)
+        position = (F.rank() if keep_ties else F.row_number()).over(in_order)
+        return candidates.withColumn(name, position).where(F.col(name) <= size)
+
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows))))
+    return cut(rows)

@@ -31,7 +31,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     shared, size_a, size_b = F.col("shared"), F.col("size_a"), F.col("size_b")
     with Scratch(members.sparkSession) as scratch:
         members = scratch.store(members)
-        candidates = _candidates(scratch.store(_early_elements(members, least)), least)
+        candidates = scratch.store(_candidates(scratch.store(_early_elements(members, least)), least))
         similar = _count_shared(candidates, members).where(_is_enough(shared, size_a, size_b, least))
         return checkpoint(
             similar.select(
@@ -85,7 +85,7 @@ def _candidates(early: DataFrame, least: Fraction) -> DataFrame:
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Look up each element of a pair's smaller set in the other one."""
-    offered = skew_join(candidates, _side(members, "a"), "set_a")
+    offered = block_join(_side(members, "a"), candidates, "set_a")
     found = skew_join(offered, _side(members, "b"), ["set_b", "element"], "semi")
     return found.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 

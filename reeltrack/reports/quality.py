@@ -14,7 +14,7 @@ from reeltrack.operators.joins import union_all
 from reeltrack.sources.scratch import checkpoint
 from reeltrack.sources.tables import read_table, small_table
 from reeltrack.warehouse.bridges import BRIDGES
-from reeltrack.warehouse.dimensions import DIMENSIONS
+from reeltrack.warehouse.dimensions import DIMENSIONS, stored_key
 from reeltrack.warehouse.fact import fact_rows
 from reeltrack.warehouse.listings import merge_listings, rank_listings
 from reeltrack.warehouse.star import Star, StoredStar, open_star
@@ -107,14 +107,14 @@ def orphan_report(spark: SparkSession, folder: str, raw_dir: str | None = None)
 
     ``raw_dir`` is where the snapshots are, if not beside the staging tables.
     """
-    children = union_all(
-        read_table(spark, raw_dir if raw_dir and name in schemas.RAW else folder, name).select(
-            F.lit(name).alias("table_name"),
-            F.col(title).alias("content_id"),
-            F.greatest(F.lit(False), *map(F.isnull, keys)).alias("null_key"),
-        )
-        for name, (title, keys) in _CHILD_TABLES.items()
-    )
+
+    def child_rows(name: str) -> DataFrame:
+        rows = read_table(spark, raw_dir if raw_dir and name in schemas.RAW else folder, name)
+        title, keys = _CHILD_TABLES[name]
+        null_key = F.greatest(F.lit(False), *(F.isnull(stored_key(key, rows)) for key in keys))
+        return rows.select(F.lit(name), title, null_key).toDF("table_name", "content_id", "null_key")
+
+    children = union_all(map(child_rows, _CHILD_TABLES))
     per_title = children.groupBy("table_name", "content_id").agg(
         F.count("*").alias("rows"), F.count_if("null_key").alias("null_keys")
     )

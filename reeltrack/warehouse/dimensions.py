@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from reeltrack import schemas
 from reeltrack.functions.text import episode_key, season_key
 from reeltrack.operators.dedup import one_row_per_key
+from reeltrack.operators.joins import broadcast_if_few, union_all
+
+_WIDE_COLUMN = "overview"
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,8 @@ def dimension_columns(name: str, staged: DataFrame, columns: Sequence[str]) -> D
     """A dimension's key and some of its attributes, with the values that they have in the whole dimension.
 
     Attributes after the last one asked for could only break ties between rows that agree in all that is asked
-    for. They are not read, which keeps long overviews out of most shuffles.
+    for, and are not read. Long overviews stay out of the sorts and shuffles too: unless they are asked for, they are
+    read only for the keys whose tied rows disagree, and not at all if there are none.
     """
     dimension = DIMENSIONS[name]
     keys = [stored_key(key, staged) for key in dimension.keys]
@@ -65,7 +69,24 @@ def dimension_columns(name: str, staged: DataFrame, columns: Sequence[str]) -> D
     deciding = attributes[: max(map(attributes.index, columns)) + 1]
     if dimension.greatest and dimension.greatest not in deciding:
         deciding.append(dimension.greatest)
-    return one_row_per_key(staged.select(*keys, *deciding), keys, dimension.greatest).select(*keys, *columns)
+    rows = staged.select(*keys, *deciding)
+    if _WIDE_COLUMN in deciding and _WIDE_COLUMN not in columns:
+        rows = _narrowed(rows, keys, dimension.greatest, columns)
+    return one_row_per_key(rows, keys, dimension.greatest).select(*keys, *columns)
+
+
+def _narrowed(rows: DataFrame, keys: Sequence[str], greatest: str, wanted: Sequence[str]) -> DataFrame:
+    """The rows with only the ``wanted`` attributes, but for the keys where the others have a tie to break."""
+    narrow = rows.select(*(name for name in rows.columns if name in (*keys, greatest, *wanted)))
+    key, values = F.struct(*keys).alias("_key"), F.xxhash64(*wanted, *map(F.isnull, wanted))
+    ties = narrow.groupBy(*keys, greatest).agg((F.min(values) != F.max(values)).alias("disagree"))
+    contested = ties.where("disagree").select(key)
+    count = contested.count()
+    if not count:
+        return narrow
+    contested = broadcast_if_few(contested, count)
+    sides = {"semi": rows, "anti": narrow}
+    return union_all(side.select("*", key).join(contested, "_key", how) for how, side in sides.items()).drop("_key")
 
 
 def _attributes(name: str, staged: DataFrame) -> list[str]:

@@ -65,8 +65,6 @@ def test_a_top_list_keeps_ties_only_if_asked(spark):
     first_two = [("a", 1, 1), ("a", 2, 2), (None, 9, 1)]
     assert_rows(ranking.top_per_group(rows, ["kind"], ["value"], 2, "n"), first_two)
     assert_rows(ranking.top_per_group(rows, ["kind"], ["value"], 2, "n", keep_ties=True), [*first_two, ("a", 2, 2)])
-    with pytest.raises(ValueError, match="top 5000"):
-        ranking.top_per_group(rows, ["kind"], ["value"], 5000, "n")
 
 
 def test_one_whole_row_per_key_is_chosen_in_any_order(spark):
@@ -94,3 +92,17 @@ def test_subtotals_tell_a_null_group_from_the_total_and_always_have_one(spark):
     rows = frame(spark, "kind string, value int", [("a", 1), (None, 2)])
     assert_rows(with_subtotals(rows, ["kind"], F.sum("value")), [("a", 1, 1), (None, 1, 2), (None, 0, 3)])
     assert_rows(with_subtotals(rows.limit(0), ["kind"], F.count("value")), [(None, 0, 0)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_join_and_spreads_the_hot_key(scores, how):
+    sizes = scores.where("kind <> 'a'").groupBy("kind").count()
+    joined = joins.salted_join(scores, sizes, "kind", weight="count", spread="id", how=how)
+    assert_same(joined, scores.join(sizes, "kind", how))
+    assert largest_partition(joined) < 750
+
+
+def test_a_top_list_may_be_longer_than_spark_cuts_by_itself(spark):
+    rows = spark.range(20_000).select(F.lit("hot").alias("kind"), "id", F.floor(F.col("id") / 7).alias("value"))
+    top = ranking.top_per_group(rows, ["kind"], ["value"], 1500, "place", keep_ties=True)
+    assert_rows(top.select("id", "place"), [(number, number // 7 * 7 + 1) for number in range(1505)])

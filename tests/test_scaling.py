@@ -51,9 +51,12 @@ def test_top_lists_are_cut_before_their_shuffle(spark, sample, plan_of, report):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(report(spark, sample)))
 
 
-def test_counters_read_only_the_columns_that_they_need(spark, sample, plan_of):
-    scans = re.findall(r"ReadSchema: .*", plan_of(kpis.slicer_cross_filter(spark, sample)))
-    assert scans and not any(re.search("overview|poster|character_names", scan) for scan in scans)
+@pytest.mark.parametrize("report", [kpis.slicer_cross_filter, kpis.kpi_cards, kpis.totals_display])
+def test_counters_read_only_the_columns_that_they_need(spark, sample, plan_of, monkeypatch, report):
+    monkeypatch.setattr(kpis, "checkpoint", lambda rows: rows)
+    scans = re.findall(r"ReadSchema: .*", plan_of(report(spark, sample)))
+    assert any("updated_at" in scan for scan in scans)
+    assert not any(re.search("overview|poster|character_names", scan) for scan in scans)
 
 
 def test_a_day_of_snapshots_is_selected_in_the_scan(spark, sample, plan_of):
