@@ -2,8 +2,11 @@
 
 ``from_json`` by itself accepts trailing junk and keeps part of a cut-off document. So a text is parsed as the first
 element of an array whose second is an end mark. Only if the text is one whole value is the mark found in its place.
+The mark is drawn at random in each process, so no text can bring one of its own.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
@@ -14,8 +17,8 @@ BLANK = "blank"
 MALFORMED = "malformed"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = '{"is_end":true}'
-END_FIELD = StructField("is_end", BooleanType())
+END_FIELD = StructField(f"end_{secrets.token_hex(12)}", BooleanType())
+_END_MARK = f'{{"{END_FIELD.name}":true}}'
 
 
 def with_end_mark(text: Column, kind: DataType) -> Column:
@@ -23,6 +26,24 @@ def with_end_mark(text: Column, kind: DataType) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")), ArrayType(kind), _STRICT)
 
 
+def array_elements(text: Column) -> Column:
+    """The elements of a whole JSON array as texts, else null. Objects and arrays among them keep their JSON.
+
+    Spark unquotes a string, so one that starts with a bracket could pass for either. If a text may have such strings,
+    it is read once more with a blank after every quote, and the elements that then start with a blank become null.
+    """
+
+    def split(document: Column) -> Column:
+        marked = F.concat(F.lit("["), document, F.lit(f",[{_END_MARK}]]"))
+        values = F.array(F.from_json(marked, ArrayType(ArrayType(StringType())), _STRICT))
+        return F.transform(values, lambda both: F.when(F.get(both, 1) == F.array(F.lit(_END_MARK)), both[0]))[0]
+
+    spaced = split(F.replace(text, F.lit('"'), F.lit('" ')))
+    without_strings = F.zip_with(split(text), spaced, lambda element, twin: F.when(~twin.startswith(" "), element))
+    may_deceive = text.contains('"{') | text.contains('"[') | text.contains('"\\u007') | text.contains('"\\u005')
+    return F.when(may_deceive, without_strings).otherwise(split(text))
+
+
 def opens_with_field(text: Column) -> Column:
     """Whether the text begins like an object that isn't empty."""
     return text.startswith('{"') | text.rlike(r'^\s*\{\s*"')

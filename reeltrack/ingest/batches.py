@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import StructType
 
 from reeltrack import schemas
-from reeltrack.functions.payloads import END_FIELD, with_end_mark
+from reeltrack.functions.payloads import array_elements
 from reeltrack.functions.text import has_text
 from reeltrack.operators.joins import skew_join
 from reeltrack.sources import files
@@ -35,25 +35,20 @@ def with_file_records(batches: DataFrame, json_dir: str) -> DataFrame:
     return skew_join(batches, texts, "input_key", "left").withColumn("records", records).select(*batches.columns)
 
 
-def _elements(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def _flat_records(text: Column) -> Column:
+    """The objects of a JSON array and of the arrays directly inside it, in order; null if the text is no such array."""
 
+    def members(element: Column) -> Column:
+        return F.when(element.startswith("["), array_elements(element)).otherwise(F.array(element))
 
-def _flat_records(document: Column) -> Column:
-    """The objects of a JSON array and of the arrays directly inside it, in order."""
-    groups = F.transform(_elements(document), lambda element: F.coalesce(_elements(element), F.array(element)))
-    typed = F.transform(F.flatten(groups), lambda element: F.try_variant_get(element, "$", RECORD.simpleString()))
-    return F.array_compact(typed)
+    objects = F.filter(F.flatten(F.transform(array_elements(text), members)), lambda member: member.startswith("{"))
+    return F.transform(objects, lambda member: F.from_json(member, RECORD))
 
 
 def validate(batches: DataFrame) -> DataFrame:
     """Each batch with its typed ``records`` and the ``reason`` for which it is accepted or rejected."""
-    values = with_end_mark(F.coalesce("records", F.lit("[]")), VariantType())
-    is_whole = F.try_variant_get(F.get("values", 1), f"$.{END_FIELD.name}", "boolean")
-    parsed = batches.withColumn("values", values).select(
-        "batch_id", "output_key", F.when(is_whole, _flat_records(F.get("values", 0))).alias("records")
-    )
+    records = _flat_records(F.coalesce("records", F.lit("[]")))
+    parsed = batches.select("batch_id", "output_key", records.alias("records"))
     reason = (
         F.when(~has_text(F.col("output_key")), "output_key_required")
         .when(F.isnull("records"), "malformed_json")
@@ -92,3 +87,10 @@ def surviving_records(validated: DataFrame) -> DataFrame:
     )
     numbered = newest.select("output_key", "batch_id", F.posexplode("records").alias("index", "record"))
     return numbered.select("output_key", "batch_id", (F.col("index") + 1).alias("record_no"), "record.*")
+
+
+def unless_superseded(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The records whose target doesn't already hold a later batch."""
+    held = stored.groupBy("output_key").agg(F.max("batch_id").alias("held"))
+    compared = skew_join(records, held, "output_key", "left")
+    return compared.where(F.col("batch_id") >= F.coalesce("held", "batch_id")).drop("held")

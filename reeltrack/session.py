@@ -24,7 +24,6 @@ SETTINGS = {
     # Ids compress so well that the default threshold would leave some ten million rows of one key to one task.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets loops and micro-batches use the code that was generated for their earlier passes.
