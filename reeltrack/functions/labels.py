@@ -118,3 +118,8 @@ def roi_label(revenue: Column, budget: Column) -> Column:
     gain = profit(revenue, budget) * F.signum(budget).cast("byte")
     tenths = rounded_quotient(gain * 1000, F.abs(budget.cast(WHOLE)))
     return _text(F.when(tenths < 0, "-%").otherwise("%"), _with_one_decimal(F.abs(tenths)))
+
+
+def decimal_label(number: Column, places: int) -> Column:
+    """Like '7.0' or '-0.25', rounded half away from zero."""
+    return number.try_cast(f"decimal(38,{places})").cast("string")

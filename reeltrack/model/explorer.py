@@ -4,8 +4,7 @@ Measures that read the same rows are computed together, in one aggregate.
 """
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from reeltrack.model.filters import (
     EPISODES,
     FACT,
     GROUP_PREFIX,
+    NETWORK_NAME_KEYS,
     NETWORKS,
     TITLES,
     Selection,
@@ -28,38 +28,43 @@ from reeltrack.model.filters import (
     table_of,
 )
 from reeltrack.operators.joins import skew_join, union_all
-from reeltrack.warehouse.listings import on_days
+from reeltrack.warehouse.listings import LISTING_COLUMNS, on_days
 
 _FACT_DAY = f"{FACT.table}.load_date"
 _TITLE_IDENTITY = (f"{TITLES.table}.content_id", f"{TITLES.table}.title")
 
-# The columns that the measures read, besides ``content_id``.
-_RATED = ("score", "total_vote", "runtime_min")
-_CALCULATED = ("type_display", "total_runtime", "avg_episode_runtime")
-_MEASURED = {
-    TITLES.table: (*_RATED, *_CALCULATED, "release_date", "budget", "revenue"),
-    FACT.table: ("load_date", "popularity", "rank", "rank_change", "is_leaver"),
-    EPISODES.table: (*_RATED, "season_key", "air_date"),
-    EPISODES.lookup: ("season_key",),
-    NETWORKS.table: (),
-    COMPANIES.table: ("company_id",),
+# The fields on which a figure has a condition of its own. That takes the place of any slicer or grouping on them.
+_OVERRIDDEN = {
+    "quick_watch": ("dim_content.score", "dim_content.runtime_min"),
+    "global_reach": ("dim_content.revenue",),
+    "oncoming": ("dim_content.release_date",),
+    "risers": ("fact_popularity.rank_change",),
+    "min_popularity": ("fact_popularity.is_leaver", "fact_popularity.is_leaver_display"),
+}
+
+# The title columns that a counter reads beyond the ``_COLUMNS_READ`` of its source.
+_COUNTED_BY = {
+    "quick_watch": ("runtime_min",),
+    "binge_worthy": ("total_runtime", "avg_episode_runtime"),
+    "oncoming": ("release_date",),
 }
 
 
 class _Figures:
-    """The aggregates that measures are made of. Each method gives one row per group that its rows can tell apart."""
+    """The aggregates that the ``wanted`` measures are made of.
+
+    Each method gives one table or a list of them, with one row per group that its rows can tell apart.
+    """
 
-    def __init__(self, selection: Selection):
+    def __init__(self, selection: Selection, days: Sequence[dt.date], wanted: Collection[str]):
         self.model = selection.model
         self.selection = selection
+        self.days = days
+        self.wanted = wanted
         self.at_titles = selection.at_titles()
         # Measures of today and yesterday choose their own day.
         self.any_day = self.at_titles.ignoring(lambda field: field == _FACT_DAY)
 
-    @cached_property
-    def days(self) -> list[dt.date]:
-        return sorted(self.model[FACT.table].agg(F.collect_set("load_date")).first()[0])
-
     @property
     def latest_date(self) -> Column:
         return F.lit(self.days[-1] if self.days else None).cast("date")
@@ -67,10 +72,12 @@ class _Figures:
     def latest(self) -> DataFrame:
         return self.model[FACT.table].sparkSession.range(1).select(self.latest_date.alias("latest_date"))
 
-    def titles(self) -> DataFrame:
+    def titles(self) -> list[DataFrame]:
         scores = {"score_sum": F.sum("score"), "all_movies": F.bool_and(F.col("type_display") == labels.MOVIE)}
-        aggregates = measures.title_totals() | measures.title_counters(self.latest_date) | scores
-        return _aggregate(self.at_titles.rows(TITLES), aggregates)
+        counters = measures.title_counters(self.latest_date)
+        wanted = {name: counter for name, counter in counters.items() if name in self.wanted}
+        aggregates = measures.title_totals() | scores | wanted
+        return _with_overrides(self.at_titles, lambda selection: selection.rows(TITLES), aggregates)
 
     def episodes(self) -> DataFrame:
         return _aggregate(self.selection.rows(EPISODES, measures.episode_sums), measures.episode_totals())
@@ -88,15 +95,17 @@ class _Figures:
         sums = {"popularity": measures.total_popularity(), "rank": F.sum("rank"), "rank_change": F.sum("rank_change")}
         return _aggregate(self._on_latest_day(self.any_day), sums)
 
-    def risers(self) -> DataFrame:
-        known = skew_join(self._on_latest_day(self.any_day), self.model[TITLES.table], "content_id", "semi")
-        return _aggregate(known, {"risers": measures.risers()})
+    def risers(self) -> list[DataFrame]:
+        def known(selection: Selection) -> DataFrame:
+            return skew_join(self._on_latest_day(selection), self.model[TITLES.table], "content_id", "semi")
+
+        return _with_overrides(self.any_day, known, {"risers": measures.risers()})
 
-    def extremes(self) -> DataFrame:
+    def extremes(self) -> list[DataFrame]:
         """The ends of the popularity gauge, which don't depend on which titles are chosen directly."""
         listed = F.when(~F.col("is_leaver"), F.col("popularity"))
-        rows = self._on_latest_day(self.any_day.ignoring(TITLES.holds))
-        return _aggregate(rows, {"max_popularity": F.max("popularity"), "min_popularity": F.min(listed)})
+        ends = {"max_popularity": F.max("popularity"), "min_popularity": F.min(listed)}
+        return _with_overrides(self.any_day.ignoring(TITLES.holds), self._on_latest_day, ends)
 
     def yesterday(self) -> DataFrame:
         """The top popularity on a group's last day before today. Of the title's columns only its identity counts."""
@@ -118,12 +127,24 @@ class _Figures:
         popular = standings.where((F.col("load_date") == self.latest_date) & (F.col("popularity") > 0))
         both_types = titles.join(popular, "content_id", "semi").groupBy("type_display").agg(F.count("*").alias("ahead"))
         rows = skew_join(self.at_titles.rows(TITLES), ranks, "content_id", "left")
+        if self.any_day.uses(FACT):
+            keys = [*self.any_day.groups, "content_id"]
+            rows = _look_up(rows.drop("rank_yesterday"), self._ranks_on_last_days(), keys)
         return _of_single_titles(
             rows.join(F.broadcast(both_types), "type_display", "left"),
             type_rank=F.coalesce("rank_today", F.col("ahead") + 1, F.lit(1)).cast("int"),
             type_rank_before=F.coalesce("rank_yesterday", F.lit(1)),
         )
 
+    def _ranks_on_last_days(self) -> DataFrame:
+        """Each title's rank on the last day before today that the selection leaves it."""
+        earlier = self.any_day.rows(FACT).where(F.col("load_date") < self.latest_date)
+        last_days = earlier.groupBy(*self.any_day.groups, "content_id").agg(F.max("load_date").alias("load_date"))
+        standings = self.model[FACT.table].where(on_days(last_days.agg(F.collect_set("load_date")).first()[0]))
+        ranks = measures.daily_type_ranks(standings.select(*LISTING_COLUMNS), self.model[TITLES.table])
+        ranked = last_days.join(ranks, ["content_id", "load_date"])
+        return ranked.select(*self.any_day.groups, "content_id", F.col("type_rank").alias("rank_yesterday"))
+
     def gems(self) -> DataFrame:
         ranks = measures.hidden_gems(self.model[TITLES.table].select("content_id", "score", "total_vote"))
         rows = skew_join(self.at_titles.rows(TITLES), ranks.select("content_id", "gem_rank"), "content_id", "left")
@@ -133,6 +154,34 @@ class _Figures:
         return selection.rows(FACT).where(F.col("load_date") == self.latest_date)
 
 
+_COLUMNS_READ = {
+    _Figures.latest: {FACT.table: ()},
+    _Figures.titles: {TITLES.table: ("type_display", "score", "total_vote", "budget", "revenue")},
+    _Figures.episodes: {
+        EPISODES.table: ("score", "total_vote", "runtime_min", "season_key", "air_date"),
+        EPISODES.lookup: ("season_key",),
+    },
+    _Figures.networks: {NETWORKS.table: ()},
+    _Figures.companies: {COMPANIES.table: ("company_id",)},
+    _Figures.today: {FACT.table: ("load_date", "popularity", "rank", "rank_change")},
+    _Figures.risers: {FACT.table: ("load_date", "rank_change")},
+    _Figures.extremes: {FACT.table: ("load_date", "popularity", "is_leaver")},
+    _Figures.yesterday: {FACT.table: ("load_date", "popularity")},
+    _Figures.type_ranks: {FACT.table: ("load_date", "popularity", "is_leaver"), TITLES.table: ("type_display",)},
+    _Figures.gems: {TITLES.table: ("score", "total_vote")},
+}
+
+
+def _with_overrides(
+    selection: Selection, rows_of: Callable[[Selection], DataFrame], aggregates: dict[str, Column]
+) -> list[DataFrame]:
+    """Aggregate each figure without the fields that it overrides. Those that ignore the same ones share a pass."""
+    by_ignored: dict[frozenset[str], dict[str, Column]] = {}
+    for name, aggregate in aggregates.items():
+        by_ignored.setdefault(frozenset(_OVERRIDDEN.get(name, ())).intersection(selection.fields), {})[name] = aggregate
+    return [_aggregate(rows_of(selection.ignoring(fields.__contains__)), some) for fields, some in by_ignored.items()]
+
+
 def _groups_of(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(GROUP_PREFIX)]
 
@@ -170,7 +219,7 @@ def _score_for_type() -> Column:
 class Measure:
     """A value, as the name of a figure or as a formula over figures, and the ``sources`` of those figures."""
 
-    def __init__(self, value: str | Callable[[], Column], *sources: Callable[[_Figures], DataFrame]):
+    def __init__(self, value: str | Callable[[], Column], *sources: Callable[[_Figures], DataFrame | list[DataFrame]]):
         self._value = value
         self.sources = sources
 
@@ -221,49 +270,77 @@ FORMATTED = {
     "episode_votes_display": Measure(lambda: labels.episode_votes_label(F.col("episode_votes")), _Figures.episodes),
     "earliest_air_date_display": Measure(lambda: labels.date_label(F.col("earliest_air_date")), _Figures.episodes),
     "latest_air_date_display": Measure(lambda: labels.date_label(F.col("latest_air_date")), _Figures.episodes),
+    "latest_popularity_date_display": Measure(lambda: labels.date_label(F.col("latest_date")), _Figures.latest),
+    "roi_display": Measure(lambda: labels.decimal_label(return_on_investment(*_money()), 2), _Figures.titles),
+    "avg_series_score_display": Measure(lambda: labels.decimal_label(F.col("avg_series_score"), 1), _Figures.episodes),
+    "score_text": Measure(lambda: labels.decimal_label(_score_for_type(), 1), _Figures.titles, _Figures.episodes),
 }
 
 
-def columns_needed(fields: Iterable[str]) -> dict[str, set[str]]:
+def sources_of(names: Sequence[str]) -> list[Callable]:
+    """The aggregates that the named measures are made of."""
+    known = MEASURES | FORMATTED
+    if not names or not set(names) <= set(known):
+        raise ValueError(f"choose measures from: {', '.join(known)}")
+    return list(dict.fromkeys(source for name in names for source in known[name].sources))
+
+
+def columns_needed(names: Sequence[str], fields: Iterable[str]) -> dict[str, set[str]]:
     """By table, the columns that the measures read and those that carry groupings and slicers on ``fields``."""
-    needed = {table: {"content_id", *columns} for table, columns in _MEASURED.items()}
+    needed = {TITLES.table: {"content_id"}.union(*(_COUNTED_BY.get(name, ()) for name in names))}
+    for source in sources_of(names):
+        for table, columns in _COLUMNS_READ[source].items():
+            needed.setdefault(table, {"content_id"}).update(columns)
     for field in fields:
         for branch in (branch for branch in BRANCHES if branch.holds(field)):
             columns = needed.setdefault(branch.table, {"content_id"})
             if table_of(field) == branch.lookup:
-                columns.add(branch.key)
-                columns = needed.setdefault(branch.lookup, {branch.lookup_key})
+                keys = {branch.key, branch.lookup_key, *(NETWORK_NAME_KEYS if branch == NETWORKS else ())}
+                columns.update(keys)
+                columns = needed.setdefault(branch.lookup, keys)
             columns.add(column_of(field))
     return needed
 
 
 def evaluate(
     model: Mapping[str, DataFrame],
+    days: Sequence[dt.date],
     names: Sequence[str] = tuple(MEASURES),
     by: Sequence[str] | Mapping[str, str] = (),
     slicers: Mapping[str, Slicer] | None = None,
 ) -> DataFrame:
-    """One row per group with the named measures.
+    """One row per group with the named measures. ``days`` are those of the fact, in order.
 
     ``by`` lists fields such as ``"dim_genre.genre"``, or maps output names to them. A measure that a grouping
-    doesn't reach repeats across that grouping's values, as it does in a report.
+    doesn't reach repeats across that grouping's values, as it does in a report. Where there are none, as a film has
+    no seasons, it stands in a row with a null. So asking for another measure never takes a row away.
     """
-    known = MEASURES | FORMATTED
-    if not names or not set(names) <= set(known):
-        raise ValueError(f"choose measures from: {', '.join(known)}")
+    known, sources = MEASURES | FORMATTED, sources_of(names)
     grouping = dict(by) if isinstance(by, Mapping) else {short_name(field): field for field in by}
     if len({*grouping, *names}) < len(by) + len(names):
         raise ValueError("two output columns have the same name; pass `by` as a mapping to rename the groupings")
     selection = Selection(model, grouping, slicers or {})
 
-    figures = _Figures(selection)
-    parts = [source(figures) for source in dict.fromkeys(source for name in names for source in known[name].sources)]
+    figures, parts = _Figures(selection, days, names), []
+    for source in sources:
+        made = source(figures)
+        parts += made if isinstance(made, list) else [made]
     finest = [part for part in parts if _groups_of(part) == selection.groups]
-    stacked = union_all(finest or [selection.rows(TITLES).select(*selection.groups)])
+    coarser = [part for part in parts if _groups_of(part) != selection.groups]
+    stacked = union_all(finest + (_groups_to_repeat_in(selection, coarser) if coarser else []))
     values = {name: F.max(name) for name in stacked.columns if name not in selection.groups}
     result = _aggregate(stacked, values) if values else stacked.distinct()
-    for part in parts:
-        if _groups_of(part) != selection.groups:
-            result = _look_up(result, part, _groups_of(part))
+    for part in coarser:
+        result = _look_up(result, part, _groups_of(part))
     groups = (F.col(GROUP_PREFIX + name).alias(name) for name in grouping)
     return result.select(*groups, *(known[name].column().alias(name) for name in names))
+
+
+def _groups_to_repeat_in(selection: Selection, coarser: list[DataFrame]) -> list[DataFrame]:
+    """The groups that have titles, and those of the ``coarser`` figures that contain none of them."""
+    populated = selection.rows(TITLES).select(*selection.groups).distinct()
+    groups = [populated]
+    for part in coarser:
+        if keys := _groups_of(part):
+            groups.append(part.select(*keys).subtract(populated.select(*keys)))
+    return groups

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from reeltrack import schemas
 from reeltrack.model.calendars import DATE_LEVELS, date_levels
 from reeltrack.model.tables import DATE_TABLE
-from reeltrack.operators.joins import skew_join
+from reeltrack.operators.joins import block_join, skew_join
+from reeltrack.warehouse.dimensions import stored_key
 
 # The values to keep, None standing for null, or a function from the column to a condition.
 Slicer = Collection | Callable[[Column], Column]
 
 GROUP_PREFIX = "by:"
+NETWORK_NAME_KEYS = ("network_name", "network")
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class Branch:
     def holds(self, field: str) -> bool:
         return table_of(field) in (self.table, self.lookup)
 
+    def stored_keys(self, rows: DataFrame) -> tuple[str, str]:
+        """The two keys as they are in ``rows`` of the table and in its lookup. Old network tables go by name."""
+        return (self.key, self.lookup_key) if stored_key(self.key, rows) == self.key else NETWORK_NAME_KEYS
+
 
 TITLES = Branch("dim_content")
 FACT = Branch(schemas.FACT_TABLE, DATE_TABLE, "load_date", "calendar_date")
@@ -92,7 +98,7 @@ class Selection:
     slicers: Mapping[str, Slicer]
 
     def __post_init__(self):
-        for field in self._fields:
+        for field in self.fields:
             columns = self.model[table_of(field)].columns if table_of(field) in self.model else []
             if column_of(field) not in columns or _level_of(field) not in ("", *DATE_LEVELS):
                 raise ValueError(f"the model has no field {field}")
@@ -107,7 +113,7 @@ class Selection:
 
     def uses(self, branch: Branch) -> bool:
         """Whether any grouping or slicer is on a field of the branch."""
-        return any(map(branch.holds, self._fields))
+        return any(map(branch.holds, self.fields))
 
     def ignoring(self, ignored: Callable[[str], bool]) -> "Selection":
         """The same question without the groupings and slicers on the ``ignored`` fields."""
@@ -134,33 +140,39 @@ class Selection:
         if reduce:
             rows = reduce(rows, "content_id", *own_groups)
         values = [name for name in rows.columns if name not in own_groups]
+        has_many_per_title = home != TITLES and (bool(own_groups) or not reduce)
         for branch in others:
             described = self._described(branch)
             if branch == TITLES:
                 # Rows of unknown titles stay, as rows of a title of which nothing is known.
-                fields = [_working_name(field) for field in self._fields if branch.holds(field)]
+                fields = [_working_name(field) for field in self.fields if branch.holds(field)]
                 titles = described.select("content_id", *fields)
                 rows = self._passing(branch, skew_join(rows, titles, "content_id", "left"))
             else:
                 groups = [GROUP_PREFIX + name for name, field in self.by.items() if branch.holds(field)]
                 reached = self._passing(branch, described).select("content_id", *groups).distinct()
-                rows = skew_join(rows, reached, "content_id")
+                if groups and has_many_per_title:
+                    rows = block_join(reached, rows, "content_id")
+                else:
+                    rows = skew_join(rows, reached, "content_id")
+                has_many_per_title |= bool(groups)
         return rows.select(*values, *self.groups)
 
     @property
-    def _fields(self) -> list[str]:
+    def fields(self) -> list[str]:
         return list(dict.fromkeys([*self.by.values(), *self.slicers]))
 
     def _working_columns(self, table: str | None) -> list[Column]:
-        fields = (field for field in self._fields if table_of(field) == table)
+        fields = (field for field in self.fields if table_of(field) == table)
         return [_value_of(field).alias(_working_name(field)) for field in fields]
 
     def _described(self, branch: Branch) -> DataFrame:
         """A branch's table with a working column for each field in use. The lookup is joined only if needed."""
         rows = self.model[branch.table].select("*", *self._working_columns(branch.table))
         if described := self._working_columns(branch.lookup):
-            lookup = self.model[branch.lookup].select(F.col(branch.lookup_key).alias(branch.key), *described)
-            rows = skew_join(rows, lookup, branch.key, "left")
+            key, lookup_key = branch.stored_keys(rows)
+            lookup = self.model[branch.lookup].select(F.col(lookup_key).alias(key), *described)
+            rows = skew_join(rows, lookup, key, "left")
         return rows
 
     def _passing(self, branch: Branch, rows: DataFrame) -> DataFrame:

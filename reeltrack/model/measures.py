@@ -114,16 +114,20 @@ def value_before(column: str, today: Column) -> Column:
     return F.max_by(column, F.when(F.col("load_date") < today, F.col("load_date")))
 
 
+def daily_type_ranks(standings: DataFrame, titles: DataFrame) -> DataFrame:
+    """The fact rows of known titles with their ``type_rank`` on their day."""
+    typed = standings.join(titles.select("content_id", "type_display"), "content_id")
+    valued = typed.withColumn("popularity", F.zeroifnull("popularity"))
+    return rank_descending(valued, ["load_date", "type_display"], "popularity", "content_id", "type_rank")
+
+
 def type_ranks(standings: DataFrame, titles: DataFrame, today: Column) -> DataFrame:
     """Each title's rank among the titles of its ``type_display``, today and on its own previous fact day.
 
     ``standings`` are the fact rows of the ``comparison_days``. Unknown popularity counts as 0, ties share a rank,
     and a title without a previous row is taken to have been first.
     """
-    typed = standings.join(titles.select("content_id", "type_display"), "content_id")
-    valued = typed.withColumn("popularity", F.zeroifnull("popularity"))
-    ranked = rank_descending(valued, ["load_date", "type_display"], "popularity", "content_id", "type_rank")
-    return ranked.groupBy("content_id", "type_display").agg(
+    return daily_type_ranks(standings, titles).groupBy("content_id", "type_display").agg(
         value_today("type_rank", today).alias("rank_today"),
         F.coalesce(value_before("type_rank", today), F.lit(1)).alias("rank_yesterday"),
         (~value_today("is_leaver", today)).alias("is_listed"),

@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from reeltrack import schemas
 from reeltrack.functions.labels import flag_label
@@ -14,6 +15,8 @@ from reeltrack.warehouse.star import Star
 
 DATE_TABLE = "date_table"
 MODEL_TABLES = (*schemas.GOLD, DATE_TABLE)
+_FLAGS = ("is_new_joiner", "is_leaver")
+MODEL_FACT = StructType([*schemas.FACT, *(StructField(f"{flag}_display", schemas.STRING) for flag in _FLAGS)])
 
 # What the title pages show of the model's title table.
 TITLE_PAGE_COLUMNS = (
@@ -54,7 +57,6 @@ def model_table(star: Star, name: str, wanted: Collection[str] | None = None) ->
 
 def _calculations(star: Star, name: str) -> list[Callable[[DataFrame], DataFrame]]:
     """The steps that add a table's calculated columns. None builds on another, so any can be left out."""
-    flags = ("is_new_joiner", "is_leaver")
     steps = {
         "dim_content": [
             lambda rows: columns.attach(rows, columns.genre_lists(star), columns.sub_genre_lists(star)),
@@ -69,7 +71,7 @@ def _calculations(star: Star, name: str) -> list[Callable[[DataFrame], DataFrame
             lambda rows: rows.withColumns(columns.credit_labels()).drop("role_type", "character_names")
         ],
         schemas.FACT_TABLE: [
-            lambda rows: rows.withColumns({f"{flag}_display": flag_label(F.col(flag)) for flag in flags})
+            lambda rows: rows.withColumns({f"{flag}_display": flag_label(F.col(flag)) for flag in _FLAGS})
         ],
     }
     return steps.get(name, [])

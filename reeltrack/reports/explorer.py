@@ -1,16 +1,23 @@
 """Free-form questions to the report model."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import datetime as dt
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrack.model.explorer import FORMATTED, MEASURES, columns_needed, evaluate
+from reeltrack import schemas
+from reeltrack.model.explorer import FORMATTED, MEASURES, columns_needed, evaluate, sources_of
 from reeltrack.model.filters import Slicer
-from reeltrack.model.tables import DATE_TABLE, model_table
+from reeltrack.model.tables import DATE_TABLE, MODEL_FACT, model_table
+from reeltrack.session import side_by_side
 from reeltrack.sources import files
-from reeltrack.sources.scratch import new_folder
-from reeltrack.sources.tables import replace_tables
-from reeltrack.warehouse.star import open_star
+from reeltrack.sources.scratch import Scratch, checkpoint
+from reeltrack.sources.tables import read_days, stored_days
+from reeltrack.warehouse.star import StoredStar, open_star
+
+# Takes the model's tables and the days of its fact.
+Question = Callable[[Mapping[str, DataFrame], Sequence[dt.date]], DataFrame]
 
 
 def measure_explorer(
@@ -22,23 +29,40 @@ def measure_explorer(
 ) -> DataFrame:
     """Any of the report's measures, grouped by and sliced on any ``table.column`` fields of the model."""
     fields = [*(by.values() if isinstance(by, Mapping) else by), *(slicers or ())]
-    return evaluate(open_model(spark, folder, fields), measures, by, slicers)
+    return _ask(spark, folder, measures, fields, partial(evaluate, names=measures, by=by, slicers=slicers))
 
 
 def title_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every measure for every title, formats included: the figures of all detail pages at once."""
-    model = open_model(spark, folder, ["dim_content.title"])
-    figures = evaluate(model, [*MEASURES, *FORMATTED], ["dim_content.content_id"])
-    return model["dim_content"].select("content_id", "title", "type_display").join(figures, "content_id")
+    names = [*MEASURES, *FORMATTED]
+
+    def scorecard(model: Mapping[str, DataFrame], days: Sequence[dt.date]) -> DataFrame:
+        figures = evaluate(model, days, names, ["dim_content.content_id"])
+        return model["dim_content"].select("content_id", "title", "type_display").join(figures, "content_id")
 
+    return _ask(spark, folder, names, ["dim_content.title"], scorecard)
 
-def open_model(spark: SparkSession, folder: str, fields: Iterable[str] = ()) -> dict[str, DataFrame]:
-    """The tables that it takes to evaluate measures with groupings and slicers on ``fields``.
 
-    ``folder`` is best a stored model. From a gold or staging folder, just the columns needed are worked out first.
+def _ask(
+    spark: SparkSession, folder: str, names: Sequence[str], fields: Iterable[str], question: Question
+) -> DataFrame:
+    """Open just the tables that the named measures and the ``fields`` need.
+
+    A stored model or a gold folder is read in place. What has to be derived, and is needed by several aggregates, is
+    kept in scratch space for the length of the question: the titles of a gold folder, or everything from staging.
     """
-    needed = columns_needed(fields)
+    needed = columns_needed(names, fields)
     if files.exists(spark, files.child(folder, DATE_TABLE)):
-        return {name: spark.read.parquet(files.child(folder, name)) for name in needed}
+        fact = files.child(folder, schemas.FACT_TABLE)
+        model = {name: spark.read.parquet(files.child(folder, name)) for name in needed if name != schemas.FACT_TABLE}
+        if schemas.FACT_TABLE in needed:
+            model[schemas.FACT_TABLE] = read_days(spark, fact, MODEL_FACT)
+        return question(model, stored_days(spark, fact))
     star = open_star(spark, folder)
-    return replace_tables(spark, new_folder(spark, "model"), needed, lambda name: model_table(star, name, needed[name]))
+    model = {name: model_table(star, name, columns) for name, columns in needed.items()}
+    if len(sources_of(names)) == 1:
+        return question(model, star.days)
+    derived = ["dim_content"] if isinstance(star, StoredStar) else list(model)
+    with Scratch(spark) as scratch:
+        model.update(zip(derived, side_by_side(spark, *(partial(scratch.store, model[name]) for name in derived))))
+        return checkpoint(question(model, star.days))
