@@ -81,7 +81,7 @@ def _build(snapshots: DataFrame, day_sizes: dict[dt.date, int], gold_dir: str) -
     fact, days = StoredFact(snapshots.sparkSession, gold_dir), list(day_sizes)
     if not days:
         log.warning("no snapshot row has a valid load_date, so the fact stays as it is")
-    fact.replace(fact.continued_with(_ranked(snapshots, day_sizes), days), one_day=len(days) == 1)
+    fact.replace(fact.continued_with(_ranked(snapshots, day_sizes), days), by_day=len(days) == 1)
     return fact.read(days)
 
 

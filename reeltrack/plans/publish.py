@@ -1,6 +1,6 @@
 """Handing the gold layer to its readers: tables by name in the catalog, and the stored report model."""
 
-import zlib
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,9 @@ from reeltrack.plans.star_schema import write_star
 from reeltrack.session import side_by_side
 from reeltrack.sources import catalog, files
 from reeltrack.sources.scratch import new_folder
-from reeltrack.sources.tables import DAY, replace_tables
+from reeltrack.sources.tables import DAY, day_folder, replace_days, replace_tables
+from reeltrack.warehouse.listings import on_days
+from reeltrack.warehouse.merging import existing_merged_table
 from reeltrack.warehouse.star import StoredStar, open_star
 
 
@@ -24,13 +26,14 @@ def register_gold(spark: SparkSession, gold_dir: str, database: str | None = Non
 
     Returns the database. By default its name is derived from the folder, so that two lakes never share one.
     """
-    database = database or f"reeltrack_{zlib.crc32(files.qualified(spark, gold_dir).encode()):08x}"
     star = StoredStar(spark, gold_dir)
-    catalog.create_database(spark, database, gold_dir)
+    database = catalog.create_database(spark, database, gold_dir)
     for name in schemas.GOLD:
         path = files.child(gold_dir, name)
         if name == schemas.FACT_TABLE:
             catalog.register_table(spark, database, name, path, schemas.FACT, DAY)
+        elif merged := existing_merged_table(spark, gold_dir, name):
+            catalog.register_view(spark, database, name, path, merged.view_text())
         else:
             catalog.register_table(spark, database, name, path, star.table(name).schema)
     return database
@@ -51,12 +54,35 @@ def publish_gold(spark: SparkSession, gold_dir: str, database: str | None = None
 def refresh_report_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Store the gold tables under report names, with calculated columns and dates, and return the title page.
 
-    If ``folder`` holds staging tables and snapshots instead, their gold layer is built first.
+    If ``folder`` holds staging tables and snapshots instead, their gold layer is built first. The fact stays
+    partitioned by day, and only the days that have changed since the last refresh are written.
     """
     star = open_star(spark, folder)
     if not isinstance(star, StoredStar):
         gold = new_folder(spark, "gold")
         side_by_side(spark, *(partial(job, spark, folder, gold) for job in (fact_popularity_backfill, write_star)))
         star = StoredStar(spark, gold)
-    model = replace_tables(spark, model_dir or new_folder(spark, "model"), MODEL_TABLES, partial(model_table, star))
+    model_dir = model_dir or new_folder(spark, "model")
+    others = [name for name in MODEL_TABLES if name != schemas.FACT_TABLE]
+    replace_others = partial(replace_tables, spark, model_dir, others, partial(model_table, star))
+    model, _ = side_by_side(spark, replace_others, partial(_refresh_fact, star, model_dir))
     return model["dim_content"].select(*TITLE_PAGE_COLUMNS)
+
+
+def _refresh_fact(star: StoredStar, model_dir: str) -> None:
+    """Each day of the model carries a marker of the gold files behind it, whose names Spark never reuses."""
+    spark = star.spark
+    source, target = (files.child(folder, schemas.FACT_TABLE) for folder in (star.folder, model_dir))
+    markers = {}
+    for day in star.days:
+        names = " ".join(sorted(files.visible_names(spark, day_folder(source, day))))
+        markers[day] = f"_FROM_{hashlib.sha256(names.encode()).hexdigest()[:16]}"
+    rows = model_table(star, schemas.FACT_TABLE)
+    stored = {files.child(target, name) for name in files.visible_names(spark, target)}
+    if stored - {day_folder(target, day) for day in star.days}:
+        rows.limit(0).write.option("partitionOverwriteMode", "static").parquet(target, "overwrite", DAY)
+    stale = [day for day in star.days if not files.exists(spark, files.child(day_folder(target, day), markers[day]))]
+    if stale:
+        replace_days(rows.where(on_days(stale)), target, by_day=True)
+    for day in stale:
+        files.publish_text(spark, day_folder(target, day), markers[day], "")

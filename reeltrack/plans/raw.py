@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltrack.ingest import batches
 from reeltrack.ingest.lists import listed_ids, popularity_snapshot
 from reeltrack.plans.runs import TRIAL_RUN_START
-from reeltrack.sources import files
+from reeltrack.sources import catalog, files
 from reeltrack.sources.scratch import Scratch, new_folder
 from reeltrack.sources.tables import RAW_IDS_FOLDER, EmptyInputError, read_table, replace_table
 from reeltrack.sources.upsert import UpsertTable
@@ -47,18 +47,22 @@ def _replace_unless_empty(rows: DataFrame, raw_dir: str, name: str) -> DataFrame
 
 
 def converted_records(spark: SparkSession, output_dir: str) -> UpsertTable:
-    """The converter's output. ``read_keys`` gives single targets without scanning the others."""
+    """The converter's output. Files are sorted by target, so a filter on ``output_key`` skips most of them."""
     return UpsertTable(spark, files.child(output_dir, "records"), batches.CONVERTED, "output_key")
 
 
 def convert_json_batches(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None, json_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str | None = None,
+    json_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Convert batches of JSON records, inline or in files of ``json_dir``, to Parquet.
 
-    Each accepted batch replaces its target; other targets stay. Every batch's reply, with the reason if it was
-    rejected, goes to the ``replies`` table. Targets share bucketed files, since a folder for each would mean
-    millions of tiny files.
+    An accepted batch replaces its target unless that holds a later batch; other targets stay. Returns the records
+    written. Every batch's reply, with the reason if it was rejected, goes to the ``replies`` table. Targets share
+    files, since a folder for each would mean millions of tiny ones. SQL finds them in the view ``converted_records``.
     """
     output_dir = output_dir or new_folder(spark, "converted")
     requests = read_table(spark, landing_dir, "record_batches")
@@ -67,7 +71,10 @@ def convert_json_batches(
     records = converted_records(spark, output_dir)
     with Scratch(spark) as scratch:
         validated = scratch.store(batches.validate(requests))
-        records.merge(batches.surviving_records(validated))
+        written = records.merge(batches.surviving_records(validated), batches.unless_superseded)
         replies = replace_table(batches.replies(batches.outcomes(validated)), output_dir, "replies")
     log.info("rejected %d batches", replies.where(F.col("reason") != batches.ACCEPTED).count())
-    return records.read()
+    database = catalog.create_database(spark, database, output_dir)
+    catalog.register_view(spark, database, "converted_records", records.path, records.view_text())
+    log.info("registered converted_records in %s", database)
+    return written

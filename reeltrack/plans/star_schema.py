@@ -11,8 +11,9 @@ from reeltrack.sources.scratch import new_folder
 from reeltrack.sources.tables import Progress, read_table, replace_table, replace_tables
 from reeltrack.warehouse.bridges import BRIDGES, build_bridge
 from reeltrack.warehouse.dimensions import DIMENSIONS, build_dimension, stored_key
+from reeltrack.warehouse.merging import existing_merged_table, merge_rows, newest_with_first_seen, start_merging
 from reeltrack.warehouse.star import StagedStar
-from reeltrack.warehouse.versions import merged_titles, newest_with_first_seen, start_merging, title_versions
+from reeltrack.warehouse.versions import title_versions
 
 STAR_TABLES = (*DIMENSIONS, *BRIDGES)
 
@@ -26,8 +27,8 @@ def write_star(
 ) -> dict[str, DataFrame]:
     """Replace the named dimensions and then the named bridges.
 
-    All inputs are opened first, so a missing one fails the job before any gold table is touched. If the folder
-    keeps a merged title dimension, that gets the new titles too.
+    All inputs are opened first, so a missing one fails the job before any gold table is touched. Where the folder
+    keeps a table by merges, that gets the new rows too.
     """
     gold_dir = gold_dir or new_folder(spark, "gold")
     sources = {name: (DIMENSIONS | BRIDGES)[name].source for name in names}
@@ -43,9 +44,14 @@ def write_star(
     written = replace_tables(spark, gold_dir, dimensions, build, progress)
     if "dim_content" in written:
         title_ids = written["dim_content"].select("content_id")
-        if (merged := merged_titles(spark, gold_dir)).exists():
-            merged.merge(written["dim_content"], newest_with_first_seen)
-    return written | replace_tables(spark, gold_dir, bridges, build, progress)
+    written |= replace_tables(spark, gold_dir, bridges, build, progress)
+    for name, rows in written.items():
+        merged = existing_merged_table(spark, gold_dir, name)
+        if merged and name == "dim_content":
+            merged.merge(rows, newest_with_first_seen)
+        elif merged:
+            merge_rows(merged, rows, StagedStar(spark, staging_dir).titles())
+    return written
 
 
 def build_dims_and_bridges(spark: SparkSession, staging_dir: str, gold_dir: str | None = None) -> DataFrame:
@@ -124,7 +130,7 @@ def merge_titles(batch: DataFrame, gold_dir: str) -> DataFrame:
 
     Returns the stored table, with the ``action`` that this merge took on each title.
     """
-    titles = start_merging(batch.sparkSession, gold_dir)
+    titles = start_merging(batch.sparkSession, gold_dir, "dim_content")
     known = titles.read().select("content_id", F.lit("updated").alias("action"))
     titles.merge(batch, newest_with_first_seen)
     actions = batch.select("content_id").distinct().join(known, "content_id", "left").fillna("inserted", "action")

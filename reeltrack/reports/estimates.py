@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from reeltrack import schemas
+from reeltrack.functions.dates import leading_date
 from reeltrack.model.columns import attach
 from reeltrack.operators.joins import union_all
 from reeltrack.operators.totals import with_blank_row
@@ -11,7 +13,6 @@ from reeltrack.sources import files
 from reeltrack.sources.scratch import new_folder
 from reeltrack.sources.tables import read_table
 from reeltrack.sources.upsert import UpsertTable
-from reeltrack.warehouse.listings import typed_snapshots
 from reeltrack.warehouse.star import open_star
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
@@ -22,7 +23,8 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # How many tasks merge the frequent-item sketches of the scanning tasks.
 _MERGING_TASKS = 64
 
-DAY_SUMMARY = schemas.struct(load_date=schemas.DATE, row_count=schemas.LONG, titles=schemas.BINARY)
+# ``runs`` has the number of rows for the start of each of the day's runs.
+DAY_SUMMARY = schemas.struct(load_date=schemas.DATE, runs=MapType(schemas.STRING, schemas.LONG), titles=schemas.BINARY)
 _REACH_WINDOWS = (7, 28)
 _LONGEST_MONTH = 31
 
@@ -66,13 +68,26 @@ def approx_rolling_reach(spark: SparkSession, folder: str, summary_dir: str | No
     """About how many different titles were listed in the last 7 days, the last 28 days and ever, for every day.
 
     The days of the snapshots in ``folder`` are summarised into ``summary_dir``, beside the days already there, and
-    all windows are answered from the summaries. So a daily run has to read only its own snapshot.
+    all windows are answered from the summaries. So a daily run has to read only its own snapshot. A day's
+    second run adds to its first, and a run that is delivered again changes nothing.
     """
     path = files.child(summary_dir or new_folder(spark, "summaries"), "daily_reach")
-    summaries = UpsertTable(spark, path, DAY_SUMMARY, "load_date", buckets=1)
-    days = typed_snapshots(read_table(spark, folder, "stg_popularity")).groupBy("load_date")
-    summaries.merge(days.agg(F.count("*").alias("row_count"), _distinct_sketch("content_id").alias("titles")))
-    return _reach(summaries.read())
+    summaries = UpsertTable(spark, path, DAY_SUMMARY, "load_date")
+    runs = read_table(spark, folder, "stg_popularity").groupBy(F.col("load_date").alias("start"))
+    days = (
+        runs.agg(F.count("*").alias("rows"), _distinct_sketch("id").alias("titles"))
+        .groupBy(leading_date(F.col("start")).alias("load_date"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("start", "rows"))), F.hll_union_agg("titles"))
+    )
+    summaries.merge(days.where(F.isnotnull("load_date")).toDF(*DAY_SUMMARY.names), _united)
+    row_count = F.aggregate(F.map_values("runs"), F.lit(0).cast("long"), lambda total, rows: total + rows)
+    return _reach(summaries.read().select("load_date", row_count.alias("row_count"), "titles"))
+
+
+def _united(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    both = arrived.join(stored.toDF("load_date", "old_runs", "old_titles"), "load_date", "left")
+    runs = F.map_zip_with("runs", F.coalesce("old_runs", "runs"), lambda _, new, old: F.greatest(new, old))
+    return both.withColumns({"runs": runs, "titles": F.hll_union("titles", F.coalesce("old_titles", "titles"))})
 
 
 def _reach(summaries: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Names for stored tables in the session's catalog, so that reports can query them with SQL."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,9 +23,41 @@ def table(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(_identifier(database, name))
 
 
-def create_database(spark: SparkSession, database: str, folder: str) -> None:
-    location = _literal(files.qualified(spark, folder))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
+def create_database(spark: SparkSession, database: str | None, folder: str) -> str:
+    """Returns its name. By default that is derived from the folder, so that two lakes never share one."""
+    location = files.qualified(spark, folder)
+    database = database or f"reeltrack_{zlib.crc32(location.encode()):08x}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(location)}")
+    return database
+
+
+def _registered_folder(spark: SparkSession, target: str) -> str | None:
+    """The folder that a name was registered for: None if it is unused, and empty if somebody else made it."""
+    if not spark.catalog.tableExists(target):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {target}").collect()).get(_FOLDER_PROPERTY, "")
+
+
+def _is_taken(spark: SparkSession, target: str, location: str) -> bool:
+    folder = _registered_folder(spark, target)
+    if folder not in (None, location):
+        raise ValueError(f"{target} already names other data than {location}")
+    return folder is not None
+
+
+def databases_naming(spark: SparkSession, name: str, path: str) -> list[str]:
+    """The databases in which ``name`` is registered for this folder."""
+    location = files.qualified(spark, path)
+    databases = (database.name for database in spark.catalog.listDatabases())
+    return [database for database in databases if _registered_folder(spark, _identifier(database, name)) == location]
+
+
+def register_view(spark: SparkSession, database: str, name: str, path: str, query: str) -> None:
+    """Let a query stand for the data of a folder, in place of any table that was registered for it."""
+    target, location = _identifier(database, name), files.qualified(spark, path)
+    if _is_taken(spark, target, location) and spark.catalog.getTable(target).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {target}")
+    spark.sql(f"CREATE OR REPLACE VIEW {target} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(location)}) AS {query}")
 
 
 def register_table(
@@ -36,10 +70,7 @@ def register_table(
     """
     target = _identifier(database, name)
     location = files.qualified(spark, path)
-    if spark.catalog.tableExists(target):
-        properties = {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {target}").collect()}
-        if properties.get(_FOLDER_PROPERTY) != location:
-            raise ValueError(f"{database}.{name} already names other data than {path}")
+    if _is_taken(spark, target, location):
         spark.catalog.refreshTable(target)
         if set(spark.table(target).columns) != set(schema.names):
             # The table is external, so this drops its name and none of its files.

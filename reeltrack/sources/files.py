@@ -58,14 +58,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. An existing file is never replaced."""
-    system, target = hadoop_path(spark, child(folder, name))
-    if system.exists(target):
-        raise FileExistsError(child(folder, name))
-    _, draft = hadoop_path(spark, child(folder, f".{name}.draft"))
-    stream = system.create(draft, True)
+    draft = child(folder, f".{name}.draft")
+    system, location = hadoop_path(spark, draft)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, target):
-        raise OSError(f"could not publish {child(folder, name)}")
+    publish(spark, draft, child(folder, name))
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its real name, which must be unused."""
+    system, target = hadoop_path(spark, path)
+    if system.exists(target):
+        raise FileExistsError(path)
+    if not system.rename(hadoop_path(spark, draft)[1], target):
+        raise OSError(f"could not publish {path}")

@@ -111,11 +111,11 @@ def read_days(spark: SparkSession, path: str, schema: StructType, days: Iterable
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
-def replace_days(rows: DataFrame, path: str, one_day: bool = False) -> None:
+def replace_days(rows: DataFrame, path: str, by_day: bool = False) -> None:
     """Replace the days that occur in ``rows`` and keep all others.
 
-    Rebalancing gives a small day one file and spreads a large day over many tasks. The rows of just ``one_day``
-    can do without that shuffle.
+    Rebalancing gives a small day one file and spreads a large day over many tasks. Rows that already come
+    ``by_day``, or are all of one day, can do without that shuffle.
     """
-    writer = (rows if one_day else rows.hint("rebalance", DAY)).write.option("partitionOverwriteMode", "dynamic")
+    writer = (rows if by_day else rows.hint("rebalance", DAY)).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=DAY, compression="snappy")

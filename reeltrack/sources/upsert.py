@@ -1,146 +1,123 @@
-"""All-or-nothing upserts into a partitioned Parquet table.
+"""Upserts that write only what they change.
 
-Every partition has two slots. A merge overwrites the idle slot of the partitions that it touches, and then
-publishes a small commit file that names the live slots. Until then readers see the old table, and a merge that
-fails at any point leaves it as it was. A table has one writer at a time.
+A table is a Parquet folder with one partition per merge, and a key's rows are those of the last merge that names it.
+A merge is written under a hidden name and then renamed, so one that fails leaves the table as it was. A table has one
+writer at a time.
 """
 
-import bisect
-import datetime as dt
-import itertools
-import json
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltrack import schemas
+from reeltrack.operators.joins import union_all
 from reeltrack.sources import files
 from reeltrack.sources.scratch import Scratch
 from reeltrack.sources.tables import small_table
 
-# Takes the stored rows of the touched partitions and the changes; gives those partitions' new rows. It must not
-# drop a key altogether, since a partition without rows wouldn't be written.
+# Takes the stored rows of the changed keys and the changes, and gives the new rows of those keys. A key that it
+# leaves out stays as it is.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_COMMITS = "_commits"
-_SLOTS = "_slots"
-
-
-@dataclass
-class _Commit:
-    buckets: int | None
-    number: int = 0
-    batch_id: int | None = None
-    live_slots: dict[str, int] = field(default_factory=dict)
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:012d}.json"
+# The marker of a merge that holds the whole table.
+_COMPACTED = "_COMPACTED"
 
 
 class UpsertTable:
-    """A table split into ``buckets`` by the hash of its ``key``. The first merge fixes their number.
-
-    By default a date key has one partition per day, and any other key one bucket per core of the cluster.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, *keys: str):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
-        self.key = key
-        by_day = buckets is None and schema[key].dataType == schemas.DATE
-        self._initial_buckets = None if by_day else buckets or spark.sparkContext.defaultParallelism
+        self.keys = keys
 
     def exists(self) -> bool:
-        """Whether any merge has been committed."""
-        return self._last_commit().number > 0
+        return self._last_merge() > 0
 
-    def read(self) -> DataFrame:
-        """The table as last committed. The result stays readable during the next merge, but no longer."""
-        commit = self._last_commit()
-        return self._read_parts(commit, commit.live_slots)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now, or its rows whose keys meet a condition. Later merges don't change the result."""
+        merges = self._live_merges()
+        rows = self._rows(merges) if where is None else self._rows(merges).where(where)
+        if len(merges) <= 1:
+            return rows.where(F.isnull("_removed")).select(*self.schema.names)
+        return self.spark.sql(self._current_rows("{rows}", merges.start), rows=rows)
 
-    def read_keys(self, values: Iterable) -> DataFrame:
-        """The rows of a few keys, reading only the partitions that can hold them."""
-        values = list(values)
-        commit = self._last_commit()
-        keys = small_table(self.spark, [(value,) for value in values], StructType([self.schema[self.key]]))
-        return self._read_parts(commit, self._parts_of(keys, commit)).where(F.col(self.key).isin(values))
+    def view_text(self) -> str:
+        """The same as SQL over the folder. A view of it also shows all later merges."""
+        location = files.qualified(self.spark, self.path).replace("`", "``")
+        return self._current_rows(f"parquet.`{location}`", self._live_merges().start)
 
-    def days(self) -> list[dt.date]:
-        """The days of a table that has one partition per day."""
-        return sorted(dt.date(1970, 1, 1) + dt.timedelta(int(part)) for part in self._last_commit().live_slots)
-
-    def merge(self, changes: DataFrame, combine: Combine | None = None, batch_id: int | None = None) -> None:
-        """Apply ``changes``. Without ``combine`` they replace the stored rows that have the same key.
+    def merge(self, changes: DataFrame, combine: Combine | None = None, batch_id: int | None = None) -> DataFrame:
+        """Apply ``changes``, and return the rows written. Without ``combine`` they replace the rows with their keys.
 
         A stream passes its ``batch_id``, so that a batch replayed after a restart is not applied again.
         """
-        commit = self._last_commit()
-        if batch_id is not None and batch_id == commit.batch_id:
-            return
-        with Scratch(self.spark) as scratch:
-            changes = scratch.store(changes)
-            slots = {part: 1 - commit.live_slots.get(part, 1) for part in self._parts_of(changes, commit)}
-            if not slots:
-                return
-            self._write((combine or self._replace)(self._read_parts(commit, slots), changes), commit, slots)
-        following = _Commit(
-            buckets=commit.buckets,
-            number=commit.number + 1,
-            batch_id=commit.batch_id if batch_id is None else batch_id,
-            live_slots=commit.live_slots | slots,
-        )
-        commits = files.child(self.path, _COMMITS)
-        files.publish_text(self.spark, commits, _commit_name(following.number), json.dumps(asdict(following)))
-
-    def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes.select(self.key).distinct(), self.key, "anti").unionByName(changes)
-
-    def _last_commit(self) -> _Commit:
-        """Commits are numbered without gaps, so the last is found by bisection, however many a stream has left."""
-        folder = files.child(self.path, _COMMITS)
-
-        def is_unused(number: int) -> bool:
-            return not files.exists(self.spark, files.child(folder, _commit_name(number)))
-
-        beyond = next(2**power for power in itertools.count() if is_unused(2**power))
-        number = bisect.bisect_left(range(1, beyond), True, key=is_unused)
-        if number == 0:
-            return _Commit(self._initial_buckets)
-        return _Commit(**json.loads(files.read_text(self.spark, files.child(folder, _commit_name(number)))))
-
-    def _part(self, commit: _Commit) -> Column:
-        if commit.buckets is None:
-            return F.unix_date(self.key)
-        return F.pmod(F.xxhash64(self.key), F.lit(commit.buckets)).cast("int")
-
-    def _parts_of(self, rows: DataFrame, commit: _Commit) -> list[str]:
-        """At most one value per bucket or calendar day."""
-        return [str(part) for (part,) in rows.select(self._part(commit)).distinct().collect()]
-
-    def _read_parts(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
-        folders = [
-            files.child(self.path, _SLOTS, f"part={part}", f"slot={commit.live_slots[part]}")
-            for part in parts
-            if part in commit.live_slots
-        ]
-        if not folders:
+        marker, last = None if batch_id is None else f"_BATCH_{batch_id}", self._last_merge()
+        if marker and files.exists(self.spark, files.child(self._folder(self._before_compactions(last)), marker)):
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, commit: _Commit, slots: dict[str, int]) -> None:
-        in_second_slot = [int(part) for part, slot in slots.items() if slot == 1]
-        (
-            rows.select(*self.schema.names, self._part(commit).alias("part"))
-            .hint("rebalance", "part")
-            .withColumn("slot", F.col("part").isin(in_second_slot).cast("int"))
-            .sortWithinPartitions("part", "slot", self.key)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part", "slot")
-            .parquet(files.child(self.path, _SLOTS), mode="overwrite", compression="snappy")
-        )
+        if combine is None or not last:
+            return self._append(combine(self.read(), changes) if combine else changes, marker)
+        with Scratch(self.spark) as scratch:
+            seen, first_key = Observation(), F.col(self.keys[0])
+            ends = F.min(first_key).alias("low"), F.max(first_key).alias("high")
+            changes = scratch.store(changes.observe(seen, *ends))
+            # Parquet skips the row groups outside this range, which for a table of days are nearly all.
+            stored = self.read(first_key.between(seen.get["low"], seen.get["high"]) | first_key.isNull())
+            return self._append(combine(self._joined(stored, changes, "semi"), changes), marker)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Give each of the ``keys`` exactly those of the ``rows`` that have it, which may be none."""
+        emptied = self._joined(keys, rows, "anti").withColumn("_removed", F.lit(True))
+        self._append(union_all([self._joined(rows, keys, "semi"), emptied]))
+
+    def compact(self) -> DataFrame:
+        """Write the whole table as one merge, which makes reading a plain scan. Earlier merges are then unused."""
+        return self._append(self.read(), _COMPACTED)
+
+    def _current_rows(self, source: str, first_merge: int) -> str:
+        keys = ", ".join(self.keys)
+        return f"""
+            SELECT {", ".join(self.schema.names)}
+            FROM (SELECT * FROM {source} WHERE merge >= {first_merge} AND _removed IS NULL) AS stored
+            ANTI JOIN (
+                SELECT {keys}, max(merge) AS last FROM {source} WHERE merge > {first_merge} GROUP BY {keys}
+            ) AS later
+            ON {" AND ".join(f"stored.{key} <=> later.{key}" for key in self.keys)} AND stored.merge < later.last
+        """
+
+    def _joined(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """Inside a struct, null keys equal each other."""
+        key = F.struct(*self.keys).alias("_key")
+        return rows.select("*", key).join(others.select(key).distinct(), "_key", how).drop("_key")
+
+    def _append(self, rows: DataFrame, marker: str | None = None) -> DataFrame:
+        number, draft = self._last_merge() + 1, files.child(self.path, "_draft")
+        removed = F.col("_removed") if "_removed" in rows.columns else F.lit(None).cast("boolean").alias("_removed")
+        in_order = rows.select(*self.schema.names, removed).sortWithinPartitions(*self.keys)
+        in_order.write.parquet(draft, mode="overwrite", compression="snappy")
+        if marker:
+            files.publish_text(self.spark, draft, marker, "")
+        files.publish(self.spark, draft, self._folder(number))
+        return self._rows([number]).select(*self.schema.names)
+
+    def _folder(self, number: int) -> str:
+        return files.child(self.path, f"merge={number}")
+
+    def _last_merge(self) -> int:
+        return max((int(name.removeprefix("merge=")) for name in files.visible_names(self.spark, self.path)), default=0)
+
+    def _is_compaction(self, number: int) -> bool:
+        return files.exists(self.spark, files.child(self._folder(number), _COMPACTED))
+
+    def _before_compactions(self, number: int) -> int:
+        return next(earlier for earlier in range(number, -1, -1) if not self._is_compaction(earlier))
+
+    def _live_merges(self) -> range:
+        last = self._last_merge()
+        return range(next(filter(self._is_compaction, range(last, 1, -1)), 1), last + 1)
+
+    def _rows(self, merges: Sequence[int]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_removed", "boolean").add("merge", "integer")
+        if not merges:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, merges))

@@ -12,9 +12,10 @@ from reeltrack.sources.scratch import new_folder
 from reeltrack.sources.upsert import UpsertTable
 from reeltrack.streaming.inbox import arrivals, follow
 from reeltrack.warehouse.fact import StoredFact
-from reeltrack.warehouse.listings import LISTING_COLUMNS, rows_per_day, typed_snapshots
+from reeltrack.warehouse.listings import LISTING_COLUMNS, on_days, rows_per_day, typed_snapshots
 
 LISTINGS_SEEN = struct(load_date=DATE, content_id=STRING, popularity=POPULARITY, rows_seen=LONG)
+_LISTING_KEY = ("load_date", "content_id")
 DAILY_STATS = struct(
     load_date=DATE,
     rows_seen=LONG,
@@ -44,8 +45,8 @@ def _fold(rows: DataFrame) -> DataFrame:
 def _absorb(listings: UpsertTable, snapshots: DataFrame, batch_id: int) -> list[dt.date]:
     """Merge a batch into the listings seen so far, and return its days.
 
-    No day is ever closed, so as stream state the listings would grow without end. In a table partitioned by day,
-    a batch touches only its own days.
+    No day is ever closed, so as stream state the listings would grow without end. In a table, a batch reads
+    only its own days and writes only its own listings.
     """
     arrived = typed_snapshots(snapshots).withColumn("rows_seen", F.lit(1))
     listings.merge(arrived, lambda stored, new: _fold(stored.unionByName(new)), batch_id)
@@ -62,13 +63,14 @@ def stream_fact_popularity(
     """Keep the popularity fact current: each batch restates its own days and the rest of their unbroken runs."""
     gold_dir = gold_dir or new_folder(spark, "gold")
     fact = StoredFact(spark, gold_dir)
-    listings = UpsertTable(spark, files.child(gold_dir, "streamed_listings"), LISTINGS_SEEN, "load_date")
+    listings = UpsertTable(spark, files.child(gold_dir, "streamed_listings"), LISTINGS_SEEN, *_LISTING_KEY)
+    known_days = set(listings.read().agg(F.collect_set("load_date")).first()[0] if listings.exists() else ())
 
     def apply(snapshots: DataFrame, batch_id: int) -> None:
         # A stop in the instant when Spark swaps a day's folder can lose that day, so it is built again.
-        days = {*_absorb(listings, snapshots, batch_id), *set(listings.days()).difference(fact.days())}
+        days = {*_absorb(listings, snapshots, batch_id), *known_days.difference(fact.days())}
         if days:
-            ranked = fact.reranked_with(listings.read_keys(days).select(*LISTING_COLUMNS), days)
+            ranked = fact.reranked_with(listings.read(on_days(days)).select(*LISTING_COLUMNS), days)
             fact.replace(fact.restated_with(ranked, days))
 
     follow(arrivals(spark, inbox, "stg_popularity", files_per_batch), listings, apply, every)
@@ -84,11 +86,11 @@ def stream_daily_list_stats(
 ) -> DataFrame:
     """Keep running totals of each day's list. A repeated id counts once, with its greatest popularity."""
     output_dir = output_dir or new_folder(spark, "stats")
-    listings = UpsertTable(spark, files.child(output_dir, "daily_list_titles"), LISTINGS_SEEN, "load_date")
-    stats = UpsertTable(spark, files.child(output_dir, "daily_list_stats"), DAILY_STATS, "load_date", buckets=1)
+    listings = UpsertTable(spark, files.child(output_dir, "daily_list_titles"), LISTINGS_SEEN, *_LISTING_KEY)
+    stats = UpsertTable(spark, files.child(output_dir, "daily_list_stats"), DAILY_STATS, "load_date")
 
     def apply(snapshots: DataFrame, batch_id: int) -> None:
-        days = listings.read_keys(_absorb(listings, snapshots, batch_id)).groupBy("load_date")
+        days = listings.read(on_days(_absorb(listings, snapshots, batch_id))).groupBy("load_date")
         stats.merge(
             days.agg(
                 F.sum("rows_seen").alias("rows_seen"),

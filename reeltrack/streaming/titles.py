@@ -9,12 +9,12 @@ from reeltrack.ingest.responses import answers
 from reeltrack.operators.joins import skew_join, union_all
 from reeltrack.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, struct
 from reeltrack.sources import files
-from reeltrack.sources.scratch import new_folder
+from reeltrack.sources.scratch import checkpoint, new_folder
 from reeltrack.sources.tables import read_table
 from reeltrack.sources.upsert import UpsertTable
 from reeltrack.streaming.inbox import arrivals, follow
 from reeltrack.warehouse.dimensions import build_dimension
-from reeltrack.warehouse.versions import start_merging
+from reeltrack.warehouse.merging import start_merging
 
 # What each source contributes to an enriched title, and the payload field that it comes from.
 _CONTRIBUTIONS = {
@@ -43,7 +43,7 @@ def stream_dim_content(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Upsert arriving ``content_detail`` rows into the title dimension. An older row never replaces a newer one."""
-    titles = start_merging(spark, gold_dir or new_folder(spark, "gold"))
+    titles = start_merging(spark, gold_dir or new_folder(spark, "gold"), "dim_content")
 
     def apply(details: DataFrame, batch_id: int) -> None:
         titles.merge(details, lambda stored, new: build_dimension("dim_content", stored.unionByName(new)), batch_id)
@@ -63,7 +63,7 @@ def stream_enrich_detail(
     """Enrich the titles waiting in ``ids_dir`` (default: the inbox) as responses land, whichever source is first."""
     output_dir = output_dir or new_folder(spark, "enriched")
     ids = read_table(spark, ids_dir or inbox, "content_ids").where(has_required_fields())
-    waiting = ids.select(F.col("id").alias("content_id"), "ext_id").distinct()
+    waiting = checkpoint(ids.select(F.col("id").alias("content_id"), "ext_id").distinct())
     table = UpsertTable(spark, files.child(output_dir, "enriched_titles"), ENRICHED, "content_id")
 
     def apply(responses: DataFrame, batch_id: int) -> None:

@@ -114,6 +114,6 @@ class StoredFact:
         """The ranked listings of ``days``, with the typed snapshot rows in ``arrivals`` added to the stored ones."""
         return rank_listings(merge_listings(self.ranks(days).drop("rank").unionByName(arrivals)))
 
-    def replace(self, rows: DataFrame, one_day: bool = False) -> None:
+    def replace(self, rows: DataFrame, by_day: bool = False) -> None:
         """Replace the days that occur in ``rows``."""
-        tables.replace_days(rows, self.path, one_day)
+        tables.replace_days(rows, self.path, by_day)

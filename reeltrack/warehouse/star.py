@@ -25,14 +25,14 @@ from reeltrack.warehouse.listings import (
     typed_snapshots,
     with_rank_change,
 )
-from reeltrack.warehouse.versions import MERGED_TITLES, merged_titles
+from reeltrack.warehouse.merging import MERGED_SUFFIX, existing_merged_table
 
 Days = Collection[dt.date]
 
 
 def open_star(spark: SparkSession, folder: str) -> "Star":
     """The star schema of a gold folder, or the one that a folder of staging tables and snapshots would give."""
-    gold_tables = ("dim_content", MERGED_TITLES, schemas.FACT_TABLE)
+    gold_tables = ("dim_content", "dim_content" + MERGED_SUFFIX, schemas.FACT_TABLE)
     is_gold = any(files.exists(spark, files.child(folder, name)) for name in gold_tables)
     return StoredStar(spark, folder) if is_gold else StagedStar(spark, folder)
 
@@ -116,8 +116,8 @@ class StoredStar(Star):
     def table(self, name: str) -> DataFrame:
         if name == schemas.FACT_TABLE:
             return self._fact.read()
-        if name == "dim_content" and (merged := merged_titles(self.spark, self.folder)).exists():
-            return merged.read()
+        if name not in self._opened and (merged := existing_merged_table(self.spark, self.folder, name)):
+            self._opened[name] = merged.read()
         return self._read(name)
 
     def dimension(self, name: str, *columns: str) -> DataFrame:

@@ -1,41 +1,17 @@
-"""Titles over time: merging a run into the stored dimension, and keeping earlier versions."""
+"""Titles over time: their versions, and the version that was known on a day."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltrack import schemas
 from reeltrack.operators.dedup import one_row_per_key
+from reeltrack.operators.joins import union_all
 from reeltrack.operators.ranking import has_only_small_groups, with_neighbour
-from reeltrack.sources import files
-from reeltrack.sources.tables import find_table, read_table
-from reeltrack.sources.upsert import UpsertTable
 
-MERGED_TITLES = "dim_content_merged"
 TRACKED_COLUMNS = ("status", "average_rating", "budget", "revenue")
 
 
-def merged_titles(spark: SparkSession, gold_dir: str) -> UpsertTable:
-    """The title dimension that is kept up by merges. Where a gold folder has one, reports prefer it."""
-    return UpsertTable(spark, files.child(gold_dir, MERGED_TITLES), schemas.GOLD["dim_content"], "content_id")
-
-
-def start_merging(spark: SparkSession, gold_dir: str) -> UpsertTable:
-    """The merged title dimension, which begins with the titles of the last rebuild if the folder has had one."""
-    merged = merged_titles(spark, gold_dir)
-    if not merged.exists() and find_table(spark, gold_dir, "dim_content"):
-        merged.merge(read_table(spark, gold_dir, "dim_content"))
-    return merged
-
-
-def newest_with_first_seen(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each title's newest row, nulls and all, but with the ``created_at`` of its oldest."""
-    first_seen = F.min("created_at").alias("first_seen")
-    newest = one_row_per_key(stored.unionByName(arrivals), ["content_id"], "updated_at", also=[first_seen])
-    return newest.withColumn("created_at", F.col("first_seen")).drop("first_seen")
-
-
 def title_versions(details: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """One row per period in which a title's ``tracked`` values stayed the same; ``valid_to`` is exclusive."""
     small_groups = has_only_small_groups(details, "content_id")
@@ -55,3 +31,17 @@ def title_versions(details: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS)
         F.col("neighbour").alias("valid_to"),
         F.isnull("neighbour").alias("is_current"),
     )
+
+
+def with_version_of_the_day(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each fact row its title's last version that began on or before its day, and a ``version_state``.
+
+    Only a day's last version can be chosen, so a title has at most two rows per calendar day in the window.
+    """
+    version = F.max(F.struct("version_no", *TRACKED_COLUMNS)).alias("version")
+    daily = versions.groupBy("content_id", F.to_date("valid_from").alias("load_date")).agg(version)
+    title = Window.partitionBy("content_id")
+    known = F.last("version", ignorenulls=True).over(title.orderBy("load_date"))
+    state = F.when(known.isNotNull(), "found").when(F.count("version").over(title) > 0, "not_yet_known")
+    timeline = union_all([rows, daily]).withColumns({"version_state": state.otherwise("unknown"), "known": known})
+    return timeline.where(F.isnull("version")).select(*rows.columns, "version_state", "known.*")

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 
 from reeltrack.model.filters import BRANCHES, EPISODES, FACT, NETWORKS, TITLES, Branch
@@ -53,7 +55,8 @@ class Report:
 
 
 def _read(path: Path) -> list[dict]:
-    return pq.read_table(path).to_pylist()
+    days = ds.partitioning(pa.schema({"load_date": pa.date32()}), flavor="hive") if path.name == FACT.table else None
+    return pq.read_table(path, partitioning=days).to_pylist()
 
 
 def _title(row: dict, branch: Branch) -> str:

@@ -63,3 +63,11 @@ def test_top_people(spark, folder, share, error):
     for person, estimate, reported_total in found:
         assert counts[person] >= (share - error) * total
         assert (estimate, reported_total) == (pytest.approx(counts[person], abs=error * total), total)
+
+
+def test_a_second_run_adds_to_its_day_once(spark, tmp_path):
+    morning, evening = snapshot(1, a=1, b=1, c=1, d=1, e=1), snapshot(1, hour=18, a=1, f=1)
+    for run in (morning, evening, morning):
+        raw = write_tables(tmp_path / "raw", stg_popularity=run)
+        reach = estimates.approx_rolling_reach(spark, raw, str(tmp_path / "summaries"))
+    assert_rows(reach, [(day(1), 7, 6, 6, 6)])

@@ -2,19 +2,23 @@
 
 import datetime as dt
 import itertools
+import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reeltrack.definitions import definition, with_definitions
 from reeltrack.model.explorer import MEASURES
+from reeltrack.model.filters import EPISODES
 from reeltrack.model.terms import in_report_order
 from reeltrack.plans import popularity, publish, star_schema
 from reeltrack.reports import cards, kpis, series, today, trends
 from reeltrack.reports.explorer import measure_explorer, title_scorecard
 from reeltrack.session import side_by_side
 from tests import brute_force
+from tests.building import data_files, snapshot, table, write_tables
 from tests.comparing import assert_rows, assert_same, run_sql, sorted_rows
 
 
@@ -176,12 +180,19 @@ def test_every_cell_equals_working_it_out_by_itself(explore, model, by, slicers)
     report = brute_force.Report(model)
     found = {row[: len(by)]: row[len(by) :] for row in explore(brute_force.MEASURES, by, slicers).collect()}
     assert found
+
+    def title_level(group: tuple) -> tuple:
+        return tuple(value for field, value in zip(by, group) if not EPISODES.holds(field))
+
+    # A season that a group doesn't have makes no row, but the group's title figures must then stand in another.
+    shown_for_titles = {(title_level(group), *figures[:-1]) for group, figures in found.items()}
     for group in itertools.product(*map(report.values, by)):
         *by_title, runtime = report.cell(slicers | {field: [value] for field, value in zip(by, group)})
         if group in found:
             assert found[group] == (*by_title, runtime), group
         else:
-            assert runtime is None and ("dim_season.season_no" in by or by_title == [None] * 4), group
+            assert runtime is None, group
+            assert by_title == [None] * 4 or (title_level(group), *by_title) in shown_for_titles, group
 
 
 def test_a_selection_of_nothing_has_zero_counters_and_no_sums(explore):
@@ -202,3 +213,26 @@ def test_a_selection_of_nothing_has_zero_counters_and_no_sums(explore):
 def test_questions_that_the_model_cannot_answer_are_refused(explore, question):
     with pytest.raises(ValueError):
         explore(**question)
+
+
+def test_a_refresh_writes_only_new_days_and_today_reads_only_its_own(spark, empty, tmp_path, capsys):
+    gold, model = str(tmp_path / "gold"), str(tmp_path / "model")
+    star_schema.write_star(spark, empty, gold)
+    popularity.backfill(table(spark, "stg_popularity", snapshot(1, a=1)), gold)
+    publish.refresh_report_model(spark, gold, model)
+    first_day = data_files(f"{model}/fact_popularity")
+
+    popularity.build_latest_day(spark, write_tables(tmp_path / "raw", stg_popularity=snapshot(2, a=5)), gold)
+    publish.refresh_report_model(spark, gold, model)
+    assert first_day < data_files(f"{model}/fact_popularity")
+    figures = measure_explorer(spark, model, ["popularity_today"], [])
+    figures.explain("formatted")
+    assert re.search(r"PartitionFilters: .*= 2024-01-02", capsys.readouterr().out)
+    assert_rows(figures, [(5,)])
+
+
+def test_a_simple_question_to_a_gold_folder_writes_nothing(spark, gold, sql):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = data_files(shared)
+    assert_rows(measure_explorer(spark, gold, ["total_content"], []), sql("SELECT count(*) FROM titles"))
+    assert data_files(shared) == before
