@@ -10,20 +10,20 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrack.learning import genres, revenue, tomorrow
 from reeltrack.model.terms import in_report_order
-from reeltrack.plans import daily, landing, popularity, publish, raw, staging, star_schema
+from reeltrack.plans import daily, incremental, landing, popularity, publish, raw, recovery, staging, star_schema
 from reeltrack.reports import calendars, cards, estimates, explorer, kpis, people, quality, series, today, trends
 from reeltrack.session import build_session, size_shuffles
 from reeltrack.sources import files
 from reeltrack.streaming import snapshots, titles
 
 _MODULES = (
-    *(daily, landing, raw, staging, star_schema, popularity, publish),
+    *(daily, landing, raw, staging, recovery, star_schema, incremental, popularity, publish),
     *(snapshots, titles),
     *(today, kpis, cards, series, trends, calendars, people, estimates, explorer, quality),
     *(tomorrow, revenue, genres),
@@ -32,6 +32,7 @@ _MODULES = (
 # How an argument of each parameter type is read. Parameters of other types are for Python callers only.
 _ARGUMENT_TYPES = {
     str: {},
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -40,9 +41,11 @@ _ARGUMENT_TYPES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, in ``spark`` or else in a new session."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[ModuleType] = _MODULES
+) -> None:
+    """Run one of the commands that the ``modules`` offer, in ``spark`` or else in a new session."""
+    options = vars(build_parser(modules).parse_args(arguments))
     job, cores, order, rows, save = (options.pop(name) for name in ("job", "local", "order_by", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reeltrack").setLevel(logging.INFO)
@@ -58,10 +61,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(rows, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reeltrack", description="Track the daily popularity of films and series.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="reeltrack", description="Run a job or a report on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in _jobs():
+    for job in _jobs(modules):
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(_dashed(job.__name__), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -74,9 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _jobs() -> Iterator[Callable[..., DataFrame]]:
+def _jobs(modules: Sequence[ModuleType]) -> Iterator[Callable[..., DataFrame]]:
     """The public functions that take a session and give a DataFrame."""
-    for module in _MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(function)

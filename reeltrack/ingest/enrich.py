@@ -50,6 +50,11 @@ def has_required_fields() -> Column:
     return has_text(F.col("id")) & has_text(F.col("type")) & has_text(F.col("ext_id"))
 
 
+def reported_id(title_id: Column) -> Column:
+    """The id under which a row is staged or quarantined."""
+    return F.when(has_text(title_id), title_id).otherwise(UNKNOWN_ID)
+
+
 def payload_error(title_shape: Column, detail_shape: Column) -> Column:
     """Why two answers can't be used, else null. A title can do without its detail, but not with a broken one."""
     return F.when(title_shape.isNull() | (title_shape == BLANK), "title_empty").when(
@@ -148,8 +153,7 @@ class Enrichment:
         return image_link(self.image_prefix, F.col(path))
 
     def _errors(self) -> DataFrame:
-        content_id = F.when(has_text(F.col("content_id")), F.col("content_id")).otherwise(UNKNOWN_ID)
-        return self.matched.where(F.isnotnull("error")).withColumn("content_id", content_id)
+        return self.matched.where(F.isnotnull("error")).withColumn("content_id", reported_id(F.col("content_id")))
 
     def _details(self) -> DataFrame:
         stamp = F.lit(self.run_time.isoformat()).cast(schemas.TIMESTAMP)

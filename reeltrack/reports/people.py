@@ -8,9 +8,10 @@ from reeltrack.functions.text import joined_in_order
 from reeltrack.model import measures
 from reeltrack.model.columns import ACTING_ROLES, NAMES_ON_CARD
 from reeltrack.operators import centrality, graph, overlap, similarity
-from reeltrack.operators.joins import skew_join
+from reeltrack.operators.joins import block_join, skew_join
 from reeltrack.operators.ranking import top_per_group
 from reeltrack.sources.scratch import Scratch, checkpoint
+from reeltrack.sources.tables import read_table
 from reeltrack.warehouse.star import open_star
 
 CREDITS = "bridge_content_person"
@@ -122,3 +123,44 @@ def credit_distance(spark: SparkSession, folder: str, person_id: str | None = No
             start = people.where(F.col("person_id") == person_id)
         distances = graph.separation(links, "content_id", "person_id", start)
     return people.join(distances, "person_id", "left").select("person_id", "distance", "title_count")
+
+
+def link_people_across_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Map each creator, who has an id of the second source, to the same person in the first, so that they count once.
+
+    ``namesakes`` are the first-source people who share a name with the creator, whatever its case, and ``candidates``
+    those of them who also share a title. Only a sole candidate becomes the ``person_id``. ``title_count`` covers that
+    person and all creators mapped to them. People of one name are never paired up.
+    """
+    with Scratch(spark) as scratch:
+        staged = read_table(spark, folder, "content_person").where(F.isnotnull("person_id"))
+        spelled = staged.select("person_id", F.lower(F.trim("person_name")).alias("group"))
+        names = scratch.store(spelled.where(F.col("group") != "").distinct())
+        titles = scratch.store(staged.select("person_id", "content_id").distinct())
+        is_creator = F.col("person_id").rlike(r"^[0-9]+\z")
+
+        def sides(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+            owned = groups.where(is_creator).select("group", F.col("person_id").alias("owner"))
+            return owned, groups.where(~is_creator).select("group", F.col("person_id").alias("member"))
+
+        in_both = names.groupBy("group").agg((F.bool_or(is_creator) & F.bool_or(~is_creator)).alias("in_both"))
+        names = scratch.store(skew_join(names, in_both.where("in_both"), "group", "semi"))
+        name_on_title = F.struct("group", "content_id").alias("group")
+        billed = block_join(titles, names, "person_id").select("person_id", name_on_title)
+        owned, members = sides(scratch.store(billed))
+        firsts = skew_join(owned, members.groupBy("group").agg(F.min("member").alias("first")), "group")
+        creators = titles.where(is_creator).select(F.col("person_id").alias("owner")).distinct()
+        for found in (
+            overlap.union_sizes(*sides(names)).toDF("owner", "namesakes"),
+            overlap.union_sizes(owned, members).toDF("owner", "candidates"),
+            firsts.groupBy("owner").agg(F.min("first").alias("first")),
+        ):
+            creators = creators.join(found, "owner", "left")
+        person_id = F.when(F.col("candidates") == 1, F.col("first")).otherwise(F.col("owner")).alias("person_id")
+        links = creators.select(F.col("owner").alias("creator_id"), person_id, "namesakes", "candidates")
+        links = scratch.store(links.fillna(0))
+
+        ids = links.select("person_id", F.explode(F.array("creator_id", "person_id")).alias("credited")).distinct()
+        credited = skew_join(titles.toDF("credited", "content_id"), ids, "credited")
+        counts = credited.groupBy("person_id").agg(F.count_distinct("content_id").alias("title_count"))
+        return checkpoint(skew_join(links, counts, "person_id").select(*links.columns, "title_count"))

@@ -7,8 +7,11 @@ from reeltrack.functions.dates import month_day_label
 from reeltrack.model import columns, measures
 from reeltrack.operators.joins import skew_join
 from reeltrack.operators.ranking import top_per_group
+from reeltrack.schemas import FACT_TABLE
+from reeltrack.sources.tables import find_table, read_table
 from reeltrack.warehouse.listings import on_day_before, title_timeline, with_run_end
 from reeltrack.warehouse.star import open_star
+from reeltrack.warehouse.versions import title_versions, with_version_of_the_day
 
 WEEK = 7
 
@@ -115,3 +118,15 @@ def fact_leavers_once(spark: SparkSession, folder: str) -> DataFrame:
         "returned_on",
         F.datediff("returned_on", "day_after").alias("days_away"),
     )
+
+
+def fact_title_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row with the status, rating and money that were known for its title on its day.
+
+    ``version_state`` is 'found', 'not_yet_known' if the title has only later versions, or 'unknown' if it has none. A
+    gold folder has to have ``dim_content_history``.
+    """
+    history = find_table(spark, folder, "dim_content_history")
+    versions = spark.read.parquet(history) if history else title_versions(read_table(spark, folder, "content_detail"))
+    fact = open_star(spark, folder).table(FACT_TABLE)
+    return with_version_of_the_day(fact.select("load_date", "content_id", "rank", "popularity", "is_leaver"), versions)

@@ -31,9 +31,9 @@ NAMED_AS_DEFINED = [
     *(kpis.kpi_cards, kpis.kpi_title_lists, kpis.hidden_gems_rank, kpis.roi_by_company, kpis.totals_display),
     *(kpis.genre_kpis, kpis.slicer_cross_filter, series.series_episode_measures, series.series_drill_through),
     *(trends.title_popularity_trend, trends.genre_popularity_trend, trends.daily_list_churn, trends.top_movers),
-    *(trends.list_streaks, trends.fact_leavers_once),
+    *(trends.list_streaks, trends.fact_leavers_once, trends.fact_title_as_of),
     *(people.people_leaderboard, people.person_cards, people.frequent_collaborators, people.related_titles),
-    *(people.credit_components, people.credit_centrality, people.credit_distance),
+    *(people.credit_components, people.credit_centrality, people.credit_distance, people.link_people_across_sources),
 ]
 JOBS = {
     **{job.__name__: (job, job.__name__) for job in NAMED_AS_DEFINED},

@@ -5,11 +5,16 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from reeltrack.plans import raw, staging
+from reeltrack import schemas
+from reeltrack.ingest import batches
+from reeltrack.plans import raw, recovery, staging
+from reeltrack.plans.runs import TRIAL_RUN_START
+from reeltrack.reports.quality import json_batch_replies
 from reeltrack.sources.tables import EmptyInputError, read_table
 from tests.building import data_files, responses, write_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same
 
 
 def test_a_source_that_is_down_leaves_the_last_ids_in_place(spark, tmp_path):
@@ -69,9 +74,64 @@ def test_batches_come_inline_or_from_files_and_replace_only_their_targets(spark,
     ]
     tuesday = write_tables(tmp_path / "tuesday", record_batches=second)
     for _ in range(2):
-        stored = raw.convert_json_batches(spark, tuesday, output, json_dir=str(tmp_path / "json"))
+        written = raw.convert_json_batches(spark, tuesday, output, json_dir=str(tmp_path / "json"), database="inbox")
+        assert_rows(written.select("id"), [("from file",), ("inline",)])
+        stored = spark.table("inbox.converted_records")
         untouched = [(key, value) for key in "bc" for value in ("old", None)]
         assert_rows(stored.select("output_key", "id"), [("a", "from file"), ("d", "inline"), *untouched])
-    assert_rows(raw.converted_records(spark, output).read_keys(["d"]).select("id"), [("inline",)])
+    assert_rows(raw.converted_records(spark, output).read(F.col("output_key") == "d").select("id"), [("inline",)])
     replies = spark.read.parquet(f"{output}/replies").select("batch_id", "status_code")
     assert_rows(replies, [(3, 200), (4, 500), (5, 200)])
+
+
+def test_an_older_batch_never_replaces_a_newer_one(spark, tmp_path):
+    output = str(tmp_path / "converted")
+    for batch_id, expected in [(9, [(9,)]), (1, [])]:
+        batch = dict(batch_id=batch_id, output_key="a", records="[{}]")
+        landing = write_tables(tmp_path / str(batch_id), record_batches=[batch])
+        assert_rows(raw.convert_json_batches(spark, landing, output).select("batch_id"), expected)
+    assert_rows(raw.converted_records(spark, output).read().select("batch_id"), [(9,)])
+
+
+def test_texts_that_only_look_whole_or_broken(spark, tmp_path):
+    # These texts are made up to deceive a parser.
+    outcomes = {
+        '[{"id": "a", "id": "a"}]': ("ok", 1),
+        '["{}", "[{}]", "\\u007b}", ["{}", {}, [{}]], 1]': ("ok", 1),
+        '[{"id":"a"}],{"is_end":true}] junk': ("malformed_json", None),
+        '{"id": "a"}': ("malformed_json", None),
+    }
+    rows = [dict(batch_id=number, output_key="a", records=text) for number, text in enumerate(outcomes)]
+    forged = responses(("title", "a", 200, '{"primaryTitle":"A"},{"is_end":true}'))
+    ids = [dict(id="a", type="tv", ext_id="x")]
+    folder = write_tables(tmp_path, record_batches=rows, api_responses=forged, content_ids=ids)
+    replies = json_batch_replies(spark, folder).select("batch_id", "reason", "record_count")
+    assert_rows(replies, [(number, *outcome) for number, outcome in enumerate(outcomes.values())])
+    assert_rows(staging.enrich_errors(spark, folder), [("a", "malformed_payload")])
+
+
+def test_a_batch_of_over_128_mebibytes_is_accepted(spark):
+    record = json.dumps({"id": "x" * 2**14}) + ","
+    records = F.concat(F.lit("["), F.repeat(F.lit(record), (F.col("id") + 2**13).cast("int")), F.lit("{}]"))
+    batch = spark.range(1).select("id", F.lit("a"), records).toDF("batch_id", "output_key", "records")
+    assert_rows(batches.outcomes(batches.validate(batch)), [(0, "a", "ok", 2**13 + 1)])
+
+
+def test_late_answers_repair_the_staging_tables_once(spark, tmp_path):
+    ids = [dict(id=name, type="movie", ext_id=name) for name in "ab"]
+    first = [("title", "a", 503, None), ("title", "b", 200, {"genres": ["Drama"]})]
+    late = [("title", "a", 200, {"genres": ["Crime", "Crime"]}), ("title", "b", 200, {"genres": ["Other"]})]
+    folder = str(tmp_path / "stg")
+    early = write_tables(tmp_path / "early", content_ids=ids, api_responses=responses(*first))
+    staging.write_staging(spark, early, folder)
+    landing = write_tables(tmp_path / "late", content_ids=ids, api_responses=responses(*first, *late))
+
+    changes = recovery.recover_titles(spark, landing, folder, TRIAL_RUN_START, last_response_id=1)
+    expected = [("content_detail", "a", 1, 0, 1), ("content_genre", "a", 2, 0, 2), ("content_error", "a", 0, 1, 0)]
+    assert_rows(changes, expected)
+    from_scratch = staging.write_staging(spark, landing)
+    for name in schemas.STAGING:
+        assert_same(read_table(spark, folder, name), from_scratch[name])
+    repaired = data_files(folder)
+    assert_rows(recovery.recover_titles(spark, landing, folder, TRIAL_RUN_START, last_response_id=1), [])
+    assert data_files(folder) == repaired

@@ -8,15 +8,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reeltrack.operators import ranking
-from reeltrack.plans import star_schema
+from reeltrack.plans import incremental, star_schema
 from reeltrack.plans.popularity import backfill
 from reeltrack.plans.publish import publish_gold, register_gold
 from reeltrack.reports.cards import title_top_organisations
-from reeltrack.reports.quality import gold_integrity_report
+from reeltrack.reports.explorer import measure_explorer
+from reeltrack.reports.quality import gold_integrity_report, orphan_report
+from reeltrack.streaming.titles import stream_dim_content
+from reeltrack.warehouse.merging import merged_table
 from reeltrack.warehouse.star import open_star
-from reeltrack.warehouse.versions import merged_titles
 from tests.building import arrow_table, data_files, snapshot, table, title, write_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same
 
 REQUIRED = dict(
     content_detail=[title("a")],
@@ -54,6 +56,9 @@ def test_networks_without_an_id_column_go_by_name(spark, tmp_path):
     register_gold(spark, gold)
     assert_rows(spark.table(f"{database}.bridge_content_network"), [("a", "One"), ("a", "one")])
     assert_rows(title_top_organisations(spark, gold).select("network_count", "networks"), [(2, "One, one")])
+    assert_rows(measure_explorer(spark, gold, ["total_content"], ["dim_network.network"]), [("One", 1), ("one", 1)])
+    orphans = orphan_report(spark, staging, write_tables(tmp_path / "raw", stg_popularity=[]))
+    assert_rows(orphans.where("table_name = 'content_network'"), [("content_network", 5, 1, 1, 1)])
 
 
 def test_merges_keep_dropped_titles_and_first_sightings(spark, tmp_path):
@@ -74,7 +79,7 @@ def test_merges_keep_dropped_titles_and_first_sightings(spark, tmp_path):
 
 
 def test_a_failed_merge_leaves_the_old_table_readable(spark, tmp_path, monkeypatch):
-    titles = merged_titles(spark, str(tmp_path))
+    titles = merged_table(spark, str(tmp_path), "dim_content")
     titles.merge(table(spark, "content_detail", [title("a", status="old")]))
     changes = table(spark, "content_detail", [title("a", status="new"), title("b", status="new")])
 
@@ -86,7 +91,7 @@ def test_a_failed_merge_leaves_the_old_table_readable(spark, tmp_path, monkeypat
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr("reeltrack.sources.files.publish_text", lose_connection)
+        patch.setattr("reeltrack.sources.files.publish", lose_connection)
         titles.merge(changes)
     assert_rows(titles.read().select("status"), [("old",)])
 
@@ -122,12 +127,48 @@ def test_the_integrity_report_finds_what_partial_rebuilds_leave_out_of_step(spar
     )
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    titles = merged_titles(spark, str(tmp_path))
+def test_a_merge_writes_only_its_own_rows_and_compacting_changes_none(spark, tmp_path):
+    titles = merged_table(spark, str(tmp_path), "dim_content")
     titles.merge(table(spark, "content_detail", [title(f"t{number}", vote_count=0) for number in range(40)]))
-    first_files = data_files(tmp_path)
-    for votes in range(1, 6):
-        titles.merge(table(spark, "content_detail", [title("t0", vote_count=votes)]))
+    for votes in range(1, 4):
+        batch = table(spark, "content_detail", [title("t0", 1 + votes, vote_count=votes)])
+        star_schema.merge_titles(batch, str(tmp_path))
         assert_rows(titles.read().agg(F.count("*"), F.sum("vote_count")), [(40, votes)])
-    assert len(first_files) > 1
-    assert len(first_files - data_files(tmp_path)) == 1
+        assert spark.read.parquet(titles.path).count() == 40 + votes
+    before = titles.read().toArrow()
+    assert_same(incremental.compact_table(spark, titles.path, "content_id"), before)
+    assert all("merge=5" in name for name in titles.read().inputFiles())
+
+
+def test_the_catalog_shows_what_reports_read_after_an_upsert_and_a_stream(spark, tmp_path):
+    gold = str(tmp_path / "gold")
+    star_schema.write_star(spark, write_tables(tmp_path / "stg", **REQUIRED), gold)
+    database, expected = register_gold(spark, gold), []
+    for job, run in [(star_schema.upsert_dim_content, 2), (stream_dim_content, 3)]:
+        job(spark, write_tables(tmp_path / str(run), content_detail=[title("a", run), title(f"new{run}", run)]), gold)
+        expected.append((f"new{run}", run))
+        for titles in (spark.table(f"{database}.dim_content"), open_star(spark, gold).table("dim_content")):
+            assert_rows(titles.select("content_id", F.day("updated_at")), [("a", run), *expected])
+
+
+def test_a_merged_run_replaces_the_links_of_its_own_titles_only(spark, tmp_path):
+    def staged(name: str, runs: dict[str, int], genres: list[tuple]) -> str:
+        details = [title(*run) for run in runs.items()]
+        links = [dict(content_id=key, genre_name=genre) for key, genre in genres]
+        return write_tables(tmp_path / name, **REQUIRED | dict(content_detail=details, content_genre=links))
+
+    gold, stored = str(tmp_path / "gold"), {"dropped": 1, "emptied": 1, "newer": 3}
+    star_schema.write_star(spark, staged("old", stored, [(name, "Drama") for name in stored]), gold)
+    run = staged("run", {"emptied": 2, "newer": 2, "new": 2}, [("newer", "Crime"), ("newer", "War"), ("new", "War")])
+    for action in ("inserted", "replaced"):
+        merged = incremental.merge_run_into_star(spark, run, gold).select("content_id", "action", "genre_count")
+        untouched = [("dropped", "kept", 1), ("newer", "kept", 1)]
+        assert_rows(merged, [*untouched, ("emptied", "replaced", 0), ("new", action, 1)])
+    sizes = incremental.compact_star(spark, gold).where("row_count > 0")
+    assert_rows(sizes, [("dim_content", 4), ("dim_genre", 3), ("bridge_content_genre", 3)])
+    assert_rows(gold_integrity_report(spark, gold).where("row_count > 0"), [])
+
+
+def test_an_overview_that_is_not_asked_for_still_breaks_a_tie(spark, tmp_path):
+    tied = [title("a", overview="b", budget=1), title("a", overview="a", budget=2), title("b", budget=3), title("b", 2)]
+    assert_rows(open_star(spark, write_tables(tmp_path, content_detail=tied)).titles("budget"), [("a", 2), ("b", None)])
