@@ -1,7 +1,7 @@
 """From the event logs of a chat service to training texts with loss masks.
 
-An event has ``conv_id``, ``turn``, ``message_id``, ``sequence``, ``kind``, ``role`` and ``text``. It acts on the message
-that its turn and message id name:
+An event has ``conv_id``, ``turn``, ``message_id``, ``sequence``, ``kind``, ``role`` and ``text``. It acts on the
+message that its turn and message id name:
 
 - ``message`` starts it, ``edit`` replaces its text, and ``regenerate`` starts it afresh. All three set the text to
   their own, which may be empty if deltas follow.

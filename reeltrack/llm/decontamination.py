@@ -79,7 +79,7 @@ def _item_sets(items: DataFrame, width: int, min_percent: int) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, min_percent: int) -> DataFrame:
-    """One row per item and hash of its signature. A size partition reaches from a power of two to just below the next."""
+    """One row per item and hash of its signature. A size partition reaches from one power of two to the next."""
     size = F.size("shingles")
     lower_bound = F.pow(F.lit(2), F.length(F.bin(size)) - 1).cast("int")
     upper_bound = 2 * lower_bound - 1

@@ -25,6 +25,7 @@ _TAG_GROUPS = {
     "table": "table thead tbody tfoot tr td th caption",
     "figure": "figure figcaption",
 }
+_FURNITURE_TAGS = ("menu", "header", "footer", "aside", "form", "control")
 _GROUP_OF_TAG = {tag: number for number, tags in enumerate(_TAG_GROUPS.values()) for tag in tags.split()}
 
 _LENGTH_STEPS = (0, 15, 40, 100, 250)
@@ -47,7 +48,7 @@ def node_features(forest: Forest) -> np.ndarray:
     # Furniture is what the markup sets apart, unless it is wrapped around the whole article.
     wraps_article = (holds_headline & holds_prose) | (forest.subtree_sums(tag["main"]) > 0)
     is_named_apart = forest.hints & ~HINTS["content"] > 0
-    is_apart = is_named_apart | tag["menu"] | tag["header"] | tag["footer"] | tag["aside"] | tag["form"] | tag["control"]
+    is_apart = is_named_apart | np.any([tag[name] for name in _FURNITURE_TAGS], axis=0)
     in_furniture = forest.within(is_apart & ~wraps_article)
 
     prose = np.where(in_furniture, 0, np.maximum(own_chars - forest.linked, 0))

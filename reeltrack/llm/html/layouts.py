@@ -33,7 +33,8 @@ class _Page:
             middle = self._chance.choice(["<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]).format(middle)
         if self._often(0.25):
             self._style = "bare"
-        above = self._some(0.25, self._notice) + self._some(0.6, self._header, self._menu) + self._some(0.4, self._advert)
+        above = self._some(0.25, self._notice) + self._some(0.6, self._header, self._menu)
+        above += self._some(0.4, self._advert)
         below = self._some(0.12, self._comments, self._advert, self._notice) + self._some(0.85, self._footer)
         frames = ["{}", "<div>{}</div>", "<form>{}</form>", '<div class="page sidebar-left">{}</div>']
         return f"<body>{self._chance.choices(frames, [12, 6, 1, 1])[0].format(above + middle + below)}</body>"
@@ -136,12 +137,15 @@ class _Page:
     def _paragraphs(self) -> str:
         return self._repeat(self._paragraph, 1, 3)
 
+    def _table_row(self) -> str:
+        return f"<tr><td>{self._words(1, 4)}<td>{self._words(1, 9)}"
+
     def _insert(self) -> str:
         """Anything but a paragraph that can stand within an article."""
         own = [
             self._heading,
             lambda: f"<ul>{self._repeat(lambda: f'<li>{self._words(1, 25)}</li>', 2, 5)}</ul>",
-            lambda: f"<table>{self._repeat(lambda: f'<tr><td>{self._words(1, 4)}<td>{self._words(1, 9)}', 1, 4)}</table>",
+            lambda: f"<table>{self._repeat(self._table_row, 1, 4)}</table>",
             lambda: f"<blockquote>{self._paragraph()}</blockquote>",
             lambda: f"<figure><img><figcaption>{self._words(3, 20)}</figcaption></figure>",
             lambda: f"<section>{self._some(0.7, self._heading)}{self._paragraphs()}</section>",
@@ -158,9 +162,8 @@ class _Page:
         if self._often(0.12):
             loose = f"<h1>{self._words(1, 14)}</h1>" * self._often(0.7) + self._repeat(self._paragraph, 1, 8)
             return re.sub("<(h1|p)>", rf'<\1 {LABEL_ATTRIBUTE}="content">', loose)
-        plain = self._chance.choices(
-            [self._paragraph, lambda: f"<div>{self._words(5, 150)}</div>", lambda: f"{self._words(5, 150)}<br>"], [8, 1, 1]
-        )[0]
+        blocks = [self._paragraph, lambda: f"<div>{self._words(5, 150)}</div>", lambda: f"{self._words(5, 150)}<br>"]
+        plain = self._chance.choices(blocks, [8, 1, 1])[0]
         longest = 2 if self._often(0.25) and self._style != "bare" else 10
         text = plain() + self._repeat(lambda: plain() + self._some(0.3, self._insert), longest // 5, longest)
         if self._often(0.3):

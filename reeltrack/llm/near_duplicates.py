@@ -55,7 +55,8 @@ def find_near_duplicates(
     texts = docs.select(row_key(), text_of())
     with workspace(docs.sparkSession) as scratch:
         # Rows are numbered as they are stored, so the numbers hold whichever task has to be repeated later.
-        sketches = scratch.store(_sketches(texts, likeness, minhash).withColumn("node", F.monotonically_increasing_id()))
+        sketches = _sketches(texts, likeness, minhash)
+        sketches = scratch.store(sketches.withColumn("node", F.monotonically_increasing_id()))
         nodes = scratch.store(_distinct_sets(sketches))
         members = _bucket_members(sketches.join(nodes, "node", "semi"), scratch)
         suspects = sketches.join(members.select("node").distinct(), "node").select("key", "node")
@@ -102,7 +103,7 @@ def _bucket_members(sketches: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _followers(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members with their bucket's ``leader``: the one that meets most others, as the original of near copies does."""
+    """The members with their bucket's ``leader``: the one that meets most others, as an original does its copies."""
     meetings = members.withColumn("meetings", F.sum("count").over(Window.partitionBy("node")))
     leader = F.max_by("node", F.struct("meetings", "node")).alias("leader")
     leaders = scratch.store(meetings.groupBy("bucket", "count").agg(leader))
@@ -222,4 +223,5 @@ def _name_groups(sketches: DataFrame, nodes: DataFrame, scratch: Scratch) -> Dat
     grouped = salted_join(sketches.where(has_words), named, "digest", weight="copies", spread="node", how="left")
     rows = union_all([grouped, sketches.where(~has_words)])
     first = F.coalesce("first", "key")
-    return rows.select("key", "n_shingles", first["doc_id"].alias("component_id"), (first == F.col("key")).alias("kept"))
+    kept = (first == F.col("key")).alias("kept")
+    return rows.select("key", "n_shingles", first["doc_id"].alias("component_id"), kept)

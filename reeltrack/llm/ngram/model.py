@@ -79,7 +79,12 @@ def train(
         model = TrigramModel(folder, max(1, math.ceil(unigrams.n_tokens / tokens_per_shard)), smoothing, unigrams)
         files.make_folder(spark, files.child(folder, "tries"))
         _build_tries(streams, model).write.parquet(files.child(folder, "shards"))
-    settings = dict(n_shards=model.n_shards, smoothing=asdict(smoothing), n_texts=n_texts, words_per_count=words_per_count)
+    settings = {
+        "n_shards": model.n_shards,
+        "smoothing": asdict(smoothing),
+        "n_texts": n_texts,
+        "words_per_count": words_per_count,
+    }
     files.publish_text(spark, folder, _SETTINGS, json.dumps(settings))
     return model
 

@@ -91,7 +91,7 @@ class Smoothing:
             *Level.encode(len(pairs), pair_of[is_whole], u[is_whole], unsigned(self._cost(trigram[is_whole]))),
         ]
 
-    def costs(self, unigrams: Unigrams, trie: Sequence[Level], v: np.ndarray, w: np.ndarray, u: np.ndarray) -> np.ndarray:
+    def costs(self, unigrams: Unigrams, trie: list[Level], v: np.ndarray, w: np.ndarray, u: np.ndarray) -> np.ndarray:
         """The cost of each token w after u and v, in steps."""
         top, middle, bottom = trie
         pairs, pair_of = distinct_rows(v, w)

@@ -38,11 +38,12 @@ _ASSIGNED_SECRETS = ("%16-40x", "%16-32a", "%4-7l%2-4d%2-5a")
 _ASSIGNMENTS = ("password={}", "password: {}", 'token = "{}"', "api_key={}", "secret: '{}'", "Bearer {}")
 
 _LOOK_ALIKES = (
-    *("%1-4d", "%1-2d", "%5-8d", "19%2d", "20%2d,", "%d.%d.", "%1-3d.%1-2d", "%d.%1-2d.%1-2d", "v%d.%d", "%1-3d,%3d,%3d"),
-    *("20%2d-%2d-%2d", "%2d/%2d/20%2d", "%2d.%2d.19%2d", "%2d:%2d", "%2d:%2d:%2d", "19%2d-20%2d", "%1-3d-%2-3d", "(19%2d)"),
-    *("$%1-3d.%2d", "%2d%", "+%1-2d", "-%1-3d", "#%2-5d", "[%1-2d]", "%1-2dth", "%2-3u-%1-4d", "%1-2u%1-3d", "%3-7l%1-3d"),
-    *("%2d %2d %1-3d", "@%4-9l", "www.%4-9l.com", "https://%4-8l.org/%3-8l/%1-4d", "%3-8l.%3l", "%3-6l_%3-7l", "%l=%1-3d"),
-    *("%2-14u", "%3-12u!!", "%u%3-7l%u%3-8l", '"%3-9l"', "(%3-9l)", "%3-9l:", "%3-6l-%3-8l", "%4-7l's", "%3-7l = %3-7l"),
+    *("%1-4d", "%1-2d", "%5-8d", "19%2d", "20%2d,", "%d.%d.", "%1-3d.%1-2d", "%d.%1-2d.%1-2d", "v%d.%d"),
+    *("%1-3d,%3d,%3d", "20%2d-%2d-%2d", "%2d/%2d/20%2d", "%2d.%2d.19%2d", "%2d:%2d", "%2d:%2d:%2d", "19%2d-20%2d"),
+    *("%1-3d-%2-3d", "(19%2d)", "$%1-3d.%2d", "%2d%", "+%1-2d", "-%1-3d", "#%2-5d", "[%1-2d]", "%1-2dth"),
+    *("%2-3u-%1-4d", "%1-2u%1-3d", "%3-7l%1-3d", "%2d %2d %1-3d"),
+    *("@%4-9l", "www.%4-9l.com", "https://%4-8l.org/%3-8l/%1-4d", "%3-8l.%3l", "%3-6l_%3-7l", "%l=%1-3d", "%2-14u"),
+    *("%3-12u!!", "%u%3-7l%u%3-8l", '"%3-9l"', "(%3-9l)", "%3-9l:", "%3-6l-%3-8l", "%4-7l's", "%3-7l = %3-7l"),
     *("at", "password", "token", "|", "***", "###", "&&", "...", "</%1-4l>", "%3-8l?", "%3-8l;", "\u2014", "\u20ac%2d"),
     *("%l%1-5d %l%1-5d %l%1-5d", "%14-24l", "%25-70l", "\t", "\u4e2d\u6587\u3002", "\U0001f600"),
 )

@@ -15,10 +15,8 @@ from reeltrack.llm.pii.patterns import KINDS, Span
 # ASCII characters are symbols of their own. Beyond them only the kind counts; all other kinds share one more symbol.
 _SYMBOL_OF_CATEGORY = {"Ll": 128, "Lo": 128, "Lm": 128, "Mn": 128, "Mc": 128, "Lu": 129, "Lt": 129, "Zs": ord(" ")}
 _OTHER_SYMBOL = 130
-_SYMBOLS = np.array(
-    [*range(128), *(_SYMBOL_OF_CATEGORY.get(unicodedata.category(chr(code)), _OTHER_SYMBOL) for code in range(128, 2**16))],
-    np.uint8,
-)
+_CATEGORIES = (unicodedata.category(chr(code)) for code in range(128, 2**16))
+_SYMBOLS = np.array([*range(128), *(_SYMBOL_OF_CATEGORY.get(kind, _OTHER_SYMBOL) for kind in _CATEGORIES)], np.uint8)
 
 # What the network sees before and after a text.
 _PADDING = "\n"

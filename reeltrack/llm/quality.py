@@ -113,7 +113,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, max_false_rejection: float
     in every stratum at once, provided that the labelled ones are a random sample.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    labelled = checkpoint(skew_join(measured.where(~F.col("base_failed")).select("*", "key.doc_id"), verdicts, "doc_id"))
+    passing = measured.where(~F.col("base_failed")).select("*", "key.doc_id")
+    labelled = checkpoint(skew_join(passing, verdicts, "doc_id"))
     # Dividing by text keeps the copies of a document on one side.
     proposes = F.pmod("key.text_hash", F.lit(_PROPOSING_ONE_IN)) == 0
     proposal = _propose(labelled.where(proposes))
@@ -142,7 +143,7 @@ def _share(rule: str) -> Column:
 
 
 def _propose(labelled: DataFrame) -> dict[str, float]:
-    """Per rule, the middle one of the cutoffs whose mistakes cost least. Only a histogram of fixed size is collected."""
+    """Per rule, the middle one of the cutoffs whose mistakes cost least. The histogram collected has a fixed size."""
     steps = F.array(*(F.ceil(_share(rule) * _GRID) for rule in RULES))
     cells = labelled.select(F.posexplode(steps), F.col("good").cast("int")).groupBy("pos", "good", "col").count()
     histogram = np.zeros((len(RULES), 2, _GRID + 1), np.int64)

@@ -108,7 +108,8 @@ def archive_records(spark: SparkSession, corpus_dir: str, archive_dir: str | Non
         archive_dir = archive_dir or scratch.path()
         warc.write_archives(read_corpus(spark, corpus_dir, "pages"), archive_dir)
         headers = checkpoint(warc.read_archives(spark, archive_dir).drop("payload", "date", "url"))
-    return warc.resolve_revisits(headers).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = warc.resolve_revisits(headers)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def language_model_scores(spark: SparkSession, corpus_dir: str, model_dir: str | None = None) -> DataFrame:

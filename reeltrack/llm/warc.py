@@ -94,7 +94,8 @@ def _revisits(headers: DataFrame, scratch: Scratch) -> DataFrame:
     payloads = headers.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies"))
     repeated = scratch.store(payloads.where(F.col("copies") > 1))
     copies = salted_join(headers, repeated, "digest", weight="copies", spread="record_id")
-    return scratch.store(copies.where(F.col("record_id") != F.col("original.record_id")).select("record_id", "original"))
+    later = copies.where(F.col("record_id") != F.col("original.record_id"))
+    return scratch.store(later.select("record_id", "original"))
 
 
 def _target(url: str | None) -> str:

@@ -30,7 +30,8 @@ def test_copies_of_a_page_and_repeats_within_one_count_once(spark):
 
 
 def test_a_hot_site_and_a_page_of_very_many_lines(spark, spread_out):
-    rows = [(n, f"Menu\nstory {n}", "hot") for n in range(3000)] + [(-1, "Menu\nx\n" * 50_000, "hot"), (None, "Menu", "hot")]
+    rows = [(n, f"Menu\nstory {n}", "hot") for n in range(3000)]
+    rows += [(-1, "Menu\nx\n" * 50_000, "hot"), (None, "Menu", "hot")]
     assert cleaned(spark, rows) == {n: f"story {n}" for n in range(3000)} | {-1: "x\n" * 50_000, None: ""}
 
 

@@ -76,8 +76,9 @@ def test_nulls_and_ties(spark):
 
 
 def test_a_long_conversation_is_split_and_reads_back_whole(spark):
-    turns = [("assistant" if turn % 2 else "user", "y" * 5_000_000 if turn == 3 else f"<turn>{turn}") for turn in range(900)]
-    formatted = format_conversations(frame(spark, EVENTS, [(1, n, 0, n, "message", *turn) for n, turn in enumerate(turns)]))
+    turns = [("assistant" if n % 2 else "user", "y" * 5_000_000 if n == 3 else f"<turn>{n}") for n in range(900)]
+    events = [(1, n, 0, n, "message", *turn) for n, turn in enumerate(turns)]
+    formatted = format_conversations(frame(spark, EVENTS, events))
     assert_rows(formatted.select("part", "piece"), [(0, 0), (0, 1), (1, 0), (2, 0), (3, 0)])
     answers = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)

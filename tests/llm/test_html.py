@@ -27,7 +27,8 @@ LAYOUTS = {
         <footer>{NOISE}</footer>""",
     "named": f"""<div class="cookieBanner"><p>{NOISE}</p><button>noise</button></div><div class="page has-sidebar">
         <div class="post-body">{STORY}</div><div id=sidebar><div class="text">{NOISE}</div></div></div>
-        <div class="comment-list"><div class="comment-body"><p>{NOISE * 9}</p></div></div><div class='foot'>noise</div>""",
+        <div class="comment-list"><div class="comment-body"><p>{NOISE * 9}</p></div></div>
+        <div class='foot'>noise</div>""",
     "inserts": f"""<article><header><h1>Title</h1></header><p>{FIRST}</p><div class="ad-slot">{NOISE}</div>
         <aside>{NOISE}</aside><p style="display: none">{NOISE}</p><p>{SECOND}<span hidden>noise</span></p>
         <form><label>noise</label><p>{NOISE}</p></form><div class="comments"><p>{NOISE}</p></div></article>""",
@@ -64,7 +65,8 @@ def test_only_the_article_is_left(model, name):
 
 
 def test_markup_references_and_white_space(model):
-    page = """<!DOCTYPE html><title>no</title><script>"</p><p>no"</script><article><h1 title="a>b">A&nbsp;&amp;lt;\n B</h1>
+    page = """<!DOCTYPE html><title>no</title><script>"</p><p>no"</script>
+        <article><h1 title="a>b">A&nbsp;&amp;lt;\n B</h1>
         <p>un<b>bro</b><!-- <p>no -->ken<br>line 1 < 2 &#x1F600;<p><a href="/">linked</a> words<ul><li>one<li>two</ul>
         <table><tr><td>c<td>d</table><pre> x   y </pre></span></div></article><style>no"""
     assert main_texts([page], model)[0] == ["A &lt; B unbroken line 1 < 2 😀 linked words one two c d x y"]

@@ -44,14 +44,16 @@ def test_each_coordinate_is_the_minimum_under_a_circular_shift():
 
 def test_signatures_agree_as_often_as_the_sets_overlap():
     words = prose(1, 2004).split()
-    one, other = CirculantMinHash(bands=400).signatures(*hashed_shingles(pa.array([" ".join(words), " ".join(words[:1504])]), 5))
+    texts = pa.array([" ".join(words), " ".join(words[:1504])])
+    one, other = CirculantMinHash(bands=400).signatures(*hashed_shingles(texts, 5))
     assert (one == other).mean() == pytest.approx(0.75, abs=0.04)
 
 
 def test_the_threshold_is_included_and_chains_join(spark):
     words = prose(1, 20).split()
     texts = {doc_id: " ".join(words[: size + 4]) for doc_id, size in {9: 16, 3: 12, 5: 9, 1: 6}.items()}
-    assert_rows(groups(documents(spark, texts)), [(9, 16, 3, False), (3, 12, 3, True), (5, 9, 3, False), (1, 6, 1, True)])
+    expected = [(9, 16, 3, False), (3, 12, 3, True), (5, 9, 3, False), (1, 6, 1, True)]
+    assert_rows(groups(documents(spark, texts)), expected)
 
 
 def test_short_texts_and_letter_case(spark):

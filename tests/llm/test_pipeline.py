@@ -26,11 +26,13 @@ def corpus(spark, tmp_path_factory) -> str:
 def test_every_stage_takes_effect(spark, corpus, tmp_path):
     result = corpus_pipeline.run(spark, corpus, str(tmp_path))
     clean = range(10, 16)
-    kept = [{row.doc_id for row in spark.read.parquet(str(tmp_path / name)).collect()} for name, _ in corpus_pipeline.STAGES]
+    stages = (spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES)
+    kept = [{row.doc_id for row in stage.collect()} for stage in stages]
     assert kept == [{*clean, 20, 21}, {*clean, 20, 21}, {*clean, 21}, {*clean}, {*clean}]
     last_texts = spark.read.parquet(str(tmp_path / "decontamination"))
     assert_rows(last_texts, [(n, prose(n), "en", "web", len(prose(n))) for n in clean])
-    assert_rows(result.selectExpr("doc_id", "n_tokens = size(token_ids)", "round_trips"), [(n, True, True) for n in clean])
+    checks = result.selectExpr("doc_id", "n_tokens = size(token_ids)", "round_trips")
+    assert_rows(checks, [(n, True, True) for n in clean])
 
 
 @pytest.mark.parametrize(

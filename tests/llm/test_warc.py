@@ -22,10 +22,12 @@ def archived(spark, folder, pages: list[tuple], **settings):
 def test_revisits_point_to_the_smallest_id_and_get_their_payload_back(spark, tmp_path):
     large, small = "é" * 50, "x" * 99
     pages = [(9, "a", large), (3, "b", large), (5, "c", large), (1, "d", small), (2, "e", small)]
-    records = archived(spark, tmp_path, pages).select("page_id", "record_type", "refers_to", "payload", "payload_digest")
+    shown = ("page_id", "record_type", "refers_to", "payload", "payload_digest")
+    records = archived(spark, tmp_path, pages).select(*shown)
     kinds = {9: ("revisit", 3), 5: ("revisit", 3)}
     payloads = {page_id: html.encode() for page_id, _, html in pages}
-    expected = [(n, *kinds.get(n, ("response", None)), data, hashlib.sha256(data).hexdigest()) for n, data in payloads.items()]
+    digests = {page_id: hashlib.sha256(data).hexdigest() for page_id, data in payloads.items()}
+    expected = [(n, *kinds.get(n, ("response", None)), payloads[n], digests[n]) for n in payloads]
     assert_rows(records, expected)
 
 
@@ -47,7 +49,8 @@ def test_files_are_standard_archives_with_one_gzip_member_per_record(spark, tmp_
 def test_odd_rows(spark, tmp_path):
     # This page and its address are made up to look like parts of an archive.
     forged, huge, shared = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00", "y" * 2**24, "z" * 100
-    pages = [(1, None, None), (2, "a b\r\nPage-ID: 7", forged), (3, "c", huge), (None, "d", shared), *[(4, "e", shared)] * 2]
+    pages = [(1, None, None), (2, "a b\r\nPage-ID: 7", forged), (3, "c", huge), (None, "d", shared)]
+    pages += [(4, "e", shared)] * 2
     expected = [
         (1, "about:blank", b"", None),
         (2, "a%20b%0D%0APage-ID:%207", forged.encode(), None),
@@ -63,7 +66,8 @@ def test_odd_rows(spark, tmp_path):
 def test_a_payload_of_most_pages_and_archives_of_bounded_size(spark, spread_out, tmp_path):
     pages = [(n, f"u{n}", "same" * 30 if n < 3000 else str(n) * 100_000) for n in range(3060)]
     records = archived(spark, tmp_path, pages, archive_mb=1)
-    assert_rows(records.groupBy("refers_to", "payload_bytes").count(), [(0, 120, 2999), (None, 120, 1), (None, 400_000, 60)])
+    sizes = records.groupBy("refers_to", "payload_bytes").count()
+    assert_rows(sizes, [(0, 120, 2999), (None, 120, 1), (None, 400_000, 60)])
     assert max(len(gzip.decompress(path.read_bytes())) for path in (tmp_path / "archives").glob("*.gz")) < 2 * 2**20
 
 
@@ -75,7 +79,7 @@ def test_an_empty_table_and_an_existing_folder(spark, tmp_path):
 
 def test_damage_is_noticed():
     # These records are made up, and spoilt on purpose.
-    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha256:" + b"0" * 64 + b"\r\nContent-Length: 3\r\n\r\n"
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha256:%064d\r\nContent-Length: 3\r\n\r\n" % 0
     for data, complaint in [(head + b"ab", "cut off"), (head + b"abc", "digest"), (b"<html>", "version")]:
         with pytest.raises(ValueError, match=complaint):
             list(warc.parse_records(io.BytesIO(data)))
