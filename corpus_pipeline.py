@@ -39,11 +39,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each document's ``token_ids`` and their number, and as ``round_trips`` whether they decode to its text."""
     vocabulary = load_vocabulary()
     texts = docs.select("doc_id", text_of(), F.xxhash64(text_of()).alias("text_hash"))
-    return bpe.encode(texts, vocabulary, keep=["doc_id", "text_hash"]).select(
+    return bpe.decode(bpe.encode(texts, vocabulary, keep=["doc_id", "text_hash"]), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.xxhash64(bpe.decode(spark, "token_ids", vocabulary)) == F.col("text_hash")).alias("round_trips"),
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trips"),
     )
 
 

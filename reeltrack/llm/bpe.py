@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -25,6 +25,7 @@ from reeltrack.operators.joins import shuffle_partitions
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS_PER_BATCH = 250_000
+_BATCHES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -121,27 +122,43 @@ def _token_rows(block: word_blocks.Block) -> Iterator[pa.RecordBatch]:
         yield block.rows.slice(start, end - start).append_column("token_ids", token_ids)
 
 
-def decode(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for; null if the array is null or holds a null or unknown id.
+def token_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """Each ``token_id`` with its ``token_bytes``."""
+    ids = pa.array(vocabulary.ranks.values(), pa.int32())
+    return spark.createDataFrame(pa.table({"token_id": ids, "token_bytes": list(vocabulary.ranks)}))
 
-    The ids are joined to the broadcast table of token bytes inside each batch, so their order needs no shuffle.
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add as ``decoded`` the bytes that ``token_ids`` stand for; null if the array or any id is null or unknown.
+
+    The ids are exploded and joined to the token table, whose size the vocabulary fixes. A broadcast join leaves its
+    rows in order, so the bytes are put together again without a shuffle. A row's columns travel with its first token.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    by_id = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
-    token_bytes = spark.sparkContext.broadcast(by_id)
-
-    @F.arrow_udf("binary")
-    def join_token_bytes(ids: pa.Array) -> pa.Array:
-        table = token_bytes.value
-        # The table's last row is null. As unsigned numbers, negative ids lie beyond it too.
-        rows = np.minimum(ids.values.fill_null(-1).to_numpy().view(np.uint32), len(table) - 1)
-        offsets = ids.offsets.to_numpy()
-        joined = []
-        for start, end in runs(np.diff(offsets), _WORDS_PER_BATCH):
-            pieces = table.take(rows[offsets[start] : offsets[end]])
-            missing = ids[start:end].is_null()
-            lists = pa.ListArray.from_arrays(offsets[start : end + 1] - offsets[start], pieces, mask=missing)
-            joined.append(pc.binary_join(lists, b""))
-        return pa.chunked_array(joined, pa.binary()).combine_chunks()
-
-    return join_token_bytes((F.col(token_ids) if isinstance(token_ids, str) else token_ids).cast("array<int>"))
+    exploded = encoded.select(F.struct("*").alias("row"), F.posexplode_outer("token_ids").alias("position", "token_id"))
+    joined = exploded.join(F.broadcast(token_table(encoded.sparkSession, vocabulary)), "token_id", "left")
+    tokens = joined.select(
+        F.when(F.zeroifnull("position") == 0, F.array("row")).alias("opens"),
+        F.coalesce("token_bytes", F.when(F.array_size("row.token_ids") == 0, F.lit(b""))).alias("token_bytes"),
+    )
+    texts = tokens.mapInArrow(_concatenated, StructType([exploded.schema["row"]]).add("decoded", "binary"))
+    return texts.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
+
+
+def _concatenated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens from the last one that ``opens`` a row are held back, as that row may go on in the next batch."""
+    held = []
+    for batch in batches:
+        if len(held) >= _BATCHES_AT_ONCE and batch["opens"].null_count < batch.num_rows:
+            last_start = pc.indices_nonzero(batch["opens"].is_valid())[-1].as_py()
+            yield _whole_rows([*held, batch.slice(0, last_start)])
+            held, batch = [], batch.slice(last_start)
+        held.append(batch)
+    if held:
+        yield _whole_rows(held)
+
+
+def _whole_rows(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    tokens = pa.concat_batches(batches)
+    bounds = np.append(np.flatnonzero(tokens["opens"].is_valid()), tokens.num_rows)
+    decoded = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens["token_bytes"]), b"")
+    return pa.record_batch({"row": tokens["opens"].flatten(), "decoded": decoded})

@@ -29,11 +29,12 @@ def load_vocabulary(rank_file: str | None = None) -> bpe.Vocabulary:
 def token_digests(spark: SparkSession, corpus_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of its ids and decoded bytes."""
     vocabulary = load_vocabulary(rank_file)
-    return bpe.encode(read_corpus(spark, corpus_dir, "documents"), vocabulary).select(
+    encoded = bpe.encode(read_corpus(spark, corpus_dir, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, "token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

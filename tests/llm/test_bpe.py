@@ -5,7 +5,6 @@ import struct
 import numpy as np
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from reeltrack.llm import bpe, parcels, queries
 from reeltrack.llm.arrays import distinct_rows
@@ -38,7 +37,7 @@ def test_digests_are_those_of_encoding_each_document_alone(spark, sample, encode
 def test_odd_rows_are_encoded_and_decoded_whole(spark, vocabulary, encode_alone):
     encoded = bpe.encode(odd_documents(spark), vocabulary)
     expected = [(doc_id, encode_alone(text), (text or "").encode()) for doc_id, text, *_ in ODD_ROWS]
-    assert_rows(encoded.withColumn("decoded", bpe.decode(spark, "token_ids", vocabulary)), expected)
+    assert_rows(bpe.decode(encoded, vocabulary), expected)
 
 
 def test_many_small_blocks_give_the_same_ids(spark, spread_out, vocabulary, encode_alone):
@@ -50,9 +49,9 @@ def test_many_small_blocks_give_the_same_ids(spark, spread_out, vocabulary, enco
 
 
 def test_tables_without_rows_or_without_words(spark, vocabulary):
-    assert_rows(bpe.encode(documents(spark, {}), vocabulary), [])
+    assert_rows(bpe.decode(bpe.encode(documents(spark, {}), vocabulary), vocabulary), [])
     encoded = bpe.encode(documents(spark, {1: None, 2: ""}), vocabulary)
-    assert_rows(encoded.select("*", bpe.decode(spark, "token_ids", vocabulary)), [(1, [], b""), (2, [], b"")])
+    assert_rows(bpe.decode(encoded, vocabulary), [(1, [], b""), (2, [], b"")])
 
 
 def test_equal_ranks_merge_from_the_left():
@@ -63,9 +62,9 @@ def test_equal_ranks_merge_from_the_left():
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     known = vocabulary.ranks[b"a"]
-    ids = frame(spark, "n int, ids array<int>", list(enumerate([[known], [known, 10**6], [-1], [None], None, []])))
-    decoded = ids.select("n", bpe.decode(spark, F.col("ids"), vocabulary))
-    assert_rows(decoded, list(enumerate([b"a", None, None, None, None, b""])))
+    rows = list(enumerate([[known], [known, 10**6], [-1], [None], None, []]))
+    decoded = bpe.decode(frame(spark, "row int, token_ids array<int>", rows), vocabulary)
+    assert_rows(decoded.drop("token_ids"), list(enumerate([b"a", None, None, None, None, b""])))
 
 
 def test_a_vocabulary_has_to_cover_all_bytes():
