@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrack.llm.corpus import keyed, row_key, text_of, workspace
-from reeltrack.operators.joins import broadcast_if_few, salted_join, skew_join
-from reeltrack.sources.scratch import checkpoint
+from reeltrack.operators.joins import broadcast_if_few, skew_join
+from reeltrack.sources.scratch import Scratch, checkpoint
 
 # A signature is so long that a contained item shows at least this many of its hashes; one common phrase is not enough.
 _SURE_HITS = 3
@@ -38,8 +38,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 5, min_pe
         sets = scratch.store(_item_sets(items, width, min_percent))
         index, entries = scratch.store_counted(_signatures(sets, min_percent))
         widths = [row.width for row in sets.select("width").distinct().collect()] or [width]
-        candidates = scratch.store(_candidates(texts, broadcast_if_few(index, entries), widths))
-        return checkpoint(_verified(candidates, texts, sets))
+        candidates = scratch.store(_candidates(_exploded(texts, widths), broadcast_if_few(index, entries)))
+        suspects = skew_join(texts, candidates.select("key").distinct(), "key", "semi")
+        return checkpoint(_verified(candidates, _exploded(suspects, widths), sets, scratch))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
@@ -93,28 +94,31 @@ def _signatures(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
-    """Shingles are made, hashed and looked up in one generated loop, and only the hits are shuffled.
+def _exploded(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """Each ``shingle`` of each text, and the text's ``size`` in words.
 
     The outer explodes keep Spark from adding filters that would split each text into words a second time.
     """
     worded = texts.select("key", _words()).withColumn("width", F.explode_outer(F.lit(widths)))
     positioned = worded.withColumn("start", F.explode_outer(_starts(F.col("width"))))
-    hashes = positioned.select("key", F.size("words").alias("size"), F.xxhash64(_shingle(F.col("start"))).alias("hash"))
+    return positioned.select("key", F.size("words").alias("size"), _shingle(F.col("start")).alias("shingle"))
+
+
+def _candidates(shingles: DataFrame, index: DataFrame) -> DataFrame:
+    """Shingles are made, hashed and looked up in one generated loop, and only the hits are shuffled."""
+    hashes = shingles.select("key", "size", F.xxhash64("shingle").alias("hash"))
     hits = hashes.join(index, "hash").where(F.col("size") >= F.col("least_words"))
     counted = hits.groupBy("key", "item", "least_hits").agg(F.count_distinct("hash").alias("hits"))
     return counted.where(F.col("hits") >= F.col("least_hits")).select("key", "item")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
-    suspected = sets.join(candidates.groupBy("item").count(), "item")
-    pairs = skew_join(texts, salted_join(candidates, suspected, "item", weight="count", spread="key"), "key")
-    shared = F.size(F.array_intersect(_shingles(), "shingles")).cast("long")
-    measured = (
-        pairs.withColumn("words", _words())
-        .groupBy("key", "item", "item_id", "least_shared", F.size("shingles").cast("long").alias("item_shingles"))
-        .agg(F.max(shared).alias("shared_shingles"))
-    )
+def _verified(candidates: DataFrame, shingles: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """A document is read once, however many items it is a candidate for."""
+    suspected = sets.join(candidates.select("item").distinct(), "item")
+    described = ("item", "item_id", "least_shared", F.size("shingles").cast("long").alias("item_shingles"))
+    wanted, n_wanted = scratch.store_counted(suspected.select(*described, F.explode("shingles").alias("shingle")))
+    pairs = shingles.join(broadcast_if_few(wanted, n_wanted), "shingle").groupBy("key", *wanted.columns[:-1])
+    counted = pairs.agg(F.count_distinct("shingle").alias("shared_shingles")).join(candidates, ["key", "item"], "semi")
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
-    matches = measured.where(F.col("shared_shingles") >= F.col("least_shared"))
+    matches = counted.where(F.col("shared_shingles") >= F.col("least_shared"))
     return matches.select("key", "item_id", "item_shingles", "shared_shingles", containment)
