@@ -138,10 +138,7 @@ def _as_line(records: Iterable[bytes]) -> bytes:
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     for name in files.visible_names(spark, folder):
-        system, written = files.hadoop_path(spark, files.child(folder, name))
-        _, archive = files.hadoop_path(spark, files.child(folder, name.removesuffix(".txt") + _SUFFIX))
-        if not system.rename(written, archive):
-            raise OSError(f"could not rename {files.child(folder, name)}")
+        files.publish(spark, files.child(folder, name), files.child(folder, name.removesuffix(".txt") + _SUFFIX))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
