@@ -130,7 +130,7 @@ class _Reader:
                 self._end(tag)
             elif tag not in _RAW:
                 self._start(tag, attributes)
-            elif not attributes.endswith("/"):
+            elif not _closes_itself(attributes):
                 position = _RAW_END[tag].search(page, position).end()
         self._add_text(page[position:])
         self._end_run()
@@ -165,7 +165,7 @@ class _Reader:
             self._close()
         _, parent, outer_label = self._open[-1]
         self._nodes.append((tag, parent, len(self._open), hints, label or outer_label, "", 0))
-        if tag not in _VOID and not attributes.endswith("/"):
+        if tag not in _VOID and not _closes_itself(attributes):
             self._open.append((tag, len(self._nodes) - 1, label or outer_label))
             self._open_counts[tag] += 1
 
@@ -187,6 +187,11 @@ class _Reader:
         return tag
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A slash right behind an unquoted value is part of that value."""
+    return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+
+
 def _read_attributes(source: str) -> tuple[int, str | None]:
     """The hints and the label that the attributes of a tag give."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}

@@ -14,7 +14,7 @@ from reeltrack.llm.html.layouts import labelled_layouts
 from reeltrack.llm.html.tree_crf import TreeCrf
 
 
-def train_extractor(labelled_pages: DataFrame | None = None, max_pages: int = 2000, layouts: int = 800) -> TreeCrf:
+def train_extractor(labelled_pages: DataFrame | None = None, max_pages: int = 2000, layouts: int = 1500) -> TreeCrf:
     """Fit the model to up to ``max_pages`` of the labelled pages, chosen by hash, and to so many generated ``layouts``.
 
     In the ``html`` of a labelled page, the article has the attribute ``data-label="content"``. Whatever is to be left

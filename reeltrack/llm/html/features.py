@@ -40,58 +40,92 @@ def node_features(forest: Forest) -> np.ndarray:
     root, parent = forest.roots[forest.page], np.maximum(forest.parent, 0)
 
     own_chars = np.array([len(text.strip()) for text in forest.text])
-    chars, linked = forest.subtree_sums(own_chars), forest.subtree_sums(forest.linked)
-    link_share = linked / np.maximum(chars, 1)
-    holds_headline = forest.subtree_sums(tag["headline"] & (link_share < 0.5)) > 0
-    holds_prose = forest.subtree_sums(tag["paragraph"] & (chars > _LENGTH_STEPS[-2])) > 0
+    chars, unlinked = forest.subtree_sums(own_chars), np.maximum(own_chars - forest.linked, 0)
+    link_share = forest.subtree_sums(forest.linked) / np.maximum(chars, 1)
+    is_headline = tag["headline"] & (link_share < 0.5)
+    holds_headline = _holds(forest, is_headline)
+    is_teaser = tag["article"] & _holds(forest, tag["heading"] & (link_share > 0.5)) & ~holds_headline
+    is_teaser &= np.bincount(parent[is_teaser], minlength=len(parent))[parent] > 1
 
     # Furniture is what the markup sets apart, unless it is wrapped around the whole article.
-    wraps_article = (holds_headline & holds_prose) | (forest.subtree_sums(tag["main"]) > 0)
-    is_named_apart = forest.hints & ~HINTS["content"] > 0
-    is_apart = is_named_apart | np.any([tag[name] for name in _FURNITURE_TAGS], axis=0)
+    is_apart = (forest.hints & ~HINTS["content"] > 0) | is_teaser | np.any([tag[name] for name in _FURNITURE_TAGS], 0)
+    may_mark = (tag["article"] | tag["main"] | hint["content"]) & (chars > 0)
+    has_plain_story = _holds(forest, (is_headline | may_mark) & ~forest.within(is_apart))[root]
+    holds_story = _holds(forest, is_headline | may_mark) & (_share(forest, unlinked) > 0.5) & ~has_plain_story
+    wraps_article = holds_story | _holds(forest, tag["main"] | (tag["article"] & holds_headline))
     in_furniture = forest.within(is_apart & ~wraps_article)
 
-    prose = np.where(in_furniture, 0, np.maximum(own_chars - forest.linked, 0))
-    prose_share = forest.subtree_sums(prose)
-    prose_share /= np.maximum(prose_share[root], 1)
-    is_marked = (tag["article"] | tag["main"] | (hint["content"] & (prose_share > 0.3))) & ~in_furniture & (chars > 0)
-    in_marked, holds_marked = forest.within(is_marked), forest.subtree_sums(is_marked) > 0
-
-    # The core is the container with most running text directly in its paragraphs.
-    is_container = tag["plain"] | tag["root"] | tag["article"] | tag["main"] | tag["table"] | tag["form"]
-    has_siblings = np.bincount(parent[chars > 0], minlength=len(parent))[parent] > 1
-    container = np.where((is_container[parent] & has_siblings) | tag["root"][parent], parent, parent[parent])
-    is_core = _best_of_page(forest, np.bincount(container, prose, len(parent)))
-    in_core, holds_core = forest.within(is_core), forest.subtree_sums(is_core) > 0
-
-    is_title = tag["headline"] & (link_share < 0.5) & ~in_furniture
-    holds_title = forest.subtree_sums(is_title) > 0
+    prose = np.where(in_furniture, 0, unlinked)
+    prose_share = _share(forest, prose)
+    is_marked = may_mark & (tag["article"] | tag["main"] | (prose_share > 0.3)) & ~in_furniture
+    in_marked, holds_marked = forest.within(is_marked), _holds(forest, is_marked)
+
+    # The core has most running text directly in its blocks, and the story is the core together with the title.
+    is_core = _best_of_page(forest, np.bincount(_containers(forest, chars > 0), prose, len(parent)))
+    in_core, holds_core = forest.within(is_core & ~tag["root"]), _holds(forest, is_core)
+    is_title = is_headline & ~in_furniture
+    holds_title = _holds(forest, is_title)
     is_story = _best_of_page(forest, (holds_core & holds_title) * (forest.depth + 1))
     in_story = forest.within(is_story & ~tag["root"])
-
+    is_titled = _best_of_page(forest, (holds_title & _holds(forest, prose * ~is_title[parent])) * (forest.depth + 1))
+    in_titled = forest.within(is_titled & ~tag["root"])
+    is_beside_core = ((is_core | is_marked) & ~tag["root"])[_node_after(forest)] & ~tag["root"][parent]
+    is_title_header = (tag["header"] | hint["header"]) & holds_headline & (in_marked | in_core | is_beside_core)
+    is_left_out = is_apart & ~wraps_article & ~is_title_header
+
+    places = [in_marked, in_core, in_story, in_titled, forest.within(is_marked & (tag["article"] | tag["main"]))]
+    is_elsewhere = ~np.any(places, axis=0) & ~holds_core & ~holds_title & ~is_core[root]
     columns = [
         *tag.values(),
-        *(flags & ~wraps_article for flags in hint.values()),
+        *(is_elsewhere, is_elsewhere & tag["table"], is_elsewhere & holds_headline, holds_core & tag["table"]),
+        *(flags & ~wraps_article & ~is_title_header for flags in hint.values()),
         *(chars > step for step in _LENGTH_STEPS),
         *(own_chars > step for step in _LENGTH_STEPS),
         *(link_share > step for step in _SHARE_STEPS),
         *(prose_share > step for step in _SHARE_STEPS),
-        *(holds_headline, wraps_article, is_apart & wraps_article, is_apart & ~wraps_article, in_furniture),
-        (tag["header"] | hint["header"]) & holds_headline & in_marked,
-        forest.within((tag["header"] | hint["header"]) & holds_headline & in_marked),
-        (forest.subtree_sums(tag["control"]) > 0) & ~holds_core,
-        *(is_marked, in_marked, holds_marked, holds_marked[root] & ~in_marked & ~holds_marked),
-        forest.within(tag["article"] & (holds_core | holds_headline)),
-        *(is_core, in_core, holds_core, is_title, holds_title, is_story, in_story),
+        *(wraps_article, is_apart & wraps_article, is_left_out, forest.within(is_left_out), holds_headline),
+        *(is_title_header, forest.within(is_title_header), _holds(forest, tag["control"]) & ~holds_core),
+        *(is_marked, holds_marked, holds_marked[root] & ~in_marked & ~holds_marked),
+        *(is_core, holds_core, is_title, holds_title, is_story, is_titled),
+        *(place & ~in_furniture for place in places),
+        forest.within(tag["article"] & (holds_core | holds_headline)) & ~in_furniture,
         holds_title[root] & ~forest.within(is_story) & ~holds_title,
-        (tag["paragraph"] | tag["heading"]) & is_core[parent] & ~in_furniture,
+        holds_title[root] & ~forest.within(is_titled) & ~holds_title,
+        forest.within((tag["paragraph"] | tag["heading"]) & is_core[parent]) & ~in_furniture,
+        _holds(forest, _best_of_page(forest, prose)),
         holds_title[root] & ~_at_or_after(forest, is_title) & ~holds_title,
-        _at_or_after(forest, is_core) & ~in_core,
-        _at_or_after(forest, is_core) & ~in_core & ~in_story,
+        _at_or_after(forest, is_core) & ~forest.within(is_core),
+        _at_or_after(forest, is_core) & ~forest.within(is_core) & ~in_story & ~in_marked,
     ]
     return np.array(columns).T.astype(np.float32)
 
 
+def _holds(forest: Forest, flags: np.ndarray) -> np.ndarray:
+    return forest.subtree_sums(flags) > 0
+
+
+def _share(forest: Forest, amounts: np.ndarray) -> np.ndarray:
+    """The part of its page's total that lies below each node."""
+    sums = forest.subtree_sums(amounts)
+    return sums / np.maximum(sums[forest.roots[forest.page]], 1)
+
+
+def _node_after(forest: Forest) -> np.ndarray:
+    """The first node behind each subtree. At the end of a page that is a root."""
+    size = len(forest.parent)
+    return (np.arange(size) + forest.subtree_sums(np.ones(size)).astype(int)) % size
+
+
+def _containers(forest: Forest, has_text: np.ndarray) -> np.ndarray:
+    """Each node's nearest ancestor that has text in several children, or else its root."""
+    forks = np.bincount(forest.parent[has_text & (forest.parent >= 0)], minlength=len(has_text)) > 1
+    containers = forest.roots[forest.page]
+    for nodes in forest.levels:
+        above = forest.parent[nodes]
+        containers[nodes] = np.where(forks[above], above, containers[above])
+    return containers
+
+
 def _best_of_page(forest: Forest, scores: np.ndarray) -> np.ndarray:
     return (scores > 0) & (scores == np.maximum.reduceat(scores, forest.roots)[forest.page])
 

@@ -22,15 +22,19 @@ class _Page:
     def __init__(self, chance: random.Random):
         self._chance = chance
         self._style = chance.choices(["semantic", "named", "bare"], [4, 4, 2])[0]
+        self._names_content = self._often(0.7)
+        self._longest_link = chance.choice([2, 8, 8])
 
     def whole(self) -> str:
+        if self._often(0.07):
+            return self._as_table()
         column = self._some(0.2, self._menu, self._advert) + self._article()
         column += self._some(0.3, self._related, self._advert, self._comments, self._form)
         if self._often(0.5):
             column = self._element("main" if self._style == "semantic" else "div", "content", column)
         middle = self._some(0.15, self._sidebar) + column + self._some(0.4, self._sidebar)
         if self._often(0.4):
-            middle = self._chance.choice(["<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]).format(middle)
+            middle = f"<div>{middle}</div>"
         if self._often(0.25):
             self._style = "bare"
         above = self._some(0.25, self._notice) + self._some(0.6, self._header, self._menu)
@@ -39,6 +43,12 @@ class _Page:
         frames = ["{}", "<div>{}</div>", "<form>{}</form>", '<div class="page sidebar-left">{}</div>']
         return f"<body>{self._chance.choices(frames, [12, 6, 1, 1])[0].format(above + middle + below)}</body>"
 
+    def _as_table(self) -> str:
+        article, other = (f'<td {LABEL_ATTRIBUTE}="{label}">' for label in ("content", "boilerplate"))
+        title = self._chance.choice(["<h1>{}</h1>", "<b>{}</b><br>"]).format(self._words(1, 14))
+        middle = other + self._links() + article + title + self._body() + self._some(0.3, lambda: other + self._links())
+        return f"<table><tr>{other}{self._links()}<tr>{middle}<tr>{other}{self._words(3, 25)}</table>"
+
     def _often(self, share: float) -> bool:
         return self._chance.random() < share
 
@@ -53,7 +63,7 @@ class _Page:
 
     def _element(self, tag: str, purpose: str, inner: str, label: str | None = None) -> str:
         name = ""
-        if self._style == "bare":
+        if self._style == "bare" or (purpose == "content" and not self._names_content):
             name = "".join(self._chance.choices(string.digits, k=4))
         elif tag in ("div", "section", "p") or self._often(0.3):
             name = self._chance.choice(HINT_WORDS[purpose].split()) + ("-content" if self._often(0.15) else "")
@@ -66,11 +76,11 @@ class _Page:
         return self._element(tag or self._chance.choice(plain), purpose, inner, "boilerplate")
 
     def _link(self) -> str:
-        return f'<a href="/">{self._words(1, 8)}</a> '
+        return f'<a href="/">{self._words(1, self._longest_link)}</a> '
 
     def _links(self) -> str:
         if self._often(0.3):
-            return self._repeat(self._link, 2, 8)
+            return self._repeat(self._link, 2, 8).replace("</a>", self._chance.choice(["</a>", "</a> | "]))
         return f"<ul>{self._repeat(lambda: f'<li>{self._link()}</li>', 1, 7)}</ul>"
 
     def _blurb(self) -> str:
@@ -88,8 +98,8 @@ class _Page:
 
     def _header(self) -> str:
         name = self._link() if self._style == "bare" or self._often(0.5) else self._words(1, 4)
-        name = f"<h1>{name}</h1>" if self._often(0.4) else name
-        return self._furniture("header", name + self._some(0.3, lambda: f"<p>{self._words(3, 14)}</p>", self._menu))
+        name = f"<h1>{name}</h1>" if self._often(0.6) else name
+        return self._furniture("header", name + self._some(0.4, lambda: f"<p>{self._words(3, 40)}</p>", self._menu))
 
     def _footer(self) -> str:
         return self._furniture("footer", self._some(0.4, self._links) + self._repeat(self._blurb, 1, 2))
@@ -110,7 +120,7 @@ class _Page:
         def teaser() -> str:
             return f"<article><h3>{self._link()}</h3><p>{self._words(5, 30)}</p></article>"
 
-        listed = self._repeat(teaser, 1, 3) if self._style == "semantic" and self._often(0.4) else self._links()
+        listed = self._repeat(teaser, 2, 4) if self._often(0.3) else self._links()
         return self._furniture("related", self._some(0.5, self._heading) + listed)
 
     def _form(self) -> str:
@@ -151,6 +161,7 @@ class _Page:
             lambda: f"<section>{self._some(0.7, self._heading)}{self._paragraphs()}</section>",
             lambda: f"<div>{self._words(2, 120)}</div>",
             lambda: f"<p>{self._words(1, 8)}{self._link()}{self._words(1, 3)}</p>",
+            lambda: f"<p>{self._link()}</p>",
             lambda: f'<p>{self._words(2, 40)}<span class="ad" {LABEL_ATTRIBUTE}="boilerplate">lorem</span></p>',
         ]
         foreign = [self._advert, self._related, self._form, self._hidden, self._button]
@@ -162,15 +173,31 @@ class _Page:
         if self._often(0.12):
             loose = f"<h1>{self._words(1, 14)}</h1>" * self._often(0.7) + self._repeat(self._paragraph, 1, 8)
             return re.sub("<(h1|p)>", rf'<\1 {LABEL_ATTRIBUTE}="content">', loose)
-        blocks = [self._paragraph, lambda: f"<div>{self._words(5, 150)}</div>", lambda: f"{self._words(5, 150)}<br>"]
-        plain = self._chance.choices(blocks, [8, 1, 1])[0]
-        longest = 2 if self._often(0.25) and self._style != "bare" else 10
-        text = plain() + self._repeat(lambda: plain() + self._some(0.3, self._insert), longest // 5, longest)
+        text = self._body()
         if self._often(0.3):
             text = self._element("div", "content", text)
         title = self._chance.choices(["<h1>{}</h1>", "<h2>{}</h2>", ""], [8, 1, 1])[0].format(self._words(1, 14))
+        if title.startswith("<h1") and self._often(0.1):
+            title = title.replace("<h1", f'<h1 {LABEL_ATTRIBUTE}="content"')
+            return f"<div>{title}{self._element('div', 'content', text, 'content')}</div>"
         if title.startswith("<h1") and self._often(0.25):
             title = self._element("header" if self._style == "semantic" else "div", "header", title)
         tail = "" if self._style == "bare" else self._some(0.12, self._footer, self._related, self._comments)
         tag = self._chance.choice(["article", "article", "article", "main"]) if self._style == "semantic" else "div"
         return self._element(tag, "content", title + text + tail, "content")
+
+    def _body(self) -> str:
+        """Blocks of one make, in one run or in several containers."""
+        make = self._chance.choices([None, "<div>{}</div>", "<div><div>{}</div></div>", "{}<br>"], [14, 2, 2, 2])[0]
+        longest = 2 if self._often(0.25) else 10
+
+        def block() -> str:
+            return make.format(self._words(5, 150)) if make else self._paragraph()
+
+        def run(most: int) -> str:
+            return block() + self._repeat(lambda: block() + self._some(0.3, self._insert), most // 5, most)
+
+        if self._often(0.8):
+            return run(longest)
+        tag = self._chance.choice(["div", "section"])
+        return self._repeat(lambda: f"<{tag}>{run(4)}</{tag}>{self._some(0.3, self._advert)}", 2, 4)

@@ -21,7 +21,7 @@ class TreeCrf:
     edges: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: Forest, steps: int = 120, penalty: float = 0.5) -> "TreeCrf":
+    def fit(cls, labelled: Forest, steps: int = 250, penalty: float = 0.5) -> "TreeCrf":
         """Maximise the likelihood of the labels, less ``penalty`` times half the squared potentials.
 
         The gradient is the counts that the labels show, less those that the marginals expect.

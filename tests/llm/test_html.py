@@ -37,6 +37,10 @@ LAYOUTS = {
     "in one form": f"<FORM><NAV>{LINKS}</NAV><DIV ID='content'>{STORY}</DIV><FOOTER>{NOISE}</FOOTER></FORM>",
     "no container": f"<nav>{LINKS}</nav><div class='ad'>{NOISE}</div>{STORY}<footer>{NOISE}</footer>",
     "nothing else": STORY,
+    "in parts": f"<div><h1>Title</h1><div><p>{FIRST}</div><div class=promo>{NOISE}</div><div><p>{SECOND}</div></div>",
+    "deep": f"<div>{LINKS}</div><div><h1>Title</h1><div><div>{FIRST}</div></div><div><div>{SECOND}</div></div></div>",
+    "teasers": f"<div>{STORY}</div><div>{f'<article><h3><a href=/>noise</a></h3><p>{NOISE}</article>' * 3}</div>",
+    "misnamed": f"<nav>{LINKS}</nav><article class='post comments-open'><p>Title<p>{FIRST}<p>{SECOND}</article>",
 }
 
 
