@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from reeltrack.llm import boilerplate, bpe, decontamination, near_duplicates, quality
 from reeltrack.llm.corpus import read_corpus, text_of
 from reeltrack.llm.queries import load_vocabulary
+from reeltrack.session import size_shuffles
 from reeltrack.sources import files
 from reeltrack.sources.scratch import new_folder
+from reeltrack.sources.tables import find_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +62,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the folder's ``documents``, and return the last one's result.
 
     Each stage is written as Parquet under its name in ``output_dir``, by default a new folder in the shared checkpoint
-    folder, and read again from there. Nothing is overwritten: a stage's folder must not exist yet.
+    folder, and read again from there. Nothing is overwritten: a stage's folder must not exist yet. The session's
+    number of shuffle partitions is raised if the size of the documents calls for it.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
+    size_shuffles(spark, files.total_bytes(spark, find_table(spark, sf_dir, "documents")))
     for name, stage in STAGES:
         result, path = stage(spark, docs, sf_dir), files.child(output_dir, name)
         result.write.parquet(path)
