@@ -5,6 +5,7 @@ A merge is written under a hidden name and then renamed, so one that fails leave
 writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -91,10 +92,10 @@ class UpsertTable:
         return rows.select("*", key).join(others.select(key).distinct(), "_key", how).drop("_key")
 
     def _append(self, rows: DataFrame, marker: str | None = None) -> DataFrame:
-        number, draft = self._last_merge() + 1, files.child(self.path, "_draft")
+        number, draft = self._last_merge() + 1, files.child(self.path, f"_draft-{uuid.uuid4().hex}")
         removed = F.col("_removed") if "_removed" in rows.columns else F.lit(None).cast("boolean").alias("_removed")
         in_order = rows.select(*self.schema.names, removed).sortWithinPartitions(*self.keys)
-        in_order.write.parquet(draft, mode="overwrite", compression="snappy")
+        in_order.write.parquet(draft, compression="snappy")
         if marker:
             files.publish_text(self.spark, draft, marker, "")
         files.publish(self.spark, draft, self._folder(number))
