@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reeltrack.llm.arrays import batched, slices
 from reeltrack.llm.corpus import workspace
-from reeltrack.operators.joins import salted_join
+from reeltrack.operators.joins import broadcast_if_few, salted_join, skew_join, union_all
 from reeltrack.sources import files
 from reeltrack.sources.scratch import Scratch
 
@@ -50,13 +50,13 @@ def write_archives(
 
     Of the pages with the same payload of at least ``min_revisit_bytes``, the one with the smallest id is a response
     and the others revisit it. Only headers are shuffled by digest to find that out. Every record gets fresh headers,
-    with the ``date`` (default: now) and an id that follows from its page. Each is a gzip member of its own, and a file
-    ends after about ``archive_mb`` of payloads.
+    with the ``date`` (default: now) and an id of its own. Each is a gzip member of its own, and a file ends after about
+    ``archive_mb`` of payloads.
 
     A null html is an empty payload, and a payload of any length stays whole. A null id comes last, and equal ids go
     by address. A null address is written as ``about:blank``, and blanks and control characters in one are
-    percent-encoded. Repeated rows are one capture and give one record. Other columns are ignored, and an empty table
-    gives a folder without records.
+    percent-encoded. A repeated row is one more capture, with a record like any other copy. Other columns are ignored,
+    and an empty table gives a folder without records.
     """
     stamp = (date or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -66,36 +66,56 @@ def write_archives(
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
         F.length(payload).alias("size"),
-    ).withColumn("record_id", _record_id())
+    )
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "payload", _MEGABYTE):
             yield pa.record_batch({"line": [_as_line(_record(row, stamp) for row in batch.to_pylist())]})
 
     with workspace(pages.sparkSession) as scratch:
-        revisits = _revisits(captures.where(F.col("size") >= min_revisit_bytes).drop("payload"), scratch)
-        records = captures.dropDuplicates(["record_id"]).join(revisits, "record_id", "left")
-        lines = records.withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
-        writer = lines.mapInArrow(serialise, "line binary").select(F.col("line").cast("string")).write
+        lines = _records(captures, min_revisit_bytes, scratch).mapInArrow(serialise, "line binary")
+        writer = lines.select(F.col("line").cast("string")).write
         writer.option("maxRecordsPerFile", archive_mb).text(folder, compression="none", lineSep="\0")
     _name_as_archives(pages.sparkSession, folder)
 
 
-def _record_id() -> Column:
-    """A name-based UUID, so that a task which is run again writes the same ids."""
-    digits = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
+def _record_id(*names: str) -> Column:
+    """A UUID that follows from these columns, so that a task which is run again writes the same ids."""
+    digits = F.md5(F.to_json(F.struct(*names)))
     return F.regexp_replace(digits, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _revisits(headers: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``original`` of each ``record_id`` that repeats a payload."""
-    headers = scratch.store(headers.distinct())
-    first = F.min(F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", "url", "record_id"))
+def _records(captures: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
+    """Each capture with its ``record_id``, and with either its ``payload`` or the ``original`` that it revisits.
+
+    Headers are numbered as they are stored, which tells repeated rows apart whichever task has to be run again.
+    Payloads too small for a revisit are stored with them, so only the large responses come from the pages once more.
+    """
+    is_small = F.col("size") < min_revisit_bytes
+    numbered = {"payload": F.when(is_small, F.col("payload")), "number": F.monotonically_increasing_id()}
+    stored = scratch.store(captures.withColumns(numbered))
+    headers = stored.where(~is_small).drop("payload")
+    first = F.min(F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", "url", "number"))
     payloads = headers.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies"))
-    repeated = scratch.store(payloads.where(F.col("copies") > 1))
-    copies = salted_join(headers, repeated, "digest", weight="copies", spread="record_id")
-    later = copies.where(F.col("record_id") != F.col("original.record_id"))
-    return scratch.store(later.select("record_id", "original"))
+    original = F.col("original").withField("record_id", _record_id("original.page_id", "original.url", "digest"))
+    repeated, n_repeated = scratch.store_counted(payloads.where(F.col("copies") > 1).withColumn("original", original))
+
+    from_headers = stored.where(is_small)
+    responses = captures.where(~is_small).withColumn("record_id", _record_id("page_id", "url", "digest"))
+    if n_repeated:
+        copies = salted_join(headers, repeated, "digest", weight="copies", spread="number").drop("copies")
+        from_headers = union_all([from_headers, copies.where(F.col("number") != F.col("original.number"))])
+        originals = repeated.select("digest", "original.record_id")
+        responses = _one_per_payload(responses, broadcast_if_few(originals, n_repeated))
+    named = from_headers.withColumn("record_id", _record_id("page_id", "url", "digest", "number"))
+    return union_all([responses, named.drop("number")])
+
+
+def _one_per_payload(captures: DataFrame, originals: DataFrame) -> DataFrame:
+    """The captures whose digest is not among the ``originals``, and each of those once."""
+    unique = skew_join(captures, originals.select("digest"), "digest", "anti")
+    revisited = skew_join(captures, originals.select("record_id"), "record_id", "semi")
+    return unique.unionByName(revisited.dropDuplicates(["record_id"]))
 
 
 def _target(url: str | None) -> str:
@@ -105,7 +125,7 @@ def _target(url: str | None) -> str:
 def _record(capture: dict, stamp: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {capture['size']}"
     block = http.encode() + _BLANK_LINE + (capture["payload"] or b"")
-    original = capture["original"]
+    original = capture.get("original")
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": capture["record_id"],

@@ -6,9 +6,11 @@ import zlib
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from reeltrack.llm import queries, warc
 from reeltrack.llm.corpus import TABLES, read_corpus
+from reeltrack.operators import joins
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import with_clashes
@@ -57,12 +59,31 @@ def test_odd_rows(spark, tmp_path):
         (3, "c", huge.encode(), None),
         (None, "d", shared.encode(), 4),
         (4, "e", shared.encode(), None),
+        (4, "e", shared.encode(), 4),
         (4, "f", shared.encode(), 4),
     ]
     records = archived(spark, tmp_path, [*pages, (4, "f", shared)])
     assert_rows(records.select("page_id", "url", "payload", "refers_to"), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_every_repeat_of_a_row_gets_a_record_with_an_id_of_its_own(
+    spark, spread_out, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_rows)
+    pages = [(1, "a", "x" * 100)] * 300 + [(2, "b", "y")] * 3 + [(None, None, "z" * 101)] * 2 + [(3, "c", "w" * 102)]
+    kinds = archived(spark, tmp_path, pages).groupBy("page_id", "record_type", "refers_to", "payload_bytes")
+    expected = [
+        (1, "response", None, 100, 1, 1),
+        (1, "revisit", 1, 100, 299, 299),
+        (2, "response", None, 1, 3, 3),
+        (None, "response", None, 101, 1, 1),
+        (None, "revisit", None, 101, 1, 1),
+        (3, "response", None, 102, 1, 1),
+    ]
+    assert_rows(kinds.agg(F.count("*"), F.count_distinct("record_id")), expected)
+
+
 def test_a_payload_of_most_pages_and_archives_of_bounded_size(spark, spread_out, tmp_path):
     pages = [(n, f"u{n}", "same" * 30 if n < 3000 else str(n) * 100_000) for n in range(3060)]
     records = archived(spark, tmp_path, pages, archive_mb=1)
