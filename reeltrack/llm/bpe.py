@@ -2,8 +2,9 @@
 
 import base64
 import heapq
+import re
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -25,18 +26,27 @@ from reeltrack.operators.joins import shuffle_partitions
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS_PER_BATCH = 250_000
+# No version of Unicode will ever make this a letter, a digit or anything else.
+_NONCHARACTER = "\uffff"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token with its rank, which is also its id. Its size is fixed, so it can be broadcast."""
+    """The bytes of each token with its rank, which is also its id. Its size is fixed, so it can be broadcast.
+
+    To the ``pattern``, characters newer than ``unicode_version`` are unassigned, and so neither letters nor digits.
+    That keeps the ids of a text from changing when a library learns new scripts. The default is that of tiktoken 0.14.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
+    unicode_version: str = "16.0"
 
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if regex.compile(self.pattern).groups:
+            raise ValueError("a pre-token is a whole match, so the pattern's groups must not capture")
 
     @classmethod
     def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -62,10 +72,7 @@ def encode(
     """
     shards = shuffle_partitions(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    pattern = regex.compile(vocabulary.pattern)
-
-    def pre_tokens(texts: pa.Array) -> Words:
-        return Words.of_lists(pa.array(map(pattern.findall, texts.to_pylist()), pa.list_(pa.string())))
+    pre_tokens = _splitter(vocabulary.pattern, _unassigned(docs.sparkSession, vocabulary.unicode_version))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = cache(lambda word: _with_end_flag(merge_pairs(word, ranks.value)))
@@ -79,6 +86,29 @@ def encode(
     return word_blocks.reassemble(answers, _token_rows, schema)
 
 
+def _unassigned(spark: SparkSession, unicode_version: str) -> str:
+    """A character class of the code points that this version had not assigned, from the ICU library within Spark."""
+    code_points = spark._jvm.com.ibm.icu.text.UnicodeSet(f"[:Age={unicode_version}:]").complement()
+    return code_points.toPattern(True).encode().decode("unicode_escape")
+
+
+def _splitter(pattern: str, unassigned: str) -> Callable[[pa.Array], Words]:
+    """Splits texts into the matches of a pattern, which sees a noncharacter for each of the ``unassigned`` class."""
+    pre_token = regex.compile(pattern)
+
+    def split_text(text: str, has_unassigned: bool) -> list[str]:
+        if not has_unassigned:
+            return pre_token.findall(text)
+        matches = pre_token.finditer(re.sub(unassigned, _NONCHARACTER, text))
+        return [text[match.start() : match.end()] for match in matches]
+
+    def split(texts: pa.Array) -> Words:
+        flags = pc.match_substring_regex(texts, unassigned).to_pylist()
+        return Words.of_lists(pa.array(map(split_text, texts.to_pylist(), flags), pa.list_(pa.string())))
+
+    return split
+
+
 def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one pre-token: join the neighbours of lowest rank, leftmost first, for as long as any make a token.
 

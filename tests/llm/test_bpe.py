@@ -1,9 +1,11 @@
 import hashlib
 import random
 import struct
+import sys
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -49,6 +51,15 @@ def test_many_small_blocks_give_the_same_ids(spark, spread_out, vocabulary, enco
     assert_rows(encoded, [(number, encode_alone(text)) for number, text in texts.items()])
 
 
+def test_every_letter_and_digit_is_split_as_in_the_pinned_unicode_version(spark, vocabulary, encode_alone):
+    """After a letter or digit, 's is a pre-token. Any other sign takes the apostrophe with it."""
+    signs = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = {start: "'s ".join(signs[start : start + 500]) + "'s" for start in range(0, len(signs), 500)}
+    encoded = bpe.encode(documents(spark, texts), vocabulary).toArrow().to_pylist()
+    assert len(encoded) == len(texts)
+    assert [row["doc_id"] for row in encoded if row["token_ids"] != encode_alone(texts[row["doc_id"]])] == []
+
+
 def test_tables_without_rows_or_without_words(spark, vocabulary):
     assert_rows(bpe.encode(documents(spark, {}), vocabulary), [])
     encoded = bpe.encode(documents(spark, {1: None, 2: ""}), vocabulary)
@@ -73,6 +84,11 @@ def test_a_vocabulary_has_to_cover_all_bytes():
         bpe.Vocabulary({b"a": 0})
 
 
+def test_a_pattern_that_would_lose_text_is_refused(vocabulary):
+    with pytest.raises(ValueError, match="must not capture"):
+        bpe.Vocabulary(vocabulary.ranks, r"(\w)+|\W")
+
+
 def test_parcels_of_different_widths_unpack_together():
     small, large = np.array([0, 255, 7]), np.array([2**62, 256])
     packed = [parcels.pack_array(values) for values in (small, large, small[:0])]
