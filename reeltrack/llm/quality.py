@@ -110,11 +110,12 @@ def calibrate(measured: DataFrame, labels: DataFrame, max_false_rejection: float
     """Choose the cutoffs from all labelled documents that pass the base rules.
 
     Except with probability ``risk``, they reject at most the share ``max_false_rejection`` of such good documents
-    in every stratum at once, provided that the labelled ones are a random sample.
+    in every stratum at once, provided that the labelled ones are a random sample. A repeated row is no further
+    evidence, and counts once.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     passing = measured.where(~F.col("base_failed")).select("*", "key.doc_id")
-    labelled = checkpoint(skew_join(passing, verdicts, "doc_id"))
+    labelled = checkpoint(skew_join(passing, verdicts, "doc_id").distinct())
     # Dividing by text keeps the copies of a document on one side.
     proposes = F.pmod("key.text_hash", F.lit(_PROPOSING_ONE_IN)) == 0
     proposal = _propose(labelled.where(proposes))

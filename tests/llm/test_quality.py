@@ -60,6 +60,15 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_can_vouch_for(spark):
     assert kept - set(range(400, 800)) == {*range(400), *range(800, 820), -2}
 
 
+def test_repeats_of_a_few_labelled_rows_certify_no_cutoff(spark):
+    rows = [(n, shouting(n, 0)) for n in range(20)] * 50 + [(n, shouting(n, 60)) for n in range(20, 60)]
+    labels = frame(spark, LABELS, [(n, int(n < 20)) for n in range(60)])
+    calibration = quality.calibrate(quality.measure(documents(spark, rows)), labels, 0.05, 0.05)
+    (stratum,) = calibration.strata.collect()
+    assert calibration.proposal["upper_words"] < 0.6
+    assert stratum.n_good <= 20 and stratum.cutoffs.upper_words == pytest.approx(1)
+
+
 def test_documents_whose_labels_were_held_back_are_judged_rightly(spark):
     docs, labels = (read_corpus(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
     judged = quality.screen(docs, labels.where("doc_id % 3 > 0")).select("key.doc_id", "base_failed", "kept")
