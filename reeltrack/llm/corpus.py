@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrack.operators.joins import broadcast_if_few, skew_join
 from reeltrack.sources.scratch import Scratch
 from reeltrack.sources.tables import find_table
 
@@ -47,6 +48,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not among the stored ``keys``, with all their columns.
+
+    The keys are counted first. If they are few enough to broadcast, no text is shuffled.
+    """
+    return skew_join(keyed(docs), broadcast_if_few(keys.select("key"), keys.count()), "key", "anti").select("row.*")
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows, chosen by hash. All tasks together pass on only about twice as many."""
     place = F.xxhash64(*rows.columns)

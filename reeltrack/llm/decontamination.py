@@ -12,7 +12,7 @@ The lower bound rules out documents that are too short. Candidates are then veri
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltrack.llm.corpus import keyed, row_key, text_of, workspace
+from reeltrack.llm.corpus import row_key, text_of, without, workspace
 from reeltrack.operators.joins import broadcast_if_few, skew_join
 from reeltrack.sources.scratch import Scratch, checkpoint
 
@@ -45,8 +45,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 5, min_pe
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """The rows in which ``find_contamination`` finds no item, with all their columns."""
-    contaminated = find_contamination(docs, items, **settings).select("key")
-    return skew_join(keyed(docs), contaminated, "key", "anti").select("row.*")
+    return without(docs, find_contamination(docs, items, **settings))
 
 
 def _words() -> Column:

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltrack.llm.arrays import bounds_of, slices
-from reeltrack.llm.corpus import keyed, row_key, text_of, workspace
+from reeltrack.llm.corpus import keyed, row_key, text_of, without, workspace
 from reeltrack.llm.minhash import CirculantMinHash, hashed_shingles, shingle_set
 from reeltrack.operators.graph import connected_components
-from reeltrack.operators.joins import block_join, salted_join, skew_join, union_all
+from reeltrack.operators.joins import block_join, broadcast_if_few, salted_join, skew_join, union_all
 from reeltrack.sources.scratch import Scratch, checkpoint
 
 _PARITY_WORDS = 16
@@ -70,9 +70,18 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One row of each group of ``find_near_duplicates``, with all its columns; the smallest, if id and text repeat."""
-    kept = find_near_duplicates(docs, **settings).where("kept").select("key").distinct()
-    return keyed(docs).groupBy("key").agg(F.min("row").alias("row")).join(kept, "key").select("row.*")
+    """One row of each group of ``find_near_duplicates``, with all its columns, whatever their types.
+
+    Of rows with the same id and text, the one that is least as JSON stays. Only such rows are grouped.
+    """
+    groups = find_near_duplicates(docs, **settings).groupBy("key", "kept").count()
+    crowded = checkpoint(groups.where(~F.col("kept") | (F.col("count") > 1)))
+    singles, repeated = without(docs, crowded), crowded.where("kept").select("key")
+    n_repeated = repeated.count()
+    if not n_repeated:
+        return singles
+    repeats = skew_join(keyed(docs), broadcast_if_few(repeated, n_repeated), "key", "semi")
+    return singles.union(repeats.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
 def _sketches(texts: DataFrame, likeness: Likeness, minhash: CirculantMinHash) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reeltrack.llm.arrays import Words, distinct_rows, slices
-from reeltrack.llm.corpus import keyed, row_key, text_of
+from reeltrack.llm.corpus import row_key, text_of, without
 from reeltrack.operators.joins import broadcast_if_few, skew_join
 from reeltrack.sources.scratch import checkpoint
 
@@ -195,5 +195,4 @@ def screen(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     """The rows that ``screen`` keeps, with all their columns."""
-    rejected = screen(docs, labels, **settings).where(~F.col("kept")).select("key")
-    return skew_join(keyed(docs), rejected, "key", "anti").select("row.*")
+    return without(docs, screen(docs, labels, **settings).where(~F.col("kept")))

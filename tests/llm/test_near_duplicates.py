@@ -8,6 +8,7 @@ import pytest
 from reeltrack.llm import near_duplicates
 from reeltrack.llm.minhash import CirculantMinHash, hashed_shingles
 from reeltrack.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from reeltrack.operators import joins
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_documents, prose
 
@@ -102,5 +103,13 @@ def test_one_row_stays_of_a_group_with_null_and_repeated_ids(spark):
     assert_rows(drop_near_duplicates(docs).select("doc_id"), [(5,)])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_rows_keep_columns_that_have_no_order(spark, spread_out, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_rows)
+    docs = documents(spark, [(1, prose(1), "fr"), (1, prose(1), "de"), (2, prose(1)), (3, prose(3))])
+    kept = drop_near_duplicates(docs.selectExpr("*", "map('lang', lang) AS headers"))
+    assert_rows(kept.select("doc_id", "headers.lang"), [(1, "de"), (3, "en")])
+
+
 def test_an_empty_table(spark):
     assert_rows(groups(documents(spark, {})), [])
