@@ -63,9 +63,10 @@ def benchmark_matches(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's group of near duplicates, and whether it is the one to keep."""
+    """Every document's group of near duplicates, and as ``kept`` whether it has the group's smallest id."""
     groups = near_duplicates.find_near_duplicates(read_corpus(spark, corpus_dir, "documents"))
-    return groups.select("key.doc_id", "n_shingles", "component_id", "kept")
+    kept = F.col("key.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("key.doc_id", "n_shingles", "component_id", kept)
 
 
 def texts_without_boilerplate(spark: SparkSession, corpus_dir: str) -> DataFrame:
