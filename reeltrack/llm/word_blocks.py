@@ -5,7 +5,8 @@
 2. The caller shuffles the requests by ``shard``, so that all requests for a word meet, and answers them.
 3. ``reassemble`` brings the answers back to their layout.
 
-A block asks for a word once, however often it holds it, so no word makes a hot key.
+A block asks for a word once, however often it holds it, so no word makes a hot key. Its layout is many times as large
+as a request, so it travels in strips that are dealt evenly over the shards.
 """
 
 import zlib
@@ -24,6 +25,7 @@ from reeltrack.llm import parcels
 from reeltrack.llm.arrays import Words, slices
 
 BLOCK_BYTES = 2**24
+_STRIP_BYTES = 2**14
 
 # A request has words and, if asked for, their counts as numbers. An answer has numbers only.
 PARTS = pa.schema(
@@ -106,17 +108,24 @@ def _block_parts(number: int, rows: pa.Table, words: Words, shards: int, counted
     counts = parcels.pack_columns([frequencies[by_rank][by_shard]], bounds) if counted else [None] * len(requests)
 
     arrays = (words.counts, word_shards, codes, ranks[codes == _LISTED_APART])
-    layout = [parcels.pack_rows(rows), *map(parcels.pack_array, arrays)]
+    strips = _strips([parcels.pack_rows(rows), *map(parcels.pack_array, arrays)], shards)
+    carriers = (zlib.crc32(str(number).encode()) + np.arange(len(strips)) * shards // len(strips)) % shards
     parts = {
-        "block": [number] * (len(requests) + 1),
-        "shard": [*receivers.tolist(), zlib.crc32(str(number).encode()) % shards],
-        "words": [*requests, None],
-        "numbers": [*counts, None],
-        "layout": [None] * len(requests) + [layout],
+        "block": [number] * (len(requests) + len(strips)),
+        "shard": [*receivers.tolist(), *sorted(carriers.tolist())],
+        "words": requests + [None] * len(strips),
+        "numbers": counts + [None] * len(strips),
+        "layout": [None] * len(requests) + strips,
     }
     return pa.RecordBatch.from_pydict(parts, PARTS)
 
 
+def _strips(layout: list[bytes], shards: int) -> list[list[bytes]]:
+    """At most one strip per shard, each with an equal share of every parcel of the layout."""
+    count = min(shards, 1 + sum(map(len, layout)) // _STRIP_BYTES)
+    return [[part[len(part) * at // count : len(part) * (at + 1) // count] for part in layout] for at in range(count)]
+
+
 def answered(parts: pa.RecordBatch, answer: Callable[[list[bytes]], np.ndarray]) -> pa.RecordBatch:
     """Replace each request by the numbers that ``answer`` gives for its words. Layouts pass unchanged."""
     requests = parts["words"].to_pylist()
@@ -135,7 +144,7 @@ def reassemble(parts: DataFrame, finish: Callable[[Block], Iterable[pa.RecordBat
 
 
 def _open_block(parts: pa.Table) -> Block:
-    ((rows, counts, *arrays),) = parts["layout"].drop_null().to_pylist()
+    rows, counts, *arrays = map(b"".join, zip(*parts["layout"].drop_null().to_pylist()))
     word_shards, ranks, listed = (parcels.unpack_array(array, narrow=True) for array in arrays)
     singles = np.flatnonzero(ranks == _NEXT_SINGLE)
     ranks[ranks == _LISTED_APART] = listed

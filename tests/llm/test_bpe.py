@@ -9,8 +9,8 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from reeltrack.llm import bpe, parcels, queries
-from reeltrack.llm.arrays import distinct_rows
+from reeltrack.llm import bpe, parcels, queries, word_blocks
+from reeltrack.llm.arrays import Words, distinct_rows
 from reeltrack.llm.corpus import read_corpus
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -60,6 +60,15 @@ def test_every_letter_and_digit_is_split_as_in_the_pinned_unicode_version(spark,
     assert [row["doc_id"] for row in encoded if row["token_ids"] != encode_alone(texts[row["doc_id"]])] == []
 
 
+def test_no_shard_carries_a_whole_long_text(spark):
+    words = random.Random(0).choices(prose(1, 200).split(), k=1_000_000)
+    texts = documents(spark, {1: " ".join(words)}).select("text")
+    parts = word_blocks.cut_into_blocks(texts, Words.split, 40, word_blocks.BLOCK_BYTES)
+    layout_bytes = F.aggregate("layout", F.lit(0), lambda total, part: total + F.length(part))
+    loads = [load for _, load in parts.groupBy("shard").agg(F.zeroifnull(F.sum(layout_bytes))).collect()]
+    assert max(loads) < sum(loads) / 30
+
+
 def test_tables_without_rows_or_without_words(spark, vocabulary):
     assert_rows(bpe.encode(documents(spark, {}), vocabulary), [])
     encoded = bpe.encode(documents(spark, {1: None, 2: ""}), vocabulary)
