@@ -12,7 +12,7 @@ from reeltrack.operators.joins import skew_join, union_all
 from reeltrack.plans.runs import run_time
 from reeltrack.session import side_by_side
 from reeltrack.sources.scratch import Scratch, checkpoint
-from reeltrack.sources.tables import read_table, replace_table
+from reeltrack.sources.tables import is_complete, read_table, replace_table
 
 
 def recover_titles(
@@ -39,12 +39,17 @@ def repair_staging(
 
     Only titles with a newly answered request are enriched again, and only tables that change are written. Returns the
     ``rows_added``, ``rows_removed`` and ``rows_after`` of each table and title that changed.
+
+    A write that failed has emptied its table. If any table is incomplete, all titles are enriched again, so a repair
+    that stopped can simply be repeated.
     """
     spark = ids.sparkSession
+    titles = ids.withColumn("content_id", reported_id(F.col("id")))
+    is_intact = all(is_complete(spark, staging_dir, name) for name in schemas.STAGING)
+    due = _newly_answered_titles(ids, seen, late) if is_intact else titles.select("content_id").distinct()
     with Scratch(spark) as scratch:
-        affected = scratch.store(_newly_answered_titles(ids, seen, late))
-        again = skew_join(ids.withColumn("content_id", reported_id(F.col("id"))), affected, "content_id", "semi")
-        again = scratch.store(again.select(*ids.columns))
+        affected = scratch.store(due)
+        again = scratch.store(skew_join(titles, affected, "content_id", "semi").select(*ids.columns))
         responses = scratch.store(_concerning(seen.unionByName(late), again))
         matched = scratch.store(match_payloads(again, responses))
         enrichment = Enrichment(matched, responses, run_time(run_start), image_prefix)

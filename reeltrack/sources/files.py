@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = hadoop_path(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = hadoop_path(spark, path)

@@ -39,6 +39,12 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
+def is_complete(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a table is one file, or a folder whose last write has left Spark's mark of success."""
+    path = find_table(spark, folder, name)
+    return path is not None and (files.is_file(spark, path) or files.exists(spark, files.child(path, "_SUCCESS")))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table of ``folder``. An absent optional table is empty; any other absent table is an error."""
     schema = schemas.TABLES[name]

@@ -12,7 +12,7 @@ from reeltrack.ingest import batches
 from reeltrack.plans import raw, recovery, staging
 from reeltrack.plans.runs import TRIAL_RUN_START
 from reeltrack.reports.quality import json_batch_replies
-from reeltrack.sources.tables import EmptyInputError, read_table
+from reeltrack.sources.tables import EmptyInputError, read_table, replace_table
 from tests.building import data_files, responses, write_tables
 from tests.comparing import assert_rows, assert_same
 
@@ -135,3 +135,24 @@ def test_late_answers_repair_the_staging_tables_once(spark, tmp_path):
     repaired = data_files(folder)
     assert_rows(recovery.recover_titles(spark, landing, folder, TRIAL_RUN_START, last_response_id=1), [])
     assert data_files(folder) == repaired
+
+
+def test_a_repair_that_failed_while_writing_loses_no_title(spark, tmp_path, monkeypatch):
+    ids = [dict(id=name, type="movie", ext_id=name) for name in ("a", "b", None)]
+    first = [("title", "a", 503, None), ("title", "b", 200, {"genres": ["Drama"]})]
+    late = ("title", "a", 200, {"genres": ["Crime"]})
+    folder = str(tmp_path / "stg")
+    early = write_tables(tmp_path / "early", content_ids=ids, api_responses=responses(*first))
+    staging.write_staging(spark, early, folder)
+    landing = write_tables(tmp_path / "late", content_ids=ids, api_responses=responses(*first, late))
+
+    def fail_midway(rows, *target):
+        replace_table(rows.withColumn("content_id", F.raise_error("disk full").cast("string")), *target)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk full"):
+        patched.setattr(recovery, "replace_table", fail_midway)
+        recovery.recover_titles(spark, landing, folder, TRIAL_RUN_START, last_response_id=1)
+
+    recovery.recover_titles(spark, landing, folder, TRIAL_RUN_START, last_response_id=1)
+    for name, expected in staging.write_staging(spark, landing).items():
+        assert_same(read_table(spark, folder, name), expected)
