@@ -1,14 +1,17 @@
 """Graph algorithms as loops of joins and aggregates. Steps are stored, so a lost executor costs only the last few."""
 
 import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltrack.operators.joins import skew_join, union_all
+from reeltrack.operators.joins import shuffle_partitions, skew_join, union_all
 from reeltrack.sources.scratch import Scratch, checkpoint
 
 _STEPS_PER_ORDER = 3
+_MIN_LINKS_PER_SHARD = 1_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,24 +59,54 @@ def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)
 
 
+@contextmanager
+def _neighbours(
+    links: DataFrame, near: str, far: str, n_links: int, scratch: Scratch
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from ``near`` nodes to their ``far`` ones. The links are partitioned once; only the nodes move.
+
+    A hub's links are salted into shards of at most half a task's share. So there are fewer than two hubs per task, and
+    their list can be broadcast. A lost partition is computed again from ``links``.
+    """
+    tasks = shuffle_partitions(links)
+    needed = F.ceil(F.count("*") / max(n_links / (2 * tasks), _MIN_LINKS_PER_SHARD))
+    hubs = F.broadcast(scratch.store(links.groupBy(near).agg(needed.alias("_shards")).where(F.col("_shards") > 1)))
+    shards = F.coalesce("_shards", F.lit(1))
+
+    def placed(rows: DataFrame, shard: Column) -> DataFrame:
+        salted = rows.join(hubs, near, "left").select(*rows.columns, shard.alias("_shard"))
+        return salted.repartition(tasks, near, "_shard")
+
+    def beyond(nodes: DataFrame) -> DataFrame:
+        copied = placed(nodes, F.explode(F.sequence(F.lit(0), shards - 1)))
+        return fixed.join(copied.hint("shuffle_hash"), [near, "_shard"], "semi").select(far).distinct()
+
+    fixed = placed(links.select(near, far), F.pmod(F.xxhash64(far), shards)).persist()
+    try:
+        fixed.count()
+        yield beyond
+    finally:
+        fixed.unpersist()
+
+
 def separation(links: DataFrame, group: str, member: str, start: DataFrame) -> DataFrame:
     """The ``distance`` of every member that can be reached from the ``start`` members through shared groups.
 
     The search goes from members to their groups and back, so the members of a group are never paired up. Each
     half step can lead back only to where the one before it began, and nothing older has to be checked.
     """
-
-    def reached(frontier: DataFrame, behind: DataFrame) -> DataFrame:
-        (near,), (far,) = frontier.columns, behind.columns
-        return skew_join(links, frontier, near, "semi").select(far).distinct().join(behind, far, "anti")
-
-    with Scratch(links.sparkSession) as scratch:
+    n_links = links.count()
+    with (
+        Scratch(links.sparkSession) as scratch,
+        _neighbours(links, member, group, n_links, scratch) as groups_of,
+        _neighbours(links, group, member, n_links, scratch) as members_of,
+    ):
         members, found = scratch.store_counted(start.select(member))
         groups = links.select(group).limit(0)
         levels = [members]
         while found:
-            groups, found = scratch.store_counted(reached(members, behind=groups))
+            groups, found = scratch.store_counted(groups_of(members).join(groups, group, "anti"))
             if found:
-                members, found = scratch.store_counted(reached(groups, behind=members))
+                members, found = scratch.store_counted(members_of(groups).join(members, member, "anti"))
                 levels.append(members)
         return checkpoint(union_all(level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels)))

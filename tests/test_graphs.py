@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 from statistics import mean
@@ -9,6 +10,7 @@ from statistics import mean
 import pytest
 
 from reeltrack.operators import centrality, graph, overlap, similarity
+from reeltrack.sources.scratch import Scratch
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -48,6 +50,19 @@ def test_separation_takes_the_shortest_way_however_long(spark):
     assert_rows(graph.separation(links, "title", "person", start), list(expected.items()))
 
 
+def test_separation_crosses_hubs_and_leaves_the_links_in_place(spark, spread_out, monkeypatch, capsys):
+    crowd, works = [f"p{number}" for number in range(3000)], [f"t{number}" for number in range(3000)]
+    titles = {"crowded": {"busy", *crowd}} | {name: {"busy", f"with {name}"} for name in works}
+    links, start = frame(spark, "title string, person string", links_of(titles)), [("p0",)]
+    store = Scratch.store_counted
+    monkeypatch.setattr(Scratch, "store_counted", lambda scratch, rows: rows.explain() or store(scratch, rows))
+    distances = graph.separation(links, "title", "person", frame(spark, "person string", start))
+    expected = dict.fromkeys(titles["crowded"], 1) | {"p0": 0} | {f"with {name}": 2 for name in works}
+    assert dict(distances.collect()) == expected
+    steps_before_the_join = re.findall(r"ShuffledHashJoin(.*?)InMemoryTableScan", capsys.readouterr().out, re.DOTALL)
+    assert len(steps_before_the_join) == 5 and not any("Exchange" in steps for steps in steps_before_the_join)
+
+
 @pytest.mark.parametrize("iterations", [0, 3, 6])
 def test_page_rank_with_hubs_equals_updating_all_nodes_at_once(spark, spread_out, iterations):
     crowd = [f"n{number}" for number in range(1200)]
