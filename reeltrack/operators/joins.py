@@ -52,21 +52,24 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
 
 
-def block_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = 1_000) -> DataFrame:
-    """An inner many-to-many join in which no row meets much more than ``block_rows`` partners in one task.
+def block_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = _ROWS_PER_SALT) -> DataFrame:
+    """An inner many-to-many join that spreads the matches of a crowded key over up to all tasks.
 
     Adaptive execution judges skew by input bytes, so it misses a key with few rows and very many matches. Here
-    the ``left`` rows of such a key are salted into blocks and its ``right`` rows are copied to every block.
+    the ``left`` rows of such a key are salted into blocks of ``block_rows``, and its ``right`` rows are copied to
+    every block. More blocks than tasks would only multiply those copies, so beyond that the blocks grow instead.
     """
-    crowded = (
-        left.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).where(F.col("_blocks") > 1)
-    )
+    tasks = shuffle_partitions(left)
+    needed = F.least(F.ceil(F.count("*") / block_rows), F.lit(tasks))
+    crowded = left.groupBy(key).agg(needed.alias("_blocks")).where(F.col("_blocks") > 1)
     blocks = F.coalesce("_blocks", F.lit(1))
     salted = skew_join(left, crowded, key, "left").withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks))
     copied = skew_join(right, crowded, key, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tasks = shuffle_partitions(left)
-    salted, copied = (side.drop("_blocks").repartition(tasks, key, "_block") for side in (salted, copied))
-    return salted.join(copied, [key, "_block"]).drop("_block")
+    # A key's blocks go to consecutive tasks. Hashing them would put several into one task and leave others idle.
+    task = F.pmod(F.hash(key) + F.col("_block"), F.lit(tasks)).cast("int")
+    placed = (side.withColumn("_task", task).drop("_blocks", "_block") for side in (salted, copied))
+    salted, copied = (side.repartitionById(tasks, "_task") for side in placed)
+    return salted.join(copied, [key, "_task"]).drop("_task")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -88,6 +88,13 @@ def test_a_block_join_equals_a_plain_join_and_spreads_the_matches(spark, scores)
     assert largest_partition(joined) < joined.count() / 3
 
 
+def test_a_block_join_gives_every_task_an_even_share_of_a_crowded_key(spark, spread_out):
+    left, right = (spark.range(size).selectExpr("id div 1000000 AS key", f"id AS id_{size}") for size in (80_000, 3))
+    joined = joins.block_join(left, right, "key")
+    assert joined.count() == 240_000
+    assert largest_partition(joined) < 1.1 * 240_000 / joins.shuffle_partitions(joined)
+
+
 def test_subtotals_tell_a_null_group_from_the_total_and_always_have_one(spark):
     rows = frame(spark, "kind string, value int", [("a", 1), (None, 2)])
     assert_rows(with_subtotals(rows, ["kind"], F.sum("value")), [("a", 1, 1), (None, 1, 2), (None, 0, 3)])
