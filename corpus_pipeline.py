@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack.llm import boilerplate, bpe, decontamination, near_duplicates, quality
-from reeltrack.llm.corpus import read_corpus, text_of
+from reeltrack.llm.corpus import read_corpus, text_of, use_small_batches
 from reeltrack.llm.queries import load_vocabulary
 from reeltrack.session import size_shuffles
 from reeltrack.sources import files
@@ -41,11 +41,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each document's ``token_ids`` and their number, and as ``round_trips`` whether they decode to its text."""
     vocabulary = load_vocabulary()
     texts = docs.select("doc_id", text_of(), F.xxhash64(text_of()).alias("text_hash"))
-    return bpe.encode(texts, vocabulary, keep=["doc_id", "text_hash"]).select(
+    return bpe.encode(texts, vocabulary, keep=["doc_id", "text_hash"], with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.xxhash64(bpe.decode(spark, "token_ids", vocabulary)) == F.col("text_hash")).alias("round_trips"),
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trips"),
     )
 
 
@@ -63,11 +63,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage is written as Parquet under its name in ``output_dir``, by default a new folder in the shared checkpoint
     folder, and read again from there. Nothing is overwritten: a stage's folder must not exist yet. The session's
-    number of shuffle partitions is raised if the size of the documents calls for it.
+    number of shuffle partitions is raised if the size of the documents calls for it, and its Arrow batches are small.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     size_shuffles(spark, files.total_bytes(spark, find_table(spark, sf_dir, "documents")))
+    use_small_batches(spark)
     for name, stage in STAGES:
         result, path = stage(spark, docs, sf_dir), files.child(output_dir, name)
         result.write.parquet(path)

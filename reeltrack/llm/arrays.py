@@ -30,11 +30,15 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``limit`` bytes of a column, which bounds a task's working memory."""
+    """The same rows in batches with about ``limit`` bytes of a column, which bounds a task's working memory.
+
+    Workers outlive their tasks, so the memory that Arrow has pooled is given back at the end.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
         for start, end in runs(sizes, limit):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def rows_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[dict]:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
@@ -60,6 +61,7 @@ def encode(
     vocabulary: Vocabulary,
     keep: Sequence[str] = ("doc_id",),
     block_bytes: int = word_blocks.BLOCK_BYTES,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """The columns to ``keep`` and the ``token_ids`` of each ``text``, without special tokens.
 
@@ -67,6 +69,8 @@ def encode(
     one task that receives it, and its ids are joined back and put in order of position. A task holds only its share
     of the distinct words, which the number of shuffle partitions decides.
 
+    ``with_decoded`` adds what ``decode`` gives for the ids as ``decoded``, without a second Python worker per task.
+
     Every row gives one row, also if it repeats or its id is null. A null or empty text has no tokens, and a text of
     any length is encoded whole. Other columns are ignored, and an empty table gives an empty one.
     """
@@ -83,7 +87,15 @@ def encode(
     parts = word_blocks.cut_into_blocks(texts, pre_tokens, shards, block_bytes)
     answers = parts.repartitionById(shards, "shard").mapInArrow(encode_words, parts.schema)
     schema = StructType(texts.schema.fields[:-1]).add("token_ids", ArrayType(IntegerType()))
-    return word_blocks.reassemble(answers, _token_rows, schema)
+    if not with_decoded:
+        return word_blocks.reassemble(answers, _token_rows, schema)
+    token_bytes = _token_table(docs.sparkSession, vocabulary)
+
+    def decoded_rows(block: word_blocks.Block) -> Iterator[pa.RecordBatch]:
+        for batch in _token_rows(block):
+            yield batch.append_column("decoded", _joined_bytes(batch["token_ids"], token_bytes.value))
+
+    return word_blocks.reassemble(answers, decoded_rows, schema.add("decoded", "binary"))
 
 
 def _unassigned(spark: SparkSession, unicode_version: str) -> str:
@@ -156,22 +168,29 @@ def decode(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabulary)
 
     The ids are joined to the broadcast table of token bytes inside each batch, so their order needs no shuffle.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    by_id = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
-    token_bytes = spark.sparkContext.broadcast(by_id)
+    token_bytes = _token_table(spark, vocabulary)
 
     @F.arrow_udf("binary")
     def join_token_bytes(ids: pa.Array) -> pa.Array:
-        table = token_bytes.value
-        # The table's last row is null. As unsigned numbers, negative ids lie beyond it too.
-        rows = np.minimum(ids.values.fill_null(-1).to_numpy().view(np.uint32), len(table) - 1)
-        offsets = ids.offsets.to_numpy()
-        joined = []
-        for start, end in runs(np.diff(offsets), _WORDS_PER_BATCH):
-            pieces = table.take(rows[offsets[start] : offsets[end]])
-            missing = ids[start:end].is_null()
-            lists = pa.ListArray.from_arrays(offsets[start : end + 1] - offsets[start], pieces, mask=missing)
-            joined.append(pc.binary_join(lists, b""))
-        return pa.chunked_array(joined, pa.binary()).combine_chunks()
+        return _joined_bytes(ids, token_bytes.value)
 
     return join_token_bytes((F.col(token_ids) if isinstance(token_ids, str) else token_ids).cast("array<int>"))
+
+
+def _token_table(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    """The bytes of each id, and a last row that is null."""
+    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    return spark.sparkContext.broadcast(pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary()))
+
+
+def _joined_bytes(ids: pa.Array, table: pa.Array) -> pa.Array:
+    # As unsigned numbers, negative ids lie beyond the table too.
+    rows = np.minimum(ids.values.fill_null(-1).to_numpy().view(np.uint32), len(table) - 1)
+    offsets = ids.offsets.to_numpy()
+    joined = []
+    for start, end in runs(np.diff(offsets), _WORDS_PER_BATCH):
+        pieces = table.take(rows[offsets[start] : offsets[end]])
+        missing = ids[start:end].is_null()
+        lists = pa.ListArray.from_arrays(offsets[start : end + 1] - offsets[start], pieces, mask=missing)
+        joined.append(pc.binary_join(lists, b""))
+    return pa.chunked_array(joined, pa.binary()).combine_chunks()

@@ -63,6 +63,11 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.where(place % one_in == 0).distinct().orderBy(place).limit(max_rows)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 4 MiB. Tasks work on less at a time, so more only fills off-heap memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space in which the shuffle files of a step are freed as soon as its result is stored.

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from reeltrack.llm import parcels
 from reeltrack.llm.arrays import Words, slices
+from reeltrack.llm.corpus import use_small_batches
 
 BLOCK_BYTES = 2**24
 _STRIP_BYTES = 2**14
@@ -59,10 +60,10 @@ def cut_into_blocks(
 ) -> DataFrame:
     """The layouts and requests for the ``text`` of ``docs``. A word's shard is its CRC-32 modulo ``shards``.
 
-    Partitions are sorted first, so that a task which is run again cuts the same blocks. The session's limit on Arrow
-    batches is lowered to 4 MiB: blocks are put together here, and larger batches only take memory outside the heap.
+    Partitions are sorted first, so that a task which is run again cuts the same blocks. The session is left with small
+    Arrow batches, since the blocks are put together here.
     """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    use_small_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, pieces in enumerate(_gather(batches, block_bytes), TaskContext.get().partitionId() << 32):

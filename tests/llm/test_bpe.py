@@ -41,6 +41,7 @@ def test_odd_rows_are_encoded_and_decoded_whole(spark, vocabulary, encode_alone)
     encoded = bpe.encode(odd_documents(spark), vocabulary)
     expected = [(doc_id, encode_alone(text), (text or "").encode()) for doc_id, text, *_ in ODD_ROWS]
     assert_rows(encoded.withColumn("decoded", bpe.decode(spark, "token_ids", vocabulary)), expected)
+    assert_rows(bpe.encode(odd_documents(spark), vocabulary, with_decoded=True), expected)
 
 
 def test_many_small_blocks_give_the_same_ids(spark, spread_out, vocabulary, encode_alone):
@@ -73,6 +74,7 @@ def test_tables_without_rows_or_without_words(spark, vocabulary):
     assert_rows(bpe.encode(documents(spark, {}), vocabulary), [])
     encoded = bpe.encode(documents(spark, {1: None, 2: ""}), vocabulary)
     assert_rows(encoded.select("*", bpe.decode(spark, "token_ids", vocabulary)), [(1, [], b""), (2, [], b"")])
+    assert_rows(bpe.encode(documents(spark, {1: None}), vocabulary, with_decoded=True), [(1, [], b"")])
 
 
 def test_equal_ranks_merge_from_the_left():
