@@ -7,13 +7,16 @@ only the item is reduced to its smallest hashes, and those are looked for among
 As in LSH Ensemble (Zhu et al., 2016) the index is partitioned by size, and each partition is tuned to its bounds. The
 upper bound sets how many hashes a signature keeps: more than a contained item can lack, so that no match is lost.
 The lower bound rules out documents that are too short. Candidates are then verified on the shingles themselves.
+
+Items often share a prompt template. Its shingles come last in the order of hashes and are verified only for a
+document's own candidates, so a document with the template never meets all the items that have it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltrack.llm.corpus import row_key, text_of, without, workspace
-from reeltrack.operators.joins import broadcast_if_few, skew_join
+from reeltrack.operators.joins import broadcast_if_few, salted_join, skew_join
 from reeltrack.sources.scratch import Scratch, checkpoint
 
 # A signature is so long that a contained item shows at least this many of its hashes; one common phrase is not enough.
@@ -36,7 +39,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 5, min_pe
     texts = docs.select(row_key(), text_of())
     with workspace(docs.sparkSession) as scratch:
         sets = scratch.store(_item_sets(items, width, min_percent))
-        index, entries = scratch.store_counted(_signatures(sets, min_percent))
+        index, entries = scratch.store_counted(_signatures(sets, min_percent, scratch))
         widths = [row.width for row in sets.select("width").distinct().collect()] or [width]
         candidates = scratch.store(_candidates(_exploded(texts, widths), broadcast_if_few(index, entries)))
         suspects = skew_join(texts, candidates.select("key").distinct(), "key", "semi")
@@ -78,19 +81,27 @@ def _item_sets(items: DataFrame, width: int, min_percent: int) -> DataFrame:
     return sets.withColumn("least_shared", _least_shared(F.size("shingles"), min_percent))
 
 
-def _signatures(sets: DataFrame, min_percent: int) -> DataFrame:
-    """One row per item and hash of its signature. A size partition reaches from one power of two to the next."""
+def _signatures(sets: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
+    """One row per item and hash of its signature. A size partition reaches from one power of two to the next.
+
+    Any so many of an item's hashes find all its matches, so those that the fewest other items have are taken first.
+    """
     size = F.size("shingles")
     lower_bound = F.pow(F.lit(2), F.length(F.bin(size)) - 1).cast("int")
     upper_bound = 2 * lower_bound - 1
     length = F.least(upper_bound - _least_shared(upper_bound, min_percent) + _SURE_HITS, size).cast("int")
-    smallest = F.slice(F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle))), 1, length)
-    return sets.select(
+    hashes = sets.select(
         "item",
+        length.alias("length"),
         (length - (size - F.col("least_shared"))).alias("least_hits"),
         _least_shared(lower_bound, min_percent).alias("least_words"),
-        F.explode(smallest).alias("hash"),
+        F.explode(F.transform("shingles", lambda shingle: F.xxhash64(shingle))).alias("hash"),
     )
+    common = scratch.store(hashes.groupBy("hash").count().where(F.col("count") > 1))
+    counted = salted_join(hashes, common, "hash", weight="count", spread="item", how="left")
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash"))
+    smallest = counted.withColumn("place", place).where(F.col("place") <= F.col("length"))
+    return smallest.select("item", "least_hits", "least_words", "hash")
 
 
 def _exploded(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -112,12 +123,16 @@ def _candidates(shingles: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, shingles: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """A document is read once, however many items it is a candidate for."""
-    suspected = sets.join(candidates.select("item").distinct(), "item")
-    described = ("item", "item_id", "least_shared", F.size("shingles").cast("long").alias("item_shingles"))
-    wanted, n_wanted = scratch.store_counted(suspected.select(*described, F.explode("shingles").alias("shingle")))
-    pairs = shingles.join(broadcast_if_few(wanted, n_wanted), "shingle").groupBy("key", *wanted.columns[:-1])
-    counted = pairs.agg(F.count_distinct("shingle").alias("shared_shingles")).join(candidates, ["key", "item"], "semi")
+    """A document is read once, and asked only for the shingles of the items that it is a candidate for."""
+    suspected = scratch.store(sets.join(candidates.groupBy("item").count(), "item"))
+    each_shingle = F.explode("shingles").alias("shingle")
+    wanted, n_wanted = scratch.store_counted(suspected.select(each_shingle).distinct())
+    present = skew_join(shingles, broadcast_if_few(wanted, n_wanted), "shingle", "semi").select("key", "shingle")
+
+    described = ("key", "item", "item_id", "least_shared", F.size("shingles").cast("long").alias("item_shingles"))
+    asked = salted_join(candidates, suspected, "item", weight="count", spread="key").select(*described, each_shingle)
+    shared = asked.join(present.distinct(), ["key", "shingle"], "semi").groupBy(*asked.columns[:-1])
+    counted = shared.agg(F.count("*").alias("shared_shingles"))
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
     matches = counted.where(F.col("shared_shingles") >= F.col("least_shared"))
     return matches.select("key", "item_id", "item_shingles", "shared_shingles", containment)

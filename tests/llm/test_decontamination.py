@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from reeltrack.llm import decontamination
 from reeltrack.llm.corpus import TABLES
 from reeltrack.llm.decontamination import drop_contaminated, find_contamination
+from reeltrack.operators import joins
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import LONG_TEXT, documents, odd_documents, prose, with_clashes
@@ -53,6 +55,28 @@ def test_an_item_that_leaked_into_most_documents(spark, spread_out):
     assert_rows(kept.select("doc_id"), [(0,), (1,), (2,)])
 
 
+def test_items_that_share_a_template_are_found_by_their_own_words(spark, monkeypatch):
+    items = [(n, f"choose the one best answer to the following question {prose(n, 25)}") for n in range(200)]
+    texts = dict(items[:100]) | {-1: f"choose the one best answer to the following question {prose(999, 25)}"}
+    search, items_per_hash = decontamination._candidates, []
+
+    def watched(shingles, index):
+        items_per_hash.extend(row["count"] for row in index.groupBy("hash").count().collect())
+        return search(shingles, index)
+
+    monkeypatch.setattr(decontamination, "_candidates", watched)
+    assert_rows(matches(spark, documents(spark, texts), items), [(n, n, 30, 30) for n in range(100)])
+    assert set(items_per_hash) == {1}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_items_without_any_shingle_of_their_own_are_all_found(spark, spread_out, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_rows)
+    items = [(1, prose(1, 20)), (2, prose(1, 20)), (3, prose(1, 12)), (4, prose(1, 24)), (5, prose(1, 40))]
+    docs = documents(spark, {7: f"{prose(1, 20)} {prose(2)} {prose(1, 20)}", 8: prose(3)})
+    assert_rows(matches(spark, docs, items), [(7, 1, 16, 16), (7, 2, 16, 16), (7, 3, 8, 8), (7, 4, 20, 16)])
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(LONG_TEXT.split()[-14:])
     items = [(1, None), (2, ""), (3, "?!"), (4, prose(4, 20)), (4, prose(4, 20)), (None, prose(6, 9)), (5, ending)]
