@@ -95,27 +95,38 @@ def _records(captures: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> D
     numbered = {"payload": F.when(is_small, F.col("payload")), "number": F.monotonically_increasing_id()}
     stored = scratch.store(captures.withColumns(numbered))
     headers = stored.where(~is_small).drop("payload")
-    first = F.min(F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", "url", "number"))
-    payloads = headers.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies"))
+    precedence = F.isnull("page_id").alias("lacks_id"), "page_id", "url"
+    first, last_alike = (F.min(F.struct(*precedence, (sign * F.col("number")).alias("number"))) for sign in (1, -1))
+    has_twins = (first["number"] != -last_alike["number"]).alias("has_twins")
+    payloads = headers.groupBy("digest").agg(first.alias("original"), has_twins, F.count("*").alias("copies"))
     original = F.col("original").withField("record_id", _record_id("original.page_id", "original.url", "digest"))
     repeated, n_repeated = scratch.store_counted(payloads.where(F.col("copies") > 1).withColumn("original", original))
 
     from_headers = stored.where(is_small)
     responses = captures.where(~is_small).withColumn("record_id", _record_id("page_id", "url", "digest"))
     if n_repeated:
-        copies = salted_join(headers, repeated, "digest", weight="copies", spread="number").drop("copies")
+        copies = salted_join(headers, repeated, "digest", weight="copies", spread="number").drop("copies", "has_twins")
         from_headers = union_all([from_headers, copies.where(F.col("number") != F.col("original.number"))])
-        originals = repeated.select("digest", "original.record_id")
-        responses = _one_per_payload(responses, broadcast_if_few(originals, n_repeated))
+        responses = _one_per_payload(responses, repeated, n_repeated)
     named = from_headers.withColumn("record_id", _record_id("page_id", "url", "digest", "number"))
     return union_all([responses, named.drop("number")])
 
 
-def _one_per_payload(captures: DataFrame, originals: DataFrame) -> DataFrame:
-    """The captures whose digest is not among the ``originals``, and each of those once."""
-    unique = skew_join(captures, originals.select("digest"), "digest", "anti")
-    revisited = skew_join(captures, originals.select("record_id"), "record_id", "semi")
-    return unique.unionByName(revisited.dropDuplicates(["record_id"]))
+def _one_per_payload(captures: DataFrame, repeated: DataFrame, n_repeated: int) -> DataFrame:
+    """The captures whose digest is not among the ``repeated``, and the original of each that is.
+
+    One join decides both. Only an original with twins, rows that equal it in every column, takes a second pass.
+    """
+    originals = repeated.select("digest", F.col("original.record_id").alias("original_id"), "has_twins")
+    marked = skew_join(captures, broadcast_if_few(originals, n_repeated), "digest", "left")
+    is_sole_original = (F.col("record_id") == F.col("original_id")) & ~F.col("has_twins")
+    responses = marked.where(F.isnull("original_id") | is_sole_original).select(*captures.columns)
+    twinned = repeated.where("has_twins").select("original.record_id")
+    n_twinned = twinned.count()
+    if not n_twinned:
+        return responses
+    twins = skew_join(captures, broadcast_if_few(twinned, n_twinned), "record_id", "semi")
+    return responses.unionByName(twins.dropDuplicates(["record_id"]))
 
 
 def _target(url: str | None) -> str:

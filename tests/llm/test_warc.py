@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reeltrack.llm import queries, warc
 from reeltrack.llm.corpus import TABLES, read_corpus
 from reeltrack.operators import joins
+from reeltrack.sources.scratch import Scratch
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import with_clashes
@@ -84,6 +85,21 @@ def test_every_repeat_of_a_row_gets_a_record_with_an_id_of_its_own(
     assert_rows(kinds.agg(F.count("*"), F.count_distinct("record_id")), expected)
 
 
+def test_payloads_are_read_once_more_even_if_the_repeated_ones_are_too_many_to_broadcast(
+    spark, spread_out, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", 0)
+    rows = [(n, f"u{n}", b"%d" % (n % 3) * 100, str(n % 3), 100) for n in range(5)]
+    path = str(tmp_path / "captures")
+    frame(spark, "page_id long, url string, payload binary, digest string, size int", rows).write.parquet(path)
+    with Scratch(spark) as scratch:
+        records = warc._records(spark.read.parquet(path), 100, scratch)
+        records.explain("formatted")
+        assert capsys.readouterr().out.count(path) == 1
+        kinds = records.select("page_id", F.col("original.page_id").alias("refers_to"), F.isnotnull("payload"))
+        assert_rows(kinds, [(0, None, True), (1, None, True), (2, None, True), (3, 0, False), (4, 1, False)])
+
+
 def test_a_payload_of_most_pages_and_archives_of_bounded_size(spark, spread_out, tmp_path):
     pages = [(n, f"u{n}", "same" * 30 if n < 3000 else str(n) * 100_000) for n in range(3060)]
     records = archived(spark, tmp_path, pages, archive_mb=1)
