@@ -26,6 +26,8 @@ from reeltrack.sources.scratch import Scratch
 
 # Turns requests into attempts; see ``reeltrack.ingest.fetch.Fetcher``.
 Fetch = Callable[[DataFrame], DataFrame]
+# Adds to each request the columns that its transport needs.
+Prepare = Callable[[DataFrame], DataFrame]
 
 REQUESTS_PER_WAVE = 10_000
 _PAGES_PER_WAVE = 8
@@ -80,16 +82,20 @@ def _page_ends(wave: DataFrame, endpoint: str) -> dict[str, bool]:
     return dict(missing.union(answers(wave, endpoint).select("request_key", is_empty)).collect())
 
 
-def fetch_payloads(ids: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
-    """Land both sources' payloads of the titles in ``ids``, and then the seasons of the series among them."""
+def fetch_payloads(ids: DataFrame, fetch: Fetch, landing_dir: str, prepare: Prepare | None = None) -> DataFrame:
+    """Land both sources' payloads of the titles in ``ids``, and then the seasons of the series among them.
+
+    A join of the requests to another table belongs in ``prepare``, which sees all open requests of a step at once.
+    In ``fetch``, it would read that table again for every wave.
+    """
     titles = _requests(ids.where(has_required_fields()), "title", F.col("id"))
     details = _requests(ids.where(has_text(F.col("id"))), "detail", F.col("ext_id"))
-    responses = _land(titles.unionByName(details), fetch, landing_dir)
+    responses = _land(titles.unionByName(details), fetch, landing_dir, prepare)
     series = match_payloads(ids.where(F.col("type") == SERIES_TYPE), responses, ["content_season"])
     numbers = F.explode("detail.seasons.season_number").alias("number")
     seasons = series.where(F.isnull("error")).select("ext_id", numbers)
     key = season_request_key(F.col("ext_id"), F.col("number"))
-    return _land(_requests(seasons, "season", key), fetch, landing_dir)
+    return _land(_requests(seasons, "season", key), fetch, landing_dir, prepare)
 
 
 def _requests(rows: DataFrame, endpoint: str, key: Column) -> DataFrame:
@@ -102,14 +108,14 @@ def _landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.schema(_LANDED).parquet(folder).select(*_LANDED.names)
 
 
-def _land(requests: DataFrame, fetch: Fetch, landing_dir: str) -> DataFrame:
+def _land(requests: DataFrame, fetch: Fetch, landing_dir: str, prepare: Prepare | None = None) -> DataFrame:
     """Make those of the requests that aren't settled yet, and return all responses landed so far."""
     spark = requests.sparkSession
     folder = files.child(landing_dir, "api_responses")
     settled = _landed(spark, landing_dir).where(F.col("status").isin(OK, NOT_FOUND))
     with Scratch(spark) as scratch:
         pending, n_pending = scratch.store_counted(requests.join(settled, REQUEST, "anti"))
-        waves = _in_waves(pending, math.ceil(n_pending / REQUESTS_PER_WAVE), scratch)
+        waves = _in_waves(prepare(pending) if prepare else pending, math.ceil(n_pending / REQUESTS_PER_WAVE), scratch)
         for step, wave in enumerate(waves, len(list(files.visible_names(spark, folder)))):
             response_id = F.monotonically_increasing_id() + step * _IDS_PER_WAVE
             fetch(wave).select(response_id.alias("response_id"), "*").write.parquet(files.child(folder, f"step={step}"))

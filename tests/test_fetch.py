@@ -8,7 +8,7 @@ import pytest
 from reeltrack.ingest import fetch
 from reeltrack.ingest.responses import BODIES
 from reeltrack.plans import daily, landing, raw, staging
-from tests.building import data_files, frame
+from tests.building import counting_reads, data_files, frame
 from tests.comparing import assert_rows
 
 REQUEST = {"endpoint": "title", "request_key": "ct 1"}
@@ -156,3 +156,17 @@ def test_a_stop_midway_repeats_no_finished_wave(spark, tmp_path, monkeypatch):
     with pytest.raises(ConnectionError):
         landing.fetch_payloads(ids, stop_at_the_third_wave, str(tmp_path))
     assert landing.fetch_payloads(ids, stop_at_the_third_wave, str(tmp_path)).count() == sum(sent) == 60
+
+
+def test_requests_are_prepared_once_however_many_waves_they_make(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "REQUESTS_PER_WAVE", 20)
+    ids = frame(spark, "id string, type string, ext_id string", [(f"t{n}", "movie", f"m{n}") for n in range(30)])
+    keys = [f"{prefix}{n}" for prefix in "tm" for n in range(30)]
+    regions, rows_read = counting_reads(frame(spark, "request_key string, region string", [(key, key) for key in keys]))
+    regional = fetch.Fetcher(lambda request, _: (200, request["region"]))
+
+    landed = landing.fetch_payloads(ids, regional, str(tmp_path), lambda rows: rows.join(regions, "request_key"))
+
+    assert_rows(landed.select("request_key", "body"), [(key, key) for key in keys])
+    assert len(list(tmp_path.glob("api_responses/step=*"))) == 3
+    assert rows_read.value == len(keys)
