@@ -1,107 +1,115 @@
-"""PageRank on a graph whose edges all run between two sides, such as titles and people.
+"""PageRank on a graph whose edges all run between two sides: groups and their members, such as titles and people.
 
-One side's scores depend only on the other side's from the iteration before. So the sides take turns, and each turn
-carries the scores of two consecutive iterations across the edges. That gives exactly the scores of updating all
-nodes at once, and passes over half as many edges.
+One side's scores depend only on the other side's from the iteration before. So the scores of two consecutive iterations
+make round trips together, from the groups to the members and back. That gives exactly the scores of updating all nodes
+at once, and passes over half as many edges.
+
+The links are dealt into blocks by member, so the members' scores are found and passed on without a shuffle. A round
+trip moves one row each way per group and block that it has members in, which is never more than one per link.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltrack.operators.joins import shuffle_partitions, skew_join, union_all
+from reeltrack.operators.joins import union_all
 from reeltrack.sources.scratch import Scratch, checkpoint
 
-_TURNS_PER_STORE = 5
-_MIN_EDGES_PER_SHARD = 1_000
-_MIN_EDGES_PER_TASK = 500_000
+_SCORES = ("older", "newer")
+_MIN_LINKS_OF_A_HUB = 1_000
+# A task keeps a row for each group of its block in memory. Links are only streamed.
+_LINKS_PER_BLOCK = 4_000_000
 
 
-class _Side:
-    """The edges that leave one side. They are partitioned once and stay where they are; only scores move.
+class _Blocks:
+    """The ``links``, partitioned once and sorted by member, and the ``groups`` with the blocks that they reach into.
 
-    The edges of a hub are salted into shards of a fraction of a partition, and its scores are copied to each.
+    A hub is a member with more links than half a block. Its links are dealt over all blocks instead. There are fewer
+    than two hubs per block, so their totals can be broadcast. Groups are numbered as ``node``, since numbers are much
+    cheaper to shuffle than ids.
     """
 
-    def __init__(self, edges: DataFrame, nodes: DataFrame, edge_count: int):
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        self._tasks = min(shuffle_partitions(edges), max(cores, edge_count // _MIN_EDGES_PER_TASK))
-        self._shards = F.ceil(F.col("degree") / max(edge_count // (2 * self._tasks), _MIN_EDGES_PER_SHARD))
-        self._has_hubs = not nodes.where(self._shards > 1).isEmpty()
-        self._keys = ["node", "shard"] if self._has_hubs else ["node"]
-        salted = edges.withColumn("shard", F.pmod(F.xxhash64("neighbour"), self._shards))
-        self.edges = salted.select(*self._keys, "neighbour").repartition(self._tasks, *self._keys)
-
-    def send(self, scores: DataFrame) -> DataFrame:
-        """Every edge with the ``degree`` and scores of the node that it leaves.
-
-        In a large graph without hubs, the scores come out of the last turn already partitioned as the edges are.
-        """
-        if self._has_hubs:
-            scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
-        if self._has_hubs or self._tasks < shuffle_partitions(scores):
-            scores = scores.repartition(self._tasks, *self._keys)
-        return self.edges.join(scores.hint("shuffle_hash"), self._keys)
+    def __init__(self, links: DataFrame, scratch: Scratch):
+        links, n_links = scratch.store_counted(links.toDF("group", "member"))
+        self._count = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(n_links / _LINKS_PER_BLOCK))
+        is_hub = F.count("*") > max(n_links / (2 * self._count), _MIN_LINKS_OF_A_HUB)
+        members, n_members = scratch.store_counted(links.groupBy("member").agg(is_hub.alias("is_hub")))
+        hubs = members.where("is_hub")
+        self._has_hubs = not hubs.isEmpty()
 
+        marked = links.join(F.broadcast(hubs), "member", "left").fillna({"is_hub": False})
+        place = F.when(F.col("is_hub"), F.xxhash64("group")).otherwise(F.xxhash64("member"))
+        dealt = marked.withColumn("block", F.pmod(place, F.lit(self._count)).cast("int"))
+        groups = dealt.groupBy("group").agg(F.count("*").alias("degree"), F.collect_set("block").alias("blocks"))
+        self.groups, n_groups = scratch.store_counted(groups.withColumn("node", F.monotonically_increasing_id()))
+        self.n_nodes = n_groups + n_members
 
-def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``side``, ``id``, ``degree`` and ``score`` of every node. The two columns of ``links`` are the sides.
+        numbers = self._copied_to_blocks(self.groups.select("group", "node", "blocks"))
+        numbered = dealt.repartitionById(self._count, "block").join(numbers, ["block", "group"])
+        self.links = numbered.drop("group").sortWithinPartitions("block", "member")
 
-    The links must be distinct. Nodes are numbered first, since numbers are much cheaper to shuffle than ids.
-    """
-    names = links.columns
-    with Scratch(links.sparkSession) as scratch:
-        links, edge_count = scratch.store_counted(links)
-        nodes, counts = zip(*(scratch.store_counted(_numbered_nodes(links, name)) for name in names))
-        for name, numbered in zip(names, nodes):
-            links = skew_join(links, numbered.toDF(name, f"{name}_degree", f"{name}_node"), name).drop(name)
-        edges = scratch.store(links)
-        sides = [
-            _Side(_leaving(edges, name, other), numbered, edge_count)
-            for name, other, numbered in zip(names, reversed(names), nodes)
-        ]
-        try:
-            for side in sides:
-                side.edges.persist().count()
-            scores = _take_turns(sides, nodes[0], 1 / max(sum(counts), 1), iterations, damping, scratch)
-            named = (
-                nodes[index].join(scores[index], "node").select(F.lit(name).alias("side"), "id", "degree", "score")
-                for index, name in enumerate(names)
-            )
-            return checkpoint(union_all(named))
-        finally:
-            for side in sides:
-                side.edges.unpersist()
+    def totals_per_member(self, scores: DataFrame) -> DataFrame:
+        """Every member with its ``degree`` and the sums of its shares of the groups' ``scores``."""
+        return _summed_by_member(self._send(scores))
 
+    def totals_per_link(self, scores: DataFrame) -> DataFrame:
+        """Every link with the same totals of its member."""
+        shares, own = self._send(scores), Window.partitionBy("block", "member")
+        totals = shares.where(~F.col("is_hub")).withColumns({name: total.over(own) for name, total in _totals()})
+        if not self._has_hubs:
+            return totals
+        of_hubs = F.broadcast(_summed_by_member(shares.where("is_hub")))
+        return totals.unionByName(self.links.where("is_hub").join(of_hubs, "member"))
 
-def _numbered_nodes(links: DataFrame, side: str) -> DataFrame:
-    degrees = links.groupBy(F.col(side).alias("id")).agg(F.count("*").alias("degree"))
-    return degrees.withColumn("node", F.monotonically_increasing_id())
+    def _send(self, scores: DataFrame) -> DataFrame:
+        shares = scores.select("node", "blocks", *((F.col(name) / F.col("degree")).alias(name) for name in _SCORES))
+        return self.links.join(self._copied_to_blocks(shares), ["block", "node"])
 
+    def _copied_to_blocks(self, groups: DataFrame) -> DataFrame:
+        copies = groups.withColumn("block", F.explode("blocks")).drop("blocks")
+        return copies.repartitionById(self._count, "block").hint("shuffle_hash")
 
-def _leaving(edges: DataFrame, side: str, other: str) -> DataFrame:
-    return edges.select(f"{side}_node", f"{side}_degree", f"{other}_node").toDF("node", "degree", "neighbour")
 
+def _totals() -> list[tuple[str, Column]]:
+    return [("degree", F.count("*")), *((name, F.sum(name)) for name in _SCORES)]
 
-def _take_turns(
-    sides: list[_Side], first_nodes: DataFrame, even_share: float, iterations: int, damping: float, scratch: Scratch
-) -> dict[int, DataFrame]:
-    """Each side's final scores. After turn n, ``newer`` is the score of iteration n and ``older`` that of n - 1."""
 
-    def received(score: str) -> Column:
-        updated = (1 - damping) * even_share + damping * F.sum(F.col(score) / F.col("degree"))
-        return F.coalesce(updated, F.lit(even_share)).alias(score)
+def _summed_by_member(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("member").agg(*(total.alias(name) for name, total in _totals()))
 
-    totals = F.count("*").alias("degree"), received("older"), received("newer")
 
-    def turn(number: int, scores: DataFrame) -> DataFrame:
-        return sides[(number - 1) % 2].send(scores).groupBy(F.col("neighbour").alias("node")).agg(*totals)
+def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The ``side``, ``id``, ``degree`` and ``score`` of every node. The two columns of ``links`` are the sides.
 
-    scores = first_nodes.select("node", "degree", F.lit(None).alias("older"), F.lit(even_share).alias("newer"))
-    for number in range(1, iterations + 1):
-        scores = turn(number, scores)
-        if number % _TURNS_PER_STORE == 0 or number == iterations:
-            scores = scratch.store(scores)
-    return {
-        iterations % 2: scores.select("node", F.col("newer").alias("score")),
-        (iterations + 1) % 2: turn(iterations + 1, scores).select("node", F.col("older").alias("score")),
-    }
+    The links must be distinct and have both ends. Least is shuffled if the side with fewer nodes comes first.
+    """
+    with Scratch(links.sparkSession) as scratch:
+        blocks = _Blocks(links, scratch)
+        try:
+            blocks.links.persist().count()
+            sides = zip(links.columns, _final_scores(blocks, iterations, damping, scratch))
+            return checkpoint(union_all(scores.select(F.lit(name).alias("side"), "*") for name, scores in sides))
+        finally:
+            blocks.links.unpersist()
+
+
+def _final_scores(blocks: _Blocks, iterations: int, damping: float, scratch: Scratch) -> list[DataFrame]:
+    """The scores of the groups and of the members. A group's ``older`` score is one iteration behind its ``newer``."""
+    even_share = 1 / max(blocks.n_nodes, 1)
+
+    def updated(received: Column) -> Column:
+        return F.coalesce((1 - damping) * even_share + damping * received, F.lit(even_share))
+
+    returned = [updated(F.sum(updated(F.col(name)) / F.col("degree"))).alias(name) for name in _SCORES]
+    routes = blocks.groups.drop("group")
+    scores = routes.withColumns({"older": F.lit(None).cast("double"), "newer": F.lit(even_share)})
+    for reached in range(2 - iterations % 2, iterations + 1, 2):
+        scores = blocks.totals_per_link(scores).groupBy("node").agg(*returned)
+        if reached == 1:
+            # An odd number of iterations keeps only the first of the two that its first round trip makes.
+            scores = scores.withColumns({"older": F.lit(even_share), "newer": F.col("older")})
+        scores = scratch.store(scores.join(routes.hint("merge"), "node"))
+    groups = blocks.groups.join(scores.select("node", "newer"), "node").select("group", "degree", "newer")
+    members = blocks.totals_per_member(scores).select("member", "degree", updated(F.col("older")))
+    return [side.toDF("id", "degree", "score") for side in (groups, members)]

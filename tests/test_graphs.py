@@ -81,6 +81,27 @@ def test_page_rank_with_hubs_equals_updating_all_nodes_at_once(spark, spread_out
     assert_rows(ranked, [(*node, len(neighbours[node]), score) for node, score in scores.items()])
 
 
+@pytest.mark.parametrize("busy_titles", [0, 1500])
+def test_page_rank_leaves_the_people_and_the_links_in_place(spark, spread_out, monkeypatch, capsys, busy_titles):
+    titles = {f"t{number}": {f"p{number * 50 + seat}" for seat in range(100)} for number in range(20)}
+    titles |= {f"short {number}": {"busy"} for number in range(busy_titles)}
+    store, steps = Scratch.store, []
+
+    def watched(scratch, rows):
+        rows.explain()
+        plan, stored = capsys.readouterr().out, store(scratch, rows)
+        if "InMemoryTableScan" in plan:
+            steps.append((plan, stored.count()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    centrality.page_rank(frame(spark, "title string, person string", links_of(titles)), iterations=6, damping=0.85)
+    assert {n_rows for _, n_rows in steps} == {len(titles)}
+    for plan, _ in steps:
+        from_links_to_sums = re.search(r"partial_sum(.*?)InMemoryTableScan", plan, re.DOTALL)[1]
+        assert "Exchange" not in from_links_to_sums
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)])
 def test_similar_sets_are_exactly_those_of_comparing_all_pairs(spark, threshold):
     titles = casts(seed=2)
